@@ -1,0 +1,44 @@
+"""Looking at folders through the session's Hadoop file systems, so any URL works as a path."""
+
+from pyspark.sql import SparkSession
+
+
+def join_path(folder: str, *names: str) -> str:
+    """The path of ``names`` below ``folder``."""
+    return "/".join([folder.rstrip("/"), *names])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted. An absent folder has none."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Make a new folder in ``parent`` that is removed again when the application ends."""
+    path = join_path(parent, name)
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,63 @@
+"""Intermediate results that survive the loss of an executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from corkboard.session import is_local
+from corkboard.sources.files import make_temporary_folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that all executors can reach and that lasts as long as the application.
+
+    It lies in the shared folder named by ``spark.checkpoint.dir``. Only a session that runs on a
+    single machine may leave that unset.
+    """
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not is_local(spark):
+            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    return make_temporary_folder(spark, shared, f"corkboard-{purpose}-{uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, store them in a scratch folder and read them back.
+
+    Besides cutting the lineage, this lets later steps read single columns, and shows the planner
+    the true size of the rows when it decides whether a join may broadcast them.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, but also return the named aggregates of the stored rows."""
+    # An Observation would save this scan, but in Spark 4.1 it leaves the session unserializable,
+    # which breaks every MLlib model that is applied afterwards.
+    stored = materialize(rows)
+    return stored, dict(zip(aggregates, stored.agg(*aggregates.values()).first(), strict=True))
+
+
+@contextmanager
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep the rows on the executors while several steps use them. Lost parts are recomputed.
+
+    ``eager`` computes them at once, so that the planner knows their size when it plans a join.
+    """
+    rows.persist()
+    try:
+        if eager:
+            rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
