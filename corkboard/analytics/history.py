@@ -1,26 +1,17 @@
 """How pins change over time, which the serving table's upserts discard."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.functions.aggregates import EXACT_SUM_TYPE, ratio
-from corkboard.functions.keys import fingerprint
 from corkboard.functions.times import MICROS_PER_DAY, micros_between
-from corkboard.operators.blocks import (
-    BLOCK,
-    following,
-    over_blocks,
-    previous,
-    range_blocks,
-    running_total,
-    total,
-)
+from corkboard.operators.blocks import following, over_any_size, previous, running_total, total
 from corkboard.operators.cleaning import clean_for_serving
 from corkboard.operators.pins import current_pins, keyed
-from corkboard.operators.ranking import latest
 from corkboard.schemas import CLEAN_PIN, CONTENT_FIELDS, RECORD_ORDER
 from corkboard.sources.keyed import Table
-from corkboard.sources.scratch import materialize
 
 PIN_VERSION = CLEAN_PIN | {
     "version_no": "bigint",
@@ -55,33 +46,28 @@ def field_changes(records: DataFrame, served: DataFrame) -> DataFrame:
 def versions(records: DataFrame) -> DataFrame:
     """Every version of each pin: a run of consecutive records with the same cleaned content.
 
-    Runs are found on fingerprints, block by block, so that a pin with a third of all records is
-    spread over the cluster. Only then does each version fetch the fields of its first record.
+    A version is represented by its first record, and ends where the next such record stands.
     """
+    one, position, content = F.lit(1), F.col("position"), F.struct(*CONTENT_FIELDS)
+
+    def find_runs(pins: DataFrame, over: Callable[..., DataFrame]) -> DataFrame:
+        placed = over(
+            pins.dropDuplicates(["unique_id", *RECORD_ORDER]),
+            content_before=previous(content),
+            position=running_total(one),
+            n_pin_records=total(one),
+        )
+        starts = over(
+            placed.where(~content.eqNullSafe(F.col("content_before"))).drop("content_before"),
+            version_no=running_total(one),
+            valid_to=following(F.col("ingest_ts")),
+            next_position=following(position),
+        )
+        end = F.coalesce("next_position", F.col("n_pin_records") + 1)
+        return starts.withColumns({"valid_from": F.col("ingest_ts"), "n_records": end - position})
+
     pins = clean_for_serving(keyed(records))
-    pin, one, position = ["unique_id"], F.lit(1), F.col("position")
-    slim = pins.select(*pin, *RECORD_ORDER, fingerprint(*CONTENT_FIELDS).alias("content"))
-    placed = over_blocks(
-        range_blocks(slim.distinct(), pin, RECORD_ORDER),
-        pin,
-        RECORD_ORDER,
-        content_before=previous(F.col("content")),
-        position=running_total(one),
-        n_pin_records=total(one),
-    )
-    starts = placed.where(~F.col("content").eqNullSafe(F.col("content_before")))
-    spans = over_blocks(
-        materialize(starts.select(*pin, *RECORD_ORDER, BLOCK, "position", "n_pin_records")),
-        pin,
-        RECORD_ORDER,
-        version_no=running_total(one),
-        valid_to=following(F.col("ingest_ts")),
-        next_position=following(position),
-    )
-    end = F.coalesce("next_position", F.col("n_pin_records") + 1)
-    spans = spans.select("seq", "version_no", "valid_to", (end - position).alias("n_records"))
-    deliveries = latest(pins, ["seq"], ["ingest_ts"]).withColumnRenamed("ingest_ts", "valid_from")
-    return deliveries.join(spans, "seq").select(*PIN_VERSION)
+    return over_any_size(pins, ["unique_id"], RECORD_ORDER, find_runs).select(*PIN_VERSION)
 
 
 def history_table(spark: SparkSession, path: str) -> Table:

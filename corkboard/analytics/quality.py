@@ -69,6 +69,15 @@ def request_fates(requests: DataFrame) -> DataFrame:
     )
 
 
+def first_cleaned(records: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` earliest records, cleaned.
+
+    They are located by ``seq`` alone, so that the other columns are read from a few files only.
+    """
+    (last,) = records.select("seq").orderBy("seq").limit(n).agg(F.max("seq")).first()
+    return clean_for_serving(records.where(F.col("seq") <= F.lit(last))).orderBy("seq").limit(n)
+
+
 def follower_readings(records: DataFrame) -> DataFrame:
     """Add both readings of the raw follower count: ``followers`` and ``followers_exact``."""
     raw = F.col("follower_count")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corkboard.analytics.trends import by_day, days_around
 from corkboard.functions.cleaning import real_tags
 from corkboard.functions.text import tag_set
-from corkboard.operators.blocks import over_blocks, range_blocks, running_total
+from corkboard.operators.blocks import over_any_size, running_total
 from corkboard.operators.communities import communities
 from corkboard.operators.cooccurrence import both_directions, count_together
 from corkboard.operators.pagerank import pagerank
@@ -67,8 +67,9 @@ def pins_by_tag(served: DataFrame) -> DataFrame:
     # Inverting the bits reverses the order like negation does, but cannot overflow.
     postings = postings.withColumns({"uncounted": count.isNull(), "inverse": F.bitwise_not(count)})
     order = ["uncounted", "inverse", "unique_id"]
-    blocks = range_blocks(postings, ["tag"], order)
-    return over_blocks(blocks, ["tag"], order, place=running_total(F.lit(1))).select(*TAGGED_PIN)
+    place = running_total(F.lit(1))
+    ranked = over_any_size(postings, ["tag"], order, lambda rows, over: over(rows, place=place))
+    return ranked.select(*TAGGED_PIN)
 
 
 def tag_table(spark: SparkSession, path: str) -> Table:

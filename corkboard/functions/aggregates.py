@@ -5,10 +5,25 @@ from pyspark.sql import functions as F
 
 EXACT_SUM_TYPE = "decimal(38,0)"
 
+_PART_BITS = 21
+
 
 def exact_sum(column: str) -> Column:
-    """The sum of an integer column, with room for 38 digits."""
-    return F.sum(F.col(column).cast(EXACT_SUM_TYPE))
+    """The sum of a 64-bit column, as a decimal.
+
+    Adding decimals is slow, so three 21-bit parts of each value are added up as plain integers.
+    Those have room for four trillion rows.
+    """
+    value, base = F.col(column), 2**_PART_BITS
+    high, middle, low = (
+        F.sum(part).cast(EXACT_SUM_TYPE)
+        for part in (
+            F.shiftright(value, 2 * _PART_BITS),
+            F.shiftright(value, _PART_BITS).bitwiseAND(base - 1),
+            value.bitwiseAND(base - 1),
+        )
+    )
+    return (high * base + middle) * base + low
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -33,11 +33,11 @@ def followers(count: Column, exact: bool = False) -> Column:
         *(F.when(suffix == letter, zeros) for letter, zeros in COUNT_SUFFIX_ZEROS.items()),
         F.lit(""),
     )
+    whole = F.substring_index(number, ".", 1)
     if exact:
-        fraction = F.split_part(number, F.lit("."), F.lit(2))
+        fraction = F.substr(number, F.length(whole) + 2)
         low_digits = F.left(F.concat(fraction, low_digits), F.length(low_digits))
-    digits = F.concat(F.substring_index(number, ".", 1), low_digits)
-    return F.when(number.rlike(_DECIMAL_NUMBER), digits.try_cast("bigint"))
+    return F.when(number.rlike(_DECIMAL_NUMBER), F.concat(whole, low_digits).try_cast("bigint"))
 
 
 def secure_link(link: Column) -> Column:

@@ -48,9 +48,14 @@ def unseal(parsed: Column) -> Column:
     return F.when(intact, F.get(items, 1))
 
 
+def is_json_string(value: Column) -> Column:
+    """Whether a variant is a JSON string. False for null."""
+    return F.schema_of_variant(value).eqNullSafe("STRING")
+
+
 def json_string(value: Column) -> Column:
     """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(is_json_string(value), value.try_cast("string"))
 
 
 def json_integer(value: Column, sql_type: str) -> Column:

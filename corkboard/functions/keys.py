@@ -36,6 +36,9 @@ def is_pin_object(object_key: Column) -> Column:
 def fingerprint(*columns: str) -> Column:
     """32 bytes that are equal exactly when the named columns are, nulls counting as equal.
 
-    Jobs that only compare content shuffle this SHA-256 digest in place of long texts.
+    Jobs that only compare content shuffle this SHA-256 digest in place of long texts. The values
+    follow their lengths, so that no text can pass for a null or for two values.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    texts = [F.col(column).cast("string") for column in columns]
+    lengths = [F.coalesce(F.octet_length(text).cast("string"), F.lit("null")) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))

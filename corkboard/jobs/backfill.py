@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corkboard.jobs.loading import reject_unkeyed, with_action
 from corkboard.operators.pins import current_pins, unkeyed
 from corkboard.schemas import CONTENT_FIELDS, PIN_FIELDS, RECORD
+from corkboard.session import side_by_side
 from corkboard.sources.parquet import read_table
 from corkboard.sources.serving import serving_folder, with_origin
 
@@ -14,10 +15,12 @@ def backfill(spark: SparkSession, records: str, table: str, rejects: str) -> Dat
 
     The report compares two states of the table, so ``table`` must be a folder.
     """
-    reject_bad_keys(spark, records, rejects)
     target = serving_folder(spark, table)
     before = target.read()
-    incoming = target.upsert(_record_origin(current_pins(read_table(spark, records, RECORD))))
+    winners = _record_origin(current_pins(read_table(spark, records, RECORD)))
+    incoming, _ = side_by_side(
+        spark, lambda: target.upsert(winners), lambda: reject_bad_keys(spark, records, rejects)
+    )
     after = target.read().select(*PIN_FIELDS)
     return with_action(after, before, incoming, "unique_id", CONTENT_FIELDS)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from corkboard.operators.decoding import decode_objects
 from corkboard.schemas import OBJECT, OBJECT_ORDER, RAW_PIN
+from corkboard.session import side_by_side
 from corkboard.sources.bucket import read_bucket
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.scratch import cached
@@ -21,9 +22,12 @@ def compact_bucket(
     run has copied is not copied again.
     """
     good, bad = object_archive(spark, archive), object_quarantine(spark, quarantine)
-    with cached(decode_objects(read_bucket(spark, bucket, layout))) as pins:
-        good.add(pins.where("NOT is_corrupt"))
-        bad.add(pins.where("is_corrupt").withColumnRenamed("corrupt_record", "body"))
+    with cached(decode_objects(read_bucket(spark, bucket, layout)), eager=True) as pins:
+        side_by_side(
+            spark,
+            lambda: good.add(pins.where("NOT is_corrupt")),
+            lambda: bad.add(pins.where("is_corrupt").withColumnRenamed("corrupt_record", "body")),
+        )
 
     written = good.read().select("landed_date", "object_key", "unique_id")
     written = written.unionByName(bad.read().select("landed_date"), allowMissingColumns=True)

@@ -8,6 +8,7 @@ from corkboard.jobs.loading import with_action
 from corkboard.operators.decoding import decode
 from corkboard.operators.pins import addressed, last_writes
 from corkboard.schemas import LOG_POSITION, MESSAGE, MESSAGE_ORDER, PIN_FIELDS
+from corkboard.session import side_by_side
 from corkboard.sources.bucket import keyed_bucket, read_bucket
 from corkboard.sources.landing import landing_writes
 from corkboard.sources.log import message_table, read_log, stream_log
@@ -33,9 +34,12 @@ def start_landing(
     pins = decoded.select(*LOG_POSITION, *PIN_FIELDS, unplaced_payload)
 
     def land(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            message_table(spark, quarantine).add(batch.where(F.isnull("pin_index")))
-            landing_writes(spark, landing).append(addressed(batch))
+        with cached(batch, eager=True):
+            side_by_side(
+                spark,
+                lambda: landing_writes(spark, landing).append(addressed(batch)),
+                lambda: _quarantine_unplaced(batch, quarantine),
+            )
 
     return for_each_batch(pins, land, checkpoint, every)
 
@@ -60,12 +64,16 @@ def replay_log(
 
     text = F.col("payload").cast("string")
     messages = decode(read_log(spark, log), text, ["pin_index"]).select(*MESSAGE, "pin_index")
-    with cached(messages):
-        message_table(spark, quarantine).add(messages.where(F.isnull("pin_index")))
+    with cached(messages, eager=True):
         winners = last_writes(messages, MESSAGE_ORDER)
-        incoming = target.upsert(
-            winners.select("object_key", F.col("ingest_ts").alias("modified_ts"), text.alias("body"))
+        objects = winners.withColumns({"modified_ts": F.col("ingest_ts"), "body": text})
+        incoming, _ = side_by_side(
+            spark, lambda: target.upsert(objects), lambda: _quarantine_unplaced(messages, quarantine)
         )
 
     report = with_action(target.read(), before, incoming, "object_key", compare=["object_key"])
     return report.replace({"inserted": "added", "unchanged": "replaced"}, subset="action")
+
+
+def _quarantine_unplaced(messages: DataFrame, quarantine: str) -> None:
+    message_table(messages.sparkSession, quarantine).add(messages.where(F.isnull("pin_index")))

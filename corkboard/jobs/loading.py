@@ -9,6 +9,7 @@ from corkboard.functions.cleaning import narrow_index
 from corkboard.functions.keys import fingerprint
 from corkboard.operators.pins import current_pins, unkeyed
 from corkboard.schemas import EXPORTED_PIN
+from corkboard.session import side_by_side
 from corkboard.sources.parquet import read_table
 from corkboard.sources.scratch import cached
 from corkboard.sources.serving import ORIGIN, rejects_table, serving_table, with_origin
@@ -31,9 +32,13 @@ def load_pins(pins: DataFrame, table: str, rejects: str) -> None:
 
     ``pins`` holds decoded raw pins with their origin. It is read and parsed once for both writes.
     """
-    with cached(pins):
-        reject_unkeyed(unkeyed(pins), rejects)
-        serving_table(pins.sparkSession, table).upsert(current_pins(pins, list(ORIGIN)))
+    spark = pins.sparkSession
+    with cached(pins, eager=True):
+        side_by_side(
+            spark,
+            lambda: serving_table(spark, table).upsert(current_pins(pins, list(ORIGIN))),
+            lambda: reject_unkeyed(unkeyed(pins), rejects),
+        )
 
 
 def reject_unkeyed(rows: DataFrame, rejects: str) -> None:

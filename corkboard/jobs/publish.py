@@ -7,6 +7,7 @@ from corkboard.functions.documents import encode_pin
 from corkboard.functions.keys import landing_key
 from corkboard.operators.validation import REJECTED_REQUEST, rejected, validate
 from corkboard.schemas import REQUEST
+from corkboard.session import side_by_side
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.log import publish
 from corkboard.sources.parquet import read_table
@@ -21,9 +22,12 @@ def publish_requests(spark: SparkSession, requests: str, log: str, quarantine: s
     judged = validate(read_table(spark, requests, REQUEST))
     text = F.when(F.col("accepted"), encode_pin()).otherwise(F.col("body"))
     outgoing = judged.select("request_id", "received_ts", "accepted", "errors", text.alias("body"))
-    with cached(outgoing):
-        request_quarantine(spark, quarantine).add(rejected(outgoing))
-        publish(outgoing.where("accepted").withColumnRenamed("body", "payload"), log)
+    with cached(outgoing, eager=True):
+        side_by_side(
+            spark,
+            lambda: publish(outgoing.where("accepted").withColumnRenamed("body", "payload"), log),
+            lambda: request_quarantine(spark, quarantine).add(rejected(outgoing)),
+        )
 
 
 def request_quarantine(spark: SparkSession, path: str) -> DailyTable:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import tag_set, words
-from corkboard.models.features import marked, plain_category
+from corkboard.models.features import plain_category
 from corkboard.models.holdout import Predictions, held_out_mean, reported, training, with_split
 from corkboard.sources.scratch import materialize_measured
 
@@ -23,7 +23,7 @@ def predict_categories(served: DataFrame) -> Predictions:
     Naive Bayes over hashed tokens is trained in one pass and predicts without a shuffle. Its
     classes are the commonest training labels, so stray values cannot inflate it.
     """
-    tags = marked(tag_set(F.col("tag_list")), "#")
+    tags = F.transform(tag_set(F.col("tag_list")), lambda tag: F.concat(F.lit("#"), tag))
     pins = served.select(
         "unique_id",
         plain_category().alias("label"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import link_host
-from corkboard.models.features import plain_category, trait_encoder, traits
+from corkboard.models.features import plain_category, trait_encoder
 from corkboard.models.holdout import Predictions, reported, training, with_split
 from corkboard.sources.scratch import materialize_measured
 
@@ -22,24 +22,24 @@ _METRIC = "area under the ROC curve"
 def predict_download_failures(served: DataFrame) -> Predictions:
     """Each pin's ``failed``, ``split`` and ``p_failure``, with the area under the ROC curve.
 
-    The model is a logistic regression on host, file type, media label and category. Pins that
-    agree in these are counted first, so its iterations run over a small weighted table.
+    The model is a logistic regression on host, media label and category. Its iterations run over
+    the small table of cells, so the pins are read only twice.
     """
     link = F.col("image_src")
-    fields = traits(
-        host=link_host(link),
-        has_link=link.isNotNull(),
-        file_type=F.lower(F.regexp_extract(link, r"\.(\w{2,4})(?:[?#]|\z)", 1)),
-        media=F.col("is_image_or_video"),
-        category=plain_category(),
-    )
-    failed = ~F.col("downloaded")
-    pins = served.select("unique_id", failed.alias("failed"), fields.alias("traits"))
+    traits = {
+        "host": link_host(link),
+        "has_link": link.isNotNull().cast("string"),
+        "media": F.col("is_image_or_video"),
+        "plain_category": plain_category(),
+    }
+    pins = served.withColumns(traits | {"failed": ~F.col("downloaded")})
     pins = with_split(pins, F.isnotnull("failed"))
     tested = F.when(F.col("split") == "test", F.col("label"))
     cells, sizes = materialize_measured(
-        pins.groupBy("traits", "split", F.col("failed").cast("double").alias("label")).count(),
-        n_examples=F.sum(F.when(F.col("split") == "train", F.col("count"))),
+        pins.groupBy(*traits, "split", F.col("failed").cast("double").alias("label")).agg(
+            F.count("*").alias("n_pins")
+        ),
+        n_examples=F.sum(F.when(F.col("split") == "train", F.col("n_pins"))),
         tests_differ=F.min(tested) < F.max(tested),
     )
     columns = ("unique_id", "failed", "split")
@@ -47,21 +47,21 @@ def predict_download_failures(served: DataFrame) -> Predictions:
         unknown = F.lit(None).cast("double")
         return reported(pins.select(*columns, unknown.alias("p_failure")), _METRIC, None)
 
-    encoder = trait_encoder(training(cells), MAX_TRAITS, F.col("count"))
+    encode = trait_encoder(training(cells), list(traits), MAX_TRAITS)
     model = LogisticRegression(
         family="binomial",
-        weightCol="count",
+        weightCol="n_pins",
         standardization=False,
         regParam=SHRINKAGE_PINS / sizes["n_examples"],
         tol=1e-4,
-    ).fit(encoder.transform(training(cells)))
+    ).fit(encode(training(cells)))
 
     def scored(rows: DataFrame) -> DataFrame:
-        predictions = model.transform(encoder.transform(rows))
+        predictions = model.transform(encode(rows))
         return predictions.withColumn("p_failure", vector_to_array("probability")[1])
 
     area = None
     if sizes["tests_differ"]:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_failure", weightCol="count")
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_failure", weightCol="n_pins")
         area = evaluator.evaluate(scored(cells.where(tested.isNotNull())))
     return reported(scored(pins).select(*columns, "p_failure"), _METRIC, area)

@@ -1,4 +1,10 @@
-"""Turning a pin's fields into the feature vectors of a linear model."""
+"""Turning a pin's fields into the feature vectors of a linear model.
+
+A trait is the value of a field that has few of them, such as the category. Pins with the same
+traits form a cell, and a model fitted to the weighted cells equals one fitted to all pins.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -10,30 +16,22 @@ def plain_category() -> Column:
     return F.nullif(F.lower(F.trim("category")), F.lit(""))
 
 
-def traits(**values: Column) -> Column:
-    """An array with one ``name=value`` token per value. A null is a trait too: the bare name."""
-    return F.array(
-        *(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items())
-    )
-
-
-def marked(tokens: Column, mark: str) -> Column:
-    """The tokens with a prefix that keeps them apart from equal tokens of another field."""
-    return F.transform(tokens, lambda token: F.concat(F.lit(mark), token))
-
-
-def trait_encoder(pins: DataFrame, size: int, weight: Column) -> CountVectorizerModel:
-    """A one-hot encoder from ``traits`` to ``features``.
+def trait_encoder(
+    cells: DataFrame, traits: Sequence[str], size: int
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``features``, the one-hot code of the ``traits`` columns.
 
-    It knows the ``size`` traits with the greatest total ``weight``. Ties are broken by name,
-    unlike in ``CountVectorizer``, so the same pins always give the same model.
+    It knows the ``size`` values with the greatest total ``n_pins``, null being a value. Ties are
+    broken by name, unlike in ``CountVectorizer``, so the same pins always give the same model.
     """
+    tokens = F.array(*(F.concat_ws("=", F.lit(name), name) for name in traits))
     commonest = (
-        pins.select(F.explode("traits").alias("trait"), weight.alias("weight"))
-        .groupBy("trait")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "trait")
+        cells.select(F.explode(tokens).alias("token"), "n_pins")
+        .groupBy("token")
+        .agg(F.sum("n_pins").alias("n_pins"))
+        .orderBy(F.desc("n_pins"), "token")
         .limit(size)
     )
-    vocabulary = [row.trait for row in commonest.collect()]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
+    vocabulary = [row.token for row in commonest.collect()]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
+    return lambda rows: encoder.transform(rows.withColumn("tokens", tokens))

@@ -4,8 +4,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.functions.text import link_host, tag_set
-from corkboard.models.features import marked, plain_category, trait_encoder, traits
+from corkboard.functions.text import link_host
+from corkboard.models.features import plain_category, trait_encoder
 from corkboard.models.holdout import Predictions, held_out_mean, reported, training, with_split
 from corkboard.sources.scratch import materialize_measured
 
@@ -13,42 +13,43 @@ from corkboard.sources.scratch import materialize_measured
 MAX_TRAITS = 512
 
 # A trait needs about this many pins before half of its apparent effect is believed.
-SHRINKAGE_PINS = 30
+SHRINKAGE_PINS = 20
 
 
 def estimate_followers(served: DataFrame) -> Predictions:
     """Each pin's ``actual_log``, ``split`` and ``predicted_log``, with the root mean squared error.
 
-    The model is a ridge regression of ln(1 + followers), since the counts are heavy-tailed.
+    The model is a ridge regression on category, folder, media label and host. It predicts
+    ln(1 + followers), since the counts are heavy-tailed.
     """
+    traits = {
+        "plain_category": plain_category(),
+        "folder": F.col("save_location"),
+        "media": F.col("is_image_or_video"),
+        "host": link_host(F.col("image_src")),
+    }
     count = F.col("follower_count")
-    fields = traits(
-        category=plain_category(),
-        folder=F.col("save_location"),
-        media=F.col("is_image_or_video"),
-        host=link_host(F.col("image_src")),
-    )
-    pins = served.select(
-        "unique_id",
-        F.when(count >= 0, F.log1p(count)).alias("actual_log"),
-        F.concat(fields, marked(tag_set(F.col("tag_list")), "#")).alias("traits"),
-    )
+    pins = served.withColumns(traits | {"actual_log": F.when(count >= 0, F.log1p(count))})
     pins = with_split(pins, F.isnotnull("actual_log"))
-    n_examples, mean, spread = (
-        training(pins).agg(F.count("*"), F.avg("actual_log"), F.stddev_pop("actual_log")).first()
+    cells, labels = materialize_measured(
+        training(pins)
+        .groupBy(*traits)
+        .agg(F.count("*").alias("n_pins"), F.avg("actual_log").alias("label")),
+        n_pins=F.sum("n_pins"),
+        mean=F.expr("sum(label * n_pins) / sum(n_pins)"),
+        spread=F.stddev_pop("label"),
     )
 
-    predicted = F.lit(mean).cast("double")
-    if n_examples and spread > 1e-6:
-        pins = trait_encoder(training(pins), MAX_TRAITS, F.lit(1)).transform(pins)
+    predicted = F.lit(labels["mean"]).cast("double")
+    if labels["n_pins"] and labels["spread"] > 1e-6:
+        encode = trait_encoder(cells, list(traits), MAX_TRAITS)
         ridge = LinearRegression(
-            labelCol="actual_log",
+            weightCol="n_pins",
             solver="normal",
             standardization=False,
-            regParam=SHRINKAGE_PINS * spread / n_examples,
+            regParam=SHRINKAGE_PINS * labels["spread"] / labels["n_pins"],
         )
-        pins = ridge.fit(training(pins)).transform(pins)
-        predicted = F.col("prediction")
+        pins, predicted = ridge.fit(encode(cells)).transform(encode(pins)), F.col("prediction")
 
     rows, scores = materialize_measured(
         pins.select("unique_id", "actual_log", "split", predicted.alias("predicted_log")),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import tag_set, words
-from corkboard.models.features import plain_category, traits
+from corkboard.models.features import plain_category
 from corkboard.models.holdout import Predictions, held_out_mean, reported, training, with_split
 from corkboard.operators.ranking import top
 from corkboard.operators.skew import join_spread
@@ -23,7 +23,8 @@ SHRINKAGE_PINS = 8
 
 def suggest_tags(served: DataFrame) -> Predictions:
     """Each pin's ``split`` and three suggested tags, best first, with the share of hits."""
-    cues = F.array_union(words("title", "description"), traits(category=plain_category()))
+    category = F.array(F.concat_ws("", F.lit("#"), plain_category()))
+    cues = F.array_union(words("title", "description"), category)
     pins = served.select("unique_id", tag_set(F.col("tag_list")).alias("tags"), cues.alias("cues"))
     pins, sizes = materialize_measured(
         with_split(pins, F.size("tags") > 0),
@@ -37,15 +38,11 @@ def suggest_tags(served: DataFrame) -> Predictions:
     rules = materialize(_rules(training(pins), n, min(defaults.values(), default=0.0)))
 
     mentions = pins.select("unique_id", F.explode("cues").alias("cue"))
-    offers = (
-        join_spread(mentions, rules, on=["cue"], spread_by=["unique_id"], at_most=sizes["n_pins"])
-        .groupBy("unique_id", "tag")
-        .agg(F.max("score").alias("score"))
-    )
+    # A pin gathers at most three offers for each word of its own text.
     best = (
-        top(offers, ["unique_id"], [F.desc("score"), "tag"], n)
+        join_spread(mentions, rules, on=["cue"], spread_by=["unique_id"], at_most=sizes["n_pins"])
         .groupBy("unique_id")
-        .agg(F.collect_list(F.struct((-F.col("score")).alias("rank"), "tag")).alias("offers"))
+        .agg(F.flatten(F.collect_list("offers")).alias("offers"))
     )
 
     offer_type = best.schema["offers"].dataType.simpleString()
@@ -66,7 +63,7 @@ def suggest_tags(served: DataFrame) -> Predictions:
 
 
 def _rules(examples: DataFrame, n: int, floor: float) -> DataFrame:
-    """``cue``, ``tag`` and ``score`` for each cue's ``n`` best tags that score above ``floor``."""
+    """For each ``cue``, its ``n`` best tags above ``floor``, as ``offers`` that sort best first."""
     mentions = examples.select(F.explode("cues").alias("cue"), "tags")
     together = mentions.select("cue", F.explode("tags").alias("tag")).groupBy("cue", "tag").count()
     n_pins = mentions.groupBy("cue").agg(F.count("*").alias("n_pins"))
@@ -74,6 +71,7 @@ def _rules(examples: DataFrame, n: int, floor: float) -> DataFrame:
     return (
         top(together, ["cue"], [F.desc("count"), "tag"], n)
         .join(n_pins, "cue")
-        .select("cue", "tag", score.alias("score"))
-        .where(F.col("score") > floor)
+        .where(score > floor)
+        .groupBy("cue")
+        .agg(F.collect_list(F.struct((-score).alias("rank"), "tag")).alias("offers"))
     )

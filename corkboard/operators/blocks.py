@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from corkboard.operators.skew import HotKeys
 from corkboard.sources.scratch import materialize
 
 BLOCK = "block"
@@ -42,7 +43,7 @@ def total(value: Column) -> Measure:
     """The sum of ``value`` over the whole group."""
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     return Measure(
-        within=lambda rows: F.lit(None),
+        within=lambda rows: F.sum(value).over(rows.rowsBetween(*whole)),
         summarise=lambda position: F.sum(value),
         across=lambda part, blocks: F.sum(part).over(blocks.rowsBetween(*whole)),
         merge=lambda own, carried: carried,
@@ -129,5 +130,32 @@ def over_blocks(
     )
 
 
+def over_any_size(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    compute: Callable[[DataFrame, Callable[..., DataFrame]], DataFrame],
+) -> DataFrame:
+    """Run ``compute(rows, over)``, in which ``over(rows, **measures)`` adds measures per group.
+
+    Only the hot groups are cut into blocks. All others take plain windows, which share one shuffle
+    and one sort however often ``over`` is called.
+    """
+
+    def over_whole_groups(part: DataFrame, **measures: Measure) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*order)
+        return part.withColumns({name: measure.within(window) for name, measure in measures.items()})
+
+    def over_cut_groups(part: DataFrame, **measures: Measure) -> DataFrame:
+        blocks = materialize(part) if BLOCK in part.columns else range_blocks(part, group, order)
+        return over_blocks(blocks, group, order, **measures)
+
+    hot = HotKeys.of(rows, group)
+    result = compute(rows.where(~hot.is_hot()).repartition(*group), over_whole_groups)
+    if hot.pieces:
+        result = result.unionByName(compute(rows.where(hot.is_hot()), over_cut_groups).drop(BLOCK))
+    return result
+
+
 def _all_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.operators.components import connected_components
-from corkboard.operators.skew import SpreadRows, join_spread
+from corkboard.operators.skew import HotKeys, join_spread
 from corkboard.sources.scratch import materialize, materialize_measured
 
 # A level ends when all possible moves together promise less modularity than this.
-MIN_GAIN = 0.01
-MAX_PASSES = 12
+MIN_GAIN = 0.02
+MAX_PASSES = 6
 MAX_LEVELS = 5
 
 # One node in this many sits out each pass, or two neighbours could swap places for ever.
@@ -55,14 +55,14 @@ def _move_nodes(edges: DataFrame, total_weight: int, bound: int) -> DataFrame |
     """The best ``community`` per ``node`` found by local moves, or None if none is worth making."""
     strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
     weighted = join_spread(edges, strengths, ["node"], ["neighbour"], at_most=bound)
-    weighted = materialize(weighted.where("node != neighbour"))
-    links = SpreadRows(weighted, ["neighbour"], ["node"], at_most=bound)
+    hubs = HotKeys.of(edges, ["neighbour"], at_most=bound)
+    links = materialize(hubs.salted(weighted.where("node != neighbour"), ["node"]))
 
     state = strengths.withColumn("community", F.col("node"))
     best, best_quality = None, 0.0
     for turn in range(MAX_PASSES):
         choices, measured = materialize_measured(
-            _choose(state, links, total_weight, bound),
+            _choose(state, links, hubs, total_weight, bound),
             quality=F.sum("own_fit") / total_weight,
             promise=2 * F.sum(F.col("best_fit") - F.col("own_fit")) / total_weight,
         )
@@ -76,7 +76,9 @@ def _move_nodes(edges: DataFrame, total_weight: int, bound: int) -> DataFrame |
     return best
 
 
-def _choose(state: DataFrame, links: SpreadRows, total_weight: int, bound: int) -> DataFrame:
+def _choose(
+    state: DataFrame, links: DataFrame, hubs: HotKeys, total_weight: int, bound: int
+) -> DataFrame:
     """For each node, how well it fits its own community and which one it would fit best.
 
     A fit is the weight towards a community less what chance would give. The nodes' own fits add up
@@ -84,7 +86,7 @@ def _choose(state: DataFrame, links: SpreadRows, total_weight: int, bound: int)
     """
     volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
     placed = join_spread(state, volumes, ["community"], ["node"], at_most=bound)
-    offers = links.join(placed.selectExpr("node AS neighbour", "community", "volume"))
+    offers = hubs.join(links, placed.selectExpr("node AS neighbour", "community", "volume"))
     stays = placed.withColumns({"weight": F.lit(0), "is_own": F.lit(1)})
     options = (
         offers.drop("neighbour")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corkboard.operators.barrier import computed_once
+
 # One row of work pairs at most this many items with those that follow them.
 STRIP_WIDTH = 32
 
@@ -14,7 +16,7 @@ def count_together(rows: DataFrame, items: Column) -> DataFrame:
     shuffle counts equal sets once and deals the strips of a long set out to different tasks. Pairs
     then flow straight into a map-side sum without being held anywhere.
     """
-    sets = rows.select(F.explode(F.array(F.sort_array(items))).alias("items"))
+    sets = computed_once(rows, items=F.sort_array(items))
     size = F.size("items")
     strips = (
         sets.where(size > 1)

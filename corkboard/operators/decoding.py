@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.documents import json_integer, parse_sealed, unseal
 from corkboard.functions.keys import is_pin_object
-from corkboard.schemas import JSON_NAMES, PIN_FIELDS, RAW_PIN, Schema, ddl
+from corkboard.operators.barrier import computed_once
+from corkboard.schemas import INTEGER_FIELDS, JSON_NAMES, PIN_FIELDS, RAW_PIN, Schema, ddl
 
 DOCUMENT = "document"
 
@@ -15,12 +16,10 @@ DOCUMENT = "document"
 def with_document(rows: DataFrame, text: Column, fields: Schema | None = None) -> DataFrame:
     """Add ``document``: the text's ``fields`` as a struct, or all of its fields as a map.
 
-    It is null unless the text is one strict JSON object. The parse sits in a one-row generator
-    because Catalyst copies a plain projection into every filter that uses it, which would parse
-    each text several times.
+    It is null unless the text is one strict JSON object.
     """
     object_type = f"struct<{ddl(fields | {'seal': 'string'})}>" if fields else "map<string,string>"
-    parsed = rows.withColumn(DOCUMENT, F.explode(F.array(parse_sealed(text, object_type))))
+    parsed = computed_once(rows, **{DOCUMENT: parse_sealed(text, object_type)})
     return parsed.withColumn(DOCUMENT, unseal(F.col(DOCUMENT)))
 
 
@@ -31,7 +30,7 @@ def decode(rows: DataFrame, text: Column, fields: Sequence[str] = PIN_FIELDS) ->
     null, a number in a text field gives its digits, and extra fields are ignored. A text that is
     not a JSON object is corrupt: its fields are null and ``corrupt_record`` holds it.
     """
-    integers = [field for field in fields if RAW_PIN[field] != "string"]
+    integers = [field for field in fields if field in INTEGER_FIELDS]
     parse_as = {JSON_NAMES[field]: "variant" if field in integers else "string" for field in fields}
     document = F.col(DOCUMENT)
     values = {field: document[JSON_NAMES[field]] for field in fields}

@@ -3,68 +3,105 @@
 With W the weights and D the nodes' total weights, the scores are proportional to D x, where
 (D - damping W) x = 1. That matrix is symmetric and positive definite, so conjugate gradients solve
 it in about a quarter of the passes over the edges that power iteration can need. The variant of
-Chronopoulos and Gear (1989) takes one Spark job per pass.
+Chronopoulos and Gear (1989) needs only one set of sums per pass.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.operators.skew import SpreadRows
-from corkboard.sources.scratch import materialize_measured
+from corkboard.operators.skew import HotKeys, join_spread
+from corkboard.sources.scratch import cached, checkpointed, materialize, materialize_measured
 
 MAX_PASSES = 500
 
+# A node's share is two numbers, so this many of them make a broadcast of some 50 MB.
+MAX_BROADCAST_NODES = 2_000_000
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """``node``, ``n_neighbours`` and ``score``, each score within a relative ``tolerance``.
 
-    ``edges`` lists ``node``, ``neighbour`` and ``weight`` in both directions. The matrix has a
-    non-negative inverse, which makes the largest residual a bound on every relative error.
+    ``edges`` lists ``node``, ``neighbour`` and ``weight`` in both directions. They are numbered
+    once and then stay where they are; each pass moves only the nodes' values.
     """
-    edges, graph = materialize_measured(edges, n_edges=F.count("*"))
-    nodes = edges.groupBy("node").agg(
-        F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength")
+    edges = materialize(edges)
+    degrees = edges.groupBy("node").agg(
+        F.count("*").alias("n_neighbours"), F.sum("weight").cast("double").alias("strength")
+    )
+    nodes, graph = materialize_measured(
+        checkpointed(degrees).withColumn("id", F.monotonically_increasing_id()),
+        n_nodes=F.count("*"),
+        max_degree=F.max("n_neighbours"),
     )
-    zero = F.lit(0.0)
-    if not graph["n_edges"]:
-        return nodes.select("node", "n_neighbours", zero.alias("score"))
+    if not graph["n_nodes"]:
+        return nodes.select("node", "n_neighbours", F.lit(0.0).alias("score"))
+
+    links = _numbered(edges, nodes, graph["max_degree"])
+    if graph["n_nodes"] <= MAX_BROADCAST_NODES:
+        solution = _solve(nodes, lambda sent: links.join(F.broadcast(sent), "id"), damping, tolerance)
+    else:
+        hubs = HotKeys.of(links, ["id"], graph["max_degree"])
+        placed = hubs.salted(links, ["target"]).repartition(*hubs.join_columns)
+        with cached(placed.sortWithinPartitions(*hubs.join_columns)) as placed:
+            solution = _solve(nodes, lambda sent: hubs.join(placed, sent), damping, tolerance)
+    score = F.col("x") * F.col("strength") * (1 - damping) / graph["n_nodes"]
+    return nodes.join(solution, "id").select("node", "n_neighbours", score.alias("score"))
+
 
-    x, residual, direction, image, response, strength = map(
-        F.col, ("x", "residual", "direction", "image", "response", "strength")
+def _numbered(edges: DataFrame, nodes: DataFrame, max_degree: int) -> DataFrame:
+    """The edges as ``id``, ``target`` and ``weight``, which are cheaper to handle than names."""
+    targets = nodes.selectExpr("node AS neighbour", "id AS target")
+    links = join_spread(edges, nodes.select("node", "id"), ["node"], ["neighbour"], at_most=max_degree)
+    links = join_spread(links, targets, ["neighbour"], ["id"], at_most=max_degree)
+    return materialize(links.select("id", "target", "weight"))
+
+
+def _solve(
+    nodes: DataFrame, send: Callable[[DataFrame], DataFrame], damping: float, tolerance: float
+) -> DataFrame:
+    """``id`` and ``x``. ``send`` joins one value per ``id`` to the edges that leave it.
+
+    The matrix has a non-negative inverse, so the largest residual bounds every relative error.
+    """
+    state = nodes.selectExpr(
+        "id", "strength", "0D AS x", "1D AS residual", "0D AS direction", "0D AS image"
     )
-    progress = {
-        "n_nodes": F.count("*"),
-        "error": F.max(F.abs(residual)),
-        "gamma": F.sum(residual * residual / strength),
-        "delta": F.sum(response * residual / strength),
-    }
-    spread = SpreadRows(edges, on=["node"], spread_by=["neighbour"], at_most=graph["n_edges"])
-    state = nodes.withColumns({"x": zero, "residual": F.lit(1.0), "direction": zero, "image": zero})
-    gamma, alpha = float("inf"), 1.0
+    last_gamma, alpha = float("inf"), 1.0
     for _ in range(MAX_PASSES):
-        state, measured = materialize_measured(_with_response(state, spread, damping), **progress)
-        if measured["error"] <= tolerance:
-            score = x * strength * (1 - damping) / measured["n_nodes"]
-            return state.select("node", "n_neighbours", score.alias("score"))
-        beta, gamma = measured["gamma"] / gamma, measured["gamma"]
-        alpha = gamma / (measured["delta"] - beta * gamma / alpha)
-        turn = {"direction": residual / strength + beta * direction, "image": response + beta * image}
-        step = {"x": x + alpha * direction, "residual": residual - alpha * image}
-        state = state.withColumns(turn).withColumns(step).drop("response")
+        state = checkpointed(_with_response(state, send, damping))
+        error, gamma, delta = state.selectExpr(
+            "max(abs(residual))",
+            "sum(residual * residual / strength)",
+            "sum(response * residual / strength)",
+        ).first()
+        if error <= tolerance:
+            return state.select("id", "x")
+        beta, last_gamma = gamma / last_gamma, gamma
+        alpha = gamma / (delta - beta * gamma / alpha)
+        direction = f"(residual / strength + {beta!r}D * direction)"
+        image = f"(response + {beta!r}D * image)"
+        state = state.selectExpr(
+            "id",
+            "strength",
+            f"x + {alpha!r}D * {direction} AS x",
+            f"residual - {alpha!r}D * {image} AS residual",
+            f"{direction} AS direction",
+            f"{image} AS image",
+        )
     raise ArithmeticError(f"PageRank did not reach {tolerance} within {MAX_PASSES} passes")
 
 
-def _with_response(state: DataFrame, edges: SpreadRows, damping: float) -> DataFrame:
+def _with_response(
+    state: DataFrame, send: Callable[[DataFrame], DataFrame], damping: float
+) -> DataFrame:
     """Add ``response``, the matrix times ``residual / strength``.
 
     Each node's own row travels with the messages to it, so one aggregation sums and attaches them.
     """
-    shares = state.selectExpr("node", "residual / strength AS share")
-    messages = edges.join(shares).selectExpr("neighbour AS node", "weight * share AS inflow")
-    gathered = state.unionByName(messages, allowMissingColumns=True)
-    return (
-        gathered.groupBy("node")
-        .agg(*(F.sum(name).alias(name) for name in gathered.columns if name != "node"))
-        .withColumn("response", F.col("residual") - damping * F.col("inflow"))
-        .drop("inflow")
-    )
+    shares = state.selectExpr("id", f"{-damping!r}D * residual / strength AS share")
+    messages = send(shares).selectExpr("target AS id", "weight * share AS response")
+    own = state.selectExpr("*", "residual AS response")
+    sums = (F.expr(f"sum({name}) AS {name}") for name in own.columns if name != "id")
+    return own.unionByName(messages, allowMissingColumns=True).groupBy("id").agg(*sums)

@@ -12,6 +12,7 @@ would pair all the rows that have a popular one, so sets meet on whole subsets i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corkboard.operators.barrier import computed_once
 from corkboard.operators.ranking import top
 from corkboard.operators.skew import join_spread
 from corkboard.sources.scratch import materialize, materialize_measured
@@ -28,7 +29,7 @@ def similar_sets(rows: DataFrame, n_partners: int, min_size: int = 1) -> DataFra
     ``min_size`` items take no part.
     """
     hashed = F.sort_array(F.transform("items", lambda item: F.xxhash64(item)))
-    sets = rows.select("id", F.explode(F.array(hashed)).alias("items"))
+    sets = computed_once(rows, hashed=hashed).selectExpr("id", "hashed AS items")
     sets, measured = materialize_measured(
         sets.withColumn("size", F.size("items")).where(F.col("size") >= min_size),
         n_sets=F.count("*"),

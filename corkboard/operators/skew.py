@@ -1,58 +1,75 @@
-"""Joins in which a few keys hold a large share of the rows.
+"""Finding the keys that hold a large share of the rows, and joining in spite of them.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, so it
 does not help where rows are joined to their own aggregate. Salting works for any plan.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with no more rows than this is never worth splitting.
-HOT_KEY_ROWS = 200_000
+# A key with more rows than this setting is hot, and is cut into pieces a quarter of that size.
+HOT_KEY_SETTING = "spark.corkboard.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 500_000
 
-# How many keys are split at most. Any further key holds under a thousandth of the rows, and is
-# joined in one piece like the rest.
+# How many keys are cut at most. Any further key holds under a thousandth of the rows, and is
+# processed in one piece like the rest.
 MAX_HOT_KEYS = 1_000
 
 _SALT = "_salt"
 
 
-class SpreadRows:
-    """The many-rows side of a join, with each hot key cut into pieces for different tasks.
-
-    Finding the hot keys counts the rows once, so ``rows`` should be cheap to read again. A caller
-    who knows that a key has ``at_most`` so many rows may spare that. The ``spread_by`` columns
-    choose a row's piece and should differ between rows of one key. Unlike a random salt, they send
-    a row to the same piece when a lost task is rerun.
-    """
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        on: Sequence[str],
-        spread_by: Sequence[str],
-        at_most: int | None = None,
-    ):
-        too_few = at_most is not None and at_most <= HOT_KEY_ROWS
-        self._on = list(on)
-        self._pieces = {} if too_few else _pieces_per_hot_key(rows, on)
-        self._rows = rows
-        if self._pieces:
-            self._rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), self._n_pieces()))
-
-    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join with ``other``, whose rows are copied to each piece of a key."""
-        if not self._pieces:
-            return self._rows.join(other, self._on, how)
-        copies = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._n_pieces() - 1)))
-        return self._rows.join(copies, [*self._on, _SALT], how).drop(_SALT)
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of the columns ``on``: the hash of each, with its number of pieces."""
+
+    on: Sequence[str]
+    pieces: dict[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str], at_most: int | None = None) -> "HotKeys":
+        """Count the rows per key, unless no key can be hot because it has ``at_most`` so many."""
+        limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        if at_most is not None and at_most <= limit:
+            return cls(on, {})
+        counts = rows.groupBy(F.xxhash64(*on)).count().where(F.col("count") > limit)
+        hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+        return cls(on, {hashed: 4 * n_rows // limit for hashed, n_rows in hottest.collect()})
+
+    @property
+    def join_columns(self) -> list[str]:
+        """The columns on which :meth:`salted` rows meet :meth:`copied` ones."""
+        return [*self.on, _SALT] if self.pieces else list(self.on)
+
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of these."""
+        return F.xxhash64(*self.on).isin(list(self.pieces))
+
+    def salted(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The rows, each assigned to a piece of its key.
+
+        The ``spread_by`` columns choose the piece and should differ between the rows of a key.
+        Unlike a random salt, they choose the same one again when a lost task is rerun.
+        """
+        if not self.pieces:
+            return rows
+        return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), self._n_pieces()))
+
+    def copied(self, rows: DataFrame) -> DataFrame:
+        """The rows, once for each piece of their key."""
+        if not self.pieces:
+            return rows
+        return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._n_pieces() - 1)))
+
+    def join(self, salted: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join of salted rows with ``other``."""
+        return salted.join(self.copied(other), self.join_columns, how).drop(_SALT)
 
     def _n_pieces(self) -> Column:
-        key = F.xxhash64(*self._on)
-        entries = ", ".join(f"{hashed}L, {n}L" for hashed, n in self._pieces.items())
-        return F.when(key.isin(*self._pieces), F.expr(f"map({entries})")[key]).otherwise(1)
+        entries = ", ".join(f"{hashed}L, {n}L" for hashed, n in self.pieces.items())
+        return F.when(self.is_hot(), F.expr(f"map({entries})")[F.xxhash64(*self.on)]).otherwise(1)
 
 
 def join_spread(
@@ -63,17 +80,9 @@ def join_spread(
     how: str = "inner",
     at_most: int | None = None,
 ) -> DataFrame:
-    """``rows.join(other, on, how)``, with the hot keys of ``rows`` spread over many tasks."""
-    return SpreadRows(rows, on, spread_by, at_most).join(other, how)
-
-
-def _pieces_per_hot_key(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The hashes of the hot keys, each with the number of pieces that its rows need."""
-    hottest = (
-        rows.groupBy(F.xxhash64(*on))
-        .count()
-        .where(F.col("count") > HOT_KEY_ROWS)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return {hashed: 4 * n_rows // HOT_KEY_ROWS for hashed, n_rows in hottest.collect()}
+    """``rows.join(other, on, how)``, with the hot keys of ``rows`` spread over many tasks.
+
+    Finding those keys reads ``rows`` an extra time, so it should be stored or cheap.
+    """
+    hot = HotKeys.of(rows, on, at_most)
+    return hot.join(hot.salted(rows, spread_by), other, how)

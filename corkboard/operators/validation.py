@@ -1,11 +1,15 @@
 """The gate in front of the log: a request must carry all 11 pin fields, correctly typed."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.functions.documents import coerced_integer, json_string
+from corkboard.functions.documents import coerced_integer, is_json_string, json_string
+from corkboard.operators.barrier import computed_once
 from corkboard.operators.decoding import DOCUMENT, with_document
-from corkboard.schemas import JSON_NAMES, PIN_FIELDS, RAW_PIN, REQUEST
+from corkboard.schemas import INTEGER_FIELDS, JSON_NAMES, PIN_FIELDS, RAW_PIN, REQUEST
 
 REJECTED_REQUEST = REQUEST | {"errors": "string"}
 
@@ -21,10 +25,12 @@ def validate(requests: DataFrame) -> DataFrame:
     plainly means a whole number. Extra fields are ignored, and of a repeated one the last counts.
     """
     parsed = with_document(requests, F.col("body"), dict.fromkeys(JSON_NAMES.values(), "variant"))
-    typed = parsed.withColumns({field: _typed_value(field) for field in PIN_FIELDS})
+    integers = {field: coerced_integer(_given(field), RAW_PIN[field]) for field in INTEGER_FIELDS}
+    texts = {field: json_string(_given(field)) for field in PIN_FIELDS if field not in integers}
+    typed = computed_once(parsed, **integers).withColumns(texts)
 
     is_malformed = F.col(DOCUMENT).isNull()
-    is_accepted = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in PIN_FIELDS))
+    is_accepted = reduce(and_, map(_is_valid, PIN_FIELDS))
     by_name = sorted(PIN_FIELDS, key=JSON_NAMES.get)
     failures = F.when(is_malformed, F.array(_failure("body", F.lit("malformed")))).when(
         ~is_accepted, F.array_compact(F.array(*map(_field_failure, by_name)))
@@ -47,21 +53,22 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where("NOT accepted").select(*REJECTED_REQUEST)
 
 
-def _typed_value(field: str) -> Column:
-    value = F.col(DOCUMENT)[JSON_NAMES[field]]
-    if RAW_PIN[field] == "string":
-        return json_string(value)
-    return coerced_integer(value, RAW_PIN[field])
+def _given(field: str) -> Column:
+    return F.col(f"{DOCUMENT}.{JSON_NAMES[field]}")
+
+
+def _is_valid(field: str) -> Column:
+    return F.isnotnull(field) if field in INTEGER_FIELDS else is_json_string(_given(field))
 
 
 def _field_failure(field: str) -> Column:
-    value = F.col(DOCUMENT)[JSON_NAMES[field]]
+    value = _given(field)
     reason = (
         F.when(value.isNull(), "missing")
         .when(F.is_variant_null(value), "null")
         .otherwise("wrong_type")
     )
-    return F.when(F.isnull(field), _failure(JSON_NAMES[field], reason))
+    return F.when(~_is_valid(field), _failure(JSON_NAMES[field], reason))
 
 
 def _failure(field_name: str, reason: Column) -> Column:

@@ -38,8 +38,7 @@ CLEAN_STREAM_PROFILE_SQL = f"SELECT seq, {sql.FIELDS} FROM {sql.LIVE_RECORDS}"
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 cleaned records, for a check by eye before a load. Also logs their schema."""
-    first_records = RECORDS.read(spark, data_dir).drop("ingest_ts").orderBy("seq").limit(20)
-    cleaned = clean_for_serving(first_records)
+    cleaned = quality.first_cleaned(RECORDS.read(spark, data_dir).drop("ingest_ts"))
     _log.info("Cleaned columns: %s", ", ".join(map(" ".join, cleaned.dtypes)))
     return cleaned
 

@@ -25,6 +25,7 @@ CLEAN_PIN = RAW_PIN | {"pin_index": "int", "follower_count": "bigint", "download
 
 PIN_FIELDS = tuple(RAW_PIN)
 CONTENT_FIELDS = tuple(field for field in PIN_FIELDS if field != "unique_id")
+INTEGER_FIELDS = tuple(field for field in PIN_FIELDS if RAW_PIN[field] != "string")
 
 # The name of each column in a pin's JSON document.
 JSON_NAMES = {field: field for field in PIN_FIELDS} | {"pin_index": "index"}

@@ -1,8 +1,11 @@
-"""Spark sessions for the command line, and temporary changes to their settings."""
+"""Opening a Spark session, and small helpers for working with one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -26,6 +29,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so a small write does not leave the cluster idle.
+
+    Returns their results, or raises the first one's error after all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside the block, those of ``settings`` that the user has not chosen themselves."""

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from corkboard.session import is_local
+from corkboard.session import default_settings, is_local
 from corkboard.sources.files import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -48,13 +48,23 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return stored, dict(zip(aggregates, stored.agg(*aggregates.values()).first(), strict=True))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a reliable checkpoint. Quicker than a table, but of unknown size."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several steps use them. Lost parts are recomputed.
 
     ``eager`` computes them at once, so that the planner knows their size when it plans a join.
     """
-    rows.persist()
+    # Pins are mostly long, distinct texts, which the cache's encodings only waste time on.
+    with default_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
     try:
         if eager:
             rows.count()
