@@ -1,17 +1,21 @@
 """How pins change over time, which the serving table's upserts discard."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.aggregates import EXACT_SUM_TYPE, ratio
 from corkboard.functions.times import MICROS_PER_DAY, micros_between
-from corkboard.operators.blocks import following, over_any_size, previous, running_total, total
+from corkboard.operators.blocks import (
+    Over,
+    following,
+    over_any_size,
+    previous,
+    running_total,
+    total,
+)
 from corkboard.operators.cleaning import clean_for_serving
 from corkboard.operators.pins import current_pins, keyed
 from corkboard.schemas import CLEAN_PIN, CONTENT_FIELDS, RECORD_ORDER
-from corkboard.sources.keyed import Table
 
 PIN_VERSION = CLEAN_PIN | {
     "version_no": "bigint",
@@ -50,7 +54,7 @@ def versions(records: DataFrame) -> DataFrame:
     """
     one, position, content = F.lit(1), F.col("position"), F.struct(*CONTENT_FIELDS)
 
-    def find_runs(pins: DataFrame, over: Callable[..., DataFrame]) -> DataFrame:
+    def find_runs(pins: DataFrame, over: Over) -> DataFrame:
         placed = over(
             pins.dropDuplicates(["unique_id", *RECORD_ORDER]),
             content_before=previous(content),
@@ -70,11 +74,6 @@ def versions(records: DataFrame) -> DataFrame:
     return over_any_size(pins, ["unique_id"], RECORD_ORDER, find_runs).select(*PIN_VERSION)
 
 
-def history_table(spark: SparkSession, path: str) -> Table:
-    """The stored result of :func:`versions`."""
-    return Table(spark, path, PIN_VERSION)
-
-
 def follower_development(records: DataFrame) -> DataFrame:
     """For each pin with two or more readable counts: the first, last and peak, and the growth."""
     columns = (*RECORD_ORDER, "follower_count")

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.functions.documents import json_kind, mark_strings, unmark
-from corkboard.functions.keys import fingerprint, pin_key
+from corkboard.functions.keys import LANDING_KEY_PATTERN, fingerprint, is_pin_object, pin_key
 from corkboard.functions.times import add_minutes, slot_start
 from corkboard.operators.blocks import BLOCK, over_blocks, running_total
 from corkboard.operators.decoding import (
     DOCUMENT,
+    decode,
     decode_messages,
     decode_objects,
     pin_objects,
@@ -17,14 +18,8 @@ from corkboard.operators.decoding import (
 from corkboard.operators.pins import addressed, keyed, last_writes
 from corkboard.operators.ranking import latest
 from corkboard.operators.skew import join_spread
-from corkboard.schemas import (
-    LOG_POSITION,
-    MESSAGE_ORDER,
-    OBJECT_ORDER,
-    PIN_FIELDS,
-    RECORD_ORDER,
-)
-from corkboard.sources.scratch import materialize
+from corkboard.schemas import LOG_POSITION, MESSAGE_ORDER, OBJECT_ORDER, PIN_FIELDS, RECORD_ORDER
+from corkboard.scratch import materialize
 
 JSON_KINDS = ("null", "string", "integer", "fraction", "boolean", "array", "object")
 
@@ -110,6 +105,40 @@ def overwritten_pins(records: DataFrame) -> DataFrame:
     )
 
 
+def shared_indexes(records: DataFrame) -> DataFrame:
+    """The indexes that several pins use, and on how many days those pins compete for one object."""
+    uses = keyed(addressed(records)).select("pin_index", "ingest_date", "unique_id").distinct()
+    uses = materialize(uses)
+    indexes = uses.groupBy("pin_index").agg(F.count_distinct("unique_id").alias("n_pins"))
+    days = uses.groupBy("pin_index", "ingest_date").count().where("count > 1")
+    contested = days.groupBy("pin_index").agg(F.count("*").alias("n_contested_days"))
+    shared = indexes.where("n_pins > 1").join(contested, "pin_index", "left")
+    return shared.fillna({"n_contested_days": 0})
+
+
+def key_findings(objects: DataFrame) -> DataFrame:
+    """For each day of writing, the objects and bytes by how well their keys fit their content.
+
+    The first finding that applies counts: ``stray`` (no refresh reads it), ``odd_name``,
+    ``corrupt``, ``wrong_index`` (the body has another index or none), ``wrong_day`` or ``ok``.
+    """
+    key, day = F.col("object_key"), F.col("modified_ts").cast("date")
+    named_index, named_day = (F.regexp_extract(key, LANDING_KEY_PATTERN, part) for part in (1, 2))
+    finding = (
+        F.when(~is_pin_object(key), "stray")
+        .when(named_index == "", "odd_name")
+        .when(F.col("is_corrupt"), "corrupt")
+        .when(~named_index.eqNullSafe(F.col("pin_index").cast("string")), "wrong_index")
+        .when(named_day != day.cast("string"), "wrong_day")
+        .otherwise("ok")
+    )
+    return (
+        decode(objects, F.col("body"), ["pin_index"])
+        .groupBy(day.alias("landed_date"), finding.alias("finding"))
+        .agg(F.count("*").alias("n_objects"), F.sum(F.octet_length("body")).alias("n_bytes"))
+    )
+
+
 def reconcile(messages: DataFrame, objects: DataFrame) -> DataFrame:
     """For each object that the log calls for or the bucket has, whether the two agree."""
     content = fingerprint(*PIN_FIELDS)

@@ -1,10 +1,10 @@
-"""Whether the message log is complete and in order.
+"""Whether the message log is complete, in order and free of repeats.
 
-A log has few, huge partitions, so both reports run over blocks of offsets instead of giving each
-partition to one task. Neither reads the payloads.
+A log has few, huge partitions, so the reports that follow its order run over blocks of offsets
+instead of giving each partition to one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.functions.times import MICROS_PER_MINUTE, micros_between
@@ -50,6 +50,26 @@ def lateness(messages: DataFrame) -> DataFrame:
     )
 
 
+def repeats(messages: DataFrame) -> DataFrame:
+    """For each day, the messages and bytes that only repeat an earlier payload."""
+    copies = messages.groupBy(
+        F.sha2("payload", 256).alias("content"),
+        F.octet_length("payload").alias("size"),
+        F.col("ingest_ts").cast("date").alias("ingest_date"),
+    ).count()
+    is_first_day = F.col("ingest_date") == F.min("ingest_date").over(Window.partitionBy("content"))
+    n_repeats = F.when(F.isnull("content"), 0).otherwise(F.col("count") - is_first_day.cast("int"))
+    return (
+        copies.withColumn("n_repeats", n_repeats)
+        .groupBy("ingest_date")
+        .agg(
+            F.sum("count").alias("n_messages"),
+            F.sum("n_repeats").alias("n_repeats"),
+            F.sum(F.col("n_repeats") * F.zeroifnull("size")).alias("repeated_bytes"),
+        )
+    )
+
+
 def _along_partitions(messages: DataFrame, **measures: Measure) -> DataFrame:
     blocks = integer_blocks(messages.select(*LOG_POSITION), "log_offset")
     return over_blocks(blocks, ["partition_no"], ["log_offset"], **measures)

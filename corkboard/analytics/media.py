@@ -10,7 +10,7 @@ from corkboard.operators.cleaning import clean_for_serving
 from corkboard.operators.components import connected_components
 from corkboard.operators.pins import keyed
 from corkboard.operators.skew import join_spread
-from corkboard.sources.scratch import materialize
+from corkboard.scratch import materialize
 
 
 def shared_links(served: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def repost_families(records: DataFrame) -> DataFrame:
     The pins that share a trait are each tied to the least of them, not to one another, so a
     placeholder link on a third of all pins costs one edge per pin.
     """
-    pins = clean_for_serving(keyed(records.select("unique_id", "image_src", "title", "description")))
+    columns = ("unique_id", "image_src", "title", "description")
+    pins = clean_for_serving(keyed(records.select(*columns)))
     link = F.when(F.isnotnull("image_src"), fingerprint("image_src"))
     has_text = F.isnotnull("title") & F.isnotnull("description")
     text = F.when(has_text, fingerprint("title", "description"))

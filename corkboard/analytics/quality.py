@@ -13,9 +13,9 @@ from corkboard.schemas import PIN_FIELDS, RAW_PIN, REQUEST_ORDER
 
 def reject_reasons(requests: DataFrame) -> DataFrame:
     """For each day, the fields that made requests fail, why, and for what share of them."""
-    judged = validate(requests)
+    judged = validate(requests).withColumn("received_date", F.col("received_ts").cast("date"))
     # Requests are counted by their whole list of failures, of which there are few kinds.
-    kinds = judged.groupBy(F.col("received_ts").cast("date").alias("received_date"), "failures").agg(
+    kinds = judged.groupBy("received_date", "failures").agg(
         F.count("*").alias("n"), F.min("request_id").alias("first_id")
     )
     return (

@@ -1,6 +1,6 @@
 """The pins' tags: which are common, which are rising and which belong together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.analytics.trends import by_day, days_around
@@ -15,8 +15,7 @@ from corkboard.operators.ranking import top
 from corkboard.operators.similarity import similar_sets
 from corkboard.operators.skew import join_spread
 from corkboard.schemas import Schema
-from corkboard.sources.keyed import Table
-from corkboard.sources.scratch import materialize, materialize_measured
+from corkboard.scratch import materialize, materialize_measured
 
 # Tags that fewer pins than this have together are taken to meet by chance.
 MIN_PINS_TOGETHER = 3
@@ -72,11 +71,6 @@ def pins_by_tag(served: DataFrame) -> DataFrame:
     return ranked.select(*TAGGED_PIN)
 
 
-def tag_table(spark: SparkSession, path: str) -> Table:
-    """The stored result of :func:`pins_by_tag`."""
-    return Table(spark, path, TAGGED_PIN)
-
-
 def tag_pairs(served: DataFrame) -> DataFrame:
     """The pairs of tags that are used together, and how much more often than by chance."""
     uses = served.select(F.posexplode(tag_set(F.col("tag_list"))).alias("at", "tag"))

@@ -1,17 +1,16 @@
 """How the traffic develops by the day and by the hour. The input is raw archived records."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from corkboard.functions.aggregates import EXACT_SUM_TYPE, exact_sum, ratio
+from corkboard.functions.aggregates import EXACT_SUM_TYPE, ratio
 from corkboard.functions.cleaning import followers
 from corkboard.functions.times import add_minutes, slot_start
 from corkboard.operators.cleaning import clean_for_serving
 from corkboard.operators.pins import keyed
 from corkboard.operators.ranking import latest
 from corkboard.schemas import RECORD_ORDER, Schema
-from corkboard.sources.keyed import KeyedTable
-from corkboard.sources.scratch import materialize
+from corkboard.scratch import materialize
 
 BASELINE_HOURS = 24
 
@@ -58,33 +57,40 @@ def category_trend(records: DataFrame) -> DataFrame:
 def category_stock(records: DataFrame) -> DataFrame:
     """The per-category figures of the keyed table as they stood at the end of each day.
 
-    A pin's last record of a day holds until the day before its next. States with the same category
-    and span are added up before they are laid out over their days, so the work does not grow with
-    pins times days.
+    A pin's last record of a day is booked in on that day and booked out when the next takes over.
+    The figures are the running balance, so the work does not grow with pins times days.
     """
     columns = ("unique_id", "category", "follower_count", "downloaded", *RECORD_ORDER)
     rows = by_day(keyed(records.select(*columns)))
     states = clean_for_serving(latest(rows, ["unique_id", "ingest_date"], RECORD_ORDER))
     next_change = F.lead("ingest_date").over(Window.partitionBy("unique_id").orderBy("ingest_date"))
-    spans = materialize(
+    sign, count = F.col("sign"), F.col("follower_count")
+    amounts = {
+        "n_pins": sign,
+        "n_downloaded": F.when(F.col("downloaded"), sign).otherwise(0),
+        "n_counts": F.when(count.isNotNull(), sign),
+        "sum_followers": sign * count.cast(EXACT_SUM_TYPE),
+    }
+    bookings = materialize(
         states.withColumn("next_change", next_change)
-        .groupBy("category", "ingest_date", "next_change")
-        .agg(
-            F.count("*").alias("n_pins"),
-            F.count_if("downloaded").alias("n_downloaded"),
-            exact_sum("follower_count").alias("sum_followers"),
-            F.count("follower_count").alias("n_counts"),
-        )
+        .selectExpr("*", "stack(2, ingest_date, 1, next_change, -1) AS (day, sign)")
+        .dropna(subset="day")
+        .groupBy("category", "day")
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     )
-    until = F.coalesce(F.date_sub("next_change", 1), spans.agg(F.max("ingest_date")).scalar())
+
+    days = Window.partitionBy("category").orderBy("day")
+    balances = bookings.withColumns({name: F.sum(name).over(days) for name in amounts})
+    until = F.coalesce(F.date_sub(F.lead("day").over(days), 1), bookings.agg(F.max("day")).scalar())
     return (
-        spans.withColumn("until", until)
-        .withColumn("as_of_date", F.explode(F.sequence("ingest_date", "until")))
-        .groupBy("as_of_date", "category")
-        .agg(
-            F.sum("n_pins").alias("n_pins"),
-            F.sum("n_downloaded").alias("n_downloaded"),
-            ratio(F.sum("sum_followers"), F.sum("n_counts")).alias("avg_followers"),
+        balances.withColumn("until", until)
+        .where("n_pins > 0")
+        .select(
+            F.explode(F.sequence("day", "until")).alias("as_of_date"),
+            "category",
+            "n_pins",
+            "n_downloaded",
+            ratio(F.col("sum_followers"), F.col("n_counts")).alias("avg_followers"),
         )
     )
 
@@ -97,9 +103,8 @@ def hourly_anomalies(records: DataFrame) -> DataFrame:
     """
     hour = slot_start(F.col("ingest_ts"), 60).alias("hour_start")
     counts = materialize(records.groupBy(hour).agg(F.count_distinct("seq").alias("n")))
-    hours = counts.agg(F.min("hour_start").alias("start"), F.max("hour_start").alias("end")).select(
-        "start", F.explode(F.sequence("start", "end", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
-    )
+    span = counts.agg(F.min("hour_start").alias("start"), F.max("hour_start").alias("stop"))
+    hours = span.selectExpr("*", "explode(sequence(start, stop, INTERVAL 1 HOUR)) AS hour_start")
 
     ahead, n = F.col("ahead"), F.col("n")
     earlier = F.when(ahead > 0, n.cast(EXACT_SUM_TYPE))
@@ -130,7 +135,7 @@ def daily_follower_quantiles(records: DataFrame) -> DataFrame:
     Unlike ``percentile_approx``, the sketch keeps 64-bit values exact, so every estimate is a
     count that really occurred.
     """
-    counts = by_day(records).select("ingest_date", followers(F.col("follower_count")).alias("count"))
+    counts = by_day(records).withColumn("count", followers(F.col("follower_count")))
     sketches = counts.groupBy("ingest_date").agg(
         F.count("count").alias("n_values"),
         F.kll_sketch_agg_bigint("count", QUANTILE_SKETCH_SIZE).alias("sketch"),
@@ -142,27 +147,25 @@ def daily_follower_quantiles(records: DataFrame) -> DataFrame:
     return sketches.where("n_values > 0").select("ingest_date", "n_values", *quantiles)
 
 
-def pin_sketches(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored summaries of which pins each category had on each day, a few kilobytes each."""
-    return KeyedTable(spark, path, PIN_SKETCH, ["ingest_date", "category"])
+def daily_pin_sketches(records: DataFrame) -> DataFrame:
+    """For each day and category, a HyperLogLog sketch of its pins."""
+    pins = by_day(clean_for_serving(keyed(records.select("ingest_ts", "category", "unique_id"))))
+    sketch = F.hll_sketch_agg("unique_id", DISTINCT_SKETCH_BITS)
+    return pins.groupBy("ingest_date", "category").agg(sketch.alias("sketch"))
 
 
-def add_to_pin_sketches(records: DataFrame, path: str) -> None:
-    """Fold records into the stored summaries. They may be late, or have been added before."""
-    table = pin_sketches(records.sparkSession, path)
-    pins = by_day(clean_for_serving(keyed(records.select("ingest_ts", "category", "unique_id"))))
-    new = pins.groupBy(*table.key).agg(
-        F.hll_sketch_agg("unique_id", DISTINCT_SKETCH_BITS).alias("sketch")
-    )
-    both = new.unionByName(table.read())
-    table.replace(both.groupBy(*table.key).agg(F.hll_union_agg("sketch").alias("sketch")))
+def merged_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per day and category, in which a pin that several had counts once."""
+    union = F.hll_union_agg("sketch")
+    return sketches.groupBy("ingest_date", "category").agg(union.alias("sketch"))
 
 
 def distinct_pins(sketches: DataFrame) -> DataFrame:
     """Estimated distinct pins per category for each day, its trailing week and all time so far."""
 
-    def since(first: int):
-        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(days_around("category", first, 0)))
+    def since(first: int) -> Column:
+        union = F.hll_union_agg("sketch").over(days_around("category", first, 0))
+        return F.hll_sketch_estimate(union)
 
     return sketches.select(
         "ingest_date",

@@ -13,6 +13,7 @@ from corkboard.jobs.backfill import backfill
 from corkboard.jobs.compaction import compact_bucket
 from corkboard.jobs.end_to_end import run_end_to_end
 from corkboard.jobs.landing import replay_log, start_landing
+from corkboard.jobs.live_upsert import start_serving_upsert
 from corkboard.jobs.loading import create_serving_table
 from corkboard.jobs.publish import publish_requests
 from corkboard.jobs.refresh import refresh, start_scheduled_refresh
@@ -50,7 +51,7 @@ COMMANDS = {
     "update-sketches": derived.update_pin_sketches,
     "stream-clean": cleaning.start_cleaning,
     "stream-fanout": cleaning.start_fanout,
-    "stream-upsert": cleaning.start_serving_upsert,
+    "stream-upsert": start_serving_upsert,
     "stream-count": totals.start_category_count,
     "stream-mean": totals.start_category_mean,
     "stream-max": totals.start_largest_following,
@@ -124,14 +125,15 @@ def _parser() -> argparse.ArgumentParser:
         signature = inspect.signature(job)
         for parameter in list(signature.parameters.values())[1:]:
             required = parameter.default is parameter.empty
+            default = None if required else parameter.default
             text = _OPTION_HELP[parameter.name.rpartition("_")[2]]
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 required=required,
-                default=None if required else parameter.default,
+                default=default,
                 choices=QUERIES if parameter.name == "name" else None,
                 metavar=parameter.name.upper(),
-                help=text if required or not parameter.default else f"{text} (default: %(default)s)",
+                help=f"{text} (default: {default})" if default else text,
             )
         if signature.return_annotation is DataFrame:
             command.add_argument("--save", help="new folder for the whole report, as Parquet")

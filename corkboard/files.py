@@ -1,5 +1,7 @@
 """Looking at folders through the session's Hadoop file systems, so any URL works as a path."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -14,12 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, sorted. An absent folder has none."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob, last first. Each is fetched from the JVM only when asked for."""
+    file_system, location = _locate(spark, pattern)
+    for status in reversed(file_system.globStatus(location) or []):
+        yield status.getPath().getName()
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

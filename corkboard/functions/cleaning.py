@@ -15,7 +15,7 @@ NO_TAGS_MARKER = "N,o, ,T,a,g,s,"
 MULTI_MEDIA_PREFIX = "multi"
 MULTI_MEDIA_LABEL = "multi-video"
 
-_DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
+_WHOLE_PART = r"^[+-]?[0-9]+(?=(\.[0-9]*)?\z)"
 
 
 def followers(count: Column, exact: bool = False) -> Column:
@@ -25,19 +25,15 @@ def followers(count: Column, exact: bool = False) -> Column:
     ``exact`` it is 1500. Scaling appends digits to the text, which keeps it free of floating-point
     error and lets one cast find every overflow.
     """
-    suffix = F.right(count, F.lit(1))
-    number = F.when(suffix.isin(*COUNT_SUFFIX_ZEROS), F.trim(F.replace(count, suffix))).otherwise(
-        F.replace(count, F.lit(" "))
-    )
-    low_digits = F.coalesce(
-        *(F.when(suffix == letter, zeros) for letter, zeros in COUNT_SUFFIX_ZEROS.items()),
-        F.lit(""),
-    )
-    whole = F.substring_index(number, ".", 1)
+    number, low_digits = F.replace(count, F.lit(" ")), F.lit("")
+    for suffix, zeros in COUNT_SUFFIX_ZEROS.items():
+        is_scaled = count.endswith(suffix)
+        number = F.when(is_scaled, F.trim(F.replace(count, F.lit(suffix)))).otherwise(number)
+        low_digits = F.when(is_scaled, zeros).otherwise(low_digits)
     if exact:
-        fraction = F.substr(number, F.length(whole) + 2)
+        fraction = F.regexp_extract(number, r"\.([0-9]*)", 1)
         low_digits = F.left(F.concat(fraction, low_digits), F.length(low_digits))
-    return F.when(number.rlike(_DECIMAL_NUMBER), F.concat(whole, low_digits).try_cast("bigint"))
+    return F.concat(F.regexp_substr(number, F.lit(_WHOLE_PART)), low_digits).try_cast("bigint")
 
 
 def secure_link(link: Column) -> Column:

@@ -8,6 +8,9 @@ _UUID = r"^\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12
 
 OBJECT_SUFFIX = ".json"
 
+# Matches a landing key and captures its index and its day.
+LANDING_KEY_PATTERN = r"^(-?[0-9]+)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json\z"
+
 
 def is_uuid(text: Column) -> Column:
     """Whether the text is exactly 8-4-4-4-12 hex digits, in any case. False for null."""

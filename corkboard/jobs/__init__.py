@@ -1 +1 @@
-"""Jobs that move pins between stores. Each takes its locations as parameters and is safe to rerun."""
+"""Jobs that move pins between stores. They take their locations as parameters."""

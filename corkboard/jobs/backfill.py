@@ -1,19 +1,22 @@
 """From the record archive to the serving table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from corkboard.jobs.loading import reject_unkeyed, with_action
+from corkboard.functions.keys import fingerprint
 from corkboard.operators.pins import current_pins, unkeyed
 from corkboard.schemas import CONTENT_FIELDS, PIN_FIELDS, RECORD
 from corkboard.session import side_by_side
 from corkboard.sources.parquet import read_table
-from corkboard.sources.serving import serving_folder, with_origin
+from corkboard.sources.serving import rejects_table, serving_folder, with_origin
 
 
 def backfill(spark: SparkSession, records: str, table: str, rejects: str) -> DataFrame:
     """Upsert each pin's newest archived record and report what happened to every served pin.
 
-    The report compares two states of the table, so ``table`` must be a folder.
+    A pin's ``action`` is inserted, updated, unchanged or, if the archive does not have it, kept.
+    The report compares two states of the table, so ``table`` must be a folder. An absent table is
+    created.
     """
     target = serving_folder(spark, table)
     before = target.read()
@@ -21,14 +24,27 @@ def backfill(spark: SparkSession, records: str, table: str, rejects: str) -> Dat
     incoming, _ = side_by_side(
         spark, lambda: target.upsert(winners), lambda: reject_bad_keys(spark, records, rejects)
     )
-    after = target.read().select(*PIN_FIELDS)
-    return with_action(after, before, incoming, "unique_id", CONTENT_FIELDS)
+    return _with_action(target.read(), before, incoming)
 
 
 def reject_bad_keys(spark: SparkSession, records: str, rejects: str) -> None:
     """Copy the archived records whose id is no UUID to the rejects table, each once."""
-    reject_unkeyed(_record_origin(unkeyed(read_table(spark, records, RECORD)).distinct()), rejects)
+    rows = _record_origin(unkeyed(read_table(spark, records, RECORD)).distinct())
+    rejects_table(spark, rejects).add(rows.withColumn("corrupt_record", F.lit(None)))
 
 
 def _record_origin(records: DataFrame) -> DataFrame:
     return with_origin(records, source_ts="ingest_ts", source_position="seq")
+
+
+def _with_action(after: DataFrame, before: DataFrame, incoming: DataFrame) -> DataFrame:
+    content = fingerprint(*CONTENT_FIELDS)
+    stored = before.select("unique_id", content.alias("stored"))
+    touched = incoming.selectExpr("unique_id", "true AS touched").join(stored, "unique_id", "left")
+    action = (
+        F.when(F.isnull("touched"), "kept")
+        .when(F.isnull("stored"), "inserted")
+        .when(F.col("stored") == content, "unchanged")
+        .otherwise("updated")
+    )
+    return after.join(touched, "unique_id", "left").select(*PIN_FIELDS, action.alias("action"))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from corkboard.operators.decoding import decode_objects
 from corkboard.schemas import OBJECT, OBJECT_ORDER, RAW_PIN
+from corkboard.scratch import cached
 from corkboard.session import side_by_side
 from corkboard.sources.bucket import read_bucket
 from corkboard.sources.daily import DailyTable
-from corkboard.sources.scratch import cached
 
 ARCHIVED_PIN = {"object_key": "string", "modified_ts": "timestamp_ntz"} | RAW_PIN
 

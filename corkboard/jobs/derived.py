@@ -1,9 +1,10 @@
-"""Jobs that keep tables derived from the archive and from the serving table."""
+"""Tables derived from the archive and from the serving table, and the jobs that keep them."""
 
 from pyspark.sql import SparkSession
 
 from corkboard.analytics import history, tags, trends
 from corkboard.schemas import EXPORTED_PIN, RECORD, conform
+from corkboard.sources.keyed import Table
 from corkboard.sources.parquet import read_table
 from corkboard.sources.serving import serving_table
 
@@ -13,19 +14,38 @@ def export_serving_table(spark: SparkSession, table: str, export: str) -> None:
     conform(serving_table(spark, table).read(), EXPORTED_PIN).write.parquet(export)
 
 
+def history_table(spark: SparkSession, path: str) -> Table:
+    """One row per pin and version."""
+    return Table(spark, path, history.PIN_VERSION)
+
+
 def build_history(spark: SparkSession, records: str, table: str) -> None:
     """Rebuild the table of every version of each pin, with the time it was valid."""
-    versions = history.versions(read_table(spark, records, RECORD))
-    history.history_table(spark, table).replace(versions)
+    history_table(spark, table).replace(history.versions(read_table(spark, records, RECORD)))
+
+
+def tag_table(spark: SparkSession, path: str) -> Table:
+    """One row per tag and pin."""
+    return Table(spark, path, tags.TAGGED_PIN)
 
 
 def build_tag_table(spark: SparkSession, export: str, table: str) -> None:
     """Rebuild the table that finds pins by tag, which the one keyed by pin id cannot."""
     postings = tags.pins_by_tag(read_table(spark, export, EXPORTED_PIN))
     # Sorted files let a lookup skip the pages of all other tags.
-    tags.tag_table(spark, table).replace(postings.sortWithinPartitions("tag", "place"))
+    tag_table(spark, table).replace(postings.sortWithinPartitions("tag", "place"))
+
+
+def sketch_table(spark: SparkSession, path: str) -> Table:
+    """One summary of a few kilobytes per day and category."""
+    return Table(spark, path, trends.PIN_SKETCH)
 
 
 def update_pin_sketches(spark: SparkSession, records: str, table: str) -> None:
-    """Fold new records into the daily summaries that estimate distinct pins over any range."""
-    trends.add_to_pin_sketches(read_table(spark, records, RECORD), table)
+    """Fold records into the daily summaries that estimate distinct pins over any range.
+
+    Only new records have to be given. Late ones, and those given before, do no harm.
+    """
+    summaries = sketch_table(spark, table)
+    new = trends.daily_pin_sketches(read_table(spark, records, RECORD))
+    summaries.replace(trends.merged_sketches(new.unionByName(summaries.read())))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+from corkboard.files import join_path
 from corkboard.jobs.landing import start_landing
 from corkboard.jobs.publish import publish_requests
 from corkboard.jobs.refresh import refresh
-from corkboard.sources.files import join_path
 from corkboard.streaming.sinks import wait_for
 
 

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from corkboard.jobs.loading import with_action
 from corkboard.operators.decoding import decode
 from corkboard.operators.pins import addressed, last_writes
 from corkboard.schemas import LOG_POSITION, MESSAGE, MESSAGE_ORDER, PIN_FIELDS
+from corkboard.scratch import cached
 from corkboard.session import side_by_side
 from corkboard.sources.bucket import keyed_bucket, read_bucket
 from corkboard.sources.landing import landing_writes
 from corkboard.sources.log import message_table, read_log, stream_log
-from corkboard.sources.scratch import cached
 from corkboard.streaming.sinks import for_each_batch
 
 
@@ -68,11 +67,15 @@ def replay_log(
         winners = last_writes(messages, MESSAGE_ORDER)
         objects = winners.withColumns({"modified_ts": F.col("ingest_ts"), "body": text})
         incoming, _ = side_by_side(
-            spark, lambda: target.upsert(objects), lambda: _quarantine_unplaced(messages, quarantine)
+            spark,
+            lambda: target.upsert(objects),
+            lambda: _quarantine_unplaced(messages, quarantine),
         )
 
-    report = with_action(target.read(), before, incoming, "object_key", compare=["object_key"])
-    return report.replace({"inserted": "added", "unchanged": "replaced"}, subset="action")
+    known = before.select("object_key", F.lit("replaced").alias("action"))
+    written = incoming.select("object_key").join(known, "object_key", "left")
+    report = target.read().join(written.fillna({"action": "added"}), "object_key", "left")
+    return report.fillna({"action": "kept"})
 
 
 def _quarantine_unplaced(messages: DataFrame, quarantine: str) -> None:

@@ -1,18 +1,17 @@
 """The last step of every route into the serving table: reject, reduce, clean and upsert."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.functions.cleaning import narrow_index
-from corkboard.functions.keys import fingerprint
 from corkboard.operators.pins import current_pins, unkeyed
 from corkboard.schemas import EXPORTED_PIN
+from corkboard.scratch import cached
 from corkboard.session import side_by_side
 from corkboard.sources.parquet import read_table
-from corkboard.sources.scratch import cached
 from corkboard.sources.serving import ORIGIN, rejects_table, serving_table, with_origin
+from corkboard.streaming.sinks import for_each_batch
 
 
 def create_serving_table(spark: SparkSession, table: str, export: str | None = None) -> None:
@@ -30,25 +29,28 @@ def create_serving_table(spark: SparkSession, table: str, export: str | None = N
 def load_pins(pins: DataFrame, table: str, rejects: str) -> None:
     """Upsert each pin's newest row, cleaned, and set aside the rows that have no key.
 
-    ``pins`` holds decoded raw pins with their origin. It is read and parsed once for both writes.
+    ``pins`` holds decoded raw pins with their origin, and is read and parsed once for both writes.
+    An absent table is created. Neither write has any effect when it is repeated.
     """
     spark = pins.sparkSession
+    reason = F.when(F.col("is_corrupt"), "corrupt").otherwise(F.col("reason"))
     with cached(pins, eager=True):
         side_by_side(
             spark,
             lambda: serving_table(spark, table).upsert(current_pins(pins, list(ORIGIN))),
-            lambda: reject_unkeyed(unkeyed(pins), rejects),
+            lambda: rejects_table(spark, rejects).add(unkeyed(pins).withColumn("reason", reason)),
         )
 
 
-def reject_unkeyed(rows: DataFrame, rejects: str) -> None:
-    """Add rows without a key to the rejects table, telling corrupt documents from bad ids."""
-    if "is_corrupt" in rows.columns:
-        reason = F.when(F.col("is_corrupt"), "corrupt").otherwise(F.col("reason"))
-        rows = rows.withColumn("reason", reason)
-    else:
-        rows = rows.withColumn("corrupt_record", F.lit(None))
-    rejects_table(rows.sparkSession, rejects).add(rows)
+def start_loading(
+    pins: DataFrame, table: str, rejects: str, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Run :func:`load_pins` on each micro-batch of a stream."""
+
+    def load(batch: DataFrame, _: int) -> None:
+        load_pins(batch, table, rejects)
+
+    return for_each_batch(pins, load, checkpoint, every)
 
 
 def message_origin(pins: DataFrame) -> DataFrame:
@@ -56,23 +58,3 @@ def message_origin(pins: DataFrame) -> DataFrame:
     return with_origin(
         pins, source_ts="ingest_ts", source_partition="partition_no", source_position="log_offset"
     )
-
-
-def with_action(
-    after: DataFrame, before: DataFrame, incoming: DataFrame, key: str, compare: Sequence[str]
-) -> DataFrame:
-    """A table after an upsert, with the ``action`` that the upsert took on each row.
-
-    That is ``inserted``, ``kept`` if nothing came in under the key, and otherwise ``updated`` or
-    ``unchanged`` according to the ``compare`` columns.
-    """
-    content = fingerprint(*compare)
-    stored = before.select(key, content.alias("_stored"))
-    touched = incoming.select(key, F.lit(True).alias("_touched")).join(stored, key, "left")
-    action = (
-        F.when(F.isnull("_touched"), "kept")
-        .when(F.isnull("_stored"), "inserted")
-        .when(F.col("_stored") == content, "unchanged")
-        .otherwise("updated")
-    )
-    return after.join(touched, key, "left").select(*after.columns, action.alias("action"))

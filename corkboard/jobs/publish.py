@@ -7,11 +7,11 @@ from corkboard.functions.documents import encode_pin
 from corkboard.functions.keys import landing_key
 from corkboard.operators.validation import REJECTED_REQUEST, rejected, validate
 from corkboard.schemas import REQUEST
+from corkboard.scratch import cached
 from corkboard.session import side_by_side
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.log import publish
 from corkboard.sources.parquet import read_table
-from corkboard.sources.scratch import cached
 
 
 def publish_requests(spark: SparkSession, requests: str, log: str, quarantine: str) -> None:

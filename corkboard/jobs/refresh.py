@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from corkboard.jobs.loading import load_pins, message_origin
+from corkboard.jobs.loading import load_pins, message_origin, start_loading
 from corkboard.operators.decoding import decode_objects
 from corkboard.sources.bucket import read_bucket, stream_bucket
 from corkboard.sources.landing import landing_writes, read_landing_zone
 from corkboard.sources.serving import with_origin
-from corkboard.streaming.sinks import for_each_batch
 
 REFRESH_INTERVAL = "5 minutes"
 
@@ -27,17 +26,12 @@ def refresh(
     ``layout`` is one of a bucket's (table, files, keyed) or ``zone`` for a landing zone. ``since``
     leaves out what landed before that UTC time. An absent table is created.
     """
-
-    def recent(rows: DataFrame, time: str) -> DataFrame:
-        return rows.where(F.col(time) >= F.lit(since).cast("timestamp_ntz")) if since else rows
-
     if layout == "zone":
-        zone = read_landing_zone(spark, bucket)
-        if since:
-            zone = zone.where(F.col("ingest_date") >= F.lit(since).cast("date"))
-        pins = message_origin(recent(zone, "ingest_ts"))
+        pins = _zone_pins(read_landing_zone(spark, bucket, since))
     else:
-        pins = _object_pins(recent(read_bucket(spark, bucket, layout), "modified_ts"))
+        pins = _object_pins(read_bucket(spark, bucket, layout))
+    if since:
+        pins = pins.where(F.col("source_ts") >= F.lit(since).cast("timestamp_ntz"))
     load_pins(pins, table, rejects)
 
 
@@ -56,10 +50,15 @@ def start_scheduled_refresh(
     whatever the order of the runs, so a late object or a retried run cannot set it back.
     """
     if layout == "zone":
-        pins = message_origin(landing_writes(spark, bucket).stream())
+        pins = _zone_pins(landing_writes(spark, bucket).stream())
     else:
         pins = _object_pins(stream_bucket(spark, bucket, layout))
-    return for_each_batch(pins, lambda batch, _: load_pins(batch, table, rejects), checkpoint, every)
+    return start_loading(pins, table, rejects, checkpoint, every)
+
+
+def _zone_pins(landed: DataFrame) -> DataFrame:
+    intact = {"is_corrupt": F.lit(False), "corrupt_record": F.lit(None).cast("string")}
+    return message_origin(landed).withColumns(intact)
 
 
 def _object_pins(objects: DataFrame) -> DataFrame:

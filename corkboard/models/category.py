@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corkboard.functions.text import tag_set, words
 from corkboard.models.features import plain_category
 from corkboard.models.holdout import Predictions, held_out_mean, reported, training, with_split
-from corkboard.sources.scratch import materialize_measured
+from corkboard.scratch import materialize_measured
 
 # Together these bound the model that every executor receives to 64 MB.
 HASHED_TOKENS = 2**16

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corkboard.functions.text import link_host
 from corkboard.models.features import plain_category, trait_encoder
 from corkboard.models.holdout import Predictions, reported, training, with_split
-from corkboard.sources.scratch import materialize_measured
+from corkboard.scratch import materialize_measured
 
 MAX_TRAITS = 4_096
 

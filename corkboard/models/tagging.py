@@ -13,7 +13,7 @@ from corkboard.models.features import plain_category
 from corkboard.models.holdout import Predictions, held_out_mean, reported, training, with_split
 from corkboard.operators.ranking import top
 from corkboard.operators.skew import join_spread
-from corkboard.sources.scratch import materialize, materialize_measured
+from corkboard.scratch import materialize, materialize_measured, on_all_cores
 
 SUGGESTIONS = ("tag_1", "tag_2", "tag_3")
 
@@ -35,7 +35,8 @@ def suggest_tags(served: DataFrame) -> Predictions:
     uses = training(pins).select(F.explode("tags").alias("tag")).groupBy("tag").count()
     commonest = uses.orderBy(F.desc("count"), "tag").limit(n).collect()
     defaults = {tag: count / (sizes["n_examples"] + SHRINKAGE_PINS) for tag, count in commonest}
-    rules = materialize(_rules(training(pins), n, min(defaults.values(), default=0.0)))
+    examples = training(on_all_cores(pins, "unique_id"))
+    rules = materialize(_rules(examples, n, min(defaults.values(), default=0.0)))
 
     mentions = pins.select("unique_id", F.explode("cues").alias("cue"))
     # A pin gathers at most three offers for each word of its own text.

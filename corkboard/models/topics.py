@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import words
-from corkboard.sources.scratch import materialize_measured
+from corkboard.scratch import materialize_measured, on_all_cores
 
 # The model holds one weight per topic and word, so this bounds what executors receive.
 MAX_WORDS = 20_000
@@ -43,7 +43,7 @@ def discover_topics(served: DataFrame, n_topics: int = 24, n_steps: int = 20) ->
     mix, described = F.array_repeat(F.lit(0.0), n_topics), []
     if vocabulary:
         counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        texts = counter.transform(texts)
+        texts = counter.transform(on_all_cores(texts, "unique_id"))
         model = LDA(
             k=n_topics,
             maxIter=n_steps,

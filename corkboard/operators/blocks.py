@@ -12,16 +12,24 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from corkboard.operators.skew import HotKeys
-from corkboard.sources.scratch import materialize
+from corkboard.scratch import materialize
 
 BLOCK = "block"
 
 # A block of distinct integers holds at most 2 ** INTEGER_BLOCK_BITS rows.
 INTEGER_BLOCK_BITS = 18
 
+# Called as over(rows, name=measure, ...); adds one column per measure.
+Over = Callable[..., DataFrame]
+
 
 class Measure(NamedTuple):
-    """A window function, taken apart so that it can cross the borders of blocks."""
+    """A window function, taken apart so that it can cross the borders of blocks.
+
+    ``within`` is the function over a window of rows. ``summarise`` aggregates a block, given its
+    rows' sort key. ``across`` turns a window of such summaries into what is carried into a block,
+    and ``merge`` combines a row's own result with that.
+    """
 
     within: Callable[[WindowSpec], Column]
     summarise: Callable[[Column], Column]
@@ -60,6 +68,16 @@ def highest_before(value: Column) -> Measure:
     )
 
 
+def lowest_before(value: Column) -> Measure:
+    """The least ``value`` of all rows before this one."""
+    return Measure(
+        within=lambda rows: F.min(value).over(_all_before(rows)),
+        summarise=lambda position: F.min(value),
+        across=lambda lowest, blocks: F.min(lowest).over(_all_before(blocks)),
+        merge=F.least,
+    )
+
+
 def previous(value: Column) -> Measure:
     """The non-null ``value`` of the row before, or null for a group's first row."""
     return Measure(
@@ -134,17 +152,17 @@ def over_any_size(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    compute: Callable[[DataFrame, Callable[..., DataFrame]], DataFrame],
+    compute: Callable[[DataFrame, Over], DataFrame],
 ) -> DataFrame:
-    """Run ``compute(rows, over)``, in which ``over(rows, **measures)`` adds measures per group.
+    """Run ``compute(rows, over)``, in which ``over`` evaluates measures on whole groups.
 
     Only the hot groups are cut into blocks. All others take plain windows, which share one shuffle
     and one sort however often ``over`` is called.
     """
 
     def over_whole_groups(part: DataFrame, **measures: Measure) -> DataFrame:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return part.withColumns({name: measure.within(window) for name, measure in measures.items()})
+        whole = Window.partitionBy(*group).orderBy(*order)
+        return part.withColumns({name: measure.within(whole) for name, measure in measures.items()})
 
     def over_cut_groups(part: DataFrame, **measures: Measure) -> DataFrame:
         blocks = materialize(part) if BLOCK in part.columns else range_blocks(part, group, order)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from corkboard.operators.components import connected_components
 from corkboard.operators.skew import HotKeys, join_spread
-from corkboard.sources.scratch import materialize, materialize_measured
+from corkboard.scratch import materialize, materialize_measured
 
-# A level ends when all possible moves together promise less modularity than this.
+# Less modularity than this is not worth another pass or another level.
 MIN_GAIN = 0.02
 MAX_PASSES = 6
 MAX_LEVELS = 5
@@ -31,10 +31,10 @@ def communities(edges: DataFrame) -> DataFrame:
     labels = nodes.withColumn("community", F.col("node"))
     coarse = edges
     for level in range(MAX_LEVELS if bound else 0):
-        moves = _move_nodes(coarse, graph["weight"], bound)
-        if moves is None:
-            break
+        moves, gain = _move_nodes(coarse, graph["weight"], bound)
         labels = moves if level == 0 else materialize(_follow(labels, moves, bound))
+        if gain < MIN_GAIN:
+            break
         coarse = materialize(
             _label_ends(edges, labels, bound)
             .groupBy(F.col("community").alias("node"), F.col("other").alias("neighbour"))
@@ -51,15 +51,15 @@ def communities(edges: DataFrame) -> DataFrame:
     )
 
 
-def _move_nodes(edges: DataFrame, total_weight: int, bound: int) -> DataFrame | None:
-    """The best ``community`` per ``node`` found by local moves, or None if none is worth making."""
+def _move_nodes(edges: DataFrame, total_weight: int, bound: int) -> tuple[DataFrame, float]:
+    """The best ``community`` per ``node`` that local moves find, and the modularity it gains."""
     strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
     weighted = join_spread(edges, strengths, ["node"], ["neighbour"], at_most=bound)
     hubs = HotKeys.of(edges, ["neighbour"], at_most=bound)
     links = materialize(hubs.salted(weighted.where("node != neighbour"), ["node"]))
 
     state = strengths.withColumn("community", F.col("node"))
-    best, best_quality = None, 0.0
+    best, best_quality = state, 0.0
     for turn in range(MAX_PASSES):
         choices, measured = materialize_measured(
             _choose(state, links, hubs, total_weight, bound),
@@ -67,13 +67,13 @@ def _move_nodes(edges: DataFrame, total_weight: int, bound: int) -> DataFrame |
             promise=2 * F.sum(F.col("best_fit") - F.col("own_fit")) / total_weight,
         )
         if measured["quality"] > best_quality:
-            best, best_quality = choices.select("node", "community"), measured["quality"]
+            best, best_quality = choices, measured["quality"]
         if measured["promise"] < MIN_GAIN:
             break
         rests = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(_RESTING_ONE_IN)) == 0
         community = F.when(rests, F.col("community")).otherwise(F.col("choice"))
         state = choices.select("node", "strength", community.alias("community"))
-    return best
+    return best.select("node", "community"), best_quality
 
 
 def _choose(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.operators.skew import join_spread
-from corkboard.sources.scratch import materialize, materialize_measured
+from corkboard.scratch import materialize, materialize_measured
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -46,5 +46,5 @@ def _shorten(edges: DataFrame, at_most: int) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether each node with a lesser neighbour has no other neighbour."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_leaf"))
-    return nodes.where("is_leaf AND degree > 1").isEmpty()
+    nodes = ends.groupBy("node").agg((F.max("is_high") & (F.count("*") > 1)).alias("is_inner"))
+    return nodes.where("is_inner").isEmpty()

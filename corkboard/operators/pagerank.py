@@ -7,12 +7,13 @@ Chronopoulos and Gear (1989) needs only one set of sums per pass.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.operators.skew import HotKeys, join_spread
-from corkboard.sources.scratch import cached, checkpointed, materialize, materialize_measured
+from corkboard.scratch import cached, checkpointed, materialize, materialize_measured
 
 MAX_PASSES = 500
 
@@ -31,7 +32,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
         F.count("*").alias("n_neighbours"), F.sum("weight").cast("double").alias("strength")
     )
     nodes, graph = materialize_measured(
-        checkpointed(degrees).withColumn("id", F.monotonically_increasing_id()),
+        degrees.withColumn("id", F.monotonically_increasing_id()),
         n_nodes=F.count("*"),
         max_degree=F.max("n_neighbours"),
     )
@@ -39,21 +40,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
         return nodes.select("node", "n_neighbours", F.lit(0.0).alias("score"))
 
     links = _numbered(edges, nodes, graph["max_degree"])
+    solve = partial(_solve, nodes, damping=damping, tolerance=tolerance)
     if graph["n_nodes"] <= MAX_BROADCAST_NODES:
-        solution = _solve(nodes, lambda sent: links.join(F.broadcast(sent), "id"), damping, tolerance)
+        solution = solve(lambda shares: links.join(F.broadcast(shares), "id"))
     else:
         hubs = HotKeys.of(links, ["id"], graph["max_degree"])
         placed = hubs.salted(links, ["target"]).repartition(*hubs.join_columns)
         with cached(placed.sortWithinPartitions(*hubs.join_columns)) as placed:
-            solution = _solve(nodes, lambda sent: hubs.join(placed, sent), damping, tolerance)
+            solution = solve(lambda shares: hubs.join(placed, shares))
     score = F.col("x") * F.col("strength") * (1 - damping) / graph["n_nodes"]
     return nodes.join(solution, "id").select("node", "n_neighbours", score.alias("score"))
 
 
 def _numbered(edges: DataFrame, nodes: DataFrame, max_degree: int) -> DataFrame:
     """The edges as ``id``, ``target`` and ``weight``, which are cheaper to handle than names."""
+    sources = nodes.select("node", "id")
     targets = nodes.selectExpr("node AS neighbour", "id AS target")
-    links = join_spread(edges, nodes.select("node", "id"), ["node"], ["neighbour"], at_most=max_degree)
+    links = join_spread(edges, sources, ["node"], ["neighbour"], at_most=max_degree)
     links = join_spread(links, targets, ["neighbour"], ["id"], at_most=max_degree)
     return materialize(links.select("id", "target", "weight"))
 

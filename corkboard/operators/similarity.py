@@ -5,21 +5,26 @@ would pair all the rows that have a popular one, so sets meet on whole subsets i
 
 * Two short sets are similar exactly if they share a subset that is large enough. Each subset only
   has to know its few smallest owners, which makes this exact and linear in the number of rows.
-* A long set has too many subsets. It is found through min-hash samples of them, which miss under
-  4% of the pairs at the threshold and ever fewer above it.
+* A long set has too many subsets. It is found through min-hash signatures, which miss under 4% of
+  the pairs at the threshold and ever fewer above it.
+
+While candidates are sought, a set goes by a ``handle``, the hash of its id. Two sets with one
+handle would only add candidates, since each pair is checked under its real ids.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.operators.barrier import computed_once
 from corkboard.operators.ranking import top
 from corkboard.operators.skew import join_spread
-from corkboard.sources.scratch import materialize, materialize_measured
+from corkboard.scratch import materialize, materialize_measured, on_all_cores
 
 MAX_SHORT_SIZE = 12
-MIN_HASH_SAMPLES = 96
-MIN_HASH_SAMPLE_SIZE = 4
+SIGNATURES = 96
+ITEMS_PER_SIGNATURE = 4
+
+_AS_OTHER = ("handle AS other", "size AS other_size")
 
 
 def similar_sets(rows: DataFrame, n_partners: int, min_size: int = 1) -> DataFrame:
@@ -28,94 +33,95 @@ def similar_sets(rows: DataFrame, n_partners: int, min_size: int = 1) -> DataFra
     ``rows`` has a unique ``id`` and an array of distinct ``items``. Sets with fewer than
     ``min_size`` items take no part.
     """
-    hashed = F.sort_array(F.transform("items", lambda item: F.xxhash64(item)))
-    sets = computed_once(rows, hashed=hashed).selectExpr("id", "hashed AS items")
-    sets, measured = materialize_measured(
-        sets.withColumn("size", F.size("items")).where(F.col("size") >= min_size),
-        n_sets=F.count("*"),
+    sets = computed_once(rows, own=F.col("items")).selectExpr(
+        "id",
+        "own AS items",
+        "xxhash64(id) AS handle",
+        "size(own) AS size",
+        "sort_array(transform(own, item -> xxhash64(item))) AS hashes",
     )
-    bound = measured["n_sets"]
-    short_pairs = _short_pairs(sets, n_partners, min_size, bound)
+    sets, measured = materialize_measured(sets.where(F.col("size") >= min_size), n=F.count("*"))
+    n_sets, dealt = measured["n"], on_all_cores(sets, "handle")
+    short = _short_pairs(dealt, n_partners, min_size, n_sets)
 
     # First try a few members of each bucket. That satisfies crowds of near copies, and only the
     # sets still short of partners are then compared with everything in their buckets.
-    samples = _shared_samples(sets, bound)
-    members = samples.selectExpr("bucket", "id AS partner", "size AS partner_size")
-    delegates = top(members, ["bucket"], [F.xxhash64("partner"), "partner"], n_partners + 1)
-    tried = _long_pairs(join_spread(samples, delegates, ["bucket"], ["id"], at_most=bound))
-    found = materialize(_verified(short_pairs.union(tried), sets, bound))
-
-    satisfied = found.groupBy("id").count().where(F.col("count") >= n_partners)
-    wanting = samples.join(satisfied, "id", "anti")
-    rest = _long_pairs(join_spread(members, wanting, ["bucket"], ["partner"], at_most=bound))
-    pairs = found.union(_verified(rest, sets, bound)).distinct()
+    buckets = _buckets(dealt, n_sets)
+    members = buckets.selectExpr("signature", *_AS_OTHER)
+    delegates = top(members, ["signature"], ["other"], n_partners + 1)
+    tried = _long_pairs(join_spread(buckets, delegates, ["signature"], ["handle"], at_most=n_sets))
+    found = materialize(_checked(short.union(tried), sets, n_sets))
+
+    satisfied = found.groupBy("handle").count().where(F.col("count") >= n_partners)
+    wanting = buckets.join(satisfied, "handle", "anti")
+    rest = _long_pairs(join_spread(members, wanting, ["signature"], ["other"], at_most=n_sets))
+    pairs = found.union(_checked(rest, sets, n_sets)).drop("handle").distinct()
     return top(pairs, ["id"], [F.desc("similarity"), "partner"], n_partners).drop("place")
 
 
-def _short_pairs(sets: DataFrame, n_partners: int, min_size: int, bound: int) -> DataFrame:
-    """Up to ``n_partners`` similar short sets for each short set, without missing any.
+def _short_pairs(sets: DataFrame, n_partners: int, min_size: int, n_sets: int) -> DataFrame:
+    """Up to ``n_partners`` similar short sets for each short set, and no fewer than it has.
 
     If a subset is large enough for some owner, it is for every smaller owner too. So either all
     its suitable owners are among the smallest few, or those few are partners enough.
     """
     size, mask, shared = F.col("size"), F.col("mask"), F.col("shared")
     picked = (
-        F.when(F.getbit(mask, F.lit(i)) == 1, F.get("items", i)) for i in range(MAX_SHORT_SIZE)
+        F.when(F.getbit(mask, F.lit(i)) == 1, F.get("hashes", i)) for i in range(MAX_SHORT_SIZE)
     )
     subsets = (
         sets.where(size <= MAX_SHORT_SIZE)
         .withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size) - 1)")))
         .withColumn("shared", F.bit_count(mask))
         .where((3 * shared >= size + min_size) & (2 * shared >= size))
-        .select("id", "size", "shared", F.xxhash64(*picked).alias("subset"))
+        .select("handle", "size", "shared", F.xxhash64(*picked).alias("subset"))
     )
-    owners = subsets.selectExpr("subset", "id AS partner", "size AS partner_size")
-    smallest = top(owners, ["subset"], ["partner_size", "partner"], n_partners + 1)
-    sizes = size + F.col("partner_size")
+    owners = subsets.selectExpr("subset", *_AS_OTHER)
+    smallest = top(owners, ["subset"], ["other_size", "other"], n_partners + 1)
+    sizes = size + F.col("other_size")
     pairs = (
-        join_spread(subsets, smallest, on=["subset"], spread_by=["id"], at_most=bound)
-        .where((F.col("id") != F.col("partner")) & (3 * shared >= sizes))
-        .groupBy("id", "partner")
+        join_spread(subsets, smallest, ["subset"], ["handle"], at_most=n_sets)
+        .where((F.col("handle") != F.col("other")) & (3 * shared >= sizes))
+        .groupBy("handle", "other")
         .agg(F.max(shared / sizes).alias("closeness"))
     )
-    return top(pairs, ["id"], [F.desc("closeness"), "partner"], n_partners).select("id", "partner")
+    closest = top(pairs, ["handle"], [F.desc("closeness"), "other"], n_partners)
+    return closest.select("handle", "other")
 
 
-def _shared_samples(sets: DataFrame, bound: int) -> DataFrame:
-    """The min-hash buckets in which a long set has company, one row per member."""
-    seed = F.explode(F.sequence(F.lit(1), F.lit(MIN_HASH_SAMPLES)))
-    shuffled = F.sort_array(F.transform("items", lambda item: F.xxhash64(item, "seed")))
-    bucket = F.xxhash64(F.slice(shuffled, 1, MIN_HASH_SAMPLE_SIZE))
-    samples = materialize(
+def _buckets(sets: DataFrame, n_sets: int) -> DataFrame:
+    """The signatures that a long set shares with another set, one row per member."""
+    seed = F.explode(F.sequence(F.lit(1), F.lit(SIGNATURES)))
+    shuffled = F.sort_array(F.transform("hashes", lambda item: F.xxhash64(item, "seed")))
+    signature = F.xxhash64(F.slice(shuffled, 1, ITEMS_PER_SIGNATURE))
+    signed = materialize(
         sets.where(2 * F.col("size") > MAX_SHORT_SIZE)
         .withColumn("seed", seed)
-        .select("id", "size", bucket.alias("bucket"))
+        .select("handle", "size", signature.alias("signature"))
     )
     useful = (
-        samples.groupBy("bucket")
+        signed.groupBy("signature")
         .agg(((F.count("*") > 1) & (F.max("size") > MAX_SHORT_SIZE)).alias("is_useful"))
         .where("is_useful")
-        .select("bucket")
+        .select("signature")
     )
-    return materialize(join_spread(samples, useful, ["bucket"], ["id"], at_most=bound))
+    return materialize(join_spread(signed, useful, ["signature"], ["handle"], at_most=n_sets))
 
 
 def _long_pairs(meetings: DataFrame) -> DataFrame:
     """The distinct pairs that involve a long set and whose sizes allow them to be similar."""
-    larger, smaller = F.greatest("size", "partner_size"), F.least("size", "partner_size")
+    larger, smaller = F.greatest("size", "other_size"), F.least("size", "other_size")
     possible = (larger > MAX_SHORT_SIZE) & (larger <= 2 * smaller)
-    return meetings.where(possible).where("id != partner").select("id", "partner").distinct()
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, bound: int) -> DataFrame:
-    """The pairs that really are similar, with their similarity."""
-    pairs = materialize(pairs)
-    others = sets.selectExpr("id AS partner", "items AS partner_items")
-    both = join_spread(pairs, others, ["partner"], ["id"], at_most=bound).join(sets, "id")
-    scored = both.select("id", "partner", _jaccard("items", "partner_items").alias("similarity"))
-    return scored.where("similarity >= 0.5")
-
-
-def _jaccard(left: str, right: str) -> Column:
-    shared = F.size(F.array_intersect(left, right))
-    return shared / (F.size(left) + F.size(right) - shared)
+    return meetings.where(possible).where("handle != other").select("handle", "other").distinct()
+
+
+def _checked(pairs: DataFrame, sets: DataFrame, n_sets: int) -> DataFrame:
+    """The pairs that really are similar, with their ids and their similarity."""
+    others = sets.selectExpr("id AS partner", "items AS other_items", *_AS_OTHER)
+    shared = F.size(F.array_intersect("items", "other_items"))
+    both = join_spread(materialize(pairs), others, ["other"], ["handle"], at_most=n_sets)
+    return (
+        computed_once(both.join(sets, "handle"), shared=shared)
+        .selectExpr("handle", "id", "partner", "shared / (size + other_size - shared) similarity")
+        .where("similarity >= 0.5")
+    )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 # A key with more rows than this setting is hot, and is cut into pieces a quarter of that size.
 HOT_KEY_SETTING = "spark.corkboard.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+DEFAULT_HOT_KEY_ROWS = 100_000
+MAX_PIECES = 50_000
 
 # How many keys are cut at most. Any further key holds under a thousandth of the rows, and is
 # processed in one piece like the rest.
@@ -36,7 +37,7 @@ class HotKeys:
             return cls(on, {})
         counts = rows.groupBy(F.xxhash64(*on)).count().where(F.col("count") > limit)
         hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        return cls(on, {hashed: 4 * n_rows // limit for hashed, n_rows in hottest.collect()})
+        return cls(on, {key: min(4 * n // limit, MAX_PIECES) for key, n in hottest.collect()})
 
     @property
     def join_columns(self) -> list[str]:

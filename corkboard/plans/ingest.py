@@ -9,8 +9,8 @@ from corkboard.operators.validation import accepted, rejected, validate
 from corkboard.plans import shared_sql as sql
 from corkboard.plans.inputs import MESSAGES, RECORDS, REQUESTS
 from corkboard.schemas import PIN_FIELDS
+from corkboard.scratch import scratch_folder
 from corkboard.sources.log import read_log
-from corkboard.sources.scratch import scratch_folder
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +138,17 @@ FROM (SELECT *, max(epoch_us(ingest_ts)) OVER (PARTITION BY partition_no ORDER B
                 - epoch_us(ingest_ts) AS late
       FROM pin_messages)
 GROUP BY 1, 2"""
+
+
+def log_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, how much of the log only repeats earlier messages: the cost of retries."""
+    return log_health.repeats(MESSAGES.read(spark, data_dir))
+
+
+LOG_REPEATS_SQL = """
+SELECT ingest_ts::DATE AS ingest_date, count(*) AS n_messages,
+       count(payload) FILTER (copy > 1) AS n_repeats,
+       coalesce(sum(octet_length(payload)) FILTER (copy > 1), 0)::BIGINT AS repeated_bytes
+FROM (SELECT *, row_number() OVER (PARTITION BY payload ORDER BY ingest_ts) AS copy
+      FROM pin_messages)
+GROUP BY 1"""

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from corkboard import schemas
-from corkboard.sources.files import join_path
+from corkboard.files import join_path
 from corkboard.sources.parquet import read_table
 
 

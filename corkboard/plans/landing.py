@@ -9,9 +9,9 @@ from corkboard.operators.decoding import decode_objects
 from corkboard.plans import shared_sql as sql
 from corkboard.plans.inputs import MESSAGES, OBJECTS, RECORDS
 from corkboard.schemas import PIN_FIELDS
+from corkboard.scratch import scratch_folder
 from corkboard.sources.bucket import read_bucket
 from corkboard.sources.landing import read_landing_zone
-from corkboard.sources.scratch import scratch_folder
 from corkboard.streaming.sinks import wait_for
 
 
@@ -154,3 +154,35 @@ SELECT object_key, unique_id,
            AS current_key,
        strlen(body) AS n_bytes
 FROM {sql.with_key(sql.DECODED_OBJECTS)} QUALIFY object_key <> current_key"""
+
+
+def index_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indexes that collectors gave to several pins, which is why landing overwrites pins."""
+    return landing_audit.shared_indexes(RECORDS.read(spark, data_dir))
+
+
+INDEX_COLLISIONS_SQL = f"""
+SELECT pin_index, count(DISTINCT unique_id) AS n_pins,
+       count(DISTINCT object_key) FILTER (n_rivals > 1) AS n_contested_days
+FROM (SELECT *, count(DISTINCT unique_id) OVER (PARTITION BY object_key) AS n_rivals
+      FROM {sql.with_key(_WRITES)})
+GROUP BY 1 HAVING n_pins > 1"""
+
+
+def landing_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the bucket's strays and the objects whose key does not fit their content."""
+    return landing_audit.key_findings(OBJECTS.read(spark, data_dir))
+
+
+LANDING_KEY_AUDIT_SQL = f"""
+SELECT modified_ts::DATE AS landed_date,
+       CASE WHEN object_key NOT LIKE '%.json' OR object_key LIKE '%/%' THEN 'stray'
+            WHEN NOT regexp_full_match(object_key, '-?[0-9]+_[0-9]{{4}}(-[0-9]{{2}}){{2}}[.]json')
+                THEN 'odd_name'
+            WHEN is_corrupt THEN 'corrupt'
+            WHEN split_part(object_key, '_', 1) IS DISTINCT FROM pin_index::VARCHAR
+                THEN 'wrong_index'
+            WHEN object_key NOT LIKE strftime(modified_ts, '%%%Y-%m-%d.json') THEN 'wrong_day'
+            ELSE 'ok' END AS finding,
+       count(*) AS n_objects, sum(strlen(body))::BIGINT AS n_bytes
+FROM {sql.decoded("landed_objects", "body")} GROUP BY 1, 2"""

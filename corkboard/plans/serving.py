@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from corkboard.analytics import history, landing_audit, quality
 from corkboard.jobs.backfill import backfill, reject_bad_keys
 from corkboard.jobs.end_to_end import run_end_to_end
+from corkboard.jobs.live_upsert import start_serving_upsert
 from corkboard.jobs.loading import create_serving_table
 from corkboard.jobs.refresh import refresh, start_scheduled_refresh
 from corkboard.operators.pins import current_pins
 from corkboard.plans import shared_sql as sql
 from corkboard.plans.inputs import MESSAGES, OBJECTS, RECORDS, REQUESTS, SERVED
 from corkboard.schemas import CONTENT_FIELDS, EXPORTED_PIN, PIN_FIELDS
-from corkboard.sources.scratch import scratch_folder
+from corkboard.scratch import scratch_folder
 from corkboard.sources.serving import rejects_table, serving_table
-from corkboard.streaming.cleaning import start_serving_upsert
 from corkboard.streaming.sinks import wait_for
 
 
@@ -84,7 +84,8 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 END_TO_END_JOB_SQL = f"""
-SELECT {sql.FIELDS}, request_id FROM {sql.winners(sql.LANDED_REQUESTS, "received_ts, request_id")}"""
+SELECT {sql.FIELDS}, request_id
+FROM {sql.winners(sql.LANDED_REQUESTS, "received_ts, request_id")}"""
 
 
 def latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +116,8 @@ def rejected_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the archived records whose id is no UUID to a new rejects table, and return it."""
     rejects = f"{scratch_folder(spark, 'bad-keys')}/rejects"
     reject_bad_keys(spark, RECORDS.path(data_dir), rejects)
-    rows = rejects_table(spark, rejects).read()
-    return rows.selectExpr("source_position AS seq", "source_ts AS ingest_ts", "reason", *PIN_FIELDS)
+    origin = ("source_position AS seq", "source_ts AS ingest_ts")
+    return rejects_table(spark, rejects).read().selectExpr(*origin, "reason", *PIN_FIELDS)
 
 
 REJECTED_KEYS_SQL = f"""

@@ -7,7 +7,7 @@ from corkboard.plans import categories
 from corkboard.plans import shared_sql as sql
 from corkboard.plans.inputs import MESSAGES, RECORDS, REQUESTS, SERVED
 from corkboard.schemas import RECORD
-from corkboard.sources.scratch import scratch_folder
+from corkboard.scratch import scratch_folder
 from corkboard.streaming import totals
 from corkboard.streaming.cleaning import LIVE_PIN, start_cleaning, start_fanout
 from corkboard.streaming.current_totals import read_current_totals, start_current_totals

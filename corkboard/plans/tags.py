@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from corkboard.analytics import tags
-from corkboard.jobs.derived import build_tag_table
+from corkboard.jobs.derived import build_tag_table, tag_table
 from corkboard.plans import shared_sql as sql
 from corkboard.plans.inputs import RECORDS, SERVED
-from corkboard.sources.scratch import scratch_folder
+from corkboard.scratch import scratch_folder
 
 
 def top_tags_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def tag_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table that lists each tag's pins from the most followed down, and return it."""
     table = scratch_folder(spark, "tag-table")
     build_tag_table(spark, SERVED.path(data_dir), table)
-    return tags.tag_table(spark, table).read()
+    return tag_table(spark, table).read()
 
 
 TAG_LOOKUP_TABLE_SQL = f"""

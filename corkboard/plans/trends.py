@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from corkboard.analytics import history, trends
-from corkboard.jobs.derived import build_history, update_pin_sketches
+from corkboard.jobs.derived import build_history, history_table, sketch_table, update_pin_sketches
 from corkboard.plans import shared_sql as sql
 from corkboard.plans.inputs import RECORDS
-from corkboard.sources.scratch import scratch_folder
+from corkboard.scratch import scratch_folder
 
 
 def daily_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def approx_distinct_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct pins per category by day, week and to date, from stored summaries."""
     table = scratch_folder(spark, "pin-sketches")
     update_pin_sketches(spark, RECORDS.path(data_dir), table)
-    return trends.distinct_pins(trends.pin_sketches(spark, table).read())
+    return trends.distinct_pins(sketch_table(spark, table).read())
 
 
 def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def pin_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of every version of each pin with the time it was valid, and return it."""
     table = scratch_folder(spark, "history")
     build_history(spark, RECORDS.path(data_dir), table)
-    return history.history_table(spark, table).read()
+    return history_table(spark, table).read()
 
 
 PIN_VERSION_HISTORY_SQL = f"""

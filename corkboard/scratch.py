@@ -8,11 +8,14 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from corkboard.files import make_temporary_folder
 from corkboard.session import default_settings, is_local
-from corkboard.sources.files import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Pins are mostly long, distinct texts, which the cache's encodings only waste time on.
+_CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach and that lasts as long as the application.
@@ -48,6 +51,12 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return stored, dict(zip(aggregates, stored.agg(*aggregates.values()).first(), strict=True))
 
 
+def on_all_cores(stored: DataFrame, key: str) -> DataFrame:
+    """Stored rows that each mean much work, dealt out by ``key`` if they lie in too few files."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, key) if len(stored.inputFiles()) < cores else stored
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint. Quicker than a table, but of unknown size."""
     context = rows.sparkSession.sparkContext
@@ -62,8 +71,7 @@ def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
 
     ``eager`` computes them at once, so that the planner knows their size when it plans a join.
     """
-    # Pins are mostly long, distinct texts, which the cache's encodings only waste time on.
-    with default_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    with default_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:
         if eager:

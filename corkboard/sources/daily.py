@@ -8,9 +8,9 @@ from secrets import randbits
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corkboard.files import exists
 from corkboard.functions.documents import ASCII_JSON
 from corkboard.schemas import Schema, conform, ddl
-from corkboard.sources.files import exists
 from corkboard.sources.parquet import file_stream, no_rows
 
 FORMAT_OPTIONS = {
@@ -42,7 +42,7 @@ class DailyTable:
     regroup: bool = True
 
     def read(self, days: tuple[date, date] | None = None) -> DataFrame:
-        """All rows with their day, or only the partitions from the first to the last of ``days``."""
+        """All rows with their day, or only those from the first to the last of ``days``."""
         schema = self.schema | {self.day: "date"}
         if not exists(self.spark, self.path):
             return no_rows(self.spark, schema)

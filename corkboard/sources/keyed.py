@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corkboard.files import exists, join_path, names_descending, size_in_bytes
 from corkboard.operators.ranking import first
 from corkboard.schemas import Schema, conform, ddl
-from corkboard.sources.files import exists, join_path, list_names, size_in_bytes
 from corkboard.sources.parquet import no_rows
 
 _COMMIT = "commit"
@@ -64,7 +64,8 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add all of the rows or, if the write fails, none."""
-        self._commit(rows, _CHANGES, batch_id)
+        snapshot, _ = self._recent()
+        self._commit(rows, _CHANGES if snapshot else _SNAPSHOT, batch_id)
 
     def read(self) -> DataFrame:
         """The table as it stands now."""
@@ -72,40 +73,44 @@ class Table:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the newest write came from this micro-batch."""
-        newest = next(self._finished(), None)
+        newest = next(filter(self._is_finished, self._commits()), None)
         return newest is not None and newest.batch_id == batch_id
 
     def expired_folders(self) -> list[str]:
         """The folders that a later snapshot has replaced, for the owner of the table to remove."""
-        live = self._live()
-        return [self._folder(c) for c in self._commits() if live and c.number < live[0].number]
+        snapshot, _ = self._recent()
+        oldest_needed = snapshot.number if snapshot else 0
+        return [self._folder(commit) for commit in self._commits() if commit.number < oldest_needed]
 
     def _commit(self, rows: DataFrame, kind: str, batch_id: int | None) -> _Commit:
-        number = max((commit.number for commit in self._commits()), default=0) + 1
-        commit = _Commit(number, kind, batch_id)
+        newest = next(self._commits(), None)
+        commit = _Commit(newest.number + 1 if newest else 1, kind, batch_id)
         writer = conform(rows, self.schema).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(commit))
         return commit
 
-    def _commits(self) -> list[_Commit]:
-        names = list_names(self.spark, self.path)
-        return [_Commit.from_name(name) for name in names if name.startswith(f"{_COMMIT}=")]
+    def _commits(self) -> Iterator[_Commit]:
+        """All commits that were begun, newest first."""
+        names = names_descending(self.spark, join_path(self.path, f"{_COMMIT}=*"))
+        return map(_Commit.from_name, names)
+
+    def _is_finished(self, commit: _Commit) -> bool:
+        return exists(self.spark, join_path(self._folder(commit), "_SUCCESS"))
 
-    def _finished(self) -> Iterator[_Commit]:
-        """The commits that count, newest first."""
-        for commit in reversed(self._commits()):
-            if exists(self.spark, join_path(self._folder(commit), "_SUCCESS")):
-                yield commit
+    def _recent(self) -> tuple[_Commit | None, list[_Commit]]:
+        """The newest finished snapshot, if any, and the commits begun since."""
+        later = []
+        for commit in self._commits():
+            if commit.kind == _SNAPSHOT and self._is_finished(commit):
+                return commit, later
+            later.append(commit)
+        return None, later
 
     def _live(self) -> list[_Commit]:
-        """The newest snapshot and the changes since, oldest first."""
-        live = []
-        for commit in self._finished():
-            live.append(commit)
-            if commit.kind == _SNAPSHOT:
-                break
-        return live[::-1]
+        """The commits that make up the table."""
+        snapshot, later = self._recent()
+        return ([snapshot] if snapshot else []) + list(filter(self._is_finished, later))
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = self.schema | {_COMMIT: "string"}
@@ -134,9 +139,9 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or replace whole rows, at most one per key, and return them as stored."""
-        earlier = self._live()
-        commit = self._commit(rows, _CHANGES if earlier else _SNAPSHOT, batch_id)
-        if earlier and self._is_fragmented(earlier[0], earlier[1:]):
+        snapshot, changes = self._recent()
+        commit = self._commit(rows, _CHANGES if snapshot else _SNAPSHOT, batch_id)
+        if snapshot and self._is_fragmented(snapshot, changes):
             self.replace(self.read(), batch_id)
         return self._scan([commit]).drop(_COMMIT)
 
@@ -158,4 +163,7 @@ class KeyedTable(Table):
         def size(commit: _Commit) -> int:
             return size_in_bytes(self.spark, self._folder(commit))
 
-        return len(changes) >= self.max_changes or sum(map(size, changes)) > size(snapshot)
+        if len(changes) >= self.max_changes:
+            return True
+        # Weighing lists every file, so it is done only each time the number of changes doubles.
+        return len(changes).bit_count() == 1 and sum(map(size, changes)) > size(snapshot)

@@ -5,6 +5,7 @@ the rule that the last write under an object key wins.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corkboard.operators.ranking import latest
 from corkboard.schemas import LOG_POSITION, MESSAGE_ORDER, RAW_PIN
@@ -21,7 +22,9 @@ def landing_writes(spark: SparkSession, path: str) -> DailyTable:
     )
 
 
-def read_landing_zone(spark: SparkSession, path: str) -> DataFrame:
-    """The zone's content: one pin per object key."""
-    # The key implies the day. Naming both lets a filter on the day skip whole partitions.
-    return latest(landing_writes(spark, path).read(), ["object_key", "ingest_date"], MESSAGE_ORDER)
+def read_landing_zone(spark: SparkSession, path: str, since: str | None = None) -> DataFrame:
+    """The zone's content, one pin per object key, for all days or from that of ``since`` on."""
+    writes = landing_writes(spark, path).read()
+    if since:
+        writes = writes.where(F.col("ingest_date") >= F.lit(since).cast("date"))
+    return latest(writes, ["object_key"], MESSAGE_ORDER)

@@ -24,7 +24,7 @@ def stream_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 
 def file_stream(spark: SparkSession, schema: Schema) -> DataStreamReader:
-    """A reader that takes every file exactly once, however old, in micro-batches of bounded size."""
+    """A reader that takes every file once, however old, in micro-batches of bounded size."""
     default = DEFAULT_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return spark.readStream.schema(ddl(schema)).options(
         maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(default)), maxFileAge=_ANY_AGE

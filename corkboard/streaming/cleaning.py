@@ -1,23 +1,25 @@
-"""Streams that start at the message log."""
+"""The message log as a live stream of cleaned pins, and the figures that are kept from it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.analytics.categories import count_by_category, largest_following, mean_by_category
-from corkboard.jobs.loading import load_pins, message_origin
+from corkboard.files import join_path
 from corkboard.operators.cleaning import clean_for_stream
 from corkboard.operators.decoding import decode_messages
-from corkboard.schemas import CLEAN_PIN
-from corkboard.sources.files import join_path
+from corkboard.schemas import CLEAN_PIN, PIN_FIELDS
 from corkboard.sources.log import stream_log
-from corkboard.streaming.sinks import emit_changes, emit_rows, for_each_batch
+from corkboard.streaming.sinks import emit_changes, emit_rows
 
 LIVE_PIN = {"partition_no": "int", "log_offset": "bigint"} | CLEAN_PIN
 
 
-def live_pins(messages: DataFrame) -> DataFrame:
+def live_pins(messages: DataFrame, fields: Sequence[str] = PIN_FIELDS) -> DataFrame:
     """One lightly cleaned row per message. A corrupt message gives a row of nulls."""
-    return clean_for_stream(decode_messages(messages)).select(*LIVE_PIN)
+    pins = clean_for_stream(decode_messages(messages, fields))
+    return pins.select("partition_no", "log_offset", *fields)
 
 
 def start_cleaning(
@@ -42,13 +44,14 @@ def start_fanout(
     The four outputs are separate queries with separate checkpoints, so a slow sink holds up no
     other. If one cannot start, none is left running.
     """
-    pins = live_pins(stream_log(spark, log))
+    messages = stream_log(spark, log)
+    counts = live_pins(messages, ["category", "follower_count"])
     aggregates = {
-        "count": (count_by_category(pins), ["category"], count_sink),
-        "max": (largest_following(pins), [], max_sink),
-        "mean": (mean_by_category(pins), ["category"], mean_sink),
+        "count": (count_by_category(counts), ["category"], count_sink),
+        "max": (largest_following(counts), [], max_sink),
+        "mean": (mean_by_category(counts), ["category"], mean_sink),
     }
-    queries = [emit_rows(pins, rows_sink, join_path(checkpoint, "rows"), every)]
+    queries = [emit_rows(live_pins(messages), rows_sink, join_path(checkpoint, "rows"), every)]
     try:
         for name, (totals, key, sink) in aggregates.items():
             queries.append(emit_changes(totals, key, sink, join_path(checkpoint, name), every))
@@ -57,16 +60,3 @@ def start_fanout(
             query.stop()
         raise
     return queries
-
-
-def start_serving_upsert(
-    spark: SparkSession,
-    log: str,
-    table: str,
-    rejects: str,
-    checkpoint: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Upsert messages into the serving table as they arrive, without waiting for a refresh."""
-    pins = message_origin(decode_messages(stream_log(spark, log)))
-    return for_each_batch(pins, lambda batch, _: load_pins(batch, table, rejects), checkpoint, every)

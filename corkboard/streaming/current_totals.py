@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corkboard.files import join_path
 from corkboard.functions.aggregates import EXACT_SUM_TYPE, ratio
 from corkboard.operators.pins import current_pins
 from corkboard.schemas import RECORD, Schema
-from corkboard.sources.files import join_path
+from corkboard.scratch import cached
 from corkboard.sources.keyed import KeyedTable, Table
 from corkboard.sources.parquet import stream_table
-from corkboard.sources.scratch import cached
 from corkboard.streaming.sinks import for_each_batch
 
 # What a pin adds to the totals, led by the columns that tell which of two records is newer.

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corkboard.files import join_path
 from corkboard.functions.cleaning import real_tags
 from corkboard.functions.text import tag_set
 from corkboard.schemas import RECORD, Schema
-from corkboard.sources.files import join_path
+from corkboard.scratch import cached
 from corkboard.sources.keyed import Table
 from corkboard.sources.parquet import stream_table
-from corkboard.sources.scratch import cached
 from corkboard.streaming.sinks import for_each_batch
 
 COUNTERS = 4_000
@@ -66,7 +66,8 @@ def update_heavy_tags(
 
 def read_heavy_tags(spark: SparkSession, output: str) -> DataFrame:
     """The tags that are certain to make up at least 0.1% of all uses."""
-    return _summary(spark, output).read().where(F.col("est_count") * REPORT_ONE_IN >= F.col("n_total"))
+    is_heavy = F.col("est_count") * REPORT_ONE_IN >= F.col("n_total")
+    return _summary(spark, output).read().where(is_heavy)
 
 
 def _summary(spark: SparkSession, output: str) -> Table:

@@ -8,21 +8,22 @@ stored events around it.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corkboard.files import join_path
 from corkboard.functions.keys import fingerprint
 from corkboard.functions.times import add_minutes, micros_between, slot_start
+from corkboard.operators.blocks import Over, lowest_before, over_any_size
 from corkboard.operators.decoding import decode_messages
 from corkboard.operators.validation import accepted, validate
 from corkboard.schemas import PIN_FIELDS, REQUEST, Schema
+from corkboard.scratch import cached
 from corkboard.sources.daily import DailyTable
-from corkboard.sources.files import join_path
 from corkboard.sources.keyed import KeyedTable
 from corkboard.sources.log import stream_log
 from corkboard.sources.parquet import stream_table
-from corkboard.sources.scratch import cached
 from corkboard.streaming.sinks import for_each_batch
 
 PATIENCE_MINUTES = 5
@@ -80,7 +81,8 @@ def update_confirmations(events: DataFrame, output: str) -> None:
         touched = events.select("content", F.explode(around).alias("slot")).distinct()
         stored = history.read((days[0] - timedelta(days=1), days[1] + timedelta(days=1)))
         nearby = stored.withColumn("slot", slot).join(touched, ["content", "slot"], "semi")
-        confirmations(spark, output).upsert(_match(events.unionByName(nearby.select(*_EVENT))))
+        with cached(nearby.select(*_EVENT)) as earlier:
+            confirmations(spark, output).upsert(_match(events.unionByName(earlier)))
         history.append(events)
 
 
@@ -102,17 +104,19 @@ def _match(events: DataFrame) -> DataFrame:
     slots = F.when(is_request, F.array(slot)).otherwise(
         F.array(slot, add_minutes(slot, -PATIENCE_MINUTES))
     )
-    backwards = (
-        Window.partitionBy("content", "slot")
-        .orderBy(time.desc(), F.asc_nulls_first("request_id"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    message = F.when(~is_request, F.struct("event_ts", "partition_no", "log_offset"))
+    placed = events.withColumn("slot", F.explode(slots))
+    placed = placed.withColumn("age", micros_between(time, F.col("slot")))
+    # A message has no request id, so it sorts before the requests of the same instant.
+    backwards = ["age", *_EVENT_KEY]
+    upcoming = lowest_before(F.when(~is_request, F.struct(time, "partition_no", "log_offset")))
+
+    def with_next_message(rows: DataFrame, over: Over) -> DataFrame:
+        return over(rows.distinct(), next=upcoming)
+
+    matched = over_any_size(placed, ["content", "slot"], backwards, with_next_message)
     in_time = F.col("next.event_ts") <= add_minutes(time, PATIENCE_MINUTES)
     return (
-        events.withColumn("slot", F.explode(slots))
-        .withColumn("next", F.min(message).over(backwards))
-        .where(is_request)
+        matched.where(is_request)
         .withColumn("next", F.when(in_time, F.col("next")))
         .select(
             "request_id",

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corkboard.files import join_path
 from corkboard.functions.times import add_minutes, slot_start
 from corkboard.operators.pins import keyed
 from corkboard.schemas import RECORD, Schema
-from corkboard.sources.files import join_path
+from corkboard.scratch import cached
 from corkboard.sources.keyed import KeyedTable
 from corkboard.sources.parquet import stream_table
-from corkboard.sources.scratch import cached
 from corkboard.streaming.deduplication import first_deliveries
 from corkboard.streaming.sinks import for_each_batch
 

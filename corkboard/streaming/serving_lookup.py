@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corkboard.files import join_path
 from corkboard.operators.cleaning import clean_for_serving
 from corkboard.operators.pins import keyed
 from corkboard.operators.skew import join_spread
 from corkboard.schemas import EXPORTED_PIN, RECORD, Schema
-from corkboard.sources.files import join_path
+from corkboard.scratch import cached
 from corkboard.sources.keyed import Table
 from corkboard.sources.parquet import read_table, stream_table
-from corkboard.sources.scratch import cached
 from corkboard.streaming.sinks import for_each_batch
 
 MARKED_RECORD: Schema = {

@@ -20,7 +20,7 @@ ODD_VALUES = {
     "title": [None, "", " ", 'say "hi" \\', "two\nlines", "null", "Copied"],
     "description": [None, "", "long " * 3000, "\U0001f9f6,}"],
     "follower_count": [None, "", "0", "-5k", "1.5k", "1kk", "3B", "25K", "9223372036B", "9" * 20],
-    "tag_list": [None, "", " , ,", "N,o, ,T,a,g,s, ,X", "A, a ,\u00c9,\u00e9", "\uff41,\U0001f375,a"],
+    "tag_list": [None, "", " , ,", "N,o, ,T,a,g,s, ,X", "A, a ,É,é", "\uff41,\U0001f375,a"],
     "is_image_or_video": [None, "", "Multi", "multi(2)"],
     "image_src": [None, "", "http://a.example", "https://", "https://A.example:1/x", "httpsx"],
     "downloaded": [None, 0, 2, -1],
@@ -46,7 +46,8 @@ def write_awkward_tables(sample_dir, folder):
         for posted in rng.choices(requests, k=250)
         for delay in [rng.choice((-1, 0, 2, 5, 5.001))]
     ]
-    offsets = rng.sample([*range(2**18 - 90, 2**18 + 90), *range(0, 2**25, 2**18 - 99)], len(echoes))
+    dense, sparse = range(2**18 - 90, 2**18 + 90), range(0, 2**25, 2**18 - 99)
+    offsets = rng.sample([*dense, *sparse], len(echoes))
     messages = [
         support.message(offset, *echo, partition=rng.choice((7, 7, 8)))
         for offset, echo in zip(offsets, echoes, strict=True)
@@ -91,5 +92,6 @@ def _body(rng):
         {"follower_count": 500, "title": False},
         {"Title": "x", "extra": {"index": 3}, "mixed": rng.choice((1, 1.5, None))},
     ]
-    damaged = [None, "", " ", "null", "7", "{}", f"[{text}]", text[:-9], text[:-1] + ",}", text + "x"]
+    damaged = [None, "", " ", "null", "7", "{}"]
+    damaged += [f"[{text}]", text[:-9], text[:-1] + ",}", text + "x"]
     return rng.choice(damaged + [document(fields | change) for change in retyped])

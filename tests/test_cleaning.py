@@ -132,4 +132,5 @@ def test_fingerprints_tell_nulls_and_borders_apart(spark):
 @pytest.mark.parametrize("values", [[2**63 - 1] * 5, [-(2**63)] * 5, [2**63 - 1, 3, 1 - 2**63, -1]])
 def test_sums_neither_overflow_nor_lose_small_values(spark, values):
     rows = frame(spark, {"n": "bigint"}, [(value,) for value in [*values, None]])
-    assert_rows(rows.agg(exact_sum("n"), exact_mean("n")), [(sum(values), sum(values) / len(values))])
+    total = sum(values)
+    assert_rows(rows.agg(exact_sum("n"), exact_mean("n")), [(total, total / len(values))])

@@ -38,6 +38,7 @@ def test_a_refresh_runs_once_and_its_table_is_exported(spark, tmp_path):
     def options(*names):
         return [f"--{name}={tmp_path / name}" for name in names]
 
-    main(["scheduled-refresh", *options("bucket", "table", "rejects", "checkpoint"), "--every=once"])
+    places = options("bucket", "table", "rejects", "checkpoint")
+    main(["scheduled-refresh", *places, "--every=once"])
     main(["export", *options("table", "export")])
     assert_rows(spark.read.parquet(str(tmp_path / "export")), [served().values()])

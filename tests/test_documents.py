@@ -93,7 +93,7 @@ def test_anything_but_one_strict_object_is_malformed(spark):
 def test_whole_numbers_are_coerced_and_the_last_of_a_repeated_field_counts(spark):
     rows = judge(spark, [with_extra(f'"index": {written}') for written in INDEXES]).collect()
     assert dict(zip(INDEXES, (row.pin_index for row in rows), strict=True)) == INDEXES
-    assert [row.errors for row in rows] == ["index" if n is None else None for n in INDEXES.values()]
+    assert all(row.errors == ("index" if row.pin_index is None else None) for row in rows)
 
 
 def test_failing_fields_are_named_in_order_with_their_reasons(spark):
@@ -170,9 +170,9 @@ def test_encoded_records_are_ascii_and_complete(spark, awkward_dir):
 def test_field_types_go_by_how_a_value_is_written(spark):
     bodies = [
         '{"whole": 1, "mixed": 1, "digits": "12", "twice": "x", "twice": true, "a\\"b": null}',
-        f'{{"whole": {"9" * 45}, "mixed": 12.0, "digits": "[", "list": [], "": {{"k": 1, "k": 2}}}}',
+        f'{{"whole": {"9" * 45}, "mixed": 12.0, "digits": "[", "list": []}}',
         '{"mixed": 1e999, "clash": [], "Whole": "\\\\"}',
-        '{"clash": {}}',
+        '{"clash": {}, "": {"k": 1, "k": 2}}',
         '{"lost": 1} x',
     ]
     objects = frame(spark, OBJECT, [landed(f"{n}.json", 0, body) for n, body in enumerate(bodies)])

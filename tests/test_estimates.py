@@ -7,10 +7,11 @@ from collections import defaultdict
 import pytest
 
 from corkboard.analytics import trends
+from corkboard.jobs.derived import sketch_table, update_pin_sketches
 from corkboard.plans import shared_sql
 from corkboard.plans.inputs import RECORDS
 from corkboard.plans.trends import approx_distinct_pins, approx_follower_quantiles
-from tests.support import assert_rows, at, frame, key_of, load, run_sql
+from tests.support import add_file, assert_rows, at, frame, key_of, load, run_sql
 
 
 def assert_distinct_counts(rows, records):
@@ -21,8 +22,9 @@ def assert_distinct_counts(rows, records):
     assert len(rows) == sum(map(len, pins.values()))
     for row in rows:
         for estimate, days in (row.pins_1d, 1), (row.pins_7d, 7), (row.pins_to_date, 9999):
-            daily = pins[row.category].items()
-            true = set().union(*(ids for day, ids in daily if 0 <= (row.ingest_date - day).days < days))
+            daily = pins[row.category]
+            within = (daily[day] for day in daily if 0 <= (row.ingest_date - day).days < days)
+            true = set().union(*within)
             assert estimate == pytest.approx(len(true), rel=0.05, abs=2)
 
 
@@ -32,11 +34,11 @@ def test_distinct_pins_on_the_largest_sample(spark, data_root):
 
 
 def test_summaries_take_late_and_repeated_records(spark, awkward_dir, tmp_path):
-    records = RECORDS.read(spark, str(awkward_dir))
-    for part in records.where("seq > 100"), records.where("seq < 300"):
-        trends.add_to_pin_sketches(part, str(tmp_path))
-    rows = trends.distinct_pins(trends.pin_sketches(spark, str(tmp_path)).read()).collect()
-    assert_distinct_counts(rows, load(RECORDS, awkward_dir))
+    records, table = load(RECORDS, awkward_dir), str(tmp_path / "table")
+    for name, part in ("first", records[300:]), ("second", records[:600]):
+        update_pin_sketches(spark, add_file(tmp_path / name, RECORDS.schema, part), table)
+    rows = trends.distinct_pins(sketch_table(spark, table).read()).collect()
+    assert_distinct_counts(rows, records)
 
 
 def assert_quantiles(row, values):

@@ -25,7 +25,8 @@ def pins_with(tag_sets):
 
 
 def pair_weights(pins):
-    return Counter(pair for row in pins for pair in combinations(sorted(tags_of(row["tag_list"])), 2))
+    tag_sets = (sorted(tags_of(row["tag_list"])) for row in pins)
+    return Counter(pair for each in tag_sets for pair in combinations(each, 2))
 
 
 def components_of(nodes, edges):

@@ -7,10 +7,9 @@ import json
 
 import pytest
 
-from corkboard.analytics.tags import tag_table
 from corkboard.jobs.backfill import backfill
 from corkboard.jobs.compaction import compact_bucket, object_archive, object_quarantine
-from corkboard.jobs.derived import build_tag_table
+from corkboard.jobs.derived import build_tag_table, tag_table
 from corkboard.jobs.end_to_end import run_end_to_end
 from corkboard.jobs.landing import replay_log, start_landing
 from corkboard.jobs.loading import create_serving_table
@@ -81,7 +80,8 @@ def test_landing_writes_raw_json_by_day_and_feeds_the_scheduled_refresh(spark, p
 def test_a_replay_overwrites_even_newer_objects_and_can_be_repeated(spark, path):
     first, second = document(pin(1)), document(pin(2))
     add_file(path("old"), OBJECT, [landed("1_2025-03-08.json", 99, "{}"), landed("x.tmp", 0, "")])
-    add_file(path("log"), MESSAGE, [message(0, 1, first), message(1, 2, second), message(2, 3, "7")])
+    messages = [message(0, 1, first), message(1, 2, second), message(2, 3, "7")]
+    add_file(path("log"), MESSAGE, messages)
     for action in "added", "replaced":
         assert_rows(
             replay_log(spark, path("log"), path("bucket"), path("bad"), existing=path("old")),

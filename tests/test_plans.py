@@ -48,7 +48,10 @@ def test_json_is_parsed_once(plan, name):
         ("category_summary", {"category", "follower_count"}),
         ("log_lateness", {"partition_no", "log_offset", "ingest_ts"}),
         ("trending_tags", {"ingest_ts", "unique_id", "tag_list"}),
-        ("batch_stream_divergence", {"seq", "ingest_ts", "unique_id", "category", "follower_count"}),
+        (
+            "batch_stream_divergence",
+            {"seq", "ingest_ts", "unique_id", "category", "follower_count"},
+        ),
     ],
 )
 def test_only_the_needed_columns_are_read(plan, name, columns):

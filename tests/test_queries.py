@@ -14,6 +14,7 @@ SPLITTING_HOT_KEYS = [
     "tag_lookup_table",
     "tag_cooccurrence",
     "stream_serving_lookup",
+    "stream_publish_confirm",
 ]
 
 

@@ -29,6 +29,7 @@ def measures():
         "so_far": blocks.running_total(value),
         "overall": blocks.total(value),
         "record": blocks.highest_before(value),
+        "trough": blocks.lowest_before(value),
         "before": blocks.previous(value),
         "after": blocks.following(value),
     }
@@ -41,6 +42,7 @@ def plain_windows(rows):
         F.sum("value").over(ordered),
         F.sum("value").over(Window.partitionBy("key")),
         F.max("value").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
+        F.min("value").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
         F.lag("value").over(ordered),
         F.lead("value").over(ordered),
     ).collect()
@@ -53,8 +55,10 @@ def test_windows_over_integer_blocks(rows):
 
 
 def test_windows_over_groups_of_any_size(rows):
-    result = blocks.over_any_size(rows, ["key"], ["step"], lambda part, over: over(part, **measures()))
-    assert_rows(result, plain_windows(rows))
+    def compute(part, over):
+        return over(part, **measures())
+
+    assert_rows(blocks.over_any_size(rows, ["key"], ["step"], compute), plain_windows(rows))
 
 
 def test_range_blocks_cut_the_hot_group_small(rows):

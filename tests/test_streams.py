@@ -80,7 +80,8 @@ def test_an_interrupted_stream_still_matches_its_sql(run_in_instalments, awkward
 
 def test_interrupted_heavy_tags_keep_their_bounds(run_in_instalments, awkward_dir):
     lists = (row["tag_list"] or "" for row in load(RECORDS, awkward_dir))
-    true = Counter(t for text in lists if not text.startswith("N,o, ,T,a,g,s,") for t in tags_of(text))
+    real = (text for text in lists if not text.startswith("N,o, ,T,a,g,s,"))
+    true = Counter(tag for text in real for tag in tags_of(text))
     assert_heavy_tags(run_in_instalments("stream_heavy_tags").collect(), true)
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from corkboard.sources import scratch
+from corkboard import scratch
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.keyed import KeyedTable, Table
 from tests.support import assert_rows, at, frame, plan_of
