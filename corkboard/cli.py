@@ -77,7 +77,7 @@ _OPTION_HELP = {
     "landing": "folder of the landing zone",
     "bucket": "where the landed objects are",
     "existing": "bucket to start from",
-    "archive": "folder for the compacted pins",
+    "archive": "folder for the archive, divided by day",
     "layout": "how the objects are stored: table, files, keyed or zone",
     "table": "folder, or for the serving table also cassandra://CATALOG/KEYSPACE/TABLE",
     "rejects": "folder for rows without a usable pin id",

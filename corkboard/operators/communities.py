@@ -16,9 +16,6 @@ MIN_GAIN = 0.02
 MAX_PASSES = 6
 MAX_LEVELS = 5
 
-# One node in this many sits out each pass, or two neighbours could swap places for ever.
-_RESTING_ONE_IN = 4
-
 
 def communities(edges: DataFrame) -> DataFrame:
     """``node``, ``community`` (its least node) and ``size``. Every community is connected.
@@ -70,9 +67,9 @@ def _move_nodes(edges: DataFrame, total_weight: int, bound: int) -> tuple[DataFr
             best, best_quality = choices, measured["quality"]
         if measured["promise"] < MIN_GAIN:
             break
-        rests = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(_RESTING_ONE_IN)) == 0
-        community = F.when(rests, F.col("community")).otherwise(F.col("choice"))
-        state = choices.select("node", "strength", community.alias("community"))
+        # Every other pass allows moves in one direction only, or neighbours could swap for ever.
+        community = "choice" if turn % 2 else "if(is_larger, choice, community)"
+        state = choices.selectExpr("node", "strength", f"{community} AS community")
     return best.select("node", "community"), best_quality
 
 
@@ -97,7 +94,7 @@ def _choose(
     )
     strength, is_own = F.col("strength"), F.col("is_own")
     fit = F.col("weight") - (F.col("volume") - is_own * strength) * (strength / total_weight)
-    option = F.struct(fit.alias("fit"), is_own, "community")
+    option = F.struct(fit.alias("fit"), is_own, "volume", "community")
     return (
         options.groupBy("node", "strength")
         .agg(F.max(option).alias("best"), F.max_by(option, is_own).alias("own"))
@@ -108,6 +105,7 @@ def _choose(
             "own.fit AS own_fit",
             "best.community AS choice",
             "best.fit AS best_fit",
+            "(best.volume, best.community) > (own.volume, own.community) AS is_larger",
         )
     )
 

@@ -11,7 +11,7 @@ from corkboard.scratch import scratch_folder
 from corkboard.streaming import totals
 from corkboard.streaming.cleaning import LIVE_PIN, start_cleaning, start_fanout
 from corkboard.streaming.current_totals import read_current_totals, start_current_totals
-from corkboard.streaming.deduplication import start_deduplication
+from corkboard.streaming.deduplication import record_archive, start_deduplication
 from corkboard.streaming.heavy_tags import read_heavy_tags, start_heavy_tags
 from corkboard.streaming.publish_confirm import confirmations, start_publish_confirm
 from corkboard.streaming.resend_sessions import read_resend_sessions, start_resend_sessions
@@ -102,7 +102,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record exactly once, without the repeats that a restarted consumer delivers."""
     sink, checkpoint = _sink_and_checkpoint(spark)
     wait_for(start_deduplication(spark, RECORDS.path(data_dir), sink, checkpoint))
-    return read_rows(spark, sink, RECORD)
+    return record_archive(spark, sink).read().select(*RECORD)
 
 
 STREAM_DEDUP_SQL = f"SELECT DISTINCT seq, ingest_ts, {sql.FIELDS} FROM pin_records"

@@ -1,6 +1,7 @@
 """Append-only tables divided by day: the file log, archives, quarantines and rejects."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from secrets import randbits
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from corkboard.files import exists
 from corkboard.functions.documents import ASCII_JSON
+from corkboard.operators.narrowing import narrowed
 from corkboard.schemas import Schema, conform, ddl
+from corkboard.scratch import cached
 from corkboard.sources.parquet import file_stream, no_rows
 
 FORMAT_OPTIONS = {
@@ -61,20 +64,22 @@ class DailyTable:
         first, last = rows.agg(F.min(day), F.max(day)).first()
         return (first, last) if first else None
 
-    def add(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet.
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored. They are read several times and should be cached.
 
-        Repeating a call therefore adds nothing, and completes it if it broke off. The check reads
-        only the key columns of the days concerned.
+        Of the table, only the key columns of the days concerned are read.
         """
-        if exists(self.spark, self.path):
-            days = self.days_of(rows)
-            if days is None:
-                return
-            identity = F.struct(*self.key)
-            stored = self.read(days).select(identity.alias("_stored"))
-            rows = conform(rows, self.schema).join(stored, identity == F.col("_stored"), "anti")
-        self.append(rows)
+        days = exists(self.spark, self.path) and self.days_of(rows)
+        if not days:
+            return rows
+        identity = F.struct(*self.key)
+        stored = narrowed(self.read(days), rows.select(*self.key)).select(identity.alias("_stored"))
+        return rows.join(stored, identity == F.col("_stored"), "anti")
+
+    def add(self, rows: DataFrame) -> None:
+        """Append the :meth:`missing` rows. Repeating a call only completes it if it broke off."""
+        with cached(rows) if exists(self.spark, self.path) else nullcontext():
+            self.append(self.missing(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Append the rows unchecked."""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.files import exists, join_path, names_descending, size_in_bytes
+from corkboard.operators.narrowing import narrowed
 from corkboard.operators.ranking import first
 from corkboard.schemas import Schema, conform, ddl
 from corkboard.sources.parquet import no_rows
@@ -146,15 +147,15 @@ class KeyedTable(Table):
         return self._scan([commit]).drop(_COMMIT)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it stands now, or only the rows that match a row of ``keys``.
+        """The table as it stands now, whole or narrowed to the rows that ``keys`` concern.
 
         ``keys`` holds some or all of the key columns. It is applied to the stored files, so that
         only the matching rows are sorted.
         """
         live = self._live()
         rows = self._scan(live)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "semi")
+        if live and keys is not None:
+            rows = narrowed(rows, keys)
         if len(live) > 1:
             rows = first(rows, self.key, [*self.precedence, F.desc(_COMMIT)])
         return rows.select(*self.schema)

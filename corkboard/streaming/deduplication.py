@@ -1,24 +1,27 @@
-"""Removing the records that a restarted consumer delivers again."""
+"""Removing the records that a restarted consumer delivers again.
 
-from pyspark.sql import DataFrame, SparkSession
+A repeat can come at any time, so ``dropDuplicates`` on the stream would hold every ``seq`` in its
+state for ever, and it sends all copies of a record to one task. But a repeat has the time of its
+original. The output, divided by day, is therefore all the memory that is needed.
+"""
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from corkboard.schemas import RECORD
+from corkboard.schemas import RECORD, Schema
+from corkboard.sources.daily import DailyTable
 from corkboard.sources.parquet import stream_table
-from corkboard.streaming.sinks import emit_rows
-
-
-def first_deliveries(records: DataFrame) -> DataFrame:
-    """Each record when it is first seen.
-
-    A repeat can come at any time, so on a stream the state keeps every ``seq``, and nothing else.
-    """
-    return records.dropDuplicates(["seq"])
+from corkboard.streaming.sinks import for_each_batch
 
 
 def start_deduplication(
-    spark: SparkSession, records: str, sink: str, checkpoint: str, every: str | None = None
+    spark: SparkSession, records: str, archive: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Deliver every record exactly once, however often and however late it is repeated."""
-    once = first_deliveries(stream_table(spark, records, RECORD))
-    return emit_rows(once, sink, checkpoint, every, large_state=True)
+    """Append every record to an archive once, however often and however late it is repeated."""
+    stream, target = stream_table(spark, records, RECORD), record_archive(spark, archive)
+    return for_each_batch(stream, lambda batch, _: target.add(batch.distinct()), checkpoint, every)
+
+
+def record_archive(spark: SparkSession, path: str, schema: Schema = RECORD) -> DailyTable:
+    """Records, or some of their columns, with one row per ``seq``."""
+    return DailyTable(spark, path, schema, ["seq"], "ingest_ts", "ingest_date")

@@ -17,6 +17,7 @@ from corkboard.functions.keys import fingerprint
 from corkboard.functions.times import add_minutes, micros_between, slot_start
 from corkboard.operators.blocks import Over, lowest_before, over_any_size
 from corkboard.operators.decoding import decode_messages
+from corkboard.operators.narrowing import narrowed
 from corkboard.operators.validation import accepted, validate
 from corkboard.schemas import PIN_FIELDS, REQUEST, Schema
 from corkboard.scratch import cached
@@ -78,9 +79,9 @@ def update_confirmations(events: DataFrame, output: str) -> None:
             return
         slot = slot_start(F.col("event_ts"), PATIENCE_MINUTES)
         around = F.array(*(add_minutes(slot, step * PATIENCE_MINUTES) for step in (-1, 0, 1)))
-        touched = events.select("content", F.explode(around).alias("slot")).distinct()
+        touched = events.select("content", F.explode(around).alias("slot"))
         stored = history.read((days[0] - timedelta(days=1), days[1] + timedelta(days=1)))
-        nearby = stored.withColumn("slot", slot).join(touched, ["content", "slot"], "semi")
+        nearby = narrowed(stored.withColumn("slot", slot), touched)
         with cached(nearby.select(*_EVENT)) as earlier:
             confirmations(spark, output).upsert(_match(events.unionByName(earlier)))
         history.append(events)

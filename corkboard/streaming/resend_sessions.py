@@ -15,7 +15,7 @@ from corkboard.schemas import RECORD, Schema
 from corkboard.scratch import cached
 from corkboard.sources.keyed import KeyedTable
 from corkboard.sources.parquet import stream_table
-from corkboard.streaming.deduplication import first_deliveries
+from corkboard.streaming.deduplication import record_archive
 from corkboard.streaming.sinks import for_each_batch
 
 # A longer pause than this ends a session.
@@ -27,6 +27,7 @@ SESSION: Schema = {
     "last_ts": "timestamp_ntz",
     "n_records": "bigint",
 }
+_SEEN: Schema = {"seq": "bigint", "ingest_ts": "timestamp_ntz"}
 
 
 def start_resend_sessions(
@@ -34,34 +35,31 @@ def start_resend_sessions(
 ) -> StreamingQuery:
     """Group each pin's records into sessions, which late records may extend or join.
 
-    ``output`` is a folder for the sessions and the checkpoint.
+    ``output`` is a folder for the sessions, the records seen so far and the checkpoint.
     """
-    stream = keyed(stream_table(spark, records, RECORD).select("seq", "ingest_ts", "unique_id"))
     return for_each_batch(
-        first_deliveries(stream),
+        stream_table(spark, records, RECORD).select("unique_id", *_SEEN),
         lambda batch, batch_id: update_sessions(batch, batch_id, output),
         join_path(output, "checkpoint"),
         every,
-        large_state=True,
     )
 
 
 def update_sessions(records: DataFrame, batch_id: int, output: str) -> None:
-    """Merge records that were not seen before into the stored sessions of their pins.
+    """Merge the records that were not seen before into the stored sessions of their pins.
 
-    Records in the same half hour always share a session. Reducing them to one interval first
-    leaves even the busiest pin at most 48 rows per day.
+    Records are noted as seen only once the sessions include them, so a batch that is repeated
+    after a stop neither loses nor doubles any.
     """
-    sessions = _sessions(records.sparkSession, output)
-    intervals = records.groupBy("unique_id", slot_start(F.col("ingest_ts"), GAP_MINUTES)).agg(
-        F.min("ingest_ts").alias("first_ts"),
-        F.max("ingest_ts").alias("last_ts"),
-        F.count("*").alias("n_records"),
-    )
-    # Even a repeated batch has to be read, or the deduplication would not record it.
-    with cached(intervals.select(*SESSION), eager=True) as new:
+    spark = records.sparkSession
+    sessions = _sessions(spark, output)
+    seen = record_archive(spark, join_path(output, "seen"), _SEEN)
+    with cached(keyed(records).distinct()) as deliveries:
+        new = seen.missing(deliveries)
         if not sessions.has_batch(batch_id):
-            sessions.upsert(_merge(sessions.read(new.select("unique_id")), new), batch_id)
+            stored = sessions.read(deliveries.select("unique_id"))
+            sessions.upsert(_merge(stored, _intervals(new)), batch_id)
+        seen.append(new)
 
 
 def read_resend_sessions(spark: SparkSession, output: str) -> DataFrame:
@@ -73,6 +71,16 @@ def _sessions(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, join_path(output, "sessions"), SESSION, ["unique_id", "first_ts"])
 
 
+def _intervals(records: DataFrame) -> DataFrame:
+    """One interval per pin and half hour, which leaves even the busiest pin 48 rows per day."""
+    intervals = records.groupBy("unique_id", slot_start(F.col("ingest_ts"), GAP_MINUTES)).agg(
+        F.min("ingest_ts").alias("first_ts"),
+        F.max("ingest_ts").alias("last_ts"),
+        F.count("*").alias("n_records"),
+    )
+    return intervals.select(*SESSION)
+
+
 def _merge(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The merged sessions, and an empty one in place of each stored session that was absorbed."""
     intervals = (

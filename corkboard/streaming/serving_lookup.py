@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.files import join_path
 from corkboard.operators.cleaning import clean_for_serving
+from corkboard.operators.narrowing import narrowed
 from corkboard.operators.pins import keyed
 from corkboard.operators.skew import join_spread
 from corkboard.schemas import EXPORTED_PIN, RECORD, Schema
@@ -47,8 +48,7 @@ def start_serving_lookup(
 
 def compare_with_served(pins: DataFrame, served: DataFrame) -> DataFrame:
     """Each keyed, cleaned record with what the serving table holds about its pin."""
-    # A small batch cuts the table down where it is read, instead of having all of it shuffled.
-    stored = served.join(pins.select("unique_id").distinct(), "unique_id", "semi").select(
+    stored = narrowed(served, pins.select("unique_id")).select(
         "unique_id", F.struct("category", "follower_count").alias("stored")
     )
     is_known = F.isnotnull("stored")

@@ -27,12 +27,10 @@ LARGE_STATE_SETTINGS = {
 }
 
 
-def emit_rows(
-    rows: DataFrame, sink: str, checkpoint: str, every: str | None, large_state: bool = False
-) -> StreamingQuery:
+def emit_rows(rows: DataFrame, sink: str, checkpoint: str, every: str | None) -> StreamingQuery:
     """Deliver each row of a stream. A folder receives it exactly once; see :func:`read_rows`."""
     writer = _message_writer(rows, sink) or rows.writeStream.format("parquet").option("path", sink)
-    return _start(rows.sparkSession, writer, checkpoint, every, large_state)
+    return _start(rows.sparkSession, writer, checkpoint, every)
 
 
 def read_rows(spark: SparkSession, sink: str, schema: Schema) -> DataFrame:
@@ -66,15 +64,11 @@ def read_changes(spark: SparkSession, sink: str, schema: Schema, key: Sequence[s
 
 
 def for_each_batch(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    every: str | None,
-    large_state: bool = False,
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and its id. After a stop, the last may come again."""
     writer = rows.writeStream.foreachBatch(handle)
-    return _start(rows.sparkSession, writer, checkpoint, every, large_state)
+    return _start(rows.sparkSession, writer, checkpoint, every)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -103,7 +97,7 @@ def _start(
     writer: DataStreamWriter,
     checkpoint: str,
     every: str | None,
-    large_state: bool,
+    large_state: bool = False,
 ) -> StreamingQuery:
     # The first start fixes the number of state partitions for good, so fit it to the cluster.
     cores = spark.sparkContext.defaultParallelism

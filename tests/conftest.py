@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from corkboard.operators.narrowing import BROADCAST_KEYS_SETTING
 from corkboard.operators.skew import HOT_KEY_SETTING
 from corkboard.session import default_settings, open_session
 from tests.awkward import write_awkward_tables
@@ -47,6 +48,7 @@ def as_if_huge(spark):
     """Make small data take the paths meant for large data: salts, blocks and shuffled joins."""
     settings = {
         HOT_KEY_SETTING: "20",
+        BROADCAST_KEYS_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

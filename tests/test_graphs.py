@@ -124,9 +124,10 @@ def test_communities_are_connected_and_beat_the_categories(spark, data_root):
     assert modularity(weights, community) > modularity(weights, by_category)
 
 
-def test_two_cliques_with_a_bridge_are_two_communities(spark):
-    pins = frame(spark, EXPORTED_PIN, pins_with(["abcd", "wxyz", "dw"] * 3 + ["ax"] * 2))
-    expected = [(tag, group[0], 4) for group in ("abcd", "wxyz") for tag in group]
+def test_bridged_cliques_part_and_lone_pairs_unite(spark):
+    groups = ["abcd", "wxyz", "mn", "pq"]
+    pins = frame(spark, EXPORTED_PIN, pins_with([*groups, "dw"] * 3 + ["ax"] * 2))
+    expected = [(tag, group[0], len(group)) for group in groups for tag in group]
     assert_rows(tags.tag_themes(pins), expected)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from corkboard.operators import blocks, skew
+from corkboard.operators.narrowing import BROADCAST_KEYS_SETTING, narrowed
 from corkboard.operators.skew import HotKeys, join_spread
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -81,3 +82,11 @@ def test_salting_leaves_no_piece_above_the_limit(rows):
     pieces = hot.salted(rows, ["step"]).groupBy(*hot.join_columns).count()
     assert len(hot.pieces) == 2
     assert max(row["count"] for row in pieces.collect()) <= 20
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(2, False), (3, True)])
+def test_keys_are_broadcast_only_up_to_their_limit(spark, rows, limit, is_broadcast):
+    spark.conf.set(BROADCAST_KEYS_SETTING, limit)
+    found = narrowed(rows, frame(spark, {"key": "string"}, [("cold1",), ("cold1",), (None,)]))
+    assert ("BroadcastExchange" in plan_of(found)) == is_broadcast
+    assert_rows(found, rows.where("key = 'cold1' OR key IS NULL").collect())

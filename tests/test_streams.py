@@ -161,7 +161,8 @@ def test_a_pin_that_moves_leaves_its_category_even_if_the_batch_broke_off(spark,
 
 def test_a_late_record_joins_two_sessions(spark, tmp_path):
     def sessions_after(batch_id, *times):
-        batch = frame(spark, RECORD, [record(0, minutes, pin()) for minutes in times])
+        numbered = enumerate(times, start=100 * batch_id)
+        batch = frame(spark, RECORD, [record(seq, minutes, pin()) for seq, minutes in numbered])
         update_sessions(batch, batch_id, str(tmp_path))
         return read_resend_sessions(spark, str(tmp_path)).drop("unique_id")
 
