@@ -20,6 +20,9 @@ DISTINCT_SKETCH_BITS = 14
 # A sketch of this size finds a quantile to within about 0.02% of the ranks.
 QUANTILE_SKETCH_SIZE = 16_384
 
+# Those sketches are large, so a day's are first merged in this many tasks and only then in one.
+SKETCH_MERGE_LANES = 256
+
 PIN_SKETCH: Schema = {"ingest_date": "date", "category": "string", "sketch": "binary"}
 
 
@@ -136,9 +139,18 @@ def daily_follower_quantiles(records: DataFrame) -> DataFrame:
     count that really occurred.
     """
     counts = by_day(records).withColumn("count", followers(F.col("follower_count")))
-    sketches = counts.groupBy("ingest_date").agg(
-        F.count("count").alias("n_values"),
-        F.kll_sketch_agg_bigint("count", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    sketches = (
+        counts.withColumn("lane", F.spark_partition_id() % SKETCH_MERGE_LANES)
+        .groupBy("ingest_date", "lane")
+        .agg(
+            F.count("count").alias("n_values"),
+            F.kll_sketch_agg_bigint("count", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("ingest_date")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
     quantiles = (
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)).alias(f"p{p}")

@@ -15,10 +15,11 @@ from corkboard.jobs.end_to_end import run_end_to_end
 from corkboard.jobs.landing import replay_log, start_landing
 from corkboard.jobs.live_upsert import start_serving_upsert
 from corkboard.jobs.loading import create_serving_table
-from corkboard.jobs.publish import publish_requests
+from corkboard.jobs.publish import publish_requests, start_publishing
 from corkboard.jobs.refresh import refresh, start_scheduled_refresh
 from corkboard.plans.catalog import QUERIES
 from corkboard.session import open_session
+from corkboard.sources.bucket import read_inferred
 from corkboard.streaming import cleaning, totals
 from corkboard.streaming.current_totals import start_current_totals
 from corkboard.streaming.deduplication import start_deduplication
@@ -39,6 +40,7 @@ COMMANDS = {
     "publish": publish_requests,
     "land": start_landing,
     "replay": replay_log,
+    "inspect": read_inferred,
     "compact": compact_bucket,
     "create-table": create_serving_table,
     "refresh": refresh,
@@ -49,6 +51,7 @@ COMMANDS = {
     "build-history": derived.build_history,
     "build-tag-table": derived.build_tag_table,
     "update-sketches": derived.update_pin_sketches,
+    "stream-publish": start_publishing,
     "stream-clean": cleaning.start_cleaning,
     "stream-fanout": cleaning.start_fanout,
     "stream-upsert": start_serving_upsert,

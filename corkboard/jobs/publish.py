@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.functions.documents import encode_pin
 from corkboard.functions.keys import landing_key
@@ -11,7 +12,8 @@ from corkboard.scratch import cached
 from corkboard.session import side_by_side
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.log import publish
-from corkboard.sources.parquet import read_table
+from corkboard.sources.parquet import read_table, stream_table
+from corkboard.streaming.sinks import for_each_batch
 
 
 def publish_requests(spark: SparkSession, requests: str, log: str, quarantine: str) -> None:
@@ -19,15 +21,23 @@ def publish_requests(spark: SparkSession, requests: str, log: str, quarantine: s
 
     Both outputs skip the requests they already hold, so a rerun only does what is left to do.
     """
-    judged = validate(read_table(spark, requests, REQUEST))
-    text = F.when(F.col("accepted"), encode_pin()).otherwise(F.col("body"))
-    outgoing = judged.select("request_id", "received_ts", "accepted", "errors", text.alias("body"))
-    with cached(outgoing, eager=True):
-        side_by_side(
-            spark,
-            lambda: publish(outgoing.where("accepted").withColumnRenamed("body", "payload"), log),
-            lambda: request_quarantine(spark, quarantine).add(rejected(outgoing)),
-        )
+    _publish_valid(read_table(spark, requests, REQUEST), log, quarantine)
+
+
+def start_publishing(
+    spark: SparkSession,
+    requests: str,
+    log: str,
+    quarantine: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Validate and publish requests as they arrive, reading each file of them only once."""
+
+    def publish_batch(batch: DataFrame, _: int) -> None:
+        _publish_valid(batch, log, quarantine)
+
+    return for_each_batch(stream_table(spark, requests, REQUEST), publish_batch, checkpoint, every)
 
 
 def request_quarantine(spark: SparkSession, path: str) -> DailyTable:
@@ -39,3 +49,15 @@ def encode_records(records: DataFrame) -> DataFrame:
     """Archived records as the messages they once were, each with its landing key."""
     object_key = landing_key(F.col("pin_index"), F.col("ingest_ts"))
     return records.select("seq", object_key.alias("object_key"), encode_pin().alias("payload"))
+
+
+def _publish_valid(requests: DataFrame, log: str, quarantine: str) -> None:
+    spark = requests.sparkSession
+    text = F.when(F.col("accepted"), encode_pin()).otherwise(F.col("body"))
+    outgoing = validate(requests).withColumn("body", text).select(*REJECTED_REQUEST, "accepted")
+    with cached(outgoing, eager=True):
+        side_by_side(
+            spark,
+            lambda: publish(outgoing.where("accepted").withColumnRenamed("body", "payload"), log),
+            lambda: request_quarantine(spark, quarantine).add(rejected(outgoing)),
+        )

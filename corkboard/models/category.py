@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import tag_set, words
-from corkboard.models.features import plain_category
+from corkboard.models.features import MAX_TRAINING_TASKS, plain_category
 from corkboard.models.holdout import Predictions, held_out_mean, reported, training, with_split
 from corkboard.scratch import materialize_measured
 
@@ -41,7 +41,8 @@ def predict_categories(served: DataFrame) -> Predictions:
         pins = hasher.transform(pins)
         names = F.lit(classes)
         examples = training(pins).withColumn("class", F.array_position(names, F.col("label")) - 1)
-        model = NaiveBayes(labelCol="class", smoothing=SMOOTHING).fit(examples.where("class >= 0"))
+        examples = examples.where("class >= 0").coalesce(MAX_TRAINING_TASKS)
+        model = NaiveBayes(labelCol="class", smoothing=SMOOTHING).fit(examples)
         pins = model.transform(pins)
         predicted = F.get(names, F.col("prediction").cast("int"))
 

@@ -1,4 +1,4 @@
-"""Turning a pin's fields into the feature vectors of a linear model.
+"""Turning a pin's fields into the feature vectors of a model.
 
 A trait is the value of a field that has few of them, such as the category. Pins with the same
 traits form a cell, and a model fitted to the weighted cells equals one fitted to all pins.
@@ -10,6 +10,9 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Each training task sends a summary as large as the model, so there must not be a task per file.
+MAX_TRAINING_TASKS = 2_048
+
 
 def plain_category() -> Column:
     """The category without its variants of case and spacing, or null if nothing is left."""

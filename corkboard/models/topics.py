@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import words
+from corkboard.models.features import MAX_TRAINING_TASKS
 from corkboard.scratch import materialize_measured, on_all_cores
 
 # The model holds one weight per topic and word, so this bounds what executors receive.
@@ -51,7 +52,7 @@ def discover_topics(served: DataFrame, n_topics: int = 24, n_steps: int = 20) ->
             learningOffset=1.0,
             learningDecay=0.51,
             seed=0,
-        ).fit(texts)
+        ).fit(texts.coalesce(MAX_TRAINING_TASKS))
         topics = model.describeTopics(WORDS_PER_TOPIC).collect()
         described = [[vocabulary[i] for i in topic.termIndices] for topic in sorted(topics)]
         texts, mix = model.transform(texts), vector_to_array("topicDistribution")

@@ -34,8 +34,14 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results, or raises the first one's error after all have ended.
     """
+
+    def run(step: Callable[[], Any]) -> Any:
+        # A new thread inherits the job group, but not which session is the active one.
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return step()
+
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
     return [step.result() for step in running]
 
 

@@ -1,7 +1,8 @@
 """A landing bucket that holds one JSON document per object."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from corkboard.functions.keys import OBJECT_SUFFIX
 from corkboard.functions.times import as_utc
@@ -9,6 +10,7 @@ from corkboard.schemas import OBJECT, Schema
 from corkboard.sources.keyed import KeyedTable
 from corkboard.sources.parquet import file_stream, read_table, stream_table
 
+_PIN_FILES = f"*{OBJECT_SUFFIX}"
 _FILE: Schema = {
     "path": "string",
     "modificationTime": "timestamp",
@@ -20,15 +22,15 @@ _FILE: Schema = {
 def read_bucket(spark: SparkSession, path: str, layout: str = "table") -> DataFrame:
     """The bucket's objects as ``object_key``, ``modified_ts`` and ``body``.
 
-    ``layout`` says what the path is: ``files`` for a folder with one document per file (Spark
-    passes over files of zero bytes), ``table`` for Parquet with one object per row, or ``keyed``
-    for a :func:`keyed_bucket`.
+    ``layout`` says what the path is: ``files`` for a folder with one document per ``*.json`` file
+    (Spark passes over those of zero bytes), ``table`` for Parquet with one object per row, or
+    ``keyed`` for a :func:`keyed_bucket`.
     """
     match layout:
         case "table":
             return read_table(spark, path, OBJECT)
         case "files":
-            return _as_objects(spark.read.format("binaryFile").load(path))
+            return _read_files(spark.read, path)
         case "keyed":
             return keyed_bucket(spark, path).read()
     raise ValueError(f"A bucket's layout is table, files or keyed, not {layout!r}")
@@ -40,7 +42,7 @@ def stream_bucket(spark: SparkSession, path: str, layout: str = "table") -> Data
         case "table":
             return stream_table(spark, path, OBJECT)
         case "files":
-            return _as_objects(file_stream(spark, _FILE).format("binaryFile").load(path))
+            return _read_files(file_stream(spark, _FILE), path)
     raise ValueError(f"A streamed bucket's layout is table or files, not {layout!r}")
 
 
@@ -49,15 +51,16 @@ def keyed_bucket(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, OBJECT, ["object_key"])
 
 
-def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's documents with whatever fields they have, for a first look at unknown data.
+def read_inferred(spark: SparkSession, bucket: str) -> DataFrame:
+    """Read a folder's documents with whatever fields they have, for a first look at unknown data.
 
     Inferring the schema reads every file an extra time, so the jobs use the fixed one.
     """
-    return spark.read.options(multiLine=True, pathGlobFilter=f"*{OBJECT_SUFFIX}").json(folder)
+    return spark.read.options(multiLine=True, pathGlobFilter=_PIN_FILES).json(bucket)
 
 
-def _as_objects(files: DataFrame) -> DataFrame:
+def _read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    files = reader.format("binaryFile").option("pathGlobFilter", _PIN_FILES).load(folder)
     return files.select(
         F.substring_index("path", "/", -1).alias("object_key"),
         as_utc(F.col("modificationTime")).alias("modified_ts"),

@@ -4,12 +4,13 @@ Both read as ``partition_no``, ``log_offset``, ``ingest_ts`` and ``payload``. Ka
 ``spark-sql-kafka`` package.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from corkboard.functions.times import as_utc
+from corkboard.functions.times import add_minutes, as_utc, epoch, micros_between
 from corkboard.schemas import MESSAGE
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.parquet import read_table, stream_table
@@ -20,9 +21,15 @@ BATCH_MESSAGES_SETTING = "spark.corkboard.maxOffsetsPerTrigger"
 # A topic has few partitions; ranges of this many offsets let a whole cluster read them.
 MESSAGES_PER_TASK = 250_000
 
+KAFKA_FORMAT = "kafka"
 _KAFKA_SCHEME = "kafka://"
 _REQUEST_HEADER = "request_id"
 
+# How far the endpoint's clock may run ahead of the one that stamps the messages.
+_CLOCK_SKEW_MINUTES = 10
+
+Writer = TypeVar("Writer", DataFrameWriter, DataStreamWriter)
+
 
 class Topic(NamedTuple):
     """A Kafka topic and the brokers that serve it."""
@@ -30,18 +37,20 @@ class Topic(NamedTuple):
     servers: str
     name: str
 
-    def read_options(self) -> dict[str, str]:
-        """Options for reading everything that the topic retains."""
-        return {
+    def load(self, reader: DataFrameReader | DataStreamReader, **options: str) -> DataFrame:
+        """The topic's records, from the earliest that it retains unless ``options`` say else."""
+        defaults = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
         }
+        return reader.format(KAFKA_FORMAT).options(**(defaults | options)).load()
 
-    def write_options(self) -> dict[str, str]:
-        """Options for appending to the topic."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+    def aim(self, writer: Writer) -> Writer:
+        """Point a writer of ``value`` and optional ``headers`` at the topic."""
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return writer.format(KAFKA_FORMAT).options(**options)
 
 
 def topic_at(location: str) -> Topic | None:
@@ -57,7 +66,7 @@ def topic_at(location: str) -> Topic | None:
 def read_log(spark: SparkSession, location: str) -> DataFrame:
     """All retained messages."""
     if topic := topic_at(location):
-        return from_kafka(spark.read.format("kafka").options(**topic.read_options()).load())
+        return _as_messages(topic.load(spark.read))
     return read_table(spark, location, MESSAGE)
 
 
@@ -65,9 +74,8 @@ def stream_log(spark: SparkSession, location: str) -> DataFrame:
     """The messages as a stream that starts at the earliest one."""
     if topic := topic_at(location):
         default = 4 * MESSAGES_PER_TASK * spark.sparkContext.defaultParallelism
-        reader = spark.readStream.format("kafka").options(**topic.read_options())
-        reader.option("maxOffsetsPerTrigger", spark.conf.get(BATCH_MESSAGES_SETTING, str(default)))
-        return from_kafka(reader.load())
+        limit = spark.conf.get(BATCH_MESSAGES_SETTING, str(default))
+        return _as_messages(topic.load(spark.readStream, maxOffsetsPerTrigger=limit))
     return stream_table(spark, location, MESSAGE)
 
 
@@ -77,16 +85,13 @@ def publish(payloads: DataFrame, location: str) -> None:
     Requests that the log already holds are skipped. A folder has no broker to hand out offsets,
     so there the request id is the offset; on Kafka it travels as a header.
     """
-    spark = payloads.sparkSession
     if topic := topic_at(location):
-        reader = spark.read.format("kafka").options(**topic.read_options(), includeHeaders=True)
-        records = to_kafka(payloads, retained=reader.load())
-        records.write.format("kafka").options(**topic.write_options()).save()
+        _publish_to_topic(payloads, topic)
         return
     messages = payloads.selectExpr(
         "0 AS partition_no", "request_id AS log_offset", "received_ts AS ingest_ts", "payload"
     )
-    message_table(spark, location, regroup=False).add(messages)
+    message_table(payloads.sparkSession, location, regroup=False).add(messages)
 
 
 def message_table(spark: SparkSession, path: str, regroup: bool = True) -> DailyTable:
@@ -95,8 +100,7 @@ def message_table(spark: SparkSession, path: str, regroup: bool = True) -> Daily
     return DailyTable(spark, path, MESSAGE, key, "ingest_ts", "ingest_date", regroup=regroup)
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
-    """The Kafka connector's rows as messages."""
+def _as_messages(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("log_offset"),
@@ -105,14 +109,25 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(payloads: DataFrame, retained: DataFrame) -> DataFrame:
-    """Rows for the Kafka connector, for the requests that no ``retained`` record came from."""
+def _publish_to_topic(payloads: DataFrame, topic: Topic) -> None:
+    """Send the requests that no message since the earliest of them names in its header."""
+    earliest = add_minutes(F.min("received_ts"), -_CLOCK_SKEW_MINUTES)
+    (micros,) = payloads.agg(micros_between(epoch(), earliest)).first()
+    if micros is None:
+        return
+    recent = topic.load(
+        payloads.sparkSession.read,
+        includeHeaders="true",
+        startingTimestamp=str(micros // 1000),
+        startingOffsetsByTimestampStrategy="latest",
+    )
     header = F.struct(
         F.lit(_REQUEST_HEADER).alias("key"),
         F.col("request_id").cast("string").cast("binary").alias("value"),
     )
-    sent = retained.select(F.explode("headers").alias("sent"))
+    sent = recent.select(F.explode("headers").alias("sent"))
     sent = sent.where(F.col("sent.key") == _REQUEST_HEADER)
-    return payloads.join(sent, header == F.col("sent"), "anti").select(
+    records = payloads.join(sent, header == F.col("sent"), "anti").select(
         F.col("payload").cast("binary").alias("value"), F.array(header).alias("headers")
     )
+    topic.aim(records.write).mode("append").save()

@@ -50,11 +50,7 @@ def emit_changes(
     spark = totals.sparkSession
     table = KeyedTable(spark, sink, dict(totals.dtypes), key)
     store = table.upsert if key else table.replace
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store(batch, batch_id)
-
-    writer = _message_writer(totals, sink) or totals.writeStream.foreachBatch(write)
+    writer = _message_writer(totals, sink) or totals.writeStream.foreachBatch(store)
     return _start(spark, writer.outputMode("update"), checkpoint, every, large_state)
 
 
@@ -88,7 +84,7 @@ def _message_writer(rows: DataFrame, sink: str) -> DataStreamWriter | None:
         return rows.writeStream.format("console")
     if topic := topic_at(sink):
         messages = rows.select(F.to_json(F.struct("*"), ASCII_JSON).alias("value"))
-        return messages.writeStream.format("kafka").options(**topic.write_options())
+        return topic.aim(messages.writeStream)
     return None
 
 

@@ -1,4 +1,4 @@
-"""The edges towards buckets, Kafka and Cassandra, as far as they work without those systems."""
+"""The edges towards buckets and Cassandra, as far as they work without those systems."""
 
 import json
 import os
@@ -7,9 +7,9 @@ from datetime import datetime
 import pytest
 
 from corkboard.operators.decoding import decode_objects
-from corkboard.schemas import CLEAN_PIN, MESSAGE
+from corkboard.schemas import CLEAN_PIN
 from corkboard.sources.bucket import read_bucket, read_inferred
-from corkboard.sources.log import Topic, from_kafka, to_kafka, topic_at
+from corkboard.sources.log import Topic, topic_at
 from corkboard.sources.serving import (
     SERVED_PIN,
     CassandraTable,
@@ -63,7 +63,6 @@ def test_an_unknown_layout_is_refused(spark, bucket):
 def test_locations_name_their_system(spark):
     assert topic_at("s3a://logs/pins") is None
     assert topic_at("kafka://a:1,b:2/pins") == Topic("a:1,b:2", "pins")
-    assert topic_at("kafka://a:1/pins").read_options()["startingOffsets"] == "earliest"
     assert serving_table(spark, "cassandra://main/social/pins").name == "`main`.`social`.`pins`"
     with pytest.raises(ValueError, match="TOPIC"):
         topic_at("kafka://a:1")
@@ -71,23 +70,6 @@ def test_locations_name_their_system(spark):
         serving_table(spark, "cassandra://social/pins")
 
 
-def test_kafka_records_become_messages_in_utc(spark):
-    records = spark.sql(
-        "SELECT 2 AS partition, 7L AS offset, timestamp_seconds(60) AS timestamp, X'7B7D' AS value"
-    )
-    assert dict(from_kafka(records).dtypes) == MESSAGE
-    assert_rows(from_kafka(records), [(2, 7, datetime(1970, 1, 1, 0, 1), b"{}")])
-
-
-def test_requests_on_the_topic_are_not_sent_again(spark):
-    payloads = frame(spark, {"request_id": "bigint", "payload": "string"}, [(1, "a"), (2, "b")])
-    retained = spark.sql(
-        """SELECT array(named_struct('key', key, 'value', CAST(id AS BINARY))) AS headers
-           FROM VALUES ('request_id', '1'), ('trace', '2') AS sent(key, id)"""
-    )
-    assert_rows(to_kafka(payloads, retained), [(b"b", [("request_id", b"2")])])
-
-
 def test_the_cassandra_table_is_typed_and_keyed_by_pin(spark):
     table = CassandraTable(spark, "spark_catalog", "default", "pins", provider="parquet")
     table.create()

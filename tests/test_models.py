@@ -1,6 +1,7 @@
 """The models beat a blind guess on pins they have not seen, and learn nothing from those."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -27,13 +28,32 @@ MODELS = {
 }
 
 
-@pytest.fixture(scope="module")
-def pins(spark, data_root):
+def planted_pin(number, rng):
+    """A pin whose words, tags and following go with its category, and its failure with its host."""
+    theme, host = number % 12, rng.randrange(3)
+    own_words = [f"word{theme}x{rng.randrange(15)}" for _ in range(5)]
+    return served(
+        number,
+        category=f"theme{theme}",
+        title=" ".join(own_words[:2]),
+        description=" ".join([*own_words[2:], f"noise{rng.randrange(200)}"]),
+        tag_list=f"tag{theme}x{rng.randrange(2)},any{rng.randrange(40)}",
+        follower_count=int(math.exp(rng.gauss(3 + theme / 2, 1))),
+        image_src=f"https://host{host}.example/{number}.jpg",
+        downloaded=rng.random() > (0.05, 0.3, 0.8)[host],
+    )
+
+
+@pytest.fixture(scope="module", params=["planted", "sample"])
+def pins(request, spark, data_root):
     odd = [
         served(unique_id="f-blank", **BLANK),
         served(unique_id="0-unseen", category=" New ", follower_count=2**63 - 1),
         served(unique_id="f-negative", category=" ", follower_count=-5, tag_list=" , "),
     ]
+    if request.param == "planted":
+        rng = random.Random(4)
+        return frame(spark, EXPORTED_PIN, [planted_pin(n, rng) for n in range(600)] + odd)
     return SERVED.read(spark, str(data_root / "sf0.01")).union(frame(spark, EXPORTED_PIN, odd))
 
 
