@@ -11,7 +11,10 @@ from corkboard.sources.serving import serving_table
 
 def export_serving_table(spark: SparkSession, table: str, export: str) -> None:
     """Write the serving table to a new folder of plain Parquet, as the reports read it."""
-    conform(serving_table(spark, table).read(), EXPORTED_PIN).write.parquet(export)
+    source = serving_table(spark, table)
+    if not source.exists():
+        raise FileNotFoundError(f"There is no serving table at {table}")
+    conform(source.read(), EXPORTED_PIN).write.parquet(export)
 
 
 def history_table(spark: SparkSession, path: str) -> Table:

@@ -5,13 +5,15 @@ would pair all the rows that have a popular one, so sets meet on whole subsets i
 
 * Two short sets are similar exactly if they share a subset that is large enough. Each subset only
   has to know its few smallest owners, which makes this exact and linear in the number of rows.
-* A long set has too many subsets. It is found through min-hash signatures, which miss under 4% of
+* A long set has too many subsets. It is found through min-hash signatures, which miss under 2% of
   the pairs at the threshold and ever fewer above it.
 
 While candidates are sought, a set goes by a ``handle``, the hash of its id. Two sets with one
 handle would only add candidates, since each pair is checked under its real ids.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,10 @@ from corkboard.operators.skew import join_spread
 from corkboard.scratch import materialize, materialize_measured, on_all_cores
 
 MAX_SHORT_SIZE = 12
-SIGNATURES = 96
-ITEMS_PER_SIGNATURE = 4
+MIN_SIGNATURE_LENGTH = 4
+
+# How many signatures two sets at the threshold have in common on average.
+EXPECTED_MEETINGS = 4
 
 _AS_OTHER = ("handle AS other", "size AS other_size")
 
@@ -40,13 +44,17 @@ def similar_sets(rows: DataFrame, n_partners: int, min_size: int = 1) -> DataFra
         "size(own) AS size",
         "sort_array(transform(own, item -> xxhash64(item))) AS hashes",
     )
-    sets, measured = materialize_measured(sets.where(F.col("size") >= min_size), n=F.count("*"))
-    n_sets, dealt = measured["n"], on_all_cores(sets, "handle")
+    sets, measured = materialize_measured(
+        sets.where(F.col("size") >= min_size),
+        n_sets=F.count("*"),
+        n_long=F.count_if(F.col("size") > MAX_SHORT_SIZE),
+    )
+    n_sets, dealt = measured["n_sets"], on_all_cores(sets, "handle")
     short = _short_pairs(dealt, n_partners, min_size, n_sets)
 
     # First try a few members of each bucket. That satisfies crowds of near copies, and only the
     # sets still short of partners are then compared with everything in their buckets.
-    buckets = _buckets(dealt, n_sets)
+    buckets = _buckets(dealt, n_sets, measured["n_long"])
     members = buckets.selectExpr("signature", *_AS_OTHER)
     delegates = top(members, ["signature"], ["other"], n_partners + 1)
     tried = _long_pairs(join_spread(buckets, delegates, ["signature"], ["handle"], at_most=n_sets))
@@ -89,11 +97,17 @@ def _short_pairs(sets: DataFrame, n_partners: int, min_size: int, n_sets: int) -
     return closest.select("handle", "other")
 
 
-def _buckets(sets: DataFrame, n_sets: int) -> DataFrame:
-    """The signatures that a long set shares with another set, one row per member."""
-    seed = F.explode(F.sequence(F.lit(1), F.lit(SIGNATURES)))
-    shuffled = F.sort_array(F.transform("hashes", lambda item: F.xxhash64(item, "seed")))
-    signature = F.xxhash64(F.slice(shuffled, 1, ITEMS_PER_SIGNATURE))
+def _buckets(sets: DataFrame, n_sets: int, n_long: int) -> DataFrame:
+    """The signatures that a long set shares with another set, one row per member.
+
+    Sets of similarity s agree in a signature of k min-hashes with probability s ** k. Ten times as
+    many long sets get one more min-hash, which keeps chance meetings per set rare, and twice as
+    many signatures, which keeps the misses as they were.
+    """
+    length = max(MIN_SIGNATURE_LENGTH, math.ceil(math.log10(n_long + 1)))
+    seed = F.explode(F.sequence(F.lit(1), F.lit(EXPECTED_MEETINGS * 2**length)))
+    minima = (f"array_min(transform(hashes, h -> xxhash64(seed, {i}, h)))" for i in range(length))
+    signature = F.xxhash64(*map(F.expr, minima))
     signed = materialize(
         sets.where(2 * F.col("size") > MAX_SHORT_SIZE)
         .withColumn("seed", seed)

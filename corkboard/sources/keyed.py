@@ -54,9 +54,13 @@ class Table:
     path: str
     schema: Schema
 
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self._recent()[0] is not None
+
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or holding ``rows``, unless it exists."""
-        if not self._live():
+        if not self.exists():
             self.replace(no_rows(self.spark, self.schema) if rows is None else rows)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -65,8 +69,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add all of the rows or, if the write fails, none."""
-        snapshot, _ = self._recent()
-        self._commit(rows, _CHANGES if snapshot else _SNAPSHOT, batch_id)
+        self._commit(rows, _CHANGES if self.exists() else _SNAPSHOT, batch_id)
 
     def read(self) -> DataFrame:
         """The table as it stands now."""

@@ -49,6 +49,10 @@ class CassandraTable:
         """The table's name in Spark SQL."""
         return f"`{self.catalog}`.`{self.keyspace}`.`{self.table}`"
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self.spark.catalog.tableExists(self.name)
+
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table in its keyspace unless it exists, and fill in ``rows`` as the oldest."""
         self.spark.sql(

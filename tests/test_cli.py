@@ -42,3 +42,9 @@ def test_a_refresh_runs_once_and_its_table_is_exported(spark, tmp_path):
     main(["scheduled-refresh", *places, "--every=once"])
     main(["export", *options("table", "export")])
     assert_rows(spark.read.parquet(str(tmp_path / "export")), [served().values()])
+
+
+@pytest.mark.usefixtures("spark")
+def test_exporting_an_absent_table_fails(tmp_path):
+    with pytest.raises(FileNotFoundError, match="no serving table"):
+        main(["export", f"--table={tmp_path}", f"--export={tmp_path / 'export'}"])

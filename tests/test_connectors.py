@@ -72,8 +72,10 @@ def test_locations_name_their_system(spark):
 
 def test_the_cassandra_table_is_typed_and_keyed_by_pin(spark):
     table = CassandraTable(spark, "spark_catalog", "default", "pins", provider="parquet")
+    assert not table.exists()
     table.create()
     table.create()
+    assert table.exists()
     assert dict(table.read().dtypes) == SERVED_PIN
     keys = [column.name for column in spark.catalog.listColumns("pins") if column.isPartition]
     assert keys == ["unique_id"]
