@@ -1,6 +1,7 @@
 """Looking at folders through the session's Hadoop file systems, so any URL works as a path."""
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -29,15 +30,19 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a new folder in ``parent`` that is removed again when the application ends."""
-    path = join_path(parent, name)
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent`` that lasts until the application ends at most."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = join_path(parent, f"{prefix}-{uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove this folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str):

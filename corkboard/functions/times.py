@@ -12,14 +12,9 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
 
-def epoch() -> Column:
-    """The start of 1970."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
 def as_utc(instant: Column) -> Column:
     """The UTC clock reading of a timestamp that has a zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch())
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
 def add_minutes(time: Column, minutes: Column | int) -> Column:
@@ -37,3 +32,17 @@ def slot_start(time: Column, minutes: int) -> Column:
 def micros_between(start: Column, end: Column) -> Column:
     """``end - start`` in whole microseconds."""
     return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+
+
+def epoch_micros(time: Column) -> Column:
+    """The microseconds since the start of 1970."""
+    return micros_between(_epoch(), time)
+
+
+def as_instant(time: Column) -> Column:
+    """The opposite of :func:`as_utc`."""
+    return F.timestamp_micros(epoch_micros(time))
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

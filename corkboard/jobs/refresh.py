@@ -29,9 +29,7 @@ def refresh(
     if layout == "zone":
         pins = _zone_pins(read_landing_zone(spark, bucket, since))
     else:
-        pins = _object_pins(read_bucket(spark, bucket, layout))
-    if since:
-        pins = pins.where(F.col("source_ts") >= F.lit(since).cast("timestamp_ntz"))
+        pins = _object_pins(read_bucket(spark, bucket, layout, since))
     load_pins(pins, table, rejects)
 
 

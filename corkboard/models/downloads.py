@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.text import link_host
 from corkboard.models.features import plain_category, trait_encoder
-from corkboard.models.holdout import Predictions, reported, training, with_split
+from corkboard.models.holdout import Predictions, reported, steady, training, with_split
 from corkboard.scratch import materialize_measured
 
 MAX_TRAITS = 4_096
@@ -58,7 +58,7 @@ def predict_download_failures(served: DataFrame) -> Predictions:
 
     def scored(rows: DataFrame) -> DataFrame:
         predictions = model.transform(encode(rows))
-        return predictions.withColumn("p_failure", vector_to_array("probability")[1])
+        return predictions.withColumn("p_failure", steady(vector_to_array("probability")[1]))
 
     area = None
     if sizes["tests_differ"]:

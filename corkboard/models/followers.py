@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.text import link_host
 from corkboard.models.features import plain_category, trait_encoder
-from corkboard.models.holdout import Predictions, held_out_mean, reported, training, with_split
+from corkboard.models.holdout import (
+    Predictions,
+    held_out_mean,
+    reported,
+    steady,
+    training,
+    with_split,
+)
 from corkboard.scratch import materialize_measured
 
 # Few enough for the normal equations, which fit the model in a single pass.
@@ -49,7 +56,8 @@ def estimate_followers(served: DataFrame) -> Predictions:
             standardization=False,
             regParam=SHRINKAGE_PINS * labels["spread"] / labels["n_pins"],
         )
-        pins, predicted = ridge.fit(encode(cells)).transform(encode(pins)), F.col("prediction")
+        pins = ridge.fit(encode(cells)).transform(encode(pins))
+        predicted = steady(F.col("prediction"))
 
     rows, scores = materialize_measured(
         pins.select("unique_id", "actual_log", "split", predicted.alias("predicted_log")),

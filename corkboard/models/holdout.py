@@ -32,6 +32,11 @@ def training(pins: DataFrame) -> DataFrame:
     return pins.where(F.col("split") == "train")
 
 
+def steady(prediction: Column) -> Column:
+    """A prediction without its last digits, which depend on the order in which tasks finished."""
+    return F.bround(prediction, 6)
+
+
 def held_out_mean(value: Column) -> Column:
     """The mean of a number or flag over the test pins."""
     return F.avg(F.when(F.col("split") == "test", value.cast("double")))

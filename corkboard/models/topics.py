@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.text import words
 from corkboard.models.features import MAX_TRAINING_TASKS
+from corkboard.operators.barrier import computed_once
 from corkboard.scratch import materialize_measured, on_all_cores
 
 # The model holds one weight per topic and word, so this bounds what executors receive.
@@ -19,6 +20,7 @@ MAX_WORDS = 20_000
 MIN_PINS_PER_WORD = 3
 MAX_SHARE_PER_WORD = 0.04
 
+MIN_PINS_PER_STEP = 2_000
 WORDS_PER_TOPIC = 10
 
 
@@ -32,9 +34,9 @@ class Topics(NamedTuple):
 def discover_topics(served: DataFrame, n_topics: int = 24, n_steps: int = 20) -> Topics:
     """Fit latent Dirichlet allocation to titles and descriptions and apply it to every pin.
 
-    A pin's row has its ``topic_mix``, which sums to 1, and its main ``topic`` with that topic's
-    ``topic_share`` and ``topic_words``. A pin without a telling word has an even mix and no main
-    topic. The fit is online variational Bayes, which sees each pin about twice.
+    A pin's row has its main ``topic`` with that one's ``topic_words``, and its mix of all topics in
+    ``share_0``, ``share_1`` and so on. A pin without a telling word has an even mix and no main
+    topic. The fit is online variational Bayes, whose steps add up to at least one pass.
     """
     texts, sizes = materialize_measured(
         served.select("unique_id", words("title", "description").alias("words")),
@@ -48,7 +50,7 @@ def discover_topics(served: DataFrame, n_topics: int = 24, n_steps: int = 20) ->
         model = LDA(
             k=n_topics,
             maxIter=n_steps,
-            subsamplingRate=min(1.0, max(2 / n_steps, 2_000 / sizes["n_pins"])),
+            subsamplingRate=min(1.0, max(1 / n_steps, MIN_PINS_PER_STEP / sizes["n_pins"])),
             learningOffset=1.0,
             learningDecay=0.51,
             seed=0,
@@ -60,13 +62,14 @@ def discover_topics(served: DataFrame, n_topics: int = 24, n_steps: int = 20) ->
     share = F.array_max("mix")
     topic = F.when(share > 0, F.array_position("mix", share) - 1).cast("int")
     names = F.lit([" ".join(topic_words) for topic_words in described]).cast("array<string>")
-    even = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    rows = texts.select("unique_id", mix.alias("mix")).select(
-        "unique_id",
-        topic.alias("topic"),
-        F.when(share > 0, share).alias("topic_share"),
-        F.get(names, topic).alias("topic_words"),
-        F.when(share > 0, F.col("mix")).otherwise(even).alias("topic_mix"),
+    shares = (
+        F.when(F.isnull("topic"), 1 / n_topics).otherwise(F.col("mix")[n]).alias(f"share_{n}")
+        for n in range(n_topics)
+    )
+    rows = (
+        computed_once(texts, mix=mix)
+        .withColumn("topic", topic)
+        .select("unique_id", "topic", F.get(names, "topic").alias("topic_words"), *shares)
     )
     return Topics(rows, described)
 

@@ -2,13 +2,13 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from corkboard.files import make_temporary_folder
+from corkboard.files import TemporaryFolder
 from corkboard.session import default_settings, is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,6 +16,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Pins are mostly long, distinct texts, which the cache's encodings only waste time on.
 _CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach and that lasts as long as the application.
@@ -28,7 +30,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if not is_local(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return make_temporary_folder(spark, shared, f"corkboard-{purpose}-{uuid4().hex}")
+    folder = TemporaryFolder(spark, shared, f"corkboard-{purpose}")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in the block at its end, so a stream piles none up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -69,7 +82,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several steps use them. Lost parts are recomputed.
 
-    ``eager`` computes them at once, so that the planner knows their size when it plans a join.
+    ``eager`` computes them at once, so that joins know their size and parallel steps share them.
     """
     with default_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()

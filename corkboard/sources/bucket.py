@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from corkboard.functions.keys import OBJECT_SUFFIX
-from corkboard.functions.times import as_utc
+from corkboard.functions.times import as_instant, as_utc
 from corkboard.schemas import OBJECT, Schema
 from corkboard.sources.keyed import KeyedTable
 from corkboard.sources.parquet import file_stream, read_table, stream_table
@@ -19,21 +19,29 @@ _FILE: Schema = {
 }
 
 
-def read_bucket(spark: SparkSession, path: str, layout: str = "table") -> DataFrame:
+def read_bucket(
+    spark: SparkSession, path: str, layout: str = "table", since: str | None = None
+) -> DataFrame:
     """The bucket's objects as ``object_key``, ``modified_ts`` and ``body``.
 
     ``layout`` says what the path is: ``files`` for a folder with one document per ``*.json`` file
     (Spark passes over those of zero bytes), ``table`` for Parquet with one object per row, or
-    ``keyed`` for a :func:`keyed_bucket`.
+    ``keyed`` for a :func:`keyed_bucket`. Objects from before the UTC time ``since`` are left out,
+    and such files are not even opened.
     """
+    start = F.lit(since).cast("timestamp_ntz")
     match layout:
         case "table":
-            return read_table(spark, path, OBJECT)
-        case "files":
-            return _read_files(spark.read, path)
+            objects = read_table(spark, path, OBJECT)
         case "keyed":
-            return keyed_bucket(spark, path).read()
-    raise ValueError(f"A bucket's layout is table, files or keyed, not {layout!r}")
+            objects = keyed_bucket(spark, path).read()
+        case "files":
+            files = _pin_files(spark.read, path)
+            is_recent = F.col("modificationTime") >= as_instant(start)
+            return _as_objects(files.where(is_recent) if since else files)
+        case _:
+            raise ValueError(f"A bucket's layout is table, files or keyed, not {layout!r}")
+    return objects.where(F.col("modified_ts") >= start) if since else objects
 
 
 def stream_bucket(spark: SparkSession, path: str, layout: str = "table") -> DataFrame:
@@ -42,7 +50,7 @@ def stream_bucket(spark: SparkSession, path: str, layout: str = "table") -> Data
         case "table":
             return stream_table(spark, path, OBJECT)
         case "files":
-            return _read_files(file_stream(spark, _FILE), path)
+            return _as_objects(_pin_files(file_stream(spark, _FILE), path))
     raise ValueError(f"A streamed bucket's layout is table or files, not {layout!r}")
 
 
@@ -59,8 +67,11 @@ def read_inferred(spark: SparkSession, bucket: str) -> DataFrame:
     return spark.read.options(multiLine=True, pathGlobFilter=_PIN_FILES).json(bucket)
 
 
-def _read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    files = reader.format("binaryFile").option("pathGlobFilter", _PIN_FILES).load(folder)
+def _pin_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.format("binaryFile").option("pathGlobFilter", _PIN_FILES).load(folder)
+
+
+def _as_objects(files: DataFrame) -> DataFrame:
     return files.select(
         F.substring_index("path", "/", -1).alias("object_key"),
         as_utc(F.col("modificationTime")).alias("modified_ts"),

@@ -23,8 +23,10 @@ def landing_writes(spark: SparkSession, path: str) -> DailyTable:
 
 
 def read_landing_zone(spark: SparkSession, path: str, since: str | None = None) -> DataFrame:
-    """The zone's content, one pin per object key, for all days or from that of ``since`` on."""
+    """The zone's content, one pin per object key, whole or from the UTC time ``since`` on."""
     writes = landing_writes(spark, path).read()
     if since:
-        writes = writes.where(F.col("ingest_date") >= F.lit(since).cast("date"))
+        start = F.lit(since).cast("timestamp_ntz")
+        days = writes.where(F.col("ingest_date") >= start.cast("date"))
+        writes = days.where(F.col("ingest_ts") >= start)
     return latest(writes, ["object_key"], MESSAGE_ORDER)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from corkboard.functions.times import add_minutes, as_utc, epoch, micros_between
+from corkboard.functions.times import add_minutes, as_utc, epoch_micros
 from corkboard.schemas import MESSAGE
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.parquet import read_table, stream_table
@@ -112,7 +112,7 @@ def _as_messages(records: DataFrame) -> DataFrame:
 def _publish_to_topic(payloads: DataFrame, topic: Topic) -> None:
     """Send the requests that no message since the earliest of them names in its header."""
     earliest = add_minutes(F.min("received_ts"), -_CLOCK_SKEW_MINUTES)
-    (micros,) = payloads.agg(micros_between(epoch(), earliest)).first()
+    (micros,) = payloads.agg(epoch_micros(earliest)).first()
     if micros is None:
         return
     recent = topic.load(

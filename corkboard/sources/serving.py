@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.functions.times import epoch, micros_between
+from corkboard.functions.times import epoch_micros
 from corkboard.schemas import CLEAN_PIN, RAW_PIN, Schema, conform, ddl
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.keyed import KeyedTable
@@ -74,7 +74,7 @@ class CassandraTable:
 
 def with_write_time(rows: DataFrame) -> DataFrame:
     """Served rows with the microsecond ``write_time`` by which Cassandra orders writes."""
-    micros = micros_between(epoch(), F.col("source_ts"))
+    micros = epoch_micros(F.col("source_ts"))
     return conform(rows, SERVED_PIN).withColumn("write_time", F.coalesce(micros, F.lit(1)))
 
 

@@ -20,7 +20,7 @@ from corkboard.operators.decoding import decode_messages
 from corkboard.operators.narrowing import narrowed
 from corkboard.operators.validation import accepted, validate
 from corkboard.schemas import PIN_FIELDS, REQUEST, Schema
-from corkboard.scratch import cached
+from corkboard.scratch import cached, short_lived_scratch
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.keyed import KeyedTable
 from corkboard.sources.log import stream_log
@@ -82,7 +82,7 @@ def update_confirmations(events: DataFrame, output: str) -> None:
         touched = events.select("content", F.explode(around).alias("slot"))
         stored = history.read((days[0] - timedelta(days=1), days[1] + timedelta(days=1)))
         nearby = narrowed(stored.withColumn("slot", slot), touched)
-        with cached(nearby.select(*_EVENT)) as earlier:
+        with short_lived_scratch(), cached(nearby.select(*_EVENT)) as earlier:
             confirmations(spark, output).upsert(_match(events.unionByName(earlier)))
         history.append(events)
 

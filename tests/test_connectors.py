@@ -17,7 +17,7 @@ from corkboard.sources.serving import (
     with_origin,
     with_write_time,
 )
-from tests.support import assert_rows, document, frame, pin, served
+from tests.support import assert_rows, document, frame, pin, plan_of, served
 
 
 @pytest.fixture
@@ -51,6 +51,13 @@ def test_a_folder_of_documents_reads_like_a_table_of_objects(spark, bucket):
     assert pins.where("pin_index = 1").first().modified_ts == datetime(1970, 1, 2)
 
 
+def test_files_from_before_a_time_are_skipped_by_the_scan(spark, bucket):
+    os.utime(bucket / "1_2025-03-08.json", (86_401, 86_401))
+    recent = read_bucket(spark, str(bucket), "files", since="1970-01-02 00:00:01")
+    assert "GreaterThanOrEqual(modificationTime" in plan_of(recent)
+    assert_rows(recent.select("object_key"), [("1_2025-03-08.json",)])
+
+
 def test_a_folder_can_be_read_with_an_inferred_schema(spark, bucket):
     assert_rows(read_inferred(spark, str(bucket)).select("index", "board"), [(1, "é"), (2, None)])
 

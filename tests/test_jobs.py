@@ -18,6 +18,7 @@ from corkboard.jobs.refresh import refresh, start_scheduled_refresh
 from corkboard.schemas import EXPORTED_PIN, MESSAGE, OBJECT, RECORD, REQUEST
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.keyed import KeyedTable
+from corkboard.sources.landing import read_landing_zone
 from corkboard.sources.log import message_table, read_log
 from corkboard.sources.serving import rejects_table, serving_table
 from corkboard.streaming.sinks import wait_for
@@ -69,6 +70,8 @@ def test_landing_writes_raw_json_by_day_and_feeds_the_scheduled_refresh(spark, p
     assert days == ["ingest_date=2025-03-08", "ingest_date=2025-03-09"]
     line = next((tmp_path / "zone" / days[0]).glob("*.json")).read_text()
     assert json.loads(line)["follower_count"] == "2k"
+    recent = read_landing_zone(spark, path("zone"), since=str(at(200)))
+    assert_rows(recent.select("object_key"), [("2_2025-03-09.json",)])
     quarantined = message_table(spark, path("bad")).read().select("log_offset", "payload")
     assert_rows(quarantined, [(2, b"{bad"), (3, None), (4, b"{}")])
 

@@ -140,10 +140,11 @@ def test_topics_line_up_with_the_categories_they_never_saw(pins):
     categories = defaultdict(Counter)
     for pin in pins.collect():
         row = rows[pin.unique_id]
-        assert sum(row.topic_mix) == pytest.approx(1)
+        mix = [row[f"share_{n}"] for n in range(len(topics.words))]
+        assert sum(mix) == pytest.approx(1)
         if row.topic is not None:
             assert row.topic_words.split() == topics.words[row.topic]
-            assert row.topic_share == row.topic_mix[row.topic] == max(row.topic_mix)
+            assert mix[row.topic] == max(mix)
             categories[row.topic][pin.category] += 1
     by_topic = sum(max(counts.values()) for counts in categories.values())
     assert by_topic >= 2 * max(sum(categories.values(), Counter()).values())

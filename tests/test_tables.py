@@ -112,6 +112,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path, shared_fo
     assert all(str(tmp_path) in file for file in stored.inputFiles())
 
 
+def test_short_lived_scratch_removes_only_what_it_made(spark, tmp_path, shared_folder_setting):
+    spark.conf.set(shared_folder_setting, str(tmp_path))
+    before = scratch.scratch_folder(spark, "before")
+    with scratch.short_lived_scratch():
+        assert scratch.materialize(spark.range(3)).count() == 3
+    after = scratch.scratch_folder(spark, "after")
+    assert set(map(str, tmp_path.iterdir())) == {before, after}
+
+
 @pytest.mark.usefixtures("shared_folder_setting")
 def test_only_a_local_session_may_lack_a_shared_folder(spark, monkeypatch):
     assert Path(scratch.scratch_folder(spark, "test")).is_dir()
