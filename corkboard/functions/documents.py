@@ -24,6 +24,11 @@ def encode_pin() -> Column:
     return F.to_json(F.struct(*fields), ASCII_JSON)
 
 
+def payload_text() -> Column:
+    """A message's ``payload`` as text. Bytes that are not UTF-8 become replacement characters."""
+    return F.make_valid_utf8(F.col("payload").cast("string"))
+
+
 def parse_sealed(text: Column, object_type: str) -> Column:
     """Parse ``text`` between two seals; :func:`unseal` takes the object out of the result.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corkboard.functions.documents import payload_text
 from corkboard.operators.decoding import decode
 from corkboard.operators.pins import addressed, last_writes
 from corkboard.schemas import LOG_POSITION, MESSAGE, MESSAGE_ORDER, PIN_FIELDS
@@ -28,7 +29,7 @@ def start_landing(
     A message without an index has no place in the zone and is quarantined with its payload. A
     micro-batch that is repeated after a stop lands twice, which readers of the zone do not see.
     """
-    decoded = decode(stream_log(spark, log), F.col("payload").cast("string"))
+    decoded = decode(stream_log(spark, log), payload_text())
     unplaced_payload = F.when(F.isnull("pin_index"), F.col("payload")).alias("payload")
     pins = decoded.select(*LOG_POSITION, *PIN_FIELDS, unplaced_payload)
 
@@ -61,7 +62,7 @@ def replay_log(
         target.create(read_bucket(spark, existing, layout))
     before = target.read()
 
-    text = F.col("payload").cast("string")
+    text = payload_text()
     messages = decode(read_log(spark, log), text, ["pin_index"]).select(*MESSAGE, "pin_index")
     with cached(messages, eager=True):
         winners = last_writes(messages, MESSAGE_ORDER)

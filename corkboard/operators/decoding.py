@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.functions.documents import json_integer, parse_sealed, unseal
+from corkboard.functions.documents import json_integer, parse_sealed, payload_text, unseal
 from corkboard.functions.keys import is_pin_object
 from corkboard.operators.barrier import computed_once
 from corkboard.schemas import INTEGER_FIELDS, JSON_NAMES, PIN_FIELDS, RAW_PIN, Schema, ddl
@@ -41,7 +41,7 @@ def decode(rows: DataFrame, text: Column, fields: Sequence[str] = PIN_FIELDS) ->
 
 def decode_messages(messages: DataFrame, fields: Sequence[str] = PIN_FIELDS) -> DataFrame:
     """Log messages with their UTF-8 ``payload`` replaced by the pin it carries."""
-    return decode(messages, F.col("payload").cast("string"), fields).drop("payload")
+    return decode(messages, payload_text(), fields).drop("payload")
 
 
 def pin_objects(objects: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def _short_pairs(sets: DataFrame, n_partners: int, min_size: int, n_sets: int) -
         .select("handle", "size", "shared", F.xxhash64(*picked).alias("subset"))
     )
     owners = subsets.selectExpr("subset", *_AS_OTHER)
-    smallest = top(owners, ["subset"], ["other_size", "other"], n_partners + 1)
+    # The planner does not see how much the sets grow into subsets, and might broadcast them.
+    smallest = top(owners, ["subset"], ["other_size", "other"], n_partners + 1).hint("merge")
     sizes = size + F.col("other_size")
     pairs = (
         join_spread(subsets, smallest, ["subset"], ["handle"], at_most=n_sets)

@@ -2,12 +2,19 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from corkboard.operators.narrowing import BROADCAST_KEYS_SETTING
 from corkboard.operators.skew import HOT_KEY_SETTING
 from corkboard.session import default_settings, open_session
 from tests.awkward import write_awkward_tables
 
+# An example is a whole Spark job, so time limits on it would only measure the machine.
+settings.register_profile(
+    "spark", deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

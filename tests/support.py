@@ -25,6 +25,7 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
 }
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def at(minutes):
@@ -101,12 +102,13 @@ def load(table, data_dir):
 
 
 def run_sql(statement, data_dir):
-    """The column names and rows of a DuckDB statement over a data folder."""
+    """The columns, with their types as Spark names them, and the rows of a DuckDB statement."""
     with duckdb.connect() as database:
         for table in INPUTS:
             database.register(table.name, pq.read_table(table.path(str(data_dir))))
         result = database.sql(statement)
-        return list(result.columns), result.fetchall()
+        types = (SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types)
+        return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
 def key_of(unique_id):
@@ -137,7 +139,7 @@ def assert_rows(actual, expected):
 
 def assert_matches_sql(actual, statement, data_dir):
     columns, rows = run_sql(statement, data_dir)
-    assert actual.columns == columns, f"{actual.columns} != {columns}"
+    assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
     assert_rows(actual, rows)
 
 

@@ -76,7 +76,7 @@ def test_follower_counts(spark):
     assert_rows(readings(spark, [case[0] for case in expected]), expected)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10)
 @given(
     st.lists(
         st.from_regex(r"[ +-]?[0-9]{0,20}[. k]?[0-9]{0,12} ?[kMB]?", fullmatch=True)

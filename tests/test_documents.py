@@ -136,8 +136,9 @@ def test_a_wrong_type_affects_only_its_own_field(spark):
 
 def test_bytes_that_are_no_text_do_not_stop_decoding(spark):
     rows = [message(0, 0, None) | {"payload": b"\xff\xfe\x00{"}, message(1, 0, GOOD)]
-    found = decode_messages(frame(spark, MESSAGE, rows)).select("is_corrupt")
-    assert_rows(found, [(True,), (False,)])
+    found = decode_messages(frame(spark, MESSAGE, rows))
+    kept = found.select("is_corrupt", F.col("corrupt_record").cast("binary"))
+    assert_rows(kept, [(True, "\ufffd\ufffd\x00{".encode()), (False, None)])
 
 
 VALUES = {
@@ -148,7 +149,7 @@ VALUES = {
 ANY_PIN = st.fixed_dictionaries({name: st.none() | VALUES[kind] for name, kind in RAW_PIN.items()})
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8)
 @given(st.lists(ANY_PIN, min_size=10, max_size=20))
 def test_decoding_undoes_encoding(spark, pins):
     encoded = encode_records(frame(spark, RECORD, [record(0, 0, fields) for fields in pins]))
