@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.operators.decoding import decode_objects
-from corkboard.schemas import OBJECT, OBJECT_ORDER, RAW_PIN
+from corkboard.schemas import OBJECT, OBJECT_ORDER, OBJECT_VERSION, RAW_PIN
 from corkboard.scratch import cached
 from corkboard.session import side_by_side
 from corkboard.sources.bucket import read_bucket
 from corkboard.sources.daily import DailyTable
 
-ARCHIVED_PIN = {"object_key": "string", "modified_ts": "timestamp_ntz"} | RAW_PIN
+ARCHIVED_PIN = OBJECT_VERSION | RAW_PIN
 
 
 def compact_bucket(

@@ -1,14 +1,23 @@
 """From landed pins to the serving table, in one go or every few minutes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corkboard.files import join_path
 from corkboard.jobs.loading import load_pins, message_origin, start_loading
 from corkboard.operators.decoding import decode_objects
-from corkboard.sources.bucket import read_bucket, stream_bucket
+from corkboard.operators.narrowing import narrowed
+from corkboard.schemas import OBJECT, OBJECT_ORDER, OBJECT_VERSION
+from corkboard.scratch import cached
+from corkboard.sources.bucket import read_bucket
+from corkboard.sources.daily import DailyTable
 from corkboard.sources.landing import landing_writes, read_landing_zone
+from corkboard.sources.parquet import stream_table
 from corkboard.sources.serving import with_origin
+from corkboard.streaming.sinks import on_each_trigger
 
 REFRESH_INTERVAL = "5 minutes"
 
@@ -44,14 +53,34 @@ def start_scheduled_refresh(
 ) -> StreamingQuery:
     """Keep the serving table current with runs that take only what has landed since the last.
 
-    The checkpoint records which files were handled. The table keeps each pin's newest object
-    whatever the order of the runs, so a late object or a retried run cannot set it back.
+    The checkpoint records what was handled. The table keeps each pin's newest object whatever the
+    order of the runs, so a late object or a retried run cannot set it back.
     """
     if layout == "zone":
         pins = _zone_pins(landing_writes(spark, bucket).stream())
-    else:
-        pins = _object_pins(stream_bucket(spark, bucket, layout))
-    return start_loading(pins, table, rejects, checkpoint, every)
+        return start_loading(pins, table, rejects, checkpoint, every)
+    if layout == "table":
+        pins = _object_pins(stream_table(spark, bucket, OBJECT))
+        return start_loading(pins, table, rejects, checkpoint, every)
+
+    # In the other layouts objects are rewritten in place, which a file stream would not notice.
+    handled = join_path(checkpoint, "handled")
+    run = partial(_refresh_new_versions, spark, bucket, layout, table, rejects, handled)
+    return on_each_trigger(spark, run, checkpoint, every)
+
+
+def _refresh_new_versions(
+    spark: SparkSession, bucket: str, layout: str, table: str, rejects: str, handled: str
+) -> None:
+    """Load the objects whose key and time are not in the ``handled`` table, then enter them."""
+    ledger = DailyTable(spark, handled, OBJECT_VERSION, OBJECT_ORDER, "modified_ts", "landed_date")
+    listing = read_bucket(spark, bucket, layout).select(*OBJECT_VERSION)
+    with cached(listing), cached(ledger.missing(listing)) as new:
+        (oldest,) = new.agg(F.min("modified_ts")).first()
+        if oldest:
+            recent = read_bucket(spark, bucket, layout, since=str(oldest))
+            load_pins(_object_pins(narrowed(recent, new.select("object_key"))), table, rejects)
+            ledger.append(new)
 
 
 def _zone_pins(landed: DataFrame) -> DataFrame:

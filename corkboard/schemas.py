@@ -34,7 +34,8 @@ JSON_NAMES = {field: field for field in PIN_FIELDS} | {"pin_index": "index"}
 REQUEST: Schema = {"request_id": "bigint", "received_ts": "timestamp_ntz", "body": "string"}
 LOG_POSITION: Schema = {"partition_no": "int", "log_offset": "bigint", "ingest_ts": "timestamp_ntz"}
 MESSAGE = LOG_POSITION | {"payload": "binary"}
-OBJECT: Schema = {"object_key": "string", "modified_ts": "timestamp_ntz", "body": "string"}
+OBJECT_VERSION: Schema = {"object_key": "string", "modified_ts": "timestamp_ntz"}
+OBJECT = OBJECT_VERSION | {"body": "string"}
 RECORD = {"seq": "bigint", "ingest_ts": "timestamp_ntz"} | RAW_PIN
 EXPORTED_PIN = CLEAN_PIN | {"pin_index": "bigint"}
 

@@ -1,22 +1,15 @@
 """A landing bucket that holds one JSON document per object."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from corkboard.functions.keys import OBJECT_SUFFIX
 from corkboard.functions.times import as_instant, as_utc
-from corkboard.schemas import OBJECT, Schema
+from corkboard.schemas import OBJECT
 from corkboard.sources.keyed import KeyedTable
-from corkboard.sources.parquet import file_stream, read_table, stream_table
+from corkboard.sources.parquet import read_table
 
 _PIN_FILES = f"*{OBJECT_SUFFIX}"
-_FILE: Schema = {
-    "path": "string",
-    "modificationTime": "timestamp",
-    "length": "bigint",
-    "content": "binary",
-}
 
 
 def read_bucket(
@@ -36,7 +29,7 @@ def read_bucket(
         case "keyed":
             objects = keyed_bucket(spark, path).read()
         case "files":
-            files = _pin_files(spark.read, path)
+            files = spark.read.format("binaryFile").option("pathGlobFilter", _PIN_FILES).load(path)
             is_recent = F.col("modificationTime") >= as_instant(start)
             return _as_objects(files.where(is_recent) if since else files)
         case _:
@@ -44,16 +37,6 @@ def read_bucket(
     return objects.where(F.col("modified_ts") >= start) if since else objects
 
 
-def stream_bucket(spark: SparkSession, path: str, layout: str = "table") -> DataFrame:
-    """The objects as a stream. Each file is taken once, so one rewritten in place is not."""
-    match layout:
-        case "table":
-            return stream_table(spark, path, OBJECT)
-        case "files":
-            return _as_objects(_pin_files(file_stream(spark, _FILE), path))
-    raise ValueError(f"A streamed bucket's layout is table or files, not {layout!r}")
-
-
 def keyed_bucket(spark: SparkSession, path: str) -> KeyedTable:
     """A bucket kept as a table, in which writing an object replaces the one with its key."""
     return KeyedTable(spark, path, OBJECT, ["object_key"])
@@ -67,10 +50,6 @@ def read_inferred(spark: SparkSession, bucket: str) -> DataFrame:
     return spark.read.options(multiLine=True, pathGlobFilter=_PIN_FILES).json(bucket)
 
 
-def _pin_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    return reader.format("binaryFile").option("pathGlobFilter", _PIN_FILES).load(folder)
-
-
 def _as_objects(files: DataFrame) -> DataFrame:
     return files.select(
         F.substring_index("path", "/", -1).alias("object_key"),

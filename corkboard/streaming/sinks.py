@@ -67,6 +67,14 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, checkpoint, every)
 
 
+def on_each_trigger(
+    spark: SparkSession, run: Callable[[], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Call ``run`` once per trigger, for work that finds its input by itself."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return for_each_batch(ticks, lambda *_: run(), checkpoint, every)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

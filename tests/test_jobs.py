@@ -4,6 +4,7 @@ The damaged documents are made up for these tests.
 """
 
 import json
+import os
 
 import pytest
 
@@ -124,15 +125,18 @@ def test_a_refresh_can_skip_old_objects(spark, path):
     assert_rows(titles(spark, path("table")), [(pin_id(2), "Pin 2")])
 
 
-def test_a_scheduled_run_takes_only_new_files(spark, path, tmp_path):
+def test_a_scheduled_run_takes_only_new_and_rewritten_files(spark, path, tmp_path):
     (tmp_path / "bucket").mkdir()
-    for number in 1, 2:
-        (tmp_path / "bucket" / f"{number}.json").write_text(document(pin(number)))
+    for number, title, written in (1, "first", 2000), (2, "late", 1000), (1, "rewritten", 3000):
+        file = tmp_path / "bucket" / f"{number}.json"
+        file.write_text(document(pin(number, title=title)))
+        os.utime(file, (written, written))
         places = map(path, ("bucket", "table", "rejects", "checkpoint"))
-        run = start_scheduled_refresh(spark, *places, layout="files", every=None)
-        wait_for(run)
-        assert sum(progress.numInputRows for progress in run.recentProgress) == 1
-    assert titles(spark, path("table")).count() == 2
+        wait_for(start_scheduled_refresh(spark, *places, layout="files", every=None))
+
+    upserts = sorted((tmp_path / "table").iterdir())[:3]
+    assert [spark.read.parquet(str(folder)).count() for folder in upserts] == [1, 1, 1]
+    assert_rows(titles(spark, path("table")), [(pin_id(1), "rewritten"), (pin_id(2), "late")])
 
 
 def test_a_backfill_reports_each_pin_and_is_idle_the_second_time(spark, path):
