@@ -20,6 +20,9 @@ MAX_WORDS = 20_000
 MIN_PINS_PER_WORD = 3
 MAX_SHARE_PER_WORD = 0.04
 
+# Texts are short. Without smoothing, a word stays in whichever topic first happened to get it.
+WORD_SMOOTHING = 0.5
+
 MIN_PINS_PER_STEP = 2_000
 WORDS_PER_TOPIC = 10
 
@@ -53,6 +56,8 @@ def discover_topics(served: DataFrame, n_topics: int = 24, n_steps: int = 20) ->
             subsamplingRate=min(1.0, max(1 / n_steps, MIN_PINS_PER_STEP / sizes["n_pins"])),
             learningOffset=1.0,
             learningDecay=0.51,
+            topicConcentration=WORD_SMOOTHING,
+            optimizeDocConcentration=False,
             seed=0,
         ).fit(texts.coalesce(MAX_TRAINING_TASKS))
         topics = model.describeTopics(WORDS_PER_TOPIC).collect()
