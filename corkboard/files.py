@@ -1,6 +1,7 @@
 """Looking at folders through the session's Hadoop file systems, so any URL works as a path."""
 
 from collections.abc import Iterator
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,22 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def read_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
+    """The content of a small file. One of more than ``max_bytes`` is refused."""
+    file_system, location = _locate(spark, path)
+    if file_system.getFileStatus(location).getLen() > max_bytes:
+        raise ValueError(f"{path} has more than {max_bytes} bytes")
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. An existing one is never replaced."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in ``parent`` that lasts until the application ends at most."""
 

@@ -169,9 +169,10 @@ def over_any_size(
         return over_blocks(blocks, group, order, **measures)
 
     hot = HotKeys.of(rows, group)
-    result = compute(rows.where(~hot.is_hot()).repartition(*group), over_whole_groups)
-    if hot.pieces:
-        result = result.unionByName(compute(rows.where(hot.is_hot()), over_cut_groups).drop(BLOCK))
+    small, large = hot.split(rows)
+    result = compute(small.repartition(*group), over_whole_groups)
+    if hot:
+        result = result.unionByName(compute(large, over_cut_groups).drop(BLOCK))
     return result
 
 

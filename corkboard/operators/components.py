@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.operators.skew import join_spread
-from corkboard.scratch import materialize, materialize_measured
+from corkboard.scratch import materialize, release
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -16,15 +16,23 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
     ``pairs`` has two columns, the ends of an edge in either order.
     """
-    edges, measured = materialize_measured(_oriented(pairs), n_edges=F.count("*"))
-    n_edges = measured["n_edges"]
-    while not _is_star_forest(edges):
-        edges = materialize(_shorten(edges, n_edges))
+    spokes = stars(pairs)
+    centres = spokes.groupBy("component").agg((F.count("*") + 1).alias("size"))
+    members = join_spread(spokes, centres, ["component"], ["node"], at_most=spokes.count())
+    nodes = members.unionByName(centres.withColumn("node", F.col("component")))
+    return nodes.select("node", "component", "size")
+
 
-    centres = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    members = join_spread(edges, centres, on=["low"], spread_by=["high"], at_most=n_edges)
-    nodes = members.unionByName(centres.withColumn("high", F.col("low")))
-    return nodes.selectExpr("high AS node", "low AS component", "size")
+def stars(pairs: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its least node) for each node from which a lesser is reached."""
+    edges = materialize(_oriented(pairs))
+    n_edges = edges.count()
+    while not _is_star_forest(edges):
+        parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
+        shorter = materialize(_shorten(edges, parents, n_edges))
+        release(edges, parents)
+        edges = shorter
+    return edges.toDF("node", "component")
 
 
 def _oriented(pairs: DataFrame) -> DataFrame:
@@ -33,9 +41,8 @@ def _oriented(pairs: DataFrame) -> DataFrame:
     return edges.where("high != low").distinct()
 
 
-def _shorten(edges: DataFrame, at_most: int) -> DataFrame:
+def _shorten(edges: DataFrame, parents: DataFrame, at_most: int) -> DataFrame:
     """Tie each node's lesser neighbours to the least of them, then skip a level of these ties."""
-    parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
     tied = join_spread(edges, parents, on=["high"], spread_by=["low"], at_most=at_most).selectExpr(
         "if(low = parent, high, low) AS node", "parent AS high"
     )

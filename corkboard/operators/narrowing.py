@@ -15,9 +15,12 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     Keys are compared by their hashes, so very rarely another row comes along, which the exact join
     or merge that follows must not mind. ``keys`` is read twice.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))
     hashed = F.xxhash64(*keys.columns)
     wanted = keys.select(hashed.alias("_wanted")).distinct()
-    if keys.count() <= int(limit):
-        wanted = F.broadcast(wanted)
-    return rows.join(wanted, hashed == F.col("_wanted"), "semi")
+    return rows.join(broadcast_if_few(wanted, wanted.count()), hashed == F.col("_wanted"), "semi")
+
+
+def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
+    """Mark ``n_keys`` rows of a few numbers each for broadcast, unless they are too many."""
+    limit = keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))
+    return F.broadcast(keys) if n_keys <= int(limit) else keys

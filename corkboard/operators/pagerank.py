@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.operators.skew import HotKeys, join_spread
-from corkboard.scratch import cached, checkpointed, materialize, materialize_measured
+from corkboard.scratch import cached, materialize, materialize_measured, release
 
 MAX_PASSES = 500
 
@@ -71,9 +71,11 @@ def _solve(
     state = nodes.selectExpr(
         "id", "strength", "0D AS x", "1D AS residual", "0D AS direction", "0D AS image"
     )
-    last_gamma, alpha = float("inf"), 1.0
+    last_state, last_gamma, alpha = state, float("inf"), 1.0
     for _ in range(MAX_PASSES):
-        state = checkpointed(_with_response(state, send, damping))
+        state = materialize(_with_response(state, send, damping))
+        release(last_state)
+        last_state = state
         error, gamma, delta = state.selectExpr(
             "max(abs(residual))",
             "sum(residual * residual / strength)",

@@ -7,46 +7,57 @@ does not help where rows are joined to their own aggregate. Salting works for an
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corkboard.operators.narrowing import broadcast_if_few
+from corkboard.scratch import materialize, release
+
 # A key with more rows than this setting is hot, and is cut into pieces a quarter of that size.
 HOT_KEY_SETTING = "spark.corkboard.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-MAX_PIECES = 50_000
-
-# How many keys are cut at most. Any further key holds under a thousandth of the rows, and is
-# processed in one piece like the rest.
-MAX_HOT_KEYS = 1_000
 
-_SALT = "_salt"
+_HASH, _PIECES, _SALT = "_hot_hash", "_n_pieces", "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of the columns ``on``: the hash of each, with its number of pieces."""
+    """All hot values of the columns ``on``, however many they are.
+
+    ``pieces`` is a stored table of the hash of each with its number of pieces, or None if no key
+    is hot.
+    """
 
     on: Sequence[str]
-    pieces: dict[int, int]
+    pieces: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str], at_most: int | None = None) -> "HotKeys":
         """Count the rows per key, unless no key can be hot because it has ``at_most`` so many."""
         limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         if at_most is not None and at_most <= limit:
-            return cls(on, {})
-        counts = rows.groupBy(F.xxhash64(*on)).count().where(F.col("count") > limit)
-        hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        return cls(on, {key: min(4 * n // limit, MAX_PIECES) for key, n in hottest.collect()})
+            return cls(on, None)
+        counts = rows.groupBy(F.xxhash64(*on).alias(_HASH)).count().where(F.col("count") > limit)
+        pieces = materialize(counts.selectExpr(_HASH, f"4 * count DIV {limit} AS {_PIECES}"))
+        if n_hot := pieces.count():
+            return cls(on, broadcast_if_few(pieces, n_hot))
+        release(pieces)
+        return cls(on, None)
+
+    def __bool__(self) -> bool:
+        return self.pieces is not None
 
     @property
     def join_columns(self) -> list[str]:
         """The columns on which :meth:`salted` rows meet :meth:`copied` ones."""
-        return [*self.on, _SALT] if self.pieces else list(self.on)
+        return [*self.on, _SALT] if self else list(self.on)
 
-    def is_hot(self) -> Column:
-        """Whether a row's key is one of these."""
-        return F.xxhash64(*self.on).isin(list(self.pieces))
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of all other keys, and the rows of these."""
+        if not self:
+            return rows, rows.where("false")
+        is_hot = F.xxhash64(*self.on) == F.col(_HASH)
+        return rows.join(self.pieces, is_hot, "anti"), rows.join(self.pieces, is_hot, "semi")
 
     def salted(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """The rows, each assigned to a piece of its key.
@@ -54,23 +65,25 @@ class HotKeys:
         The ``spread_by`` columns choose the piece and should differ between the rows of a key.
         Unlike a random salt, they choose the same one again when a lost task is rerun.
         """
-        if not self.pieces:
+        if not self:
             return rows
-        return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), self._n_pieces()))
+        piece = F.pmod(F.xxhash64(*spread_by), F.col(_PIECES))
+        return self._with_n_pieces(rows).withColumn(_SALT, piece).drop(_PIECES)
 
     def copied(self, rows: DataFrame) -> DataFrame:
         """The rows, once for each piece of their key."""
-        if not self.pieces:
+        if not self:
             return rows
-        return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._n_pieces() - 1)))
+        every_piece = F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))
+        return self._with_n_pieces(rows).withColumn(_SALT, every_piece).drop(_PIECES)
 
     def join(self, salted: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of salted rows with ``other``."""
         return salted.join(self.copied(other), self.join_columns, how).drop(_SALT)
 
-    def _n_pieces(self) -> Column:
-        entries = ", ".join(f"{hashed}L, {n}L" for hashed, n in self.pieces.items())
-        return F.when(self.is_hot(), F.expr(f"map({entries})")[F.xxhash64(*self.on)]).otherwise(1)
+    def _with_n_pieces(self, rows: DataFrame) -> DataFrame:
+        marked = rows.join(self.pieces, F.xxhash64(*self.on) == F.col(_HASH), "left")
+        return marked.withColumn(_PIECES, F.coalesce(_PIECES, F.lit(1))).drop(_HASH)
 
 
 def join_spread(

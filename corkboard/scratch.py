@@ -1,10 +1,12 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar, copy_context
+from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -16,7 +18,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Pins are mostly long, distinct texts, which the cache's encodings only waste time on.
 _CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
+# Once a step is stored, its shuffle files need not wait for the next garbage collection.
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -25,23 +31,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     It lies in the shared folder named by ``spark.checkpoint.dir``. Only a session that runs on a
     single machine may leave that unset.
     """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    folder = TemporaryFolder(spark, shared, f"corkboard-{purpose}")
-    if cleanup := _cleanup.get():
-        cleanup.callback(folder.discard)
-    return folder.path
+    return _new_folder(spark, purpose).path
+
+
+def lasting_scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A scratch folder that stays even if it is made within :func:`short_lived_scratch`."""
+    return Context().run(scratch_folder, spark, purpose)
 
 
 @contextmanager
-def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch folders made in the block at its end, so a stream piles none up."""
+def short_lived_scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders made in the block at its end, so that none pile up.
+
+    Yields a form of :func:`materialize` for the results that must outlive the block.
+    """
+    outside = copy_context()
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+        yield partial(outside.run, materialize)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,9 +58,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size of the rows when it decides whether a join may broadcast them.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _new_folder(spark, "step")
+    with default_settings(spark, _STEP_SETTINGS):
+        rows.write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the files behind results of :func:`materialize` that nothing will read again."""
+    for rows in stored:
+        if folder := _folders.pop(rows, None):
+            folder.discard()
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -70,14 +87,6 @@ def on_all_cores(stored: DataFrame, key: str) -> DataFrame:
     return stored.repartition(cores, key) if len(stored.inputFiles()) < cores else stored
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint. Quicker than a table, but of unknown size."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints"))
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several steps use them. Lost parts are recomputed.
@@ -92,3 +101,15 @@ def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not is_local(spark):
+            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    folder = TemporaryFolder(spark, shared, f"corkboard-{purpose}")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.discard)
+    return folder

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from corkboard.operators import blocks, skew
+from corkboard.operators import blocks
 from corkboard.operators.narrowing import BROADCAST_KEYS_SETTING, narrowed
 from corkboard.operators.skew import HotKeys, join_spread
 from tests.support import assert_rows, frame, plan_of
@@ -68,9 +68,9 @@ def test_range_blocks_cut_the_hot_group_small(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("max_hot_keys", [0, 1, 1000])
-def test_a_spread_join_equals_a_plain_one(spark, rows, monkeypatch, how, max_hot_keys):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+@pytest.mark.parametrize("max_broadcast_keys", [0, 1000])
+def test_a_spread_join_equals_a_plain_one(spark, rows, how, max_broadcast_keys):
+    spark.conf.set(BROADCAST_KEYS_SETTING, max_broadcast_keys)
     notes = [("hot", "a"), ("hot", "b"), ("cold1", "c"), (None, "d"), ("unused", "e")]
     other = frame(spark, {"key": "string", "note": "string"}, notes)
     spread = join_spread(rows, other, ["key"], ["step"], how)
@@ -80,12 +80,22 @@ def test_a_spread_join_equals_a_plain_one(spark, rows, monkeypatch, how, max_hot
 def test_salting_leaves_no_piece_above_the_limit(rows):
     hot = HotKeys.of(rows, ["key"])
     pieces = hot.salted(rows, ["step"]).groupBy(*hot.join_columns).count()
-    assert len(hot.pieces) == 2
+    assert hot.pieces.count() == 2
     assert max(row["count"] for row in pieces.collect()) <= 20
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(2, False), (3, True)])
-def test_keys_are_broadcast_only_up_to_their_limit(spark, rows, limit, is_broadcast):
+def test_thousands_of_hot_keys_are_all_split_and_never_collected(spark, monkeypatch):
+    rows = spark.range(1500 * 40).selectExpr("id % 1500 AS key", "id AS step")
+    with monkeypatch.context() as patched:
+        patched.setattr(type(rows), "collect", lambda rows: pytest.fail("Keys were collected"))
+        hot = HotKeys.of(rows, ["key"])
+    pieces = hot.salted(rows, ["step"]).groupBy(*hot.join_columns).count()
+    assert pieces.agg(F.max("count")).first()[0] <= 20
+    assert [part.count() for part in hot.split(rows)] == [0, 1500 * 40]
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1, False), (2, True)])
+def test_distinct_keys_are_broadcast_only_up_to_their_limit(spark, rows, limit, is_broadcast):
     spark.conf.set(BROADCAST_KEYS_SETTING, limit)
     found = narrowed(rows, frame(spark, {"key": "string"}, [("cold1",), ("cold1",), (None,)]))
     assert ("BroadcastExchange" in plan_of(found)) == is_broadcast
