@@ -10,7 +10,7 @@ import os
 from array import array
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +31,12 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The rank file goes to every task. Those of public tokenizers have under 5 MB.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
-# Each worker remembers the ids of this many short pre-tokens, some 100 MB at most.
-MAX_REMEMBERED = 400_000
+# Each worker remembers the ids of this many short pre-tokens, which take some 200 MB.
+MAX_REMEMBERED = 1_200_000
 MAX_REMEMBERED_LENGTH = 24
 
-# The pre-tokens of a longer text are taken one by one, which is slower but needs no list of them.
-MAX_LISTED_CHARACTERS = 2**20
+# The pre-tokens of a longer text are listed this many at a time, which is a little slower.
+MAX_LISTED = 2**18
 
 
 @dataclass(frozen=True)
@@ -70,13 +70,23 @@ class Tokenizer:
         """The bytes that each array of ids stands for; null if it is null or has an unknown id."""
         return per_batch(lambda ids: self._codec.decode(ids), "binary", F.col(ids_column))
 
+    def round_trip(self, text_column: str) -> Column:
+        """A struct of each text's ``ids`` and what these ``decoded`` to, in one visit to a worker."""
+
+        def both(texts: pa.BinaryArray) -> pa.StructArray:
+            encoded = [self._codec.encode(text.as_py()) for text in texts]
+            ids = pa.array(encoded, pa.list_(pa.int32()))
+            return pa.StructArray.from_arrays([ids, self._codec.decode(ids)], ["ids", "decoded"])
+
+        return per_batch(both, "ids array<int>, decoded binary", utf8(text_column))
+
     @cached_property
     def _codec(self) -> "Codec":
         return _shared_codec(self)
 
 
-class Codec(dict[str, tuple[int, ...]]):
-    """A parsed vocabulary. As a mapping, it gives the ids of any pre-token and remembers them."""
+class Codec(dict[str, bytes]):
+    """A parsed vocabulary. As a mapping, it gives and remembers a pre-token's packed ids."""
 
     def __init__(self, tokenizer: Tokenizer):
         entries = (line.split() for line in tokenizer.rank_file.splitlines() if line.strip())
@@ -91,11 +101,13 @@ class Codec(dict[str, tuple[int, ...]]):
     def encode(self, content: bytes) -> np.ndarray:
         """The ids of a UTF-8 text."""
         text = content.decode(errors="replace")
-        if len(text) <= MAX_LISTED_CHARACTERS:
-            pieces = self._pattern.findall(text)
+        if len(text) <= MAX_LISTED:
+            batches = [self._pattern.findall(text, concurrent=False)]
         else:
-            pieces = (match[0] for match in self._pattern.finditer(text))
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, pieces)), np.int32)
+            matches = self._pattern.finditer(text, concurrent=False)
+            batches = iter(lambda: [match[0] for match in islice(matches, MAX_LISTED)], [])
+        packed = (b"".join(map(self.__getitem__, pieces)) for pieces in batches)
+        return np.frombuffer(b"".join(packed), np.int32)
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids."""
@@ -105,45 +117,48 @@ class Codec(dict[str, tuple[int, ...]]):
         joined = pc.binary_join(pa.ListArray.from_arrays(id_lists.offsets, tokens), b"")
         return pc.if_else(id_lists.is_valid(), joined, None)
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         content = piece.encode()
-        ids = (self._ranks[content],) if content in self._ranks else self._merge(content)
+        whole = self._ranks.get(content)
+        packed = array("i", self._merge(content) if whole is None else [whole]).tobytes()
         if len(piece) <= MAX_REMEMBERED_LENGTH:
             if len(self) >= MAX_REMEMBERED:
-                self.clear()
-            self[piece] = ids
-        return ids
+                # Common pre-tokens turn up early, so the later half is the cheaper to forget.
+                for _ in range(MAX_REMEMBERED // 2):
+                    self.popitem()
+            self[piece] = packed
+        return packed
 
-    def _merge(self, content: bytes) -> tuple[int, ...]:
+    def _merge(self, content: bytes) -> list[int]:
         """Merge a pre-token's bytes. A part is known by the position at which it starts."""
         size, rank_of, push = len(content), self._ranks.get, self._queue.push
-        following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
-        pair_ranks: list[int | None] = [None] * size
-
-        def offer(left: int) -> None:
-            end = following[following[left]]
-            pair_ranks[left] = rank = rank_of(content[left:end]) if end <= size else None
+        following, preceding = list(range(1, size + 2)), list(range(-1, size))
+        pair_ranks = [rank_of(content[start : start + 2]) for start in range(size - 1)] + [None]
+        for start, rank in enumerate(pair_ranks):
             if rank is not None:
-                push(rank, left)
+                push(rank, start)
 
-        for start in range(size - 1):
-            offer(start)
-        for rank, left in self._queue.drain():
+        for rank, start in self._queue.drain():
             # An entry is stale once one of its two parts has been merged with another.
-            if pair_ranks[left] != rank:
+            if pair_ranks[start] != rank:
                 continue
-            right = following[left]
-            following[left], pair_ranks[right] = following[right], None
-            preceding[following[left]] = left
-            offer(left)
-            if left:
-                offer(preceding[left])
+            absorbed = following[start]
+            end = following[start] = following[absorbed]
+            preceding[end] = start
+            pair_ranks[start] = pair_ranks[absorbed] = None
+            if end < size:
+                pair_ranks[start] = rank = rank_of(content[start : following[end]])
+                if rank is not None:
+                    push(rank, start)
+            if (before := preceding[start]) >= 0:
+                pair_ranks[before] = rank = rank_of(content[before:end])
+                if rank is not None:
+                    push(rank, before)
 
         ids, start = [], 0
         while start < size:
-            ids.append(rank_of(content[start : following[start]]))
-            start = following[start]
-        return tuple(ids)
+            ids.append(rank_of(content[start : (start := following[start])]))
+        return ids
 
 
 @lru_cache(maxsize=2)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corkboard.files import join_path
 from corkboard.llm.boilerplate import remove_boilerplate
 from corkboard.llm.bpe import Tokenizer
-from corkboard.llm.columns import utf8
+from corkboard.llm.columns import utf8, with_fields
 from corkboard.llm.decontamination import find_contamination
 from corkboard.llm.html_text import extract_text
 from corkboard.llm.language import identify_language, learn_profiles
@@ -52,13 +52,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
-    tokenizer = Tokenizer.load(spark)
     docs = read_input(spark, data_dir, "documents")
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    return with_fields(docs, Tokenizer.load(spark).round_trip("text")).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
         _list_digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

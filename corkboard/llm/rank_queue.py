@@ -3,48 +3,46 @@
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
+WORD_BITS = 256
+
 
 class RankQueue:
     """Positions filed by rank. The lowest rank comes out first, and within it the lowest position.
 
-    The bottom bitmap has a bit for each rank whose bucket is not empty, and each bitmap above has a
-    bit for each 64-bit word below that is not zero. One find-first-set per level thus leads to the
-    next rank: three steps for up to 262,144 ranks, however many positions are waiting.
+    The lower bitmap has a bit for each rank whose bucket is not empty, and the upper one a bit for
+    each word of the lower that is not zero. Bits are counted from the top, so that find-first-set is
+    ``bit_length``. Two of those lead to the next rank, however many positions are waiting.
     """
 
     def __init__(self, n_ranks: int):
+        n_words = n_ranks // WORD_BITS + 1
+        self._last = n_words * WORD_BITS - 1
+        self._bits = [1 << place for place in range(max(WORD_BITS, n_words))]
+        self._upper, self._lower = 0, [0] * n_words
         self._buckets: dict[int, list[int]] = {}
-        self._bitmaps = [[0] * (n_ranks // 64 + 1)]
-        while len(self._bitmaps[-1]) > 1:
-            self._bitmaps.append([0] * ((len(self._bitmaps[-1]) + 63) // 64))
 
     def push(self, rank: int, position: int) -> None:
         """File a position under a rank."""
-        if bucket := self._buckets.get(rank):
-            heappush(bucket, position)
+        if rank in self._buckets:
+            heappush(self._buckets[rank], position)
             return
         self._buckets[rank] = [position]
-        for words in self._bitmaps:
-            words[rank >> 6] |= 1 << (rank & 63)
-            rank >>= 6
+        word, place = divmod(self._last - rank, WORD_BITS)
+        self._lower[word] |= self._bits[place]
+        self._upper |= self._bits[word]
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Take out each rank and position in turn, including those that are pushed meanwhile."""
-        buckets, from_top = self._buckets, self._bitmaps[::-1]
+        buckets, lower, bits, last = self._buckets, self._lower, self._bits, self._last
         while buckets:
-            rank = 0
-            for words in from_top:
-                word = words[rank]
-                rank = rank << 6 | (word & -word).bit_length() - 1
-            position = heappop(buckets[rank])
-            if not buckets[rank]:
-                self._close(rank)
+            word = self._upper.bit_length() - 1
+            place = lower[word].bit_length() - 1
+            rank = last - word * WORD_BITS - place
+            bucket = buckets[rank]
+            position = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                lower[word] = rest = lower[word] ^ bits[place]
+                if not rest:
+                    self._upper ^= bits[word]
             yield rank, position
-
-    def _close(self, rank: int) -> None:
-        del self._buckets[rank]
-        for words in self._bitmaps:
-            words[rank >> 6] ^= 1 << (rank & 63)
-            rank >>= 6
-            if words[rank]:
-                return
