@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corkboard.llm.boilerplate import remove_boilerplate
 from corkboard.llm.bpe import Tokenizer
-from corkboard.llm.columns import utf8
+from corkboard.llm.columns import unused_name, utf8
 from corkboard.llm.decontamination import drop_contaminated
 from corkboard.llm.language import keep_known_languages, learn_profiles
 from corkboard.llm.near_duplicates import drop_near_duplicates
@@ -50,13 +50,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by ``token_ids``, ``n_tokens`` and whether the ids ``round_trip`` to it."""
-    tokenizer = Tokenizer.load(spark)
-    return (
-        docs.withColumn("token_ids", tokenizer.encode("text"))
-        .withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("round_trip", tokenizer.decode("token_ids") == utf8("text"))
-        .drop("text")
-    )
+    name = unused_name(docs, "_coded")
+    coded = docs.withColumn(name, Tokenizer.load(spark).round_trip("text"))
+    results = {
+        "token_ids": coded[name]["ids"],
+        "n_tokens": F.size(coded[name]["ids"]).cast("long"),
+        "round_trip": coded[name]["decoded"] == utf8("text"),
+    }
+    return coded.withColumns(results).drop(name, "text")
 
 
 STAGES = [
