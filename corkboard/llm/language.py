@@ -39,7 +39,7 @@ def learn_profiles(
     """``lang``, ``gram`` and ``place`` (from 1) of each language's ``size`` commonest n-grams.
 
     Counts the whole text of every row that has a label, as often as the row occurs. Equally common
-    n-grams are in alphabetical order. A language whose texts have no letter gets no profile.
+    n-grams go by length and then by alphabet. A language without any letter gets no profile.
     """
     prepare_workers(docs.sparkSession)
     labelled = docs.where(F.col(label_column).isNotNull()).select(
@@ -47,7 +47,7 @@ def learn_profiles(
     )
     counts = labelled.mapInArrow(_count_by_language, "lang string, gram string, n long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    return top(totals, ["lang"], [F.desc("n"), "gram"], size).drop("n")
+    return top(totals, ["lang"], [F.desc("n"), F.length("gram"), "gram"], size).drop("n")
 
 
 def identify_language(docs: DataFrame, profiles: DataFrame, text_column: str = "text") -> DataFrame:
