@@ -15,7 +15,13 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 _SEAL = token_hex(8)
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+# A string that is cut off ends with the document, so that the search never starts over inside it.
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_MARKED_NUMBER = r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?~\z"
+
+MARKED_NULL = "null~"
 
 
 def encode_pin() -> Column:
@@ -53,33 +59,43 @@ def unseal(parsed: Column) -> Column:
     return F.when(intact, F.get(items, 1))
 
 
-def is_json_string(value: Column) -> Column:
-    """Whether a variant is a JSON string. False for null."""
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+def json_integer(value: Column, sql_type: str) -> Column:
+    """A variant's number if it is written as a JSON integer and fits ``sql_type``, else null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(sql_type))
 
 
-def json_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(is_json_string(value), value.try_cast("string"))
+def mark_values(document: Column) -> Column:
+    """Like :func:`mark_strings`, but numbers and ``null`` also become strings, which end in ``~``.
 
+    Parsed as text, each field then shows its type, and a number keeps every digit as written. A
+    number in the place of a name is left alone, so that a malformed document stays malformed.
+    """
+    pattern = rf"{_JSON_STRING}|((?>{_JSON_NUMBER}|null))(?!\s*:)"
+    return F.regexp_replace(document, pattern, '"$2~$1"')
 
-def json_integer(value: Column, sql_type: str) -> Column:
-    """A variant's number if it is written as a JSON integer and fits ``sql_type``, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(sql_type))
 
+def marked_string(value: Column) -> Column:
+    """The text of a value from :func:`mark_values` if it was a JSON string, else null."""
+    return F.when(value.startswith("~"), unmark(value))
 
-def coerced_integer(value: Column, sql_type: str) -> Column:
-    """Like :func:`json_integer`, but also reads ``12.0``, ``1e3``, ``"+12"`` and ``true``."""
-    kind = F.schema_of_variant(value)
-    text = value.try_cast("string")
-    is_whole = kind.like("DECIMAL(%,0)") | (
-        (kind == "DOUBLE") & (value.try_cast("double") % 1 == 0)
-    )
-    return (
-        F.when(kind.isin("BIGINT", "BOOLEAN"), value.try_cast(sql_type))
-        .when((kind == "STRING") & text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(sql_type))
-        .when(is_whole, value.try_cast("decimal(38,0)").try_cast(sql_type))
+
+def marked_integer(value: Column, sql_type: str) -> Column:
+    """Such a value as a whole number of ``sql_type``, or null if it is none or does not fit.
+
+    ``12.0``, ``1e3``, ``"+12"`` and ``true`` are read too. The point is shifted in the text, since
+    a double would round away a far digit.
+    """
+    sign, whole, fraction, power = (F.regexp_extract(value, _MARKED_NUMBER, n) for n in range(1, 5))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    exponent = F.when(power == "", 0).otherwise(power.try_cast("int")).cast("bigint")
+    n_zeros = exponent + F.length(whole) - F.length(digits)
+    written_out = (
+        F.when(value.rlike(r"^(~[+-]?[0-9]+|-?[0-9]+~)\z"), F.btrim(value, F.lit("~")))
+        .when(value == "true", "1")
+        .when((value == "false") | ((whole != "") & (digits == "")), "0")
+        .when(n_zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), n_zeros)))
     )
+    return written_out.try_cast(sql_type)
 
 
 def mark_strings(document: Column) -> Column:

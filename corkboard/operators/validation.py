@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.functions.documents import coerced_integer, is_json_string, json_string
+from corkboard.functions.documents import MARKED_NULL, mark_values, marked_integer, marked_string
 from corkboard.operators.barrier import computed_once
 from corkboard.operators.decoding import DOCUMENT, with_document
 from corkboard.schemas import INTEGER_FIELDS, JSON_NAMES, PIN_FIELDS, RAW_PIN, REQUEST
@@ -24,9 +24,10 @@ def validate(requests: DataFrame) -> DataFrame:
     Text fields must be JSON strings, though any content will do. Integer fields also take what
     plainly means a whole number. Extra fields are ignored, and of a repeated one the last counts.
     """
-    parsed = with_document(requests, F.col("body"), dict.fromkeys(JSON_NAMES.values(), "variant"))
-    integers = {field: coerced_integer(_given(field), RAW_PIN[field]) for field in INTEGER_FIELDS}
-    texts = {field: json_string(_given(field)) for field in PIN_FIELDS if field not in integers}
+    marked_fields = {f"~{name}": "string" for name in JSON_NAMES.values()}
+    parsed = with_document(requests, mark_values(F.col("body")), marked_fields)
+    integers = {field: marked_integer(_given(field), RAW_PIN[field]) for field in INTEGER_FIELDS}
+    texts = {field: marked_string(_given(field)) for field in PIN_FIELDS if field not in integers}
     typed = computed_once(parsed, **integers).withColumns(texts)
 
     is_malformed = F.col(DOCUMENT).isNull()
@@ -54,18 +55,19 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 
 def _given(field: str) -> Column:
-    return F.col(f"{DOCUMENT}.{JSON_NAMES[field]}")
+    return F.col(DOCUMENT)[f"~{JSON_NAMES[field]}"]
 
 
 def _is_valid(field: str) -> Column:
-    return F.isnotnull(field) if field in INTEGER_FIELDS else is_json_string(_given(field))
+    is_string = _given(field).startswith("~").eqNullSafe(True)
+    return F.isnotnull(field) if field in INTEGER_FIELDS else is_string
 
 
 def _field_failure(field: str) -> Column:
     value = _given(field)
     reason = (
         F.when(value.isNull(), "missing")
-        .when(F.is_variant_null(value), "null")
+        .when(value == MARKED_NULL, "null")
         .otherwise("wrong_type")
     )
     return F.when(~_is_valid(field), _failure(JSON_NAMES[field], reason))

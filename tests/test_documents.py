@@ -37,6 +37,9 @@ NOT_ONE_OBJECT = [
     GOOD.replace("Pin 1", "Pin \\q"),
     GOOD[:-1] + ', "extra": NaN}',
     GOOD[:-1] + ', "extra": 012}',
+    GOOD[:-1] + ', "extra": 1.}',
+    GOOD[:-1] + ", 12: 1}",
+    GOOD[:-1] + ", null : 1}",
 ]
 
 # What is written for the index, and what validation makes of it.
@@ -62,6 +65,19 @@ INDEXES = {
     "12.000000000000000000001": None,
     "1e-1": None,
     "1e400": None,
+    "1e-400": None,
+    "1.00000000000000000001e0": None,
+    f"12.{'0' * 40}1": None,
+    f"12.{'0' * 2000}": 12,
+    "9007199254740993e0": 2**53 + 1,
+    "9.223372036854775807e18": 2**63 - 1,
+    "-0.09223372036854775808E+20": -(2**63),
+    "1200e-2": 12,
+    "1230e-2": None,
+    "0e99999999999": 0,
+    "1e99999999999": None,
+    '"12~"': None,
+    '"~12"': None,
     '"12.0"': None,
     '" 12"': None,
     '"12\\n"': None,
@@ -104,6 +120,13 @@ def test_failing_fields_are_named_in_order_with_their_reasons(spark):
     assert [failure.reason for failure in row.failures] == ["missing", *["wrong_type"] * 4, "null"]
 
 
+def test_a_key_repeated_inside_a_field_concerns_only_that_field(spark):
+    nested = '"title": {"a":1,"a":2}'
+    endings = [nested, f'{nested}, "title": "ok"', '"title": "null~"', '"title": null']
+    rows = judge(spark, map(with_extra, endings)).select("errors", "title").collect()
+    assert rows == [("title", None), (None, "ok"), (None, "null~"), ("title", None)]
+
+
 def test_layout_content_and_extra_fields_do_not_matter(spark):
     bodies = [
         f"\n {json.dumps(json.loads(GOOD), indent=2, sort_keys=True)}\r\n",
