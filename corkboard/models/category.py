@@ -1,53 +1,82 @@
-"""Learning a pin's category from its text and tags."""
+"""Learning a pin's category from its text and tags.
+
+The model is naive Bayes, kept as a table with one weight per token and label that occur together.
+It is joined to the pins and never collected, so it knows every token and every label.
+"""
+
+import math
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import tag_set, words
-from corkboard.models.features import MAX_TRAINING_TASKS, plain_category
+from corkboard.models.features import plain_category
 from corkboard.models.holdout import Predictions, held_out_mean, reported, training, with_split
-from corkboard.scratch import materialize_measured
+from corkboard.operators.skew import join_spread
+from corkboard.scratch import materialize, materialize_measured, on_all_cores
 
-# Together these bound the model that every executor receives to 64 MB.
-HASHED_TOKENS = 2**16
-MAX_CLASSES = 128
+# A token's probability under a label owes this share to its frequency among all pins.
+SMOOTHING = 0.5
 
-SMOOTHING = 0.05
+# A token's weights are packed into rows of about this many at most.
+LABELS_PER_ROW = 1_000
 
 
 def predict_categories(served: DataFrame) -> Predictions:
     """Each pin's ``label``, ``split`` and ``predicted`` category, with the accuracy.
 
-    Naive Bayes over hashed tokens is trained in one pass and predicts without a shuffle. Its
-    classes are the commonest training labels, so stray values cannot inflate it.
+    A pin gets the likeliest of the labels that it shares a token with, or else the commonest.
     """
     tags = F.transform(tag_set(F.col("tag_list")), lambda tag: F.concat(F.lit("#"), tag))
     pins = served.select(
         "unique_id",
         plain_category().alias("label"),
-        F.concat(words("title", "description"), tags).alias("tokens"),
+        F.array_union(words("title", "description"), tags).alias("tokens"),
+    )
+    pins = materialize(with_split(pins, F.isnotnull("label")))
+    labels, known = materialize_measured(
+        training(pins)
+        .groupBy("label")
+        .agg(F.count("*").alias("n_pins"), F.sum(F.size("tokens")).alias("n_uses")),
+        n_labels=F.count("*"),
+        n_uses=F.zeroifnull(F.sum("n_uses")),
+        commonest=F.min_by("label", F.struct(-F.col("n_pins"), "label")),
     )
-    pins = with_split(pins, F.isnotnull("label"))
-    commonest = training(pins).groupBy("label").count().orderBy(F.desc("count"), "label")
-    classes = [row.label for row in commonest.limit(MAX_CLASSES).collect()]
-
-    predicted = F.lit(None).cast("string")
-    if classes:
-        hasher = HashingTF(
-            inputCol="tokens", outputCol="features", numFeatures=HASHED_TOKENS, binary=True
-        )
-        pins = hasher.transform(pins)
-        names = F.lit(classes)
-        examples = training(pins).withColumn("class", F.array_position(names, F.col("label")) - 1)
-        examples = examples.where("class >= 0").coalesce(MAX_TRAINING_TASKS)
-        model = NaiveBayes(labelCol="class", smoothing=SMOOTHING).fit(examples)
-        pins = model.transform(pins)
-        predicted = F.get(names, F.col("prediction").cast("int"))
+    weights = _weights(training(pins), labels, known["n_labels"], known["n_uses"])
 
+    mentions = on_all_cores(pins, "unique_id").selectExpr("unique_id", "explode(tokens) AS token")
+    likeliest = (
+        join_spread(mentions, weights, ["token"], ["unique_id"], at_most=pins.count())
+        # Unpacking the weights after this shuffle, and not before, keeps it to a row per token.
+        .repartition("unique_id")
+        .select("unique_id", F.inline("weights"))
+        .groupBy("unique_id", "label", "prior")
+        .agg((-F.col("prior") - F.sum("evidence")).alias("surprise"))
+        .groupBy("unique_id")
+        .agg(F.min_by("label", F.struct("surprise", "label")).alias("likeliest"))
+    )
+    predicted = F.coalesce("likeliest", F.lit(known["commonest"])).alias("predicted")
     rows, scores = materialize_measured(
-        pins.select("unique_id", "label", "split", predicted.alias("predicted")),
+        pins.join(likeliest, "unique_id", "left").select("unique_id", "label", "split", predicted),
         accuracy=held_out_mean(F.col("predicted") == F.col("label")),
     )
     return reported(rows, "accuracy", scores["accuracy"])
+
+
+def _weights(examples: DataFrame, labels: DataFrame, n_labels: int, n_uses: int) -> DataFrame:
+    """Each ``token`` with ``weights``: its ``evidence`` for a ``label``, and that one's ``prior``.
+
+    Both are logarithms in millionths, since sums of integers do not depend on their order.
+    """
+    uses = examples.select("label", F.explode("tokens").alias("token"))
+    counts = materialize(uses.groupBy("token", "label").count())
+    totals = counts.groupBy("token").agg(F.sum("count").alias("n_token"))
+    counts = join_spread(counts, labels, ["label"], ["token"], at_most=n_uses)
+    counts = join_spread(counts, totals, ["token"], ["label"], at_most=n_labels)
+
+    lift = F.col("count") / F.col("n_uses") * n_uses / F.col("n_token")
+    logarithms = {"prior": F.log("n_pins"), "evidence": F.log1p((1 / SMOOTHING - 1) * lift)}
+    scaled = ((1e6 * value).cast("bigint").alias(name) for name, value in logarithms.items())
+    part = F.pmod(F.xxhash64("label"), F.lit(math.ceil(n_labels / LABELS_PER_ROW) or 1))
+    packed = F.collect_list(F.struct("label", *scaled)).alias("weights")
+    return materialize(counts.groupBy("token", part).agg(packed).select("token", "weights"))

@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import link_host
-from corkboard.models.features import plain_category, trait_encoder
+from corkboard.models.features import as_examples, plain_category, with_features
 from corkboard.models.holdout import Predictions, reported, steady, training, with_split
 from corkboard.scratch import materialize_measured
 
-MAX_TRAITS = 4_096
-
 # The weight of the penalty on each trait's effect, in pins.
 SHRINKAGE_PINS = 3
 
@@ -47,17 +45,16 @@ def predict_download_failures(served: DataFrame) -> Predictions:
         unknown = F.lit(None).cast("double")
         return reported(pins.select(*columns, unknown.alias("p_failure")), _METRIC, None)
 
-    encode = trait_encoder(training(cells), list(traits), MAX_TRAITS)
     model = LogisticRegression(
         family="binomial",
         weightCol="n_pins",
         standardization=False,
         regParam=SHRINKAGE_PINS / sizes["n_examples"],
         tol=1e-4,
-    ).fit(encode(training(cells)))
+    ).fit(as_examples(training(cells), list(traits)))
 
     def scored(rows: DataFrame) -> DataFrame:
-        predictions = model.transform(encode(rows))
+        predictions = model.transform(with_features(rows, list(traits)))
         return predictions.withColumn("p_failure", steady(vector_to_array("probability")[1]))
 
     area = None

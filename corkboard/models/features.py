@@ -4,37 +4,31 @@ A trait is the value of a field that has few of them, such as the category. Pins
 traits form a cell, and a model fitted to the weighted cells equals one fitted to all pins.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Each training task sends a summary as large as the model, so there must not be a task per file.
 MAX_TRAINING_TASKS = 2_048
 
+# Every value of every trait is hashed to one of this many features, which fixes a model's size.
+HASHED_TRAITS = 2**17
+
 
 def plain_category() -> Column:
     """The category without its variants of case and spacing, or null if nothing is left."""
     return F.nullif(F.lower(F.trim("category")), F.lit(""))
 
 
-def trait_encoder(
-    cells: DataFrame, traits: Sequence[str], size: int
-) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds ``features``, the one-hot code of the ``traits`` columns.
-
-    It knows the ``size`` values with the greatest total ``n_pins``, null being a value. Ties are
-    broken by name, unlike in ``CountVectorizer``, so the same pins always give the same model.
-    """
+def with_features(rows: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """Add ``features``, the hashed one-hot code of the ``traits`` columns, null being a value."""
     tokens = F.array(*(F.concat_ws("=", F.lit(name), name) for name in traits))
-    commonest = (
-        cells.select(F.explode(tokens).alias("token"), "n_pins")
-        .groupBy("token")
-        .agg(F.sum("n_pins").alias("n_pins"))
-        .orderBy(F.desc("n_pins"), "token")
-        .limit(size)
-    )
-    vocabulary = [row.token for row in commonest.collect()]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    return lambda rows: encoder.transform(rows.withColumn("tokens", tokens))
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_TRAITS)
+    return hasher.transform(rows.withColumn("tokens", tokens))
+
+
+def as_examples(cells: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """The cells with their ``features``, in few enough tasks to fit a model to."""
+    return with_features(cells.coalesce(MAX_TRAINING_TASKS), traits)

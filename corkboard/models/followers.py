@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import link_host
-from corkboard.models.features import plain_category, trait_encoder
+from corkboard.models.features import as_examples, plain_category, with_features
 from corkboard.models.holdout import (
     Predictions,
     held_out_mean,
@@ -16,9 +16,6 @@ from corkboard.models.holdout import (
 )
 from corkboard.scratch import materialize_measured
 
-# Few enough for the normal equations, which fit the model in a single pass.
-MAX_TRAITS = 512
-
 # A trait needs about this many pins before half of its apparent effect is believed.
 SHRINKAGE_PINS = 20
 
@@ -49,14 +46,13 @@ def estimate_followers(served: DataFrame) -> Predictions:
 
     predicted = F.lit(labels["mean"]).cast("double")
     if labels["n_pins"] and labels["spread"] > 1e-6:
-        encode = trait_encoder(cells, list(traits), MAX_TRAITS)
         ridge = LinearRegression(
             weightCol="n_pins",
-            solver="normal",
+            solver="l-bfgs",
             standardization=False,
             regParam=SHRINKAGE_PINS * labels["spread"] / labels["n_pins"],
         )
-        pins = ridge.fit(encode(cells)).transform(encode(pins))
+        pins = ridge.fit(as_examples(cells, [*traits])).transform(with_features(pins, [*traits]))
         predicted = steady(F.col("prediction"))
 
     rows, scores = materialize_measured(

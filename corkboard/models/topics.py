@@ -1,31 +1,38 @@
-"""Discovering topics in the pins' text, without labels."""
+"""Discovering topics in the pins' text, without labels.
 
-from typing import NamedTuple
+Spherical k-means groups the pins by their words. Every pass reads every pin and every word, and the
+fit ends when the topics stand still. A word then belongs to each topic by the share of its pins that
+lie there, and a pin's mix is the weighted mean of its words.
+"""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from typing import NamedTuple, TypeVar
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import words
 from corkboard.models.features import MAX_TRAINING_TASKS
-from corkboard.operators.barrier import computed_once
-from corkboard.scratch import materialize_measured, on_all_cores
+from corkboard.operators.ranking import top
+from corkboard.operators.skew import join_spread
+from corkboard.scratch import materialize, materialize_measured
 
-# The model holds one weight per topic and word, so this bounds what executors receive.
-MAX_WORDS = 20_000
+# For the fit, words are hashed to this many features, which fixes what executors receive.
+HASHED_WORDS = 2**16
 
-# Words in fewer pins, or in a greater share of them, say nothing about a topic.
-MIN_PINS_PER_WORD = 3
-MAX_SHARE_PER_WORD = 0.04
+# A word needs about this many pins before it is given half of the weight that its rarity earns.
+SHRINKAGE_PINS = 3
 
-# Texts are short. Without smoothing, a word stays in whichever topic first happened to get it.
-WORD_SMOOTHING = 0.5
+# The fit has converged once no topic moves by more than this cosine distance in a pass.
+TOLERANCE = 2e-3
+MAX_PASSES = 500
 
-MIN_PINS_PER_STEP = 2_000
 WORDS_PER_TOPIC = 10
 
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 
 class Topics(NamedTuple):
     """One row per pin, and the most telling words of each topic."""
@@ -34,59 +41,72 @@ class Topics(NamedTuple):
     words: list[list[str]]
 
 
-def discover_topics(served: DataFrame, n_topics: int = 24, n_steps: int = 20) -> Topics:
-    """Fit latent Dirichlet allocation to titles and descriptions and apply it to every pin.
+def discover_topics(served: DataFrame, n_topics: int = 24) -> Topics:
+    """Find topics in titles and descriptions and apply them to every pin.
 
     A pin's row has its main ``topic`` with that one's ``topic_words``, and its mix of all topics in
-    ``share_0``, ``share_1`` and so on. A pin without a telling word has an even mix and no main
-    topic. The fit is online variational Bayes, whose steps add up to at least one pass.
+    ``share_0``, ``share_1`` and so on. Only a pin without any word has an even mix and no main topic.
     """
     texts, sizes = materialize_measured(
-        served.select("unique_id", words("title", "description").alias("words")),
-        n_pins=F.count("*"),
-    )
-    vocabulary = _telling_words(texts, sizes["n_pins"])
-    mix, described = F.array_repeat(F.lit(0.0), n_topics), []
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        texts = counter.transform(on_all_cores(texts, "unique_id"))
-        model = LDA(
-            k=n_topics,
-            maxIter=n_steps,
-            subsamplingRate=min(1.0, max(1 / n_steps, MIN_PINS_PER_STEP / sizes["n_pins"])),
-            learningOffset=1.0,
-            learningDecay=0.51,
-            topicConcentration=WORD_SMOOTHING,
-            optimizeDocConcentration=False,
-            seed=0,
-        ).fit(texts.coalesce(MAX_TRAINING_TASKS))
-        topics = model.describeTopics(WORDS_PER_TOPIC).collect()
-        described = [[vocabulary[i] for i in topic.termIndices] for topic in sorted(topics)]
-        texts, mix = model.transform(texts), vector_to_array("topicDistribution")
-
-    share = F.array_max("mix")
-    topic = F.when(share > 0, F.array_position("mix", share) - 1).cast("int")
-    names = F.lit([" ".join(topic_words) for topic_words in described]).cast("array<string>")
-    shares = (
-        F.when(F.isnull("topic"), 1 / n_topics).otherwise(F.col("mix")[n]).alias(f"share_{n}")
-        for n in range(n_topics)
-    )
-    rows = (
-        computed_once(texts, mix=mix)
-        .withColumn("topic", topic)
-        .select("unique_id", "topic", F.get(names, "topic").alias("topic_words"), *shares)
+        served.select("unique_id", F.array_distinct(words("title", "description")).alias("words")),
+        n_pins=F.count_if(F.size("words") > 0),
     )
-    return Topics(rows, described)
-
-
-def _telling_words(texts: DataFrame, n_pins: int) -> list[str]:
-    most_pins = max(10 * MIN_PINS_PER_WORD, MAX_SHARE_PER_WORD * n_pins)
-    commonest = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"))
+    n_pins, topics = sizes["n_pins"], range(n_topics)
+    placed = _clustered(texts, n_topics, n_pins) if n_pins else texts.withColumn("topic", F.lit(0))
+    counts = F.array(*(F.count_if(F.col("topic") == topic) for topic in topics))
+    vocabulary = materialize(
+        placed.select("topic", F.explode("words").alias("word"))
         .groupBy("word")
-        .count()
-        .where(F.col("count").between(MIN_PINS_PER_WORD, most_pins))
-        .orderBy(F.desc("count"), "word")
-        .limit(MAX_WORDS)
+        .agg(F.count("*").alias("n"), counts.alias("counts"))
+    )
+    described = _telling_words(vocabulary, n_topics)
+
+    n = F.col("n")
+    weight = _weight(n, F.log((n_pins + 1) / n))
+    mix = F.array(*(F.sum(weight * F.col("counts")[topic] / n) / F.sum(weight) for topic in topics))
+    mentions = texts.select("unique_id", F.explode_outer("words").alias("word"))
+    mixes = (
+        join_spread(mentions, vocabulary, ["word"], ["unique_id"], "left", at_most=texts.count())
+        .groupBy("unique_id")
+        .agg(mix.alias("mix"))
+        .withColumn("topic", (F.array_position("mix", F.array_max("mix")) - 1).cast("int"))
     )
-    return [row.word for row in commonest.collect()]
+    names = F.get(F.lit([" ".join(topic_words) for topic_words in described]), "topic")
+    shares = (F.nvl(F.col("mix")[k], F.lit(1 / n_topics)).alias(f"share_{k}") for k in topics)
+    return Topics(mixes.select("unique_id", "topic", names.alias("topic_words"), *shares), described)
+
+
+def _weight(n_pins: Numbers, rarity: Numbers) -> Numbers:
+    """What a word counts: little if it is everywhere or hardly anywhere, but never nothing."""
+    return rarity * rarity * n_pins / (n_pins + SHRINKAGE_PINS)
+
+
+def _clustered(texts: DataFrame, n_topics: int, n_pins: int) -> DataFrame:
+    """The pins that have words, each with the ``topic`` that is nearest to it."""
+    hasher = HashingTF(inputCol="words", outputCol="hashed", numFeatures=HASHED_WORDS, binary=True)
+    hashed = hasher.transform(texts.where(F.size("words") > 0).coalesce(MAX_TRAINING_TASKS))
+    n = np.maximum(IDF(inputCol="hashed").fit(hashed).docFreq, 1)
+    weights = _weight(n, np.log((n_pins + 1) / n))
+    weigher = ElementwiseProduct(scalingVec=weights, inputCol="hashed", outputCol="features")
+    model = KMeans(
+        k=n_topics,
+        predictionCol="topic",
+        distanceMeasure="cosine",
+        tol=TOLERANCE,
+        maxIter=MAX_PASSES,
+        seed=0,
+    ).fit(weigher.transform(hashed))
+    if model.summary.numIter >= MAX_PASSES:
+        raise ArithmeticError(f"The topics were still moving after {MAX_PASSES} passes")
+    return model.transform(weigher.transform(hashed))
+
+
+def _telling_words(vocabulary: DataFrame, n_topics: int) -> list[list[str]]:
+    """For each topic, the words that are both common in it and rare outside."""
+    uses = vocabulary.select("word", "n", F.posexplode("counts").alias("topic", "inside"))
+    order = [F.expr("inside / n * inside").desc(), "word"]
+    described: list[list[str]] = [[] for _ in range(n_topics)]
+    best = top(uses.where("inside > 0"), ["topic"], order, WORDS_PER_TOPIC)
+    for topic, _, word in sorted(best.select("topic", "place", "word").collect()):
+        described[topic].append(word)
+    return described

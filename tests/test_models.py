@@ -8,6 +8,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from corkboard.models import topics as topic_model
 from corkboard.models.category import predict_categories
 from corkboard.models.downloads import predict_download_failures
 from corkboard.models.followers import estimate_followers
@@ -104,6 +105,25 @@ def test_category_accuracy(fitted):
     assert fitted[predict_categories].score == pytest.approx(accuracy)
 
 
+def test_every_label_is_learned_however_many_there_are(spark):
+    pins = [served(n, category=f"label{n % 300}", title=f"cue{n % 300}") for n in range(2400)]
+    assert predict_categories(frame(spark, EXPORTED_PIN, pins)).score > 0.95
+
+
+@pytest.mark.parametrize("model", [estimate_followers, predict_download_failures])
+def test_a_telling_host_counts_although_thousands_are_commoner(spark, model):
+    def hosted(unique_id, host, is_odd):
+        labels = {"follower_count": 10**9 if is_odd else 100, "downloaded": not is_odd}
+        return served(unique_id=unique_id, image_src=f"https://{host}.example/", **labels)
+
+    pins = [hosted(f"f{n}", f"common{n % 4200}", n % 11 == 0) for n in range(4 * 4200)]
+    pins += [hosted(f"e{n}", "rare", True) for n in range(3)]
+    pins += [hosted("0-rare", "rare", False), hosted("0-unseen", "unseen", False)]
+    held_back = model(frame(spark, EXPORTED_PIN, pins)).rows.where("split = 'test'")
+    predicted = dict(held_back.select("unique_id", *MODELS[model][2]).collect())
+    assert predicted["0-rare"] > 1.1 * predicted["0-unseen"]
+
+
 def test_follower_error(fitted):
     train, test = splits(fitted[estimate_followers])
     mean = fmean(row.actual_log for row in train)
@@ -148,3 +168,17 @@ def test_topics_line_up_with_the_categories_they_never_saw(pins):
             categories[row.topic][pin.category] += 1
     by_topic = sum(max(counts.values()) for counts in categories.values())
     assert by_topic >= 2 * max(sum(categories.values(), Counter()).values())
+
+
+def test_the_rarest_and_the_commonest_words_give_a_topic_too(spark):
+    texts = ["everywhere", "once", *(f"everywhere kind{n % 2}" for n in range(900))]
+    pins = [served(n, title=text, description=None) for n, text in enumerate(texts)]
+    rows = discover_topics(frame(spark, EXPORTED_PIN, pins), n_topics=3).rows
+    assert rows.count() == len(pins) and rows.where("topic IS NULL").isEmpty()
+
+
+def test_topics_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(topic_model, "MAX_PASSES", 1)
+    pins = [planted_pin(n, random.Random(n)) for n in range(100)]
+    with pytest.raises(ArithmeticError, match="still moving"):
+        discover_topics(frame(spark, EXPORTED_PIN, pins), n_topics=3)
