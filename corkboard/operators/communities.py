@@ -4,17 +4,20 @@ This is the Louvain method of Blondel et al. (2008) with all nodes moving at onc
 neighbouring community that suits them best, and then whole communities do the same.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.operators.components import connected_components
 from corkboard.operators.skew import HotKeys, join_spread
-from corkboard.scratch import materialize, materialize_measured
+from corkboard.scratch import materialize, materialize_measured, release
 
 # Less modularity than this is not worth another pass or another level.
 MIN_GAIN = 0.02
-MAX_PASSES = 6
-MAX_LEVELS = 5
+
+# A level that has not settled by then is an error.
+MAX_PASSES = 200
 
 
 def communities(edges: DataFrame) -> DataFrame:
@@ -27,9 +30,13 @@ def communities(edges: DataFrame) -> DataFrame:
     nodes = edges.select("node").distinct()
     labels = nodes.withColumn("community", F.col("node"))
     coarse = edges
-    for level in range(MAX_LEVELS if bound else 0):
+    while bound:
         moves, gain = _move_nodes(coarse, graph["weight"], bound)
-        labels = moves if level == 0 else materialize(_follow(labels, moves, bound))
+        if coarse is edges:
+            labels = moves
+        else:
+            earlier, labels = labels, materialize(_follow(labels, moves, bound))
+            release(earlier, moves, coarse)
         if gain < MIN_GAIN:
             break
         coarse = materialize(
@@ -49,28 +56,45 @@ def communities(edges: DataFrame) -> DataFrame:
 
 
 def _move_nodes(edges: DataFrame, total_weight: int, bound: int) -> tuple[DataFrame, float]:
-    """The best ``community`` per ``node`` that local moves find, and the modularity it gains."""
+    """Each ``node``'s ``community`` once further moves promise too little, and what was gained."""
     strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
     weighted = join_spread(edges, strengths, ["node"], ["neighbour"], at_most=bound)
     hubs = HotKeys.of(edges, ["neighbour"], at_most=bound)
     links = materialize(hubs.salted(weighted.where("node != neighbour"), ["node"]))
 
     state = strengths.withColumn("community", F.col("node"))
-    best, best_quality = state, 0.0
+    best, best_measured, share = state, {"quality": -math.inf}, 1.0
     for turn in range(MAX_PASSES):
+        gain = F.col("best_fit") - F.col("own_fit")
         choices, measured = materialize_measured(
             _choose(state, links, hubs, total_weight, bound),
             quality=F.sum("own_fit") / total_weight,
-            promise=2 * F.sum(F.col("best_fit") - F.col("own_fit")) / total_weight,
+            promise=2 * F.sum(gain) / total_weight,
+            keenest=F.max_by("node", F.struct(gain, "node")),
         )
-        if measured["quality"] > best_quality:
-            best, best_quality = choices, measured["quality"]
-        if measured["promise"] < MIN_GAIN:
-            break
-        # Every other pass allows moves in one direction only, or neighbours could swap for ever.
-        community = "choice" if turn % 2 else "if(is_larger, choice, community)"
-        state = choices.selectExpr("node", "strength", f"{community} AS community")
-    return best.select("node", "community"), best_quality
+        if measured["quality"] > best_measured["quality"]:
+            release(best)
+            best, best_measured, share = choices, measured, min(1.0, 2 * share)
+        else:
+            # The moves got in each other's way. Fewer nodes try again; one alone always gains.
+            release(choices)
+            share /= 2
+        if best_measured["promise"] < MIN_GAIN:
+            moves = materialize(best.select("node", "community"))
+            release(best, links)
+            return moves, best_measured["quality"]
+
+        may_move = _may_move(turn, share) | (F.col("node") == best_measured["keenest"])
+        community = F.when(may_move, F.col("choice")).otherwise(F.col("community"))
+        state = best.select("node", "strength", community.alias("community"))
+    raise ArithmeticError(f"The communities did not settle within {MAX_PASSES} passes")
+
+
+def _may_move(turn: int, share: float) -> Column:
+    if share < 1:
+        return F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2**53)) < share * 2**53
+    # Every other pass allows moves in one direction only, or neighbours would keep swapping.
+    return F.lit(True) if turn % 2 else F.col("is_larger")
 
 
 def _choose(

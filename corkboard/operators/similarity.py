@@ -1,18 +1,18 @@
 """For each set, a few others that share at least half of the items the two have together.
 
-Such a Jaccard similarity of 0.5 means ``3 * shared >= size_a + size_b``. Joining on single items
-would pair all the rows that have a popular one, so sets meet on whole subsets instead:
-
-* Two short sets are similar exactly if they share a subset that is large enough. Each subset only
-  has to know its few smallest owners, which makes this exact and linear in the number of rows.
-* A long set has too many subsets. It is found through min-hash signatures, which miss under 2% of
-  the pairs at the threshold and ever fewer above it.
-
-While candidates are sought, a set goes by a ``handle``, the hash of its id. Two sets with one
-handle would only add candidates, since each pair is checked under its real ids.
+Such a Jaccard similarity of 0.5 means ``3 * shared >= size_a + size_b``. The search is exact, by one
+rule for sets of any size (after Xiao et al., "Efficient Similarity Joins", 2008):
+
+* Equal sets are taken together, and each lists its items rarest first.
+* Two sets meet on the first two items that they share. The position of the second bounds what they
+  can share at all, so only pairs of early, rare items are needed as signatures.
+* Sets of one signature, size and bound form a group. The bound rules out whole groups before any
+  two sets are paired.
+* A set tries a few members of each remaining group, and eight times as many only while it is short
+  of partners. A crowd of like sets is thus satisfied at once, and no group is ever cut off.
 """
 
-import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,123 +20,121 @@ from pyspark.sql import functions as F
 from corkboard.operators.barrier import computed_once
 from corkboard.operators.ranking import top
 from corkboard.operators.skew import join_spread
-from corkboard.scratch import materialize, materialize_measured, on_all_cores
-
-MAX_SHORT_SIZE = 12
-MIN_SIGNATURE_LENGTH = 4
+from corkboard.scratch import materialize, materialize_measured, on_all_cores, short_lived_scratch
 
-# How many signatures two sets at the threshold have in common on average.
-EXPECTED_MEETINGS = 4
+# A group is tried in slices of about this many members.
+SLICE_SIZE = 16
+WIDENING = 8
 
-_AS_OTHER = ("handle AS other", "size AS other_size")
 
-
-def similar_sets(rows: DataFrame, n_partners: int, min_size: int = 1) -> DataFrame:
-    """``id``, ``partner`` and their exact ``similarity``, up to ``n_partners`` rows per id.
+def similar_sets(rows: DataFrame, n_partners: int, min_size: int = 3) -> DataFrame:
+    """``id``, ``partner`` and their exact ``similarity``: ``n_partners`` per id, or all there are.
 
     ``rows`` has a unique ``id`` and an array of distinct ``items``. Sets with fewer than
     ``min_size`` items take no part.
     """
-    sets = computed_once(rows, own=F.col("items")).selectExpr(
-        "id",
-        "own AS items",
-        "xxhash64(id) AS handle",
-        "size(own) AS size",
-        "sort_array(transform(own, item -> xxhash64(item))) AS hashes",
-    )
-    sets, measured = materialize_measured(
-        sets.where(F.col("size") >= min_size),
-        n_sets=F.count("*"),
-        n_long=F.count_if(F.col("size") > MAX_SHORT_SIZE),
+    if min_size < 3:
+        raise ValueError("min_size must be at least 3, so that similar sets share two items")
+    with short_lived_scratch() as keep:
+        owned = computed_once(rows, own=F.sort_array("items")).selectExpr("id", "own AS items")
+        owners = materialize(owned.where(F.size("items") >= min_size))
+        n_rows = owners.count()
+        sets = materialize(
+            top(owners, ["items"], ["id"], n_partners + 1)
+            .groupBy("items")
+            .agg(F.min("id").alias("leader"), F.collect_list("id").alias("ids"))
+        )
+        offers = _offers(sets, n_partners + 1, n_rows)
+        offers = offers.select("leader", "similarity", F.explode("ids").alias("partner"))
+        order = [F.desc("similarity"), "partner"]
+        best = top(offers, ["leader"], order, n_partners + 1).join(sets, "leader")
+        pairs = join_spread(owners, best, ["items"], ["id"], at_most=n_rows).where("id != partner")
+        return keep(top(pairs, ["id"], order, n_partners).select("id", "partner", "similarity"))
+
+
+def _offers(sets: DataFrame, n_wanted: int, n_rows: int) -> DataFrame:
+    """For each set's ``leader``, the ``ids`` of similar sets, its own too, until they are enough."""
+    entries, measured = materialize_measured(
+        _entries(_signatures(sets, n_rows), n_rows), n_slices=F.zeroifnull(F.max("slice") + 1)
     )
-    n_sets, dealt = measured["n_sets"], on_all_cores(sets, "handle")
-    short = _short_pairs(dealt, n_partners, min_size, n_sets)
-
-    # First try a few members of each bucket. That satisfies crowds of near copies, and only the
-    # sets still short of partners are then compared with everything in their buckets.
-    buckets = _buckets(dealt, n_sets, measured["n_long"])
-    members = buckets.selectExpr("signature", *_AS_OTHER)
-    delegates = top(members, ["signature"], ["other"], n_partners + 1)
-    tried = _long_pairs(join_spread(buckets, delegates, ["signature"], ["handle"], at_most=n_sets))
-    found = materialize(_checked(short.union(tried), sets, n_sets))
-
-    satisfied = found.groupBy("handle").count().where(F.col("count") >= n_partners)
-    wanting = buckets.join(satisfied, "handle", "anti")
-    rest = _long_pairs(join_spread(members, wanting, ["signature"], ["other"], at_most=n_sets))
-    pairs = found.union(_checked(rest, sets, n_sets)).drop("handle").distinct()
-    return top(pairs, ["id"], [F.desc("similarity"), "partner"], n_partners).drop("place")
-
-
-def _short_pairs(sets: DataFrame, n_partners: int, min_size: int, n_sets: int) -> DataFrame:
-    """Up to ``n_partners`` similar short sets for each short set, and no fewer than it has.
-
-    If a subset is large enough for some owner, it is for every smaller owner too. So either all
-    its suitable owners are among the smallest few, or those few are partners enough.
+    members = entries.selectExpr("group", "slice", "leader AS other")
+    found, first, end = [sets.selectExpr("leader", "1D AS similarity", "ids")], 0, 1
+    while first < measured["n_slices"]:
+        offered = reduce(DataFrame.union, found).groupBy("leader").agg(F.expr("sum(size(ids)) n"))
+        probes = (
+            entries.join(offered.where(F.col("n") >= n_wanted), "leader", "anti")
+            .select("leader", F.inline("targets"))
+            .where(F.col("n_slices") > first)
+            .withColumn("slice", F.expr(f"explode(sequence({first}, least(n_slices, {end}) - 1))"))
+        )
+        met = join_spread(probes, members, ["group", "slice"], ["leader"], at_most=n_rows)
+        candidates = met.where("leader != other").select("leader", "other").distinct()
+        found.append(materialize(_checked(candidates, sets, n_rows)))
+        first, end = end, WIDENING * end
+    return reduce(DataFrame.union, found)
+
+
+def _signatures(sets: DataFrame, n_rows: int) -> DataFrame:
+    """Each pair of items on which a set can first meet a similar one.
+
+    ``reach`` is the most that the set can share if this ``signature`` is its first shared pair. It
+    must be half of its ``size``. Items that no other set has make no signature.
     """
-    size, mask, shared = F.col("size"), F.col("mask"), F.col("shared")
-    picked = (
-        F.when(F.getbit(mask, F.lit(i)) == 1, F.get("hashes", i)) for i in range(MAX_SHORT_SIZE)
-    )
-    subsets = (
-        sets.where(size <= MAX_SHORT_SIZE)
-        .withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size) - 1)")))
-        .withColumn("shared", F.bit_count(mask))
-        .where((3 * shared >= size + min_size) & (2 * shared >= size))
-        .select("handle", "size", "shared", F.xxhash64(*picked).alias("subset"))
+    uses = sets.select("leader", F.size("items").alias("size"), F.explode("items").alias("item"))
+    shared = uses.groupBy("item").count().where("count > 1")
+    ordered = materialize(
+        join_spread(uses, shared, ["item"], ["leader"], at_most=n_rows)
+        .groupBy("leader", "size")
+        .agg(F.expr("sort_array(collect_list(struct(count, xxhash64(item) hash))).hash hashes"))
+        .where("size(hashes) >= 2 AND 2 * size(hashes) >= size")
     )
-    owners = subsets.selectExpr("subset", *_AS_OTHER)
-    # The planner does not see how much the sets grow into subsets, and might broadcast them.
-    smallest = top(owners, ["subset"], ["other_size", "other"], n_partners + 1).hint("merge")
-    sizes = size + F.col("other_size")
-    pairs = (
-        join_spread(subsets, smallest, ["subset"], ["handle"], at_most=n_sets)
-        .where((F.col("handle") != F.col("other")) & (3 * shared >= sizes))
-        .groupBy("handle", "other")
-        .agg(F.max(shared / sizes).alias("closeness"))
+    return (
+        on_all_cores(ordered, "leader")
+        .withColumn("second", F.expr("explode(sequence(1, size(hashes) + 1 - (size + 1) DIV 2))"))
+        .withColumn("first", F.expr("explode(sequence(0, second - 1))"))
+        .selectExpr(
+            "leader",
+            "size",
+            "size(hashes) + 1 - second AS reach",
+            "xxhash64(hashes[first], hashes[second]) AS signature",
+        )
     )
-    closest = top(pairs, ["handle"], [F.desc("closeness"), "other"], n_partners)
-    return closest.select("handle", "other")
-
 
-def _buckets(sets: DataFrame, n_sets: int, n_long: int) -> DataFrame:
-    """The signatures that a long set shares with another set, one row per member.
 
-    Sets of similarity s agree in a signature of k min-hashes with probability s ** k. Ten times as
-    many long sets get one more min-hash, which keeps chance meetings per set rare, and twice as
-    many signatures, which keeps the misses as they were.
-    """
-    length = max(MIN_SIGNATURE_LENGTH, math.ceil(math.log10(n_long + 1)))
-    seed = F.explode(F.sequence(F.lit(1), F.lit(EXPECTED_MEETINGS * 2**length)))
-    minima = (f"array_min(transform(hashes, h -> xxhash64(seed, {i}, h)))" for i in range(length))
-    signature = F.xxhash64(*map(F.expr, minima))
-    signed = materialize(
-        sets.where(2 * F.col("size") > MAX_SHORT_SIZE)
-        .withColumn("seed", seed)
-        .select("handle", "size", signature.alias("signature"))
+def _entries(signatures: DataFrame, n_rows: int) -> DataFrame:
+    """A set's ``group`` and ``slice`` under a signature, and the groups that it may find there."""
+    group = "signature", "size", "reach"
+    n_slices = F.ceil(F.col("count") / SLICE_SIZE).alias("n_slices")
+    shape = F.struct("size", "reach", F.xxhash64(*group).alias("group"), n_slices)
+    shapes = (
+        signatures.groupBy(*group)
+        .count()
+        .groupBy("signature")
+        .agg(F.collect_list(shape).alias("shapes"), F.sum("count").alias("n"))
     )
-    useful = (
-        signed.groupBy("signature")
-        .agg(((F.count("*") > 1) & (F.max("size") > MAX_SHORT_SIZE)).alias("is_useful"))
-        .where("is_useful")
-        .select("signature")
+    # The planner does not see how much the sets grow into signatures, and might broadcast them.
+    shapes = shapes.where("n > 1").hint("merge")
+    fits = "3 * least(reach, shape.reach) >= size + shape.size"
+    return (
+        join_spread(signatures, shapes, ["signature"], ["leader"], at_most=n_rows)
+        .selectExpr(
+            "leader",
+            "filter(shapes, shape -> shape.size = size AND shape.reach = reach)[0] AS own",
+            f"filter(shapes, shape -> {fits}) AS targets",
+        )
+        .where("size(targets) > 0")
+        .selectExpr("leader", "own.group", "pmod(xxhash64(leader), own.n_slices) slice", "targets")
     )
-    return materialize(join_spread(signed, useful, ["signature"], ["handle"], at_most=n_sets))
-
-
-def _long_pairs(meetings: DataFrame) -> DataFrame:
-    """The distinct pairs that involve a long set and whose sizes allow them to be similar."""
-    larger, smaller = F.greatest("size", "other_size"), F.least("size", "other_size")
-    possible = (larger > MAX_SHORT_SIZE) & (larger <= 2 * smaller)
-    return meetings.where(possible).where("handle != other").select("handle", "other").distinct()
 
 
-def _checked(pairs: DataFrame, sets: DataFrame, n_sets: int) -> DataFrame:
-    """The pairs that really are similar, with their ids and their similarity."""
-    others = sets.selectExpr("id AS partner", "items AS other_items", *_AS_OTHER)
+def _checked(candidates: DataFrame, sets: DataFrame, n_rows: int) -> DataFrame:
+    """``leader``, ``similarity`` and the other set's ``ids`` for the pairs that are similar."""
+    others = sets.selectExpr("leader AS other", "items AS other_items", "ids")
+    both = join_spread(candidates, others, ["other"], ["leader"], at_most=n_rows)
     shared = F.size(F.array_intersect("items", "other_items"))
-    both = join_spread(materialize(pairs), others, ["other"], ["handle"], at_most=n_sets)
     return (
-        computed_once(both.join(sets, "handle"), shared=shared)
-        .selectExpr("handle", "id", "partner", "shared / (size + other_size - shared) similarity")
+        computed_once(both.join(sets.drop("ids"), "leader"), shared=shared)
+        .withColumn("similarity", F.expr("shared / (size(items) + size(other_items) - shared)"))
         .where("similarity >= 0.5")
+        .select("leader", "similarity", "ids")
     )

@@ -9,10 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from corkboard.analytics import tags
-from corkboard.operators import pagerank
+from corkboard.operators import communities, pagerank, similarity
 from corkboard.operators.components import connected_components
 from corkboard.operators.cooccurrence import STRIP_WIDTH, count_together
-from corkboard.operators.similarity import MAX_SHORT_SIZE
 from corkboard.plans.inputs import RECORDS, SERVED
 from corkboard.plans.media import repost_clusters
 from corkboard.plans.tags import related_pins, tag_communities, tag_rank
@@ -131,29 +130,35 @@ def test_bridged_cliques_part_and_lone_pairs_unite(spark):
     assert_rows(tags.tag_themes(pins), expected)
 
 
+def test_communities_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(communities, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        tags.tag_themes(frame(spark, EXPORTED_PIN, pins_with(["abcd", "wxyz"] * 3)))
+
+
 def share_of_related_found(rows, pins):
     """Check that every row is right, and return how many of the possible rows there are."""
     sets = {row["unique_id"]: tags_of(row["tag_list"]) for row in pins}
-    similarity = {
+    related = {
         (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         for a, b in permutations([key for key in sets if len(sets[key]) >= 3], 2)
         if 3 * len(sets[a] & sets[b]) >= len(sets[a]) + len(sets[b])
     }
     assert len(set(rows)) == len(rows)
-    assert all(similarity[row.unique_id, row.related_id] == row.similarity for row in rows)
+    assert all(related[row.unique_id, row.related_id] == row.similarity for row in rows)
     assert max(Counter(row.unique_id for row in rows).values()) <= 5
-    return len(rows) / sum(min(n, 5) for n in Counter(a for a, _ in similarity).values())
+    return len(rows) / sum(min(n, 5) for n in Counter(a for a, _ in related).values())
 
 
 def test_related_pins_in_the_sample(spark, data_root):
     rows = related_pins(spark, str(data_root / "sf0.01")).collect()
-    assert share_of_related_found(rows, load(SERVED, data_root / "sf0.01")) >= 0.95
+    assert share_of_related_found(rows, load(SERVED, data_root / "sf0.01")) == 1
 
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_no_partner_is_missed_among_short_lists_or_crowds_of_copies(spark):
     rng = random.Random(9)
-    short = [rng.sample(range(26), rng.randint(1, MAX_SHORT_SIZE)) for _ in range(150)]
+    short = [rng.sample(range(26), rng.randint(1, 12)) for _ in range(150)]
     copies = [("a", "b", "c")] * 60
     near_copies = [[*range(100, 130), f"own{n}"] for n in range(60)]
     pins = pins_with(short + copies + near_copies)
@@ -167,4 +172,22 @@ def test_long_lists_are_found_at_the_very_threshold(spark):
         whole = [f"{pair}-{n}" for n in range(2 * (7 + pair % 40))]
         lists += [whole, whole[: len(whole) // 2]]
     rows = tags.pins_with_like_tags(frame(spark, EXPORTED_PIN, pins_with(lists))).collect()
-    assert share_of_related_found(rows, pins_with(lists)) >= 0.93
+    assert share_of_related_found(rows, pins_with(lists)) == 1
+
+
+@pytest.mark.parametrize(("n_own", "n_partners"), [(5, 0), (4, 5)])
+def test_candidates_grow_linearly_in_a_crowd_near_the_threshold(
+    spark, monkeypatch, n_own, n_partners
+):
+    check, n_candidates = similarity._checked, Counter()
+
+    def counted(candidates, sets, n_rows):
+        n_candidates[n_rows] += candidates.count()
+        return check(candidates, sets, n_rows)
+
+    monkeypatch.setattr(similarity, "_checked", counted)
+    for n_pins in 2000, 8000:
+        lists = [[*range(9), *(f"{pin}-{n}" for n in range(n_own))] for pin in range(n_pins)]
+        related = tags.pins_with_like_tags(frame(spark, EXPORTED_PIN, pins_with(lists)))
+        assert related.count() == n_partners * n_pins
+        assert n_candidates[n_pins] <= 6 * n_partners * n_pins
