@@ -15,6 +15,7 @@ from corkboard.jobs.end_to_end import run_end_to_end
 from corkboard.jobs.landing import replay_log, start_landing
 from corkboard.jobs.live_upsert import start_serving_upsert
 from corkboard.jobs.loading import create_serving_table
+from corkboard.jobs.maintenance import TABLE_KINDS, compact_table
 from corkboard.jobs.publish import publish_requests, start_publishing
 from corkboard.jobs.refresh import refresh, start_scheduled_refresh
 from corkboard.plans.catalog import QUERIES
@@ -43,6 +44,7 @@ COMMANDS = {
     "inspect": read_inferred,
     "compact": compact_bucket,
     "create-table": create_serving_table,
+    "compact-table": compact_table,
     "refresh": refresh,
     "scheduled-refresh": start_scheduled_refresh,
     "backfill": backfill,
@@ -83,6 +85,8 @@ _OPTION_HELP = {
     "archive": "folder for the archive, divided by day",
     "layout": "how the objects are stored: table, files, keyed or zone",
     "table": "folder, or for the serving table also cassandra://CATALOG/KEYSPACE/TABLE",
+    "kind": f"what the table holds: {', '.join(TABLE_KINDS)}",
+    "ledger": "folder that records where each sending to a Kafka topic began",
     "rejects": "folder for rows without a usable pin id",
     "quarantine": "folder for input that cannot be used",
     "sink": "console, a folder or kafka://HOST:PORT/TOPIC",

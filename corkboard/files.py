@@ -4,7 +4,11 @@ from collections.abc import Iterator
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# How Hadoop describes a file, with its name, length and time of change as the groups.
+_FILE_STATUS = r"(?s)/([^/]*); isDirectory=false; length=(\d+);.*? modification_time=(-?\d+);"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -25,10 +29,29 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield status.getPath().getName()
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files below a folder."""
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``name``, ``length`` and ``modificationTime`` of the files directly in a folder.
+
+    Unlike Spark's readers, this passes over no file. The listing never leaves the JVM.
+    """
     file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+    as_texts = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toStringArray
+    described = as_texts(_object_array(spark, file_system.listStatus(location)))
+    texts = spark._jvm.java.util.Arrays.asList(_object_array(spark, described))
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    statuses = DataFrame(spark._jsparkSession.createDataset(texts, strings).toDF(), spark)
+    name, length, millis = (F.regexp_extract("value", _FILE_STATUS, n) for n in (1, 2, 3))
+    return statuses.where(name != "").select(
+        name.alias("name"),
+        length.try_cast("long").alias("length"),
+        F.timestamp_millis(millis.try_cast("long")).alias("modificationTime"),
+    )
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from that one's root."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def read_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
@@ -65,3 +88,10 @@ class TemporaryFolder:
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _object_array(spark: SparkSession, items):
+    """A Java array as an ``Object[]``, since Py4J will not pass the one for the other."""
+    objects = spark.sparkContext._gateway.new_array(spark._jvm.java.lang.Object, len(items))
+    spark._jvm.java.lang.System.arraycopy(items, 0, objects, 0, len(items))
+    return objects

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.functions.keys import fingerprint
 from corkboard.operators.pins import current_pins, unkeyed
-from corkboard.schemas import CONTENT_FIELDS, PIN_FIELDS, RECORD
+from corkboard.schemas import PIN_FIELDS, RECORD
 from corkboard.session import side_by_side
 from corkboard.sources.parquet import read_table
-from corkboard.sources.serving import rejects_table, serving_folder, with_origin
+from corkboard.sources.serving import ORIGIN, rejects_table, serving_folder, with_origin
 
 
 def backfill(spark: SparkSession, records: str, table: str, rejects: str) -> DataFrame:
@@ -24,7 +23,7 @@ def backfill(spark: SparkSession, records: str, table: str, rejects: str) -> Dat
     incoming, _ = side_by_side(
         spark, lambda: target.upsert(winners), lambda: reject_bad_keys(spark, records, rejects)
     )
-    return _with_action(target.read(), before, incoming)
+    return _with_action(before, incoming)
 
 
 def reject_bad_keys(spark: SparkSession, records: str, rejects: str) -> None:
@@ -37,14 +36,20 @@ def _record_origin(records: DataFrame) -> DataFrame:
     return with_origin(records, source_ts="ingest_ts", source_position="seq")
 
 
-def _with_action(after: DataFrame, before: DataFrame, incoming: DataFrame) -> DataFrame:
-    content = fingerprint(*CONTENT_FIELDS)
-    stored = before.select("unique_id", content.alias("stored"))
-    touched = incoming.selectExpr("unique_id", "true AS touched").join(stored, "unique_id", "left")
+def _with_action(before: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The table after an upsert, from one join of its earlier state with the rows as stored."""
+    version = F.struct(F.struct(*ORIGIN).alias("origin"), F.struct(*PIN_FIELDS).alias("pin"))
+    old = before.select("unique_id", version.alias("old"))
+    new = incoming.select("unique_id", version.alias("new"))
+    is_replaced = F.isnull("old") | (F.col("new.origin") >= F.col("old.origin"))
     action = (
-        F.when(F.isnull("touched"), "kept")
-        .when(F.isnull("stored"), "inserted")
-        .when(F.col("stored") == content, "unchanged")
+        F.when(F.isnull("new"), "kept")
+        .when(F.isnull("old"), "inserted")
+        .when(F.col("pin") == F.col("old.pin"), "unchanged")
         .otherwise("updated")
     )
-    return after.join(touched, "unique_id", "left").select(*PIN_FIELDS, action.alias("action"))
+    return (
+        old.join(new, "unique_id", "full")
+        .withColumn("pin", F.when(is_replaced, F.col("new.pin")).otherwise(F.col("old.pin")))
+        .select("pin.*", action.alias("action"))
+    )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from corkboard.operators.decoding import decode_objects
 from corkboard.schemas import OBJECT, OBJECT_ORDER, OBJECT_VERSION, RAW_PIN
-from corkboard.scratch import cached
 from corkboard.session import side_by_side
 from corkboard.sources.bucket import read_bucket
 from corkboard.sources.daily import DailyTable
@@ -22,12 +21,13 @@ def compact_bucket(
     run has copied is not copied again.
     """
     good, bad = object_archive(spark, archive), object_quarantine(spark, quarantine)
-    with cached(decode_objects(read_bucket(spark, bucket, layout)), eager=True) as pins:
-        side_by_side(
-            spark,
-            lambda: good.add(pins.where("NOT is_corrupt")),
-            lambda: bad.add(pins.where("is_corrupt").withColumnRenamed("corrupt_record", "body")),
-        )
+    objects = read_bucket(spark, bucket, layout)
+    corrupt = decode_objects(objects).where("is_corrupt").withColumnRenamed("corrupt_record", "body")
+    side_by_side(
+        spark,
+        lambda: good.append(decode_objects(good.missing(objects)).where("NOT is_corrupt")),
+        lambda: bad.add(corrupt),
+    )
 
     written = good.read().select("landed_date", "object_key", "unique_id")
     written = written.unionByName(bad.read().select("landed_date"), allowMissingColumns=True)

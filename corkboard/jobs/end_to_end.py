@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from corkboard.files import join_path
 from corkboard.jobs.landing import start_landing
 from corkboard.jobs.publish import publish_requests
-from corkboard.jobs.refresh import refresh
+from corkboard.jobs.refresh import start_scheduled_refresh
 from corkboard.streaming.sinks import wait_for
 
 
@@ -22,8 +22,9 @@ def run_end_to_end(
     """Carry posted pins through validation, the log and the landing zone into the serving table.
 
     Each stage reads what the one before it has stored and can be repeated, so after a stop at any
-    point the whole job is simply run again.
+    point the whole job is simply run again. The later stages take only what is new to them.
     """
-    publish_requests(spark, requests, log, join_path(quarantine, "requests"))
-    wait_for(start_landing(spark, log, landing, join_path(quarantine, "messages"), checkpoint))
-    refresh(spark, landing, table, rejects, layout="zone")
+    ledger, landed, served = (join_path(checkpoint, name) for name in ("ledger", "landed", "served"))
+    publish_requests(spark, requests, log, join_path(quarantine, "requests"), ledger)
+    wait_for(start_landing(spark, log, landing, join_path(quarantine, "messages"), landed))
+    wait_for(start_scheduled_refresh(spark, landing, table, rejects, served, "zone", every=None))

@@ -64,19 +64,17 @@ def replay_log(
 
     text = payload_text()
     messages = decode(read_log(spark, log), text, ["pin_index"]).select(*MESSAGE, "pin_index")
-    with cached(messages, eager=True):
-        winners = last_writes(messages, MESSAGE_ORDER)
-        objects = winners.withColumns({"modified_ts": F.col("ingest_ts"), "body": text})
-        incoming, _ = side_by_side(
-            spark,
-            lambda: target.upsert(objects),
-            lambda: _quarantine_unplaced(messages, quarantine),
-        )
+    winners = last_writes(messages, MESSAGE_ORDER)
+    objects = winners.withColumns({"modified_ts": F.col("ingest_ts"), "body": text})
+    incoming, _ = side_by_side(
+        spark, lambda: target.upsert(objects), lambda: _quarantine_unplaced(messages, quarantine)
+    )
 
-    known = before.select("object_key", F.lit("replaced").alias("action"))
-    written = incoming.select("object_key").join(known, "object_key", "left")
-    report = target.read().join(written.fillna({"action": "added"}), "object_key", "left")
-    return report.fillna({"action": "kept"})
+    old = before.selectExpr("object_key", "struct(modified_ts, body) AS old")
+    new = incoming.selectExpr("object_key", "struct(modified_ts, body) AS new")
+    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "added").otherwise("replaced")
+    report = old.join(new, "object_key", "full").withColumn("now", F.coalesce("new", "old"))
+    return report.select("object_key", "now.*", action.alias("action"))
 
 
 def _quarantine_unplaced(messages: DataFrame, quarantine: str) -> None:

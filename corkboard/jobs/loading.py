@@ -29,26 +29,26 @@ def create_serving_table(spark: SparkSession, table: str, export: str | None = N
 def load_pins(pins: DataFrame, table: str, rejects: str) -> None:
     """Upsert each pin's newest row, cleaned, and set aside the rows that have no key.
 
-    ``pins`` holds decoded raw pins with their origin, and is read and parsed once for both writes.
-    An absent table is created. Neither write has any effect when it is repeated.
+    ``pins`` holds decoded raw pins with their origin. It may be of any size, so each write scans
+    it anew. An absent table is created. Neither write has any effect when it is repeated.
     """
     spark = pins.sparkSession
     reason = F.when(F.col("is_corrupt"), "corrupt").otherwise(F.col("reason"))
-    with cached(pins, eager=True):
-        side_by_side(
-            spark,
-            lambda: serving_table(spark, table).upsert(current_pins(pins, list(ORIGIN))),
-            lambda: rejects_table(spark, rejects).add(unkeyed(pins).withColumn("reason", reason)),
-        )
+    side_by_side(
+        spark,
+        lambda: serving_table(spark, table).upsert(current_pins(pins, list(ORIGIN))),
+        lambda: rejects_table(spark, rejects).add(unkeyed(pins).withColumn("reason", reason)),
+    )
 
 
 def start_loading(
     pins: DataFrame, table: str, rejects: str, checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Run :func:`load_pins` on each micro-batch of a stream."""
+    """Run :func:`load_pins` on each micro-batch of a stream, which is small enough to cache."""
 
     def load(batch: DataFrame, _: int) -> None:
-        load_pins(batch, table, rejects)
+        with cached(batch, eager=True):
+            load_pins(batch, table, rejects)
 
     return for_each_batch(pins, load, checkpoint, every)
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corkboard.files import join_path
 from corkboard.functions.documents import encode_pin
 from corkboard.functions.keys import landing_key
 from corkboard.operators.validation import REJECTED_REQUEST, rejected, validate
 from corkboard.schemas import REQUEST
-from corkboard.scratch import cached
+from corkboard.scratch import materialize, short_lived_scratch
 from corkboard.session import side_by_side
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.log import publish
@@ -16,12 +17,15 @@ from corkboard.sources.parquet import read_table, stream_table
 from corkboard.streaming.sinks import for_each_batch
 
 
-def publish_requests(spark: SparkSession, requests: str, log: str, quarantine: str) -> None:
+def publish_requests(
+    spark: SparkSession, requests: str, log: str, quarantine: str, ledger: str | None = None
+) -> None:
     """Validate posted pins, quarantine the bad ones and publish the rest as ASCII JSON.
 
-    Both outputs skip the requests they already hold, so a rerun only does what is left to do.
+    Both outputs skip the requests they already hold, so a rerun only does what is left to do. With
+    a ``ledger``, a Kafka topic is searched for them only from where they can have been sent.
     """
-    _publish_valid(read_table(spark, requests, REQUEST), log, quarantine)
+    _publish_valid(read_table(spark, requests, REQUEST), log, quarantine, ledger)
 
 
 def start_publishing(
@@ -35,7 +39,7 @@ def start_publishing(
     """Validate and publish requests as they arrive, reading each file of them only once."""
 
     def publish_batch(batch: DataFrame, _: int) -> None:
-        _publish_valid(batch, log, quarantine)
+        _publish_valid(batch, log, quarantine, join_path(checkpoint, "ledger"))
 
     return for_each_batch(stream_table(spark, requests, REQUEST), publish_batch, checkpoint, every)
 
@@ -51,13 +55,19 @@ def encode_records(records: DataFrame) -> DataFrame:
     return records.select("seq", object_key.alias("object_key"), encode_pin().alias("payload"))
 
 
-def _publish_valid(requests: DataFrame, log: str, quarantine: str) -> None:
+def _publish_valid(requests: DataFrame, log: str, quarantine: str, ledger: str | None) -> None:
+    """Judge each request once. The verdicts go to shared storage, where single columns can be read."""
     spark = requests.sparkSession
-    text = F.when(F.col("accepted"), encode_pin()).otherwise(F.col("body"))
-    outgoing = validate(requests).withColumn("body", text).select(*REJECTED_REQUEST, "accepted")
-    with cached(outgoing, eager=True):
+    is_accepted = F.col("accepted")
+    texts = {
+        "payload": F.when(is_accepted, encode_pin()),
+        "body": F.when(~is_accepted, F.col("body")),
+    }
+    judged = validate(requests).withColumns(texts).select(*REJECTED_REQUEST, "accepted", "payload")
+    with short_lived_scratch():
+        judged = materialize(judged)
         side_by_side(
             spark,
-            lambda: publish(outgoing.where("accepted").withColumnRenamed("body", "payload"), log),
-            lambda: request_quarantine(spark, quarantine).add(rejected(outgoing)),
+            lambda: publish(judged.where(is_accepted), log, ledger),
+            lambda: request_quarantine(spark, quarantine).add(rejected(judged)),
         )

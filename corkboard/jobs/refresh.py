@@ -11,13 +11,13 @@ from corkboard.jobs.loading import load_pins, message_origin, start_loading
 from corkboard.operators.decoding import decode_objects
 from corkboard.operators.narrowing import narrowed
 from corkboard.schemas import OBJECT, OBJECT_ORDER, OBJECT_VERSION
-from corkboard.scratch import cached
+from corkboard.scratch import cached, materialize, short_lived_scratch
 from corkboard.sources.bucket import read_bucket
 from corkboard.sources.daily import DailyTable
-from corkboard.sources.landing import landing_writes, read_landing_zone
+from corkboard.sources.landing import landing_writes, read_landing_zone, standing_writes
 from corkboard.sources.parquet import stream_table
 from corkboard.sources.serving import with_origin
-from corkboard.streaming.sinks import on_each_trigger
+from corkboard.streaming.sinks import for_each_batch, on_each_trigger
 
 REFRESH_INTERVAL = "5 minutes"
 
@@ -55,10 +55,14 @@ def start_scheduled_refresh(
 
     The checkpoint records what was handled. The table keeps each pin's newest object whatever the
     order of the runs, so a late object or a retried run cannot set it back.
+
+    A run serves what :func:`refresh` would at that moment. So a pin whose object is overwritten
+    before any run sees it is never served, and one that was served by then stays.
     """
     if layout == "zone":
-        pins = _zone_pins(landing_writes(spark, bucket).stream())
-        return start_loading(pins, table, rejects, checkpoint, every)
+        load = partial(_refresh_new_writes, zone=bucket, table=table, rejects=rejects)
+        writes = landing_writes(spark, bucket).stream()
+        return for_each_batch(writes, lambda batch, _: load(batch), checkpoint, every)
     if layout == "table":
         pins = _object_pins(stream_table(spark, bucket, OBJECT))
         return start_loading(pins, table, rejects, checkpoint, every)
@@ -69,13 +73,19 @@ def start_scheduled_refresh(
     return on_each_trigger(spark, run, checkpoint, every)
 
 
+def _refresh_new_writes(writes: DataFrame, zone: str, table: str, rejects: str) -> None:
+    with cached(writes), cached(standing_writes(writes, zone), eager=True) as standing:
+        load_pins(_zone_pins(standing), table, rejects)
+
+
 def _refresh_new_versions(
     spark: SparkSession, bucket: str, layout: str, table: str, rejects: str, handled: str
 ) -> None:
     """Load the objects whose key and time are not in the ``handled`` table, then enter them."""
     ledger = DailyTable(spark, handled, OBJECT_VERSION, OBJECT_ORDER, "modified_ts", "landed_date")
-    listing = read_bucket(spark, bucket, layout).select(*OBJECT_VERSION)
-    with cached(listing), cached(ledger.missing(listing)) as new:
+    with short_lived_scratch():
+        listing = materialize(read_bucket(spark, bucket, layout).select(*OBJECT_VERSION))
+        new = materialize(ledger.missing(listing))
         (oldest,) = new.agg(F.min("modified_ts")).first()
         if oldest:
             recent = read_bucket(spark, bucket, layout, since=str(oldest))

@@ -10,7 +10,7 @@ from corkboard.plans import shared_sql as sql
 from corkboard.plans.inputs import MESSAGES, RECORDS, REQUESTS
 from corkboard.schemas import PIN_FIELDS
 from corkboard.scratch import scratch_folder
-from corkboard.sources.log import read_log
+from corkboard.sources.log import published_messages, read_log
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,8 @@ def ingest_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the valid requests to a new log, and return that log decoded."""
     work = scratch_folder(spark, "publish")
     publish_requests(spark, REQUESTS.path(data_dir), f"{work}/log", f"{work}/quarantine")
-    published = decode_messages(read_log(spark, f"{work}/log"))
-    return published.selectExpr("log_offset AS request_id", "ingest_ts", *PIN_FIELDS)
+    published = decode_messages(published_messages(spark, f"{work}/log").read())
+    return published.select("request_id", "ingest_ts", *PIN_FIELDS)
 
 
 INGEST_PUBLISH_JOB_SQL = f"""

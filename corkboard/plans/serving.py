@@ -1,6 +1,7 @@
 """Queries that load the serving table by its various routes, and that look into it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corkboard.analytics import history, landing_audit, quality
 from corkboard.jobs.backfill import backfill, reject_bad_keys
@@ -13,6 +14,7 @@ from corkboard.plans import shared_sql as sql
 from corkboard.plans.inputs import MESSAGES, OBJECTS, RECORDS, REQUESTS, SERVED
 from corkboard.schemas import CONTENT_FIELDS, EXPORTED_PIN, PIN_FIELDS
 from corkboard.scratch import scratch_folder
+from corkboard.sources.log import published_messages
 from corkboard.sources.serving import rejects_table, serving_table
 from corkboard.streaming.sinks import wait_for
 
@@ -80,7 +82,9 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = ("log", "landing", "table", "quarantine", "rejects", "checkpoint")
     run_end_to_end(spark, REQUESTS.path(data_dir), **{name: f"{work}/{name}" for name in stores})
     served = serving_table(spark, f"{work}/table").read()
-    return served.selectExpr(*PIN_FIELDS, "source_position AS request_id")
+    log = published_messages(spark, f"{work}/log").read()
+    is_origin = F.expr("source_partition = partition_no AND source_position = log_offset")
+    return served.join(log, is_origin).select(*PIN_FIELDS, "request_id")
 
 
 END_TO_END_JOB_SQL = f"""

@@ -1,8 +1,15 @@
 """A landing bucket that holds one JSON document per object."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
+from urllib.parse import quote
+from uuid import NAMESPACE_URL, uuid5
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corkboard.files import full_path, join_path, list_files
 from corkboard.functions.keys import OBJECT_SUFFIX
 from corkboard.functions.times import as_instant, as_utc
 from corkboard.schemas import OBJECT
@@ -11,16 +18,19 @@ from corkboard.sources.parquet import read_table
 
 _PIN_FILES = f"*{OBJECT_SUFFIX}"
 
+# Spark takes a file whose name starts with one of these characters for its own bookkeeping.
+_HIDING = "_."
+_LINKS_PER_SCAN = 1_000
+
 
 def read_bucket(
     spark: SparkSession, path: str, layout: str = "table", since: str | None = None
 ) -> DataFrame:
     """The bucket's objects as ``object_key``, ``modified_ts`` and ``body``.
 
-    ``layout`` says what the path is: ``files`` for a folder with one document per ``*.json`` file
-    (Spark passes over those of zero bytes), ``table`` for Parquet with one object per row, or
-    ``keyed`` for a :func:`keyed_bucket`. Objects from before the UTC time ``since`` are left out,
-    and such files are not even opened.
+    ``layout`` says what the path is: ``files`` for a folder with one document per ``*.json`` file,
+    ``table`` for Parquet with one object per row, or ``keyed`` for a :func:`keyed_bucket`. Objects
+    from before the UTC time ``since`` are left out, and such files are not even opened.
     """
     start = F.lit(since).cast("timestamp_ntz")
     match layout:
@@ -29,7 +39,7 @@ def read_bucket(
         case "keyed":
             objects = keyed_bucket(spark, path).read()
         case "files":
-            files = spark.read.format("binaryFile").option("pathGlobFilter", _PIN_FILES).load(path)
+            files = _all_pin_files(spark, path)
             is_recent = F.col("modificationTime") >= as_instant(start)
             return _as_objects(files.where(is_recent) if since else files)
         case _:
@@ -50,9 +60,44 @@ def read_inferred(spark: SparkSession, bucket: str) -> DataFrame:
     return spark.read.options(multiLine=True, pathGlobFilter=_PIN_FILES).json(bucket)
 
 
+def _all_pin_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``*.json`` file, also the empty and the hidden ones that a plain scan passes over."""
+    listed = list_files(spark, folder).where(F.col("name").endswith(OBJECT_SUFFIX))
+    empty = listed.where("length = 0").select("name", "modificationTime", F.lit(b""))
+    hidden = listed.where((F.col("length") > 0) & F.col("name").rlike(f"^[{_HIDING}]"))
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"[!{_HIDING}]{_PIN_FILES}")
+    plain = _named(reader.load(folder), _last_segment())
+    return reduce(DataFrame.union, [plain, empty, *_read_through_links(hidden, folder)])
+
+
+def _read_through_links(files: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Scans of hidden files under visible names, which a Hadoop mount table gives them.
+
+    The links exist only in the scan's options, and the executors read the bodies as usual.
+    """
+    spark = files.sparkSession
+    base = quote(full_path(spark, folder), safe="/:@")
+    names = files.select("name").toLocalIterator()
+    while batch := [row.name for row in islice(names, _LINKS_PER_SCAN)]:
+        mounts = f"m{uuid5(NAMESPACE_URL, join_path(base, *batch)).hex}"
+        link = f"fs.viewfs.mounttable.{mounts}.link./"
+        links = {link + name.encode().hex(): join_path(base, quote(name)) for name in batch}
+        reader = spark.read.format("binaryFile").options(**links)
+        linked = reader.load([f"viewfs://{mounts}/{name.encode().hex()}" for name in batch])
+        yield _named(linked, F.unhex(_last_segment()).cast("string"))
+
+
+def _last_segment() -> Column:
+    return F.substring_index("path", "/", -1)
+
+
+def _named(files: DataFrame, name: Column) -> DataFrame:
+    return files.select(name.alias("name"), "modificationTime", "content")
+
+
 def _as_objects(files: DataFrame) -> DataFrame:
     return files.select(
-        F.substring_index("path", "/", -1).alias("object_key"),
+        F.col("name").alias("object_key"),
         as_utc(F.col("modificationTime")).alias("modified_ts"),
         F.col("content").cast("string").alias("body"),
     )

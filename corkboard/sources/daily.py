@@ -1,19 +1,18 @@
 """Append-only tables divided by day: the file log, archives, quarantines and rejects."""
 
-from collections.abc import Sequence
-from contextlib import nullcontext
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from secrets import randbits
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.files import exists
+from corkboard.files import exists, join_path
 from corkboard.functions.documents import ASCII_JSON
 from corkboard.operators.narrowing import narrowed
 from corkboard.schemas import Schema, conform, ddl
-from corkboard.scratch import cached
+from corkboard.scratch import materialize, short_lived_scratch
 from corkboard.sources.parquet import file_stream, no_rows
 
 FORMAT_OPTIONS = {
@@ -44,42 +43,58 @@ class DailyTable:
     file_format: str = "parquet"
     regroup: bool = True
 
-    def read(self, days: tuple[date, date] | None = None) -> DataFrame:
-        """All rows with their day, or only those from the first to the last of ``days``."""
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """All rows with their day, or those of ``days``. Other days' folders are not even listed."""
         schema = self.schema | {self.day: "date"}
-        if not exists(self.spark, self.path):
+        wanted = [self.path] if days is None else map(self._folder, sorted(set(days)))
+        folders = [folder for folder in wanted if exists(self.spark, folder)]
+        if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(ddl(schema)).options(**FORMAT_OPTIONS[self.file_format])
-        rows = reader.format(self.file_format).load(self.path)
-        return rows.where(F.col(self.day).between(*days)) if days else rows
+        return reader.format(self.file_format).option("basePath", self.path).load(folders)
+
+    def read_near(self, rows: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+        """The stored rows that may lie within ``margin``, under a day, of one of ``rows``.
+
+        Only the days concerned are read, and each day's range of times is pushed to the scan.
+        """
+        time = F.col(self.time)
+        spans = rows.groupBy(time.cast("date")).agg(F.min(time), F.max(time)).dropna().collect()
+        ranges = [(first - margin, last + margin) for _, first, last in spans]
+        days = [day for day, _, _ in spans] + [end.date() for ends in ranges for end in ends]
+        bounds = ((F.lit(str(end)).cast("timestamp_ntz") for end in ends) for ends in ranges)
+        return self.read(days).where(_any_of([time.between(*ends) for ends in bounds]))
 
     def stream(self) -> DataFrame:
         """All rows, without their day, as a stream that follows what is appended."""
         reader = file_stream(self.spark, self.schema).options(**FORMAT_OPTIONS[self.file_format])
         return reader.option("recursiveFileLookup", True).format(self.file_format).load(self.path)
 
-    def days_of(self, rows: DataFrame) -> tuple[date, date] | None:
-        """The first and last day that the rows belong to, or None if there are no rows."""
-        day = F.col(self.time).cast("date")
-        first, last = rows.agg(F.min(day), F.max(day)).first()
-        return (first, last) if first else None
+    def days_of(self, rows: DataFrame) -> list[date]:
+        """The days that the rows belong to."""
+        days = rows.select(F.col(self.time).cast("date")).dropna().distinct()
+        return [day for (day,) in days.collect()]
 
     def missing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored. They are read several times and should be cached.
+        """The rows that are not stored yet. Their keys and times are read several times.
 
-        Of the table, only the key columns of the days concerned are read.
+        A repeat has the time of its original, so only the keys near these rows are read.
         """
-        days = exists(self.spark, self.path) and self.days_of(rows)
-        if not days:
+        if not exists(self.spark, self.path):
             return rows
         identity = F.struct(*self.key)
-        stored = narrowed(self.read(days), rows.select(*self.key)).select(identity.alias("_stored"))
+        stored = narrowed(self.read_near(rows), rows.select(*self.key))
+        stored = stored.select(identity.alias("_stored"))
         return rows.join(stored, identity == F.col("_stored"), "anti")
 
     def add(self, rows: DataFrame) -> None:
-        """Append the :meth:`missing` rows. Repeating a call only completes it if it broke off."""
-        with cached(rows) if exists(self.spark, self.path) else nullcontext():
-            self.append(self.missing(rows))
+        """Append the :meth:`missing` rows. Repeating a call only completes it if it broke off.
+
+        The rows are computed once and staged in shared storage, which suits a few rejects that
+        are costly to find. For rows whose keys are cheap to read, call the two steps yourself.
+        """
+        with short_lived_scratch():
+            self.append(self.missing(materialize(rows)) if exists(self.spark, self.path) else rows)
 
     def append(self, rows: DataFrame) -> None:
         """Append the rows unchecked."""
@@ -95,3 +110,13 @@ class DailyTable:
             .format(self.file_format)
             .save(self.path)
         )
+
+    def _folder(self, day: date) -> str:
+        return join_path(self.path, f"{self.day}={day}")
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """The disjunction as a balanced tree, which stays shallow for thousands of days."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

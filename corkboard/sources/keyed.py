@@ -3,23 +3,27 @@
 Every write goes to a new numbered partition, a commit, and counts once Spark has put its
 ``_SUCCESS`` marker there. Nothing is overwritten or removed, so a failed write leaves the table as
 it was, and a DataFrame keeps showing the table as it stood when it was read. A table takes one
-writer at a time.
+writer at a time, and beside that one compaction.
 """
 
+import re
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.files import exists, join_path, names_descending, size_in_bytes
-from corkboard.operators.narrowing import narrowed
+from corkboard.files import exists, full_path, join_path, names_descending
 from corkboard.operators.ranking import first
 from corkboard.schemas import Schema, conform, ddl
 from corkboard.sources.parquet import no_rows
 
 _COMMIT = "commit"
+_COMMIT_NAME = re.compile(rf"{_COMMIT}=(\d+)(?:\.(\d+))?-([a-z]+)(\d*)(?:-(\d+))?")
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # A snapshot holds the whole table; changes add to what came before.
 _SNAPSHOT = "snapshot"
@@ -27,19 +31,25 @@ _CHANGES = "changes"
 
 
 class _Commit(NamedTuple):
+    """A compaction has the ``number`` of the last commit that it covers, and a ``revision``."""
+
     number: int
+    revision: int
     kind: str
+    n_buckets: int
     batch_id: int | None
 
     @classmethod
     def from_name(cls, name: str) -> "_Commit":
-        number, kind, *batch = name.removeprefix(f"{_COMMIT}=").split("-")
-        return cls(int(number), kind, int(batch[0]) if batch else None)
+        number, revision, kind, n_buckets, batch = _COMMIT_NAME.fullmatch(name).groups()
+        batch_id = None if batch is None else int(batch)
+        return cls(int(number), int(revision or 0), kind, int(n_buckets or 0), batch_id)
 
     @property
     def name(self) -> str:
+        revision = f".{self.revision:04d}" if self.revision else ""
         batch = "" if self.batch_id is None else f"-{self.batch_id}"
-        return f"{_COMMIT}={self.number:010d}-{self.kind}{batch}"
+        return f"{_COMMIT}={self.number:010d}{revision}-{self.kind}{self.n_buckets or ''}{batch}"
 
 
 @dataclass(frozen=True)
@@ -56,7 +66,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._recent()[0] is not None
+        return self._newest() is not None
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or holding ``rows``, unless it exists."""
@@ -67,33 +77,51 @@ class Table:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
         self._commit(rows, _SNAPSHOT, batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add all of the rows or, if the write fails, none."""
-        self._commit(rows, _CHANGES if self.exists() else _SNAPSHOT, batch_id)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add all of the rows or, if the write fails, none. Returns them as stored."""
+        commit = self._commit(rows, _CHANGES if self.exists() else _SNAPSHOT, batch_id)
+        return self._scan([commit]).drop(_COMMIT)
 
     def read(self) -> DataFrame:
         """The table as it stands now."""
-        return self._scan(self._live()).drop(_COMMIT)
+        return self._content(self._live())
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the newest write came from this micro-batch."""
-        newest = next(filter(self._is_finished, self._commits()), None)
+        newest = self._newest()
         return newest is not None and newest.batch_id == batch_id
 
+    def compact(self) -> None:
+        """Fold the commits so far into one snapshot. What is written meanwhile stays on top."""
+        live = self._live()
+        if len(live) > 1:
+            number, batch_id = live[0].number, live[0].batch_id
+            tried = next(commit.revision for commit in self._commits() if commit.number == number)
+            folded = _Commit(number, tried + 1, _SNAPSHOT, self._n_buckets(), batch_id)
+            rows = self._content(live)
+            self._write(rows if folded.n_buckets else rows.hint("rebalance"), folded)
+
     def expired_folders(self) -> list[str]:
         """The folders that a later snapshot has replaced, for the owner of the table to remove."""
-        snapshot, _ = self._recent()
-        oldest_needed = snapshot.number if snapshot else 0
-        return [self._folder(commit) for commit in self._commits() if commit.number < oldest_needed]
+        oldest_needed = min((commit.name for commit in self._live()), default="")
+        return [self._folder(commit) for commit in self._commits() if commit.name < oldest_needed]
 
     def _commit(self, rows: DataFrame, kind: str, batch_id: int | None) -> _Commit:
         newest = next(self._commits(), None)
-        commit = _Commit(newest.number + 1 if newest else 1, kind, batch_id)
-        writer = conform(rows, self.schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(commit))
+        n_buckets = self._n_buckets() if kind == _SNAPSHOT else 0
+        commit = _Commit(newest.number + 1 if newest else 1, 0, kind, n_buckets, batch_id)
+        self._write(conform(rows, self.schema), commit)
         return commit
 
+    def _n_buckets(self) -> int:
+        return 0
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        rows.write.options(**_MARK_SUCCESS).parquet(self._folder(commit))
+
+    def _content(self, live: Sequence[_Commit]) -> DataFrame:
+        return self._scan(live).drop(_COMMIT)
+
     def _commits(self) -> Iterator[_Commit]:
         """All commits that were begun, newest first."""
         names = names_descending(self.spark, join_path(self.path, f"{_COMMIT}=*"))
@@ -102,19 +130,17 @@ class Table:
     def _is_finished(self, commit: _Commit) -> bool:
         return exists(self.spark, join_path(self._folder(commit), "_SUCCESS"))
 
-    def _recent(self) -> tuple[_Commit | None, list[_Commit]]:
-        """The newest finished snapshot, if any, and the commits begun since."""
-        later = []
-        for commit in self._commits():
-            if commit.kind == _SNAPSHOT and self._is_finished(commit):
-                return commit, later
-            later.append(commit)
-        return None, later
+    def _newest(self) -> _Commit | None:
+        return next(filter(self._is_finished, self._commits()), None)
 
     def _live(self) -> list[_Commit]:
-        """The commits that make up the table."""
-        snapshot, later = self._recent()
-        return ([snapshot] if snapshot else []) + list(filter(self._is_finished, later))
+        """The commits that make up the table, from the newest back to a snapshot."""
+        live = []
+        for commit in filter(self._is_finished, self._commits()):
+            live.append(commit)
+            if commit.kind == _SNAPSHOT:
+                break
+        return live
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = self.schema | {_COMMIT: "string"}
@@ -133,41 +159,69 @@ class KeyedTable(Table):
 
     Pin ids are random, so even a small batch touches every file, and rewriting those would cost
     the whole table every few minutes. An upsert instead stores only its own rows, and readers take
-    for each key the row that is first by ``precedence``, or else the one written last. The changes
-    are folded into a snapshot when they outweigh the previous one or exceed ``max_changes``.
+    for each key the row that is first by ``precedence``, or else the one written last.
+
+    A snapshot is bucketed by the first key column, with one bucket per shuffle partition. Readers
+    send the changes to these buckets, so the snapshot itself never moves.
     """
 
     key: Sequence[str]
     precedence: Sequence[Column] = ()
-    max_changes: int = 288
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or replace whole rows, at most one per key, and return them as stored."""
-        snapshot, changes = self._recent()
-        commit = self._commit(rows, _CHANGES if snapshot else _SNAPSHOT, batch_id)
-        if snapshot and self._is_fragmented(snapshot, changes):
-            self.replace(self.read(), batch_id)
-        return self._scan([commit]).drop(_COMMIT)
+        return self.append(rows, batch_id)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it stands now, whole or narrowed to the rows that ``keys`` concern.
-
-        ``keys`` holds some or all of the key columns. It is applied to the stored files, so that
-        only the matching rows are sorted.
-        """
-        live = self._live()
-        rows = self._scan(live)
-        if live and keys is not None:
-            rows = narrowed(rows, keys)
-        if len(live) > 1:
+        """The table as it stands now, or its rows whose first key column is among ``keys``."""
+        return self._content(self._live(), keys)
+
+    def _n_buckets(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions")) if self.key else 0
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        if not commit.n_buckets:
+            super()._write(rows, commit)
+            return
+        writer = rows.repartition(commit.n_buckets, self.key[0]).write.format("parquet")
+        writer.options(path=full_path(self.spark, self._folder(commit)), **_MARK_SUCCESS)
+        with self._catalog_name() as name:
+            writer.bucketBy(commit.n_buckets, self.key[0]).saveAsTable(name)
+
+    def _content(self, live: Sequence[_Commit], keys: DataFrame | None = None) -> DataFrame:
+        if not live or (len(live) == 1 and keys is None):
+            return super()._content(live)
+        *changes, snapshot = live
+        rows = self._scan_buckets(snapshot) if snapshot.n_buckets else self._scan(live)
+        if changes and snapshot.n_buckets:
+            # A union keeps a partitioning that both sides have, once the first has plain names.
+            dealt = self._scan(changes).repartition(snapshot.n_buckets, self.key[0])
+            rows = rows.toDF(*rows.columns).union(dealt)
+        if keys is not None:
+            wanted = keys.select(self.key[0]).distinct()
+            rows = rows.join(wanted.hint("shuffle_hash"), self.key[0], "semi")
+        if changes:
             rows = first(rows, self.key, [*self.precedence, F.desc(_COMMIT)])
         return rows.select(*self.schema)
 
-    def _is_fragmented(self, snapshot: _Commit, changes: Sequence[_Commit]) -> bool:
-        def size(commit: _Commit) -> int:
-            return size_in_bytes(self.spark, self._folder(commit))
-
-        if len(changes) >= self.max_changes:
-            return True
-        # Weighing lists every file, so it is done only each time the number of changes doubles.
-        return len(changes).bit_count() == 1 and sum(map(size, changes)) > size(snapshot)
+    def _scan_buckets(self, snapshot: _Commit) -> DataFrame:
+        """The snapshot's rows, under a commit name that sorts before those of all changes."""
+        location = re.sub(r"[\\'$]", r"\\\g<0>", full_path(self.spark, self._folder(snapshot)))
+        with self._catalog_name() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({ddl(self.schema)}) USING parquet LOCATION '{location}' "
+                f"CLUSTERED BY (`{self.key[0]}`) INTO {snapshot.n_buckets} BUCKETS"
+            )
+            return self.spark.table(name).withColumn(_COMMIT, F.lit(""))
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        """A name for a passing catalog entry, since only such entries can declare buckets.
+
+        The entry is an external table, so dropping it leaves the files alone.
+        """
+        name = f"spark_catalog.default.corkboard_{uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -7,6 +7,7 @@ the rule that the last write under an object key wins.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corkboard.operators.narrowing import narrowed
 from corkboard.operators.ranking import latest
 from corkboard.schemas import LOG_POSITION, MESSAGE_ORDER, RAW_PIN
 from corkboard.sources.daily import DailyTable
@@ -30,3 +31,15 @@ def read_landing_zone(spark: SparkSession, path: str, since: str | None = None)
         days = writes.where(F.col("ingest_date") >= start.cast("date"))
         writes = days.where(F.col("ingest_ts") >= start)
     return latest(writes, ["object_key"], MESSAGE_ORDER)
+
+
+def standing_writes(writes: DataFrame, path: str) -> DataFrame:
+    """Those of the zone's ``writes`` that no other has overwritten so far, each once.
+
+    An object key holds its day, so only the days of these writes are searched for later ones.
+    """
+    zone = landing_writes(writes.sparkSession, path)
+    identity = ["object_key", *MESSAGE_ORDER]
+    rivals = narrowed(zone.read(zone.days_of(writes)).select(identity), writes.select("object_key"))
+    own, winners = (latest(rows, ["object_key"], MESSAGE_ORDER) for rows in (writes, rivals))
+    return own.join(winners, identity, "semi")

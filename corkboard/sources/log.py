@@ -4,15 +4,23 @@ Both read as ``partition_no``, ``log_offset``, ``ingest_ts`` and ``payload``. Ka
 ``spark-sql-kafka`` package.
 """
 
+import json
+import logging
 from typing import NamedTuple, TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from corkboard.functions.times import add_minutes, as_utc, epoch_micros
-from corkboard.schemas import MESSAGE
+from corkboard.files import exists
+from corkboard.functions.times import as_utc
+from corkboard.operators.blocks import integer_blocks, over_blocks, running_total
+from corkboard.schemas import MESSAGE, Schema
+from corkboard.scratch import materialize, short_lived_scratch
 from corkboard.sources.daily import DailyTable
+from corkboard.sources.keyed import Table
 from corkboard.sources.parquet import read_table, stream_table
 
 # A stream works off a topic's backlog in micro-batches of at most this many messages.
@@ -25,8 +33,15 @@ KAFKA_FORMAT = "kafka"
 _KAFKA_SCHEME = "kafka://"
 _REQUEST_HEADER = "request_id"
 
-# How far the endpoint's clock may run ahead of the one that stamps the messages.
-_CLOCK_SKEW_MINUTES = 10
+# A folder has no broker, so the publisher deals its messages over this many partitions.
+FOLDER_PARTITIONS = 3
+
+PUBLISHED_MESSAGE = MESSAGE | {"request_id": "bigint"}
+
+# Where a topic ended just before requests with ids in this range were sent to it.
+_SENDING: Schema = {"number": "int", "low": "bigint", "high": "bigint", "offsets": "string"}
+
+_log = logging.getLogger(__name__)
 
 Writer = TypeVar("Writer", DataFrameWriter, DataStreamWriter)
 
@@ -79,25 +94,35 @@ def stream_log(spark: SparkSession, location: str) -> DataFrame:
     return stream_table(spark, location, MESSAGE)
 
 
-def publish(payloads: DataFrame, location: str) -> None:
+def publish(payloads: DataFrame, location: str, ledger: str | None = None) -> None:
     """Append one unkeyed message per ``request_id``, ``received_ts`` and ``payload``.
 
-    Requests that the log already holds are skipped. A folder has no broker to hand out offsets,
-    so there the request id is the offset; on Kafka it travels as a header.
+    Requests that the log already holds are skipped. Their ids travel in a column of their own in a
+    folder, and as a header on Kafka. There the whole topic is searched for them, unless a
+    ``ledger`` folder can record where each sending began. ``payloads`` is read several times.
     """
     if topic := topic_at(location):
-        _publish_to_topic(payloads, topic)
-        return
-    messages = payloads.selectExpr(
-        "0 AS partition_no", "request_id AS log_offset", "received_ts AS ingest_ts", "payload"
-    )
-    message_table(payloads.sparkSession, location, regroup=False).add(messages)
+        with short_lived_scratch():
+            _publish_to_topic(payloads, topic, ledger)
+    else:
+        _publish_to_folder(payloads, location)
 
 
-def message_table(spark: SparkSession, path: str, regroup: bool = True) -> DailyTable:
-    """A folder of messages, as used for the log itself and for its quarantine."""
+def published_messages(spark: SparkSession, path: str) -> DailyTable:
+    """The messages that :func:`publish` has written to a folder, each with its ``request_id``."""
+    key = ["request_id"]
+    return DailyTable(spark, path, PUBLISHED_MESSAGE, key, "ingest_ts", "ingest_date", regroup=False)
+
+
+def message_table(spark: SparkSession, path: str) -> DailyTable:
+    """A folder of messages that were set aside, each under its place in the log."""
     key = ["partition_no", "log_offset"]
-    return DailyTable(spark, path, MESSAGE, key, "ingest_ts", "ingest_date", regroup=regroup)
+    return DailyTable(spark, path, MESSAGE, key, "ingest_ts", "ingest_date")
+
+
+def sending_ledger(spark: SparkSession, path: str) -> Table:
+    """One row for each time that requests were about to be sent to a topic."""
+    return Table(spark, path, _SENDING)
 
 
 def _as_messages(records: DataFrame) -> DataFrame:
@@ -109,18 +134,40 @@ def _as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def _publish_to_topic(payloads: DataFrame, topic: Topic) -> None:
-    """Send the requests that no message since the earliest of them names in its header."""
-    earliest = add_minutes(F.min("received_ts"), -_CLOCK_SKEW_MINUTES)
-    (micros,) = payloads.agg(epoch_micros(earliest)).first()
-    if micros is None:
+def _next_offsets(messages: DataFrame) -> dict[int, int]:
+    return dict(messages.groupBy("partition_no").agg(F.max("log_offset") + 1).collect())
+
+
+def _publish_to_folder(payloads: DataFrame, path: str) -> None:
+    """Number the new messages on from where each partition ends, whoever wrote to it last.
+
+    Requests of one instant share a partition and are numbered by id, so that of two such requests
+    the log takes the one with the greater id for the later.
+    """
+    spark = payloads.sparkSession
+    log = published_messages(spark, path)
+    ends = _next_offsets(read_log(spark, path)) if exists(spark, path) else {}
+    partition = F.pmod(F.xxhash64("ingest_ts"), F.lit(FOLDER_PARTITIONS)).cast("int")
+    new = log.missing(payloads.selectExpr("request_id", "received_ts AS ingest_ts", "payload"))
+    blocks = integer_blocks(new.withColumn("partition_no", partition), "request_id")
+    placed = over_blocks(blocks, ["partition_no"], ["request_id"], place=running_total(F.lit(1)))
+    end = F.lit([ends.get(number, 0) for number in range(FOLDER_PARTITIONS)])[F.col("partition_no")]
+    log.append(placed.withColumn("log_offset", F.col("place") + end - 1))
+
+
+def _publish_to_topic(payloads: DataFrame, topic: Topic, ledger: str | None) -> None:
+    """Send the requests that no message names in its header. No clock takes part in this."""
+    spark = payloads.sparkSession
+    low, high = payloads.agg(F.min("request_id"), F.max("request_id")).first()
+    if low is None:
         return
-    recent = topic.load(
-        payloads.sparkSession.read,
-        includeHeaders="true",
-        startingTimestamp=str(micros // 1000),
-        startingOffsetsByTimestampStrategy="latest",
-    )
+    sendings = sending_ledger(spark, ledger) if ledger else None
+    start, n_sendings = _where_to_search(sendings, low, high) if sendings else ({}, 0)
+    recent = _headers_from(spark, topic, start)
+    if sendings:
+        sending = n_sendings + 1, low, high, json.dumps(start | _next_offsets(recent))
+        sendings.append(spark.sql("SELECT ?, ?, ?, ?", list(sending)).toDF(*_SENDING))
+
     header = F.struct(
         F.lit(_REQUEST_HEADER).alias("key"),
         F.col("request_id").cast("string").cast("binary").alias("value"),
@@ -131,3 +178,26 @@ def _publish_to_topic(payloads: DataFrame, topic: Topic) -> None:
         F.col("payload").cast("binary").alias("value"), F.array(header).alias("headers")
     )
     topic.aim(records.write).mode("append").save()
+
+
+def _where_to_search(ledger: Table, low: int, high: int) -> tuple[dict[int, int], int]:
+    """The offsets of the first sending that may have held such ids, or else of the last one."""
+    overlapping = F.when((F.col("low") <= high) & (F.col("high") >= low), F.col("number"))
+    offsets = F.coalesce(F.min_by("offsets", overlapping), F.max_by("offsets", "number"))
+    start, n_sendings = ledger.read().agg(offsets, F.count("*")).first()
+    return {int(number): end for number, end in json.loads(start or "{}").items()}, n_sendings
+
+
+def _headers_from(spark: SparkSession, topic: Topic, offsets: dict[int, int]) -> DataFrame:
+    """The places and headers of the messages from ``offsets`` on, or of all."""
+    start = json.dumps({topic.name: offsets}) if offsets else "earliest"
+    try:
+        records = topic.load(spark.read, includeHeaders="true", startingOffsets=start)
+        places = "partition AS partition_no", "offset AS log_offset"
+        return materialize(records.selectExpr(*places, "headers"))
+    except (Py4JJavaError, PySparkException):
+        if not offsets:
+            raise
+        # The connector refuses offsets that have expired or that leave out a new partition.
+        _log.warning("Cannot read from %s; searching the whole topic", start, exc_info=True)
+        return _headers_from(spark, topic, {})

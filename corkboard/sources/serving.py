@@ -1,12 +1,13 @@
 """The serving table, which has one cleaned row per pin, and the table of rows it cannot take."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.functions.times import epoch_micros
-from corkboard.schemas import CLEAN_PIN, RAW_PIN, Schema, conform, ddl
+from corkboard.schemas import CLEAN_PIN, JSON_NAMES, RAW_PIN, Schema, conform, ddl
+from corkboard.scratch import materialize, short_lived_scratch
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.keyed import KeyedTable
 
@@ -36,13 +37,19 @@ def with_origin(rows: DataFrame, **columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class CassandraTable:
-    """A serving table in Cassandra, reached through a catalog of the Spark Cassandra Connector."""
+    """A serving table in Cassandra, reached through a catalog of the Spark Cassandra Connector.
+
+    A table that exists already may have a ``uuid`` key and lack the origin columns. Where it lacks a
+    pin column, the name in ``other_names`` is used, by default that of the JSON field (``index``).
+    It takes one writer at a time.
+    """
 
     spark: SparkSession
     catalog: str
     keyspace: str
     table: str
     provider: str = "cassandra"
+    other_names: Mapping[str, str] = field(default_factory=JSON_NAMES.copy)
 
     @property
     def name(self) -> str:
@@ -60,22 +67,47 @@ class CassandraTable:
             f"USING {self.provider} PARTITIONED BY (unique_id)"
         )
         if rows is not None:
-            with_write_time(rows).writeTo(self.name).option("writetime", "write_time").append()
+            with short_lived_scratch():
+                incoming = materialize(conform(rows, SERVED_PIN))
+                self._write(self._as_stored(self._newer(incoming)))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace whole rows. Cassandra keeps the one with the later ``source_ts``."""
+        """Insert or replace whole rows, at most one per pin, unless a greater origin is stored.
+
+        Cassandra would settle equal write times cell by cell and mix two rows, so the origins are
+        compared here and only winners are written. Without origin columns the last write wins.
+        """
         self.create(rows)
         return rows
 
     def read(self) -> DataFrame:
         """The table as it stands when the result is computed."""
-        return self.spark.table(self.name).select(*SERVED_PIN)
-
-
-def with_write_time(rows: DataFrame) -> DataFrame:
-    """Served rows with the microsecond ``write_time`` by which Cassandra orders writes."""
-    micros = epoch_micros(F.col("source_ts"))
-    return conform(rows, SERVED_PIN).withColumn("write_time", F.coalesce(micros, F.lit(1)))
+        names = self._stored_names()
+        values = (F.col(names[name]) if name in names else F.lit(None) for name in SERVED_PIN)
+        return conform(self._scan().select(*values).toDF(*SERVED_PIN), SERVED_PIN)
+
+    def _stored_names(self) -> dict[str, str]:
+        """For each column that the table has, what it is called there."""
+        present = self._scan().columns
+        names = {name: name if name in present else self.other_names[name] for name in CLEAN_PIN}
+        return names | {name: name for name in ORIGIN if ORIGIN.keys() <= set(present)}
+
+    def _newer(self, rows: DataFrame) -> DataFrame:
+        """The rows that beat what is stored. The connector runs an inner join as key lookups."""
+        origin = F.struct(*ORIGIN)
+        stored = self.read().select("unique_id", origin.alias("stored"))
+        beaten = rows.join(stored, "unique_id").where(origin <= F.col("stored"))
+        return rows.join(materialize(beaten.select("unique_id")), "unique_id", "anti")
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        names = self._stored_names()
+        return rows.select(*names).toDF(*names.values())
+
+    def _scan(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def _write(self, rows: DataFrame) -> None:
+        rows.writeTo(self.name).append()
 
 
 def serving_table(spark: SparkSession, location: str) -> KeyedTable | CassandraTable:

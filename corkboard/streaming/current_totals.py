@@ -47,9 +47,7 @@ def update_current_totals(records: DataFrame, batch_id: int, output: str) -> Non
     """
     spark = records.sparkSession
     totals = _totals(spark, output)
-    shares = KeyedTable(
-        spark, join_path(output, "pins"), {"unique_id": "string"} | _SHARE, ["unique_id"]
-    )
+    shares = pin_shares(spark, output)
     share = F.struct(*_SHARE)
     with cached(current_pins(records).select("unique_id", share.alias("new")), eager=True) as pins:
         stored = shares.read(pins.select("unique_id")).select("unique_id", share.alias("old"))
@@ -68,6 +66,12 @@ def read_current_totals(spark: SparkSession, output: str) -> DataFrame:
     return _totals(spark, output).read().select("category", "n_pins", mean.alias("avg_followers"))
 
 
+def pin_shares(spark: SparkSession, output: str) -> KeyedTable:
+    """What each pin adds to the totals at present."""
+    schema = {"unique_id": "string"} | _SHARE
+    return KeyedTable(spark, join_path(output, "pins"), schema, ["unique_id"])
+
+
 def _totals(spark: SparkSession, output: str) -> Table:
     return Table(spark, join_path(output, "totals"), {"category": "string"} | _SUMS)
 

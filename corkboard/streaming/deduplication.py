@@ -5,10 +5,11 @@ state for ever, and it sends all copies of a record to one task. But a repeat ha
 original. The output, divided by day, is therefore all the memory that is needed.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.schemas import RECORD, Schema
+from corkboard.scratch import cached
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.parquet import stream_table
 from corkboard.streaming.sinks import for_each_batch
@@ -19,7 +20,12 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append every record to an archive once, however often and however late it is repeated."""
     stream, target = stream_table(spark, records, RECORD), record_archive(spark, archive)
-    return for_each_batch(stream, lambda batch, _: target.add(batch.distinct()), checkpoint, every)
+
+    def append_new(batch: DataFrame, _: int) -> None:
+        with cached(batch.distinct()) as deliveries:
+            target.append(target.missing(deliveries))
+
+    return for_each_batch(stream, append_new, checkpoint, every)
 
 
 def record_archive(spark: SparkSession, path: str, schema: Schema = RECORD) -> DailyTable:

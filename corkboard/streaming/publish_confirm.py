@@ -74,13 +74,10 @@ def update_confirmations(events: DataFrame, output: str) -> None:
     path = join_path(output, "events")
     history = DailyTable(spark, path, _EVENT, list(_EVENT_KEY), "event_ts", "event_date")
     with cached(events):
-        days = history.days_of(events)
-        if days is None:
-            return
         slot = slot_start(F.col("event_ts"), PATIENCE_MINUTES)
         around = F.array(*(add_minutes(slot, step * PATIENCE_MINUTES) for step in (-1, 0, 1)))
         touched = events.select("content", F.explode(around).alias("slot"))
-        stored = history.read((days[0] - timedelta(days=1), days[1] + timedelta(days=1)))
+        stored = history.read_near(events, margin=timedelta(minutes=PATIENCE_MINUTES))
         nearby = narrowed(stored.withColumn("slot", slot), touched)
         with short_lived_scratch(), cached(nearby.select(*_EVENT)) as earlier:
             confirmations(spark, output).upsert(_match(events.unionByName(earlier)))

@@ -52,7 +52,7 @@ def update_sessions(records: DataFrame, batch_id: int, output: str) -> None:
     after a stop neither loses nor doubles any.
     """
     spark = records.sparkSession
-    sessions = _sessions(spark, output)
+    sessions = session_table(spark, output)
     seen = record_archive(spark, join_path(output, "seen"), _SEEN)
     with cached(keyed(records).distinct()) as deliveries:
         new = seen.missing(deliveries)
@@ -64,10 +64,11 @@ def update_sessions(records: DataFrame, batch_id: int, output: str) -> None:
 
 def read_resend_sessions(spark: SparkSession, output: str) -> DataFrame:
     """The sessions with at least two records, including those that may still grow."""
-    return _sessions(spark, output).read().where("n_records >= 2")
+    return session_table(spark, output).read().where("n_records >= 2")
 
 
-def _sessions(spark: SparkSession, output: str) -> KeyedTable:
+def session_table(spark: SparkSession, output: str) -> KeyedTable:
+    """All sessions so far. One that another has absorbed remains without records."""
     return KeyedTable(spark, join_path(output, "sessions"), SESSION, ["unique_id", "first_ts"])
 
 

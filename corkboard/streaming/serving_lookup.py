@@ -6,12 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.files import join_path
 from corkboard.operators.cleaning import clean_for_serving
-from corkboard.operators.narrowing import narrowed
 from corkboard.operators.pins import keyed
 from corkboard.operators.skew import join_spread
 from corkboard.schemas import EXPORTED_PIN, RECORD, Schema
-from corkboard.scratch import cached
-from corkboard.sources.keyed import Table
+from corkboard.scratch import cached, scratch_folder, short_lived_scratch
+from corkboard.sources.keyed import KeyedTable, Table
 from corkboard.sources.parquet import read_table, stream_table
 from corkboard.streaming.sinks import for_each_batch
 
@@ -23,6 +22,7 @@ MARKED_RECORD: Schema = {
     "stored_followers": "bigint",
     "category_changed": "boolean",
 }
+_COMPARED: Schema = {"unique_id": "string", "category": "string", "follower_count": "bigint"}
 
 
 def start_serving_lookup(
@@ -30,25 +30,27 @@ def start_serving_lookup(
 ) -> StreamingQuery:
     """Compare each arriving record with its pin in an export of the serving table.
 
-    The join runs per micro-batch, where its hot pins can be counted and spread. ``output`` is a
-    folder for the marked records and the checkpoint.
+    The compared columns of the export are bucketed by pin once, so that each micro-batch shuffles
+    only itself, with its hot pins spread. ``output`` is a folder for the marked records and the
+    checkpoint.
     """
     stream = stream_table(spark, records, RECORD)
     pins = clean_for_serving(keyed(stream.select("seq", "unique_id", "category", "follower_count")))
-    served = read_table(spark, export, EXPORTED_PIN)
+    served = KeyedTable(spark, scratch_folder(spark, "served"), _COMPARED, ["unique_id"])
+    served.create(read_table(spark, export, EXPORTED_PIN))
     sink = marked_records(spark, output)
 
     def mark(batch: DataFrame, batch_id: int) -> None:
         if not sink.has_batch(batch_id):
-            with cached(batch):
+            with short_lived_scratch(), cached(batch):
                 sink.append(compare_with_served(batch, served), batch_id)
 
     return for_each_batch(pins, mark, join_path(output, "checkpoint"), every)
 
 
-def compare_with_served(pins: DataFrame, served: DataFrame) -> DataFrame:
+def compare_with_served(pins: DataFrame, served: KeyedTable) -> DataFrame:
     """Each keyed, cleaned record with what the serving table holds about its pin."""
-    stored = narrowed(served, pins.select("unique_id")).select(
+    stored = served.read(pins.select("unique_id")).select(
         "unique_id", F.struct("category", "follower_count").alias("stored")
     )
     is_known = F.isnotnull("stored")

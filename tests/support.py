@@ -145,3 +145,17 @@ def assert_matches_sql(actual, statement, data_dir):
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def is_snapshot_shuffled(rows):
+    """Whether the rows of the bucketed scan pass an exchange before a join has narrowed them."""
+    before, found, _ = plan_of(rows).partition("Bucketed: true")
+    assert found, "No scan is bucketed"
+    depth = math.inf
+    for line in reversed(before.splitlines()):
+        step = line.lstrip(" :+-")
+        if len(line) - len(step) < depth:
+            depth = len(line) - len(step)
+            if "LeftSemi" in step or step.startswith("Exchange"):
+                return step.startswith("Exchange")
+    return False

@@ -7,17 +7,11 @@ from datetime import datetime
 import pytest
 
 from corkboard.operators.decoding import decode_objects
-from corkboard.schemas import CLEAN_PIN
+from corkboard.schemas import CLEAN_PIN, JSON_NAMES
 from corkboard.sources.bucket import read_bucket, read_inferred
 from corkboard.sources.log import Topic, topic_at
-from corkboard.sources.serving import (
-    SERVED_PIN,
-    CassandraTable,
-    serving_table,
-    with_origin,
-    with_write_time,
-)
-from tests.support import assert_rows, document, frame, pin, plan_of, served
+from corkboard.sources.serving import SERVED_PIN, CassandraTable, serving_table
+from tests.support import assert_rows, at, document, frame, pin, pin_id, plan_of, served
 
 
 @pytest.fixture
@@ -51,6 +45,18 @@ def test_a_folder_of_documents_reads_like_a_table_of_objects(spark, bucket):
     assert pins.where("pin_index = 1").first().modified_ts == datetime(1970, 1, 2)
 
 
+def test_empty_and_hidden_files_are_objects_like_any_other(spark, tmp_path):
+    names = ["1.json", "_3.json", ".4.json", ".json", "_a=b %41 ${x}.json", "_metadata.json"]
+    bodies = {name: document(pin(n)) for n, name in enumerate(names)} | {"2.json": "", "_.json": ""}
+    folder = tmp_path / "a bucket"
+    (folder / "_folder.json").mkdir(parents=True)
+    for name, body in (bodies | {"_SUCCESS": "", ".5.json.tmp": "{}"}).items():
+        (folder / name).write_text(body)
+        os.utime(folder / name, (86_400, 86_400))
+    expected = [(name, datetime(1970, 1, 2), body) for name, body in bodies.items()]
+    assert_rows(read_bucket(spark, str(folder), "files"), expected)
+
+
 def test_files_from_before_a_time_are_skipped_by_the_scan(spark, bucket):
     os.utime(bucket / "1_2025-03-08.json", (86_401, 86_401))
     recent = read_bucket(spark, str(bucket), "files", since="1970-01-02 00:00:01")
@@ -88,7 +94,39 @@ def test_the_cassandra_table_is_typed_and_keyed_by_pin(spark):
     assert keys == ["unique_id"]
 
 
-def test_cassandra_orders_writes_by_source_time_with_exported_rows_first(spark):
-    rows = [served() | {"ts": datetime(1970, 1, 1, 0, 0, 2)}, served() | {"ts": None}]
-    pins = with_origin(frame(spark, CLEAN_PIN | {"ts": "timestamp_ntz"}, rows), source_ts="ts")
-    assert_rows(with_write_time(pins).select("write_time"), [(2_000_000,), (1,)])
+def stand_in(spark, schema):
+    """A table that exists with these columns and, like Cassandra, overwrites by key."""
+    rows = {}
+
+    class StandIn(CassandraTable):
+        def _scan(self):
+            return frame(spark, schema, rows.values())
+
+        def _write(self, written):
+            assert dict(written.dtypes) == schema
+            rows.update({row.unique_id: row.asDict() for row in written.collect()})
+
+    return StandIn(spark, "spark_catalog", "default", "stand_in", provider="parquet")
+
+
+def test_cassandra_keeps_the_whole_row_with_the_greatest_origin_even_in_a_tie(spark):
+    def version(number, minutes, key, **changes):
+        return served(number, **changes) | {"source_ts": at(minutes), "source_key": key}
+
+    table = stand_in(spark, SERVED_PIN)
+    batches = [
+        [served(1), version(2, 0, "a", title="a", category=None), version(3, 0, "b", title="b")],
+        [version(1, 0, "a", title=None), version(2, 0, "b", title=None), version(3, 0, "a")],
+        [version(1, -5, "z", title="late"), version(4, 0, "a", title="new")],
+    ]
+    for batch in batches:
+        table.upsert(frame(spark, SERVED_PIN, batch))
+    expected = [(1, None, "tea"), (2, None, "tea"), (3, "b", "tea"), (4, "new", "tea")]
+    assert_rows(table.read().select("pin_index", "title", "category"), expected)
+
+
+def test_an_existing_cassandra_table_of_eleven_columns_takes_the_last_write(spark):
+    table = stand_in(spark, {JSON_NAMES[name]: sql_type for name, sql_type in CLEAN_PIN.items()})
+    for minutes, title in (5, "first"), (0, None):
+        table.upsert(frame(spark, SERVED_PIN, [served(7, title=title, source_ts=at(minutes))]))
+    assert_rows(table.read().select("unique_id", "pin_index", "title"), [(pin_id(7), 7, None)])

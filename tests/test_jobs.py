@@ -8,19 +8,21 @@ import os
 
 import pytest
 
+from corkboard.analytics.log_health import offset_gaps
 from corkboard.jobs.backfill import backfill
 from corkboard.jobs.compaction import compact_bucket, object_archive, object_quarantine
 from corkboard.jobs.derived import build_tag_table, tag_table
 from corkboard.jobs.end_to_end import run_end_to_end
 from corkboard.jobs.landing import replay_log, start_landing
 from corkboard.jobs.loading import create_serving_table
+from corkboard.jobs.maintenance import compact_table
 from corkboard.jobs.publish import publish_requests, request_quarantine
 from corkboard.jobs.refresh import refresh, start_scheduled_refresh
 from corkboard.schemas import EXPORTED_PIN, MESSAGE, OBJECT, RECORD, REQUEST
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.keyed import KeyedTable
 from corkboard.sources.landing import read_landing_zone
-from corkboard.sources.log import message_table, read_log
+from corkboard.sources.log import FOLDER_PARTITIONS, message_table, published_messages, read_log
 from corkboard.sources.serving import rejects_table, serving_table
 from corkboard.streaming.sinks import wait_for
 from tests.support import (
@@ -53,14 +55,83 @@ def test_publishing_sends_each_request_once(spark, path):
         add_file(path("requests"), REQUEST, arrivals)
         publish_requests(spark, path("requests"), path("log"), path("quarantine"))
 
-    messages = read_log(spark, path("log")).collect()
-    assert sorted(row.log_offset for row in messages) == [1, 3]
+    messages = published_messages(spark, path("log")).read().collect()
+    assert sorted(row.request_id for row in messages) == [1, 3]
     for row in messages:
         assert json.loads(row.payload.decode("ascii")) == json.loads(document(pin(title="é 🍵")))
     quarantined = request_quarantine(spark, path("quarantine")).read()
     assert_rows(quarantined.select("request_id", "body", "errors"), [(2, "{bad", "malformed")])
 
 
+def test_publishing_into_a_shared_log_loses_nothing_and_leaves_no_gaps(spark, path):
+    add_file(path("log"), MESSAGE, [message(offset, 0, "from elsewhere") for offset in (6, 7)])
+    for ids in range(7, 400, 13), range(2**20, 2**23, 2**18):
+        add_file(path("requests"), REQUEST, [request(n, n % 997, document(pin(n))) for n in ids])
+        publish_requests(spark, path("requests"), path("log"), path("quarantine"))
+
+    log = read_log(spark, path("log"))
+    assert log.count() == log.select("partition_no", "log_offset").distinct().count() == 2 + 31 + 28
+    assert log.select("partition_no").distinct().count() == FOLDER_PARTITIONS
+    assert offset_gaps(log).isEmpty()
+
+
+def test_both_refreshes_serve_only_the_last_write_under_an_object_key(spark, path):
+    arrivals = [(1, 10), (2, 20)], [(3, 15)]
+    for batch in arrivals:
+        messages = [message(n, minutes, document(pin(n, pin_index=1))) for n, minutes in batch]
+        add_file(path("log"), MESSAGE, messages)
+        wait_for(start_landing(spark, *map(path, ("log", "zone", "bad", "landed"))))
+        places = map(path, ("zone", "scheduled", "rejects", "refreshed"))
+        wait_for(start_scheduled_refresh(spark, *places, layout="zone", every=None))
+    refresh(spark, path("zone"), path("whole"), path("rejects"), layout="zone")
+    for table in "scheduled", "whole":
+        assert_rows(titles(spark, path(table)), [(pin_id(2), "Pin 2")])
+
+
+def test_an_empty_file_reaches_the_rejects_and_the_quarantine(spark, path, tmp_path):
+    (tmp_path / "bucket").mkdir()
+    (tmp_path / "bucket" / "2.json").touch()
+    refresh(spark, *map(path, ("bucket", "table", "rejects")), layout="files")
+    places = map(path, ("bucket", "table", "scheduled", "checkpoint"))
+    wait_for(start_scheduled_refresh(spark, *places, layout="files", every=None))
+    compact_bucket(spark, *map(path, ("bucket", "archive", "bad")), layout="files")
+
+    for rejects in "rejects", "scheduled":
+        rejected = rejects_table(spark, path(rejects)).read()
+        assert_rows(rejected.select("source_key", "reason"), [("2.json", "corrupt")])
+    assert_rows(object_quarantine(spark, path("bad")).read().select("body"), [("",)])
+
+
+@pytest.mark.parametrize(
+    ("job", "schema", "row"),
+    [
+        (publish_requests, REQUEST, request(1, 0, document(pin()))),
+        (refresh, OBJECT, landed("1.json", 0, document(pin()))),
+        (compact_bucket, OBJECT, landed("1.json", 0, document(pin()))),
+        (replay_log, MESSAGE, message(1, 0, document(pin()))),
+    ],
+)
+def test_no_batch_job_caches_its_input_even_when_rerun(spark, path, monkeypatch, job, schema, row):
+    for method in "cache", "persist":
+        monkeypatch.setattr(type(spark.range(0)), method, lambda *_: pytest.fail("It was cached"))
+    source = add_file(path("source"), schema, [row])
+    for _ in range(2):
+        job(spark, source, path("target"), path("bad"))
+
+
+def test_compacting_a_table_keeps_its_rows_and_removes_nothing(spark, path, tmp_path):
+    create_serving_table(spark, path("table"), add_file(path("old"), EXPORTED_PIN, [served(1)]))
+    bucket = add_file(path("bucket"), OBJECT, [landed("2.json", 0, document(pin(2)))])
+    refresh(spark, bucket, path("table"), path("rejects"))
+    commits = [(str(folder),) for folder in (tmp_path / "table").iterdir()]
+    with pytest.raises(ValueError, match="columns of a bucket table"):
+        compact_table(spark, path("table"), kind="bucket")
+
+    assert_rows(compact_table(spark, path("table")), commits)
+    assert all(os.path.exists(folder) for (folder,) in commits)
+    assert_rows(titles(spark, path("table")), [(pin_id(1), "Pin 1"), (pin_id(2), "Pin 2")])
+
+
 def test_landing_writes_raw_json_by_day_and_feeds_the_scheduled_refresh(spark, path, tmp_path):
     texts = [document(pin(1)), document(pin(2)), "{bad", None, "{}"]
     add_file(path("log"), MESSAGE, [message(n, n * 200, text) for n, text in enumerate(texts)])

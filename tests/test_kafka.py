@@ -30,9 +30,11 @@ def stand_in(root):
     """The connector's columns and options. It is defined here so that Spark ships it by value."""
 
     def records(options):
-        assert options["startingOffsets"] == "earliest"
+        start = options["startingOffsets"]
+        first = 0 if start == "earliest" else json.loads(start)[options["subscribe"]]["0"]
+        Path(f"{root}-read-from-{first}").touch()
         folder = Path(root, options["kafka.bootstrap.servers"], options["subscribe"])
-        for offset, file in enumerate(sorted(folder.glob("*"))):
+        for offset, file in enumerate(sorted(folder.glob("*"))[first:], first):
             yield 0, offset, SENT_AT.replace(tzinfo=timezone.utc), *pickle.loads(file.read_bytes())
 
     class Client:
@@ -107,3 +109,17 @@ def test_requests_reach_a_topic_once_and_are_cleaned_into_another(spark, tmp_pat
     wait_for(start_cleaning(spark, raw, clean, str(tmp_path / "cleaned")))
     cleaned = [json.loads(row.payload) for row in log.read_log(spark, clean).collect()]
     assert [(row["pin_index"], row["follower_count"]) for row in cleaned] == [(1, 2000), (3, 2000)]
+
+
+def test_a_ledger_bounds_the_search_for_repeats_whatever_the_clocks_say(spark, tmp_path):
+    def first_offset_searched(number):
+        for trace in tmp_path.glob("brokers-read-from-*"):
+            trace.unlink()
+        next_year = [request(number, 365 * 1440, document(pin(number)))]
+        requests = add_file(tmp_path / f"requests-{time_ns()}", REQUEST, next_year)
+        publish_requests(spark, requests, topic, str(tmp_path / "bad"), str(tmp_path / "ledger"))
+        return min(int(trace.name[-1]) for trace in tmp_path.glob("brokers-read-from-*"))
+
+    topic = "kafka://broker:9092/raw"
+    assert [first_offset_searched(number) for number in (1, 2, 3, 2)] == [0, 0, 1, 1]
+    assert log.read_log(spark, topic).count() == 3

@@ -9,14 +9,16 @@ from pyspark.errors import StreamingQueryException
 from corkboard.plans import landing, serving, streams
 from corkboard.plans.catalog import QUERIES
 from corkboard.plans.inputs import INPUTS, RECORDS, SERVED
-from corkboard.schemas import MESSAGE, RECORD, REQUEST
+from corkboard.schemas import EXPORTED_PIN, MESSAGE, RECORD, REQUEST
 from corkboard.session import default_settings
+from corkboard.sources.keyed import KeyedTable
 from corkboard.sources.parquet import BATCH_BYTES_SETTING, stream_table
 from corkboard.streaming import heavy_tags, totals
 from corkboard.streaming.cleaning import start_fanout
 from corkboard.streaming.current_totals import read_current_totals, update_current_totals
 from corkboard.streaming.publish_confirm import confirmations, start_publish_confirm
 from corkboard.streaming.resend_sessions import read_resend_sessions, update_sessions
+from corkboard.streaming.serving_lookup import compare_with_served
 from corkboard.streaming.sinks import for_each_batch, read_changes, wait_for
 from tests.support import (
     add_file,
@@ -25,11 +27,13 @@ from tests.support import (
     at,
     document,
     frame,
+    is_snapshot_shuffled,
     load,
     message,
     pin,
     record,
     request,
+    served,
     tags_of,
 )
 
@@ -178,3 +182,22 @@ def test_a_late_message_confirms_a_waiting_request_and_an_earlier_one_takes_over
         log = add_file(tmp_path / "log", MESSAGE, [message(offset, minutes, body)])
         wait_for(start_publish_confirm(spark, requests, log, output))
         assert_rows(confirmations(spark, output).read().select("log_offset"), [(confirming,)])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_lookup_shuffles_the_batch_but_not_the_served_pins(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), EXPORTED_PIN, ["unique_id"])
+    stored.create(frame(spark, EXPORTED_PIN, map(served, range(50))))
+    batch = frame(spark, EXPORTED_PIN, [served(1), served(99)]).selectExpr("*", "pin_index AS seq")
+    marked = compare_with_served(batch, stored)
+    assert not is_snapshot_shuffled(marked)
+    assert_rows(marked.select("seq", "is_known"), [(1, True), (99, False)])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_merging_sessions_does_not_shuffle_the_stored_ones(spark, tmp_path, monkeypatch):
+    update_sessions(frame(spark, RECORD, [record(0, 0, pin())]), 0, str(tmp_path))
+    written = []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda table, rows, batch_id: written.append(rows))
+    update_sessions(frame(spark, RECORD, [record(1, 5, pin())]), 1, str(tmp_path))
+    assert not is_snapshot_shuffled(*written)

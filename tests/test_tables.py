@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corkboard import scratch
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.keyed import KeyedTable, Table
-from tests.support import assert_rows, at, frame, plan_of
+from tests.support import assert_rows, at, frame, is_snapshot_shuffled, plan_of
 
 ENTRY = {"key": "string", "version": "int", "text": "string"}
 EVENT = {"id": "bigint", "ts": "timestamp_ntz"}
@@ -50,14 +50,50 @@ def test_the_last_upsert_wins_whole_even_under_a_null_key(spark, tmp_path):
 
 
 def test_precedence_outranks_write_order_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], [F.desc("version")], max_changes=1)
+    table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], [F.desc("version")])
     for batch_id, version in enumerate([None, 5, 3, 4]):
         table.upsert(entries(spark, ("a", version, "x"), (f"k{batch_id}", 0, "y")), batch_id)
+        table.compact()
         assert table.has_batch(batch_id) and not table.has_batch(batch_id + 1)
     assert table.expired_folders()
     assert_rows(table.read(), [("a", 5, "x"), *((f"k{n}", 0, "y") for n in range(4))])
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("is_lookup", [False, True])
+def test_reading_after_an_upsert_never_shuffles_the_snapshot(spark, tmp_path, is_lookup):
+    table = KeyedTable(spark, str(tmp_path / "it's a $table"), ENTRY, ["key"])
+    table.upsert(entries(spark, *((f"k{n}", 1, "old") for n in range(100))))
+    table.upsert(entries(spark, ("k7", 2, "new")))
+    rows = table.read(entries(spark, ("k7", 0, ""), ("k8", 0, "")) if is_lookup else None)
+    assert not is_snapshot_shuffled(rows) and not is_snapshot_shuffled(rows.where("key > 'k'"))
+    assert_rows(rows.groupBy("text").count(), [("new", 1), ("old", 1 if is_lookup else 99)])
+
+
+def test_an_upsert_never_rewrites_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"])
+    for size in 1, 500, 500:
+        table.upsert(entries(spark, *((f"k{n}", size, "x") for n in range(size))))
+    assert len(list(tmp_path.iterdir())) == 3 and not table.expired_folders()
+
+
+def test_what_is_appended_during_a_compaction_stays(spark, tmp_path, monkeypatch):
+    table, write = Table(spark, str(tmp_path), ENTRY), Table._write
+    rows = [("a", n, "x") for n in range(3)]
+
+    def after_another_append(self, *arguments):
+        monkeypatch.setattr(Table, "_write", write)
+        table.append(entries(spark, rows[2]), batch_id=2)
+        write(self, *arguments)
+
+    for batch_id in 0, 1:
+        table.append(entries(spark, rows[batch_id]), batch_id)
+    monkeypatch.setattr(Table, "_write", after_another_append)
+    table.compact()
+    assert table.has_batch(2) and len(table.expired_folders()) == 2
+    assert_rows(table.read(), rows)
+
+
 def test_a_failed_or_unfinished_write_does_not_count(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"])
     table.upsert(entries(spark, ("a", 1, "kept")))
@@ -81,11 +117,21 @@ def test_a_daily_table_adds_only_what_it_lacks(spark, tmp_path, file_format):
         table.add(frame(spark, EVENT, part))
     assert_rows(table.read().drop("day"), rows)
 
-    one_day = table.read((date(2025, 3, 9), date(2025, 3, 9)))
-    assert "PartitionFilters: [isnotnull(day" in plan_of(one_day)
+    one_day = table.read([date(2025, 3, 9), date(2025, 3, 10)])
+    assert all("day=2025-03-09" in file for file in one_day.inputFiles())
     assert_rows(one_day.drop("day"), [rows[2]])
 
 
+def test_a_very_late_row_does_not_make_the_days_between_be_read(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path / "t"), EVENT, ["id"], "ts", "day")
+    table.add(frame(spark, EVENT, [(n, at(n * 1440)) for n in range(6)]))
+    new = table.missing(frame(spark, EVENT, [(0, at(0)), (8, at(1)), (9, at(5 * 1440))]))
+    days = {Path(file).parent.name for file in new.inputFiles()}
+    assert days == {"day=2025-03-08", "day=2025-03-13"}
+    assert "GreaterThanOrEqual(ts" in plan_of(new)
+    assert_rows(new.select("id"), [(8,), (9,)])
+
+
 def test_files_staged_by_a_crashed_write_are_not_published_later(spark, tmp_path):
     events = frame(spark, EVENT, [(1, at(0))])
     DailyTable(spark, str(tmp_path / "other"), EVENT, ["id"], "ts", "day").add(events)
@@ -121,6 +167,17 @@ def test_short_lived_scratch_removes_only_what_it_made(spark, tmp_path, shared_f
     assert set(map(str, tmp_path.iterdir())) == {before, after}
 
 
+def test_a_kept_result_outlives_its_block_until_released(spark, tmp_path, shared_folder_setting):
+    spark.conf.set(shared_folder_setting, str(tmp_path))
+    with scratch.short_lived_scratch() as keep:
+        kept = keep(scratch.materialize(spark.range(3)))
+    assert kept.count() == 3 and len(list(tmp_path.iterdir())) == 1
+    scratch.release(spark.read.parquet(*map(str, tmp_path.iterdir())))
+    assert kept.count() == 3
+    scratch.release(kept)
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.mark.usefixtures("shared_folder_setting")
 def test_only_a_local_session_may_lack_a_shared_folder(spark, monkeypatch):
     assert Path(scratch.scratch_folder(spark, "test")).is_dir()
