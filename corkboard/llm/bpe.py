@@ -71,7 +71,7 @@ class Tokenizer:
         return per_batch(lambda ids: self._codec.decode(ids), "binary", F.col(ids_column))
 
     def round_trip(self, text_column: str) -> Column:
-        """A struct of each text's ``ids`` and what these ``decoded`` to, in one visit to a worker."""
+        """A struct of each text's ``ids`` and what these ``decoded`` to, from one worker."""
 
         def both(texts: pa.BinaryArray) -> pa.StructArray:
             encoded = [self._codec.encode(text.as_py()) for text in texts]

@@ -35,7 +35,7 @@ def format_chats(
 ) -> DataFrame:
     """One row per conversation: its id, ``part``, ``formatted`` and ``loss_spans``.
 
-    The spans are the ranges of code points in ``formatted`` that hold the texts of ``trained_role``.
+    The spans are the code points of ``formatted`` that hold the texts of ``trained_role``.
     A conversation is part 0, unless it is longer than ``part_characters``: then it goes on in
     further parts of whole turns, so that no task has to gather an endless one.
 
@@ -71,8 +71,8 @@ def audit_chats(chats: DataFrame, id_column: str = "conv_id") -> DataFrame:
     """Read the result of :func:`format_chats` back and digest it, to hold it against its source.
 
     Gives each conversation's ``n_turns``, ``turns_sha256`` (of each role and text on lines of their
-    own), ``loss_chars``, ``loss_sha256`` and ``formatted_chars``. A digest cannot be taken in parts,
-    so this step alone needs each conversation to fit one row.
+    own), ``loss_chars``, ``loss_sha256`` and ``formatted_chars``. A digest cannot be taken in
+    parts, so this step alone needs each conversation to fit one row.
     """
 
     def whole(text: str) -> Column:

@@ -32,11 +32,11 @@ _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
-    """Add each page's ``title`` and visible ``text``. Pages are independent, so nothing is shuffled.
+    """Add each page's ``title`` and visible ``text``. Nothing is shuffled.
 
     Scripts, styles, templates, comments and whatever is hidden by an attribute or an inline style
     are left out; style sheets are not applied. Broken markup is repaired as a browser would. A null
-    page has a null text, one that shows nothing an empty text, and one without a title a null title.
+    page has a null text, one that shows nothing an empty one, and a missing title is null.
     """
     markup = F.col(html_column).cast("string").cast("binary")
     return with_fields(pages, per_row(_render_bytes, "title string, text string", markup))

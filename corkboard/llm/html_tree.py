@@ -99,7 +99,7 @@ def parse(markup: str) -> Element:
 
 def _tokens(markup: str) -> Iterator[tuple[str, str, str]]:
     """The slash, name and attributes of each tag, and between them texts, which have no name."""
-    done = 1 if markup.startswith("﻿") else 0
+    done = 1 if markup.startswith("\ufeff") else 0
     while found := _MARKUP.search(markup, done):
         if found.start() > done:
             yield "", "", _unescaped(markup[done : found.start()])
@@ -193,7 +193,7 @@ class _TreeBuilder:
 
 
 def _styled(tag: str, attribute_text: str, parent: Element) -> Element:
-    """A new element. Of style, only defaults, attributes and what the parent passes on are known."""
+    """A new element. Its style comes from defaults, its attributes and its parent."""
     pairs = reversed(_ATTRIBUTE.findall(attribute_text))
     attributes = {name.lower(): "".join(values) for name, *values in pairs}
     rules = (rule.partition(":") for rule in attributes.get("style", "").lower().split(";") if rule)

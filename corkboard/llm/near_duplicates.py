@@ -46,7 +46,7 @@ def near_duplicate_groups(
     """For each row its id, ``n_shingles``, ``component_id`` and whether it is the one ``kept``.
 
     Words are parted by ASCII white space, and A-Z are lower-cased. Two documents are linked if the
-    Jaccard similarity of their sets of ``n_words`` words reaches ``threshold``, and a component goes
+    Jaccard similarity of their sets of ``n_words`` words reaches ``threshold``, and a group goes
     by the least id that links lead to. No link is false. There are enough trees for a pair right at
     the threshold to share a node with probability ``recall``; closer pairs do so more surely. Nodes
     with more than ``max_node`` members branch further.

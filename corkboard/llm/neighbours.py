@@ -54,7 +54,7 @@ class PermutationIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> "PermutationIndex":
-        """Index every row by its ``prefix`` nearest of ``n_pivots`` pivots, a fixed random sample."""
+        """Index every row by its ``prefix`` nearest of ``n_pivots`` rows drawn as pivots."""
         rows, measured = materialize_measured(
             _usable(vectors, id_column, vector_column),
             n_rows=F.count("*"),
@@ -106,8 +106,8 @@ class PermutationIndex:
             f"explode(sequence(0, {self.n_shards - 1})) AS shard",
         )
         shards = self.entries.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
-        query_id, found_id = (rows.schema["id"].dataType.simpleString() for rows in (blocks, shards))
-        result = f"query_id {query_id}, id {found_id}, score double, share_needed double"
+        asking, found = (rows.schema["id"].dataType.simpleString() for rows in (blocks, shards))
+        result = f"query_id {asking}, id {found}, score double, share_needed double"
         meetings = blocks.groupBy("shard", "block").cogroup(shards.groupBy("shard", "block"))
         return meetings.applyInArrow(lambda block, shard: visit(block, shard), result)
 
@@ -119,8 +119,8 @@ class InvertedFiles:
         self._n_rows, self._prefix = permutations.shape
         order = permutations.argsort(axis=None, kind="stable")
         pivots, starts = np.unique(permutations.ravel()[order], return_index=True)
-        postings = np.array(np.divmod(order, self._prefix))
-        self._files = dict(zip(pivots.tolist(), np.split(postings, starts[1:], axis=1), strict=True))
+        postings = np.split(np.array(np.divmod(order, self._prefix)), starts[1:], axis=1)
+        self._files = dict(zip(pivots.tolist(), postings, strict=True))
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
         """Each row's summed differences in rank, where a missing pivot ranks just past the last."""

@@ -1,8 +1,8 @@
 """Ready-made queries that apply each operator to a whole table of a data folder.
 
-Each is a function of ``(spark, data_dir)``. The folder holds ``documents``, ``benchmark``, ``pages``
-and ``embeddings`` as ``NAME.parquet``. Long outputs are reported by their digests. Where DuckDB's
-SQL can state a result, a constant beside the query does, and the tests compare the two.
+Each is a function of ``(spark, data_dir)``. The folder holds ``documents``, ``benchmark``,
+``pages`` and ``embeddings`` as ``NAME.parquet``. Long outputs are reported by their digests. Where
+DuckDB's SQL can state a result, a constant beside the query does, and the tests compare the two.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,7 +129,7 @@ WITH lines AS (
     GROUP BY bare HAVING count(DISTINCT source) >= 8
 ), cleaned AS (
     SELECT doc_id, count(is_common) AS n_removed,
-           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (is_common IS NULL), '') AS rest
+           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (is_common IS NULL), '') rest
     FROM lines LEFT JOIN common USING (bare) GROUP BY doc_id
 )
 SELECT doc_id, source, rest AS text, coalesce(n_removed, 0) AS n_lines_removed

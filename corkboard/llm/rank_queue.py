@@ -10,7 +10,7 @@ class RankQueue:
     """Positions filed by rank. The lowest rank comes out first, and within it the lowest position.
 
     The lower bitmap has a bit for each rank whose bucket is not empty, and the upper one a bit for
-    each word of the lower that is not zero. Bits are counted from the top, so that find-first-set is
+    each word of the lower that is not zero. Bits are counted from the top, so find-first-set is
     ``bit_length``. Two of those lead to the next rank, however many positions are waiting.
     """
 

@@ -53,7 +53,7 @@ def remove_repeats(
     overlap and lie in one document, but never cross documents. With ``keep_first`` a string stays
     where it first starts, by id (null first) and offset; otherwise all its occurrences go.
 
-    A null text has no bytes and stays null. Rows equal in id and text are copies that tie for first.
+    A null text has no bytes and stays null. Rows equal in id and text are copies, tied for first.
     ``max_bucket`` is the most pieces in one bucket, and has no effect on the result.
     """
     if min_length < 1:

@@ -21,7 +21,7 @@ UNASSIGNED = -1
 
 @dataclass(frozen=True)
 class SlotMap:
-    """The shard of each slot. The rows of ``spread`` slots are dealt over all slots by their ids."""
+    """The shard of each slot. The rows of ``spread`` slots are dealt over all slots by id."""
 
     version: int
     n_shards: int
@@ -73,8 +73,8 @@ def rebalance(
 ) -> SlotMap:
     """The next version of a map, which gives ``n_shards`` shards nearly equal bytes of ``docs``.
 
-    Nothing moves while every shard is within ``tolerance`` of its share. If a group of copies is too
-    heavy for any balance, its slot is spread. Only rows equal in both id and text cannot be parted.
+    Nothing moves while every shard is within ``tolerance`` of its share. If a group of copies is
+    too heavy for any balance, its slot is spread. Only rows equal in id and text cannot be parted.
     """
     if not 1 <= n_shards <= len(current.shards):
         raise ValueError(f"n_shards must lie between 1 and the {len(current.shards)} slots")
@@ -130,7 +130,7 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str, **columns: str
 def _balanced(
     sizes: Sequence[int], current: Sequence[int], n_shards: int, tolerance: float
 ) -> tuple[int, ...]:
-    """Leave slots where they fit their shard's share. Give the rest to the lightest, large first."""
+    """Leave slots where they fit. Give the rest to the lightest shard, the largest first."""
     share = sum(sizes) / n_shards
     errors = (abs(load - share) for load in _loads(sizes, current, n_shards))
     if max(errors) <= tolerance * share and all(0 <= shard < n_shards for shard in current):
@@ -146,7 +146,7 @@ def _balanced(
     lightest = sorted((load, shard) for shard, load in enumerate(loads))
     for slot in moving:
         load, shard = lightest[0]
-        # Slots that are still empty are dealt in turn, so that later rows do not all join one shard.
+        # Empty slots are dealt in turn, so that later rows do not all join one shard.
         shards[slot] = shard if sizes[slot] else slot % n_shards
         heapq.heapreplace(lightest, (load + sizes[slot], shard))
     return tuple(shards)

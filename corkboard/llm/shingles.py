@@ -34,7 +34,7 @@ class Shingling:
         return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
     def sketch(self, text: bytes, n_trees: int, depth: int) -> tuple[int, bytes, np.ndarray]:
-        """The size and digest of a text's set, and the node it reaches at ``depth`` in each tree."""
+        """The size and digest of a text's set, and its node at ``depth`` in each tree."""
         tokens = self.tokens(text)
         nodes = _mixed(_mixed(np.arange(1, n_trees + 1, dtype=np.uint64)))
         for _ in range(depth):

@@ -1,4 +1,4 @@
-"""The array work behind :mod:`corkboard.llm.repeats`: anchors, suffix arrays and earlier matches."""
+"""The array work behind :mod:`corkboard.llm.repeats`: anchors, suffix order, earlier matches."""
 
 from collections.abc import Callable
 
@@ -31,7 +31,7 @@ def anchored_pieces(text: bytes, length: int) -> dict[str, np.ndarray]:
 def suffix_array(text: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes at ``starts`` by their first ``depth`` bytes, which all must have.
 
-    Returns their order, as indexes into ``starts``, and what each has in common with the one before.
+    Returns their order, as indexes into ``starts``, and what each shares with the one before.
     """
     prefixes = np.ndarray(len(text) - depth + 1, f"V{depth}", text, strides=(1,))[starts]
     order = prefixes.argsort()

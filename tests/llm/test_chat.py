@@ -12,7 +12,7 @@ from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, frame, plan_of
 
 TURN = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
-FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<|im_sep|>", "<", "|", "\\", "\n", "🍵", "$1", "%", " +"]
+FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<|im_sep|>", "$1", *"<|\\\n🍵% +"]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 

@@ -79,7 +79,7 @@ def test_repeated_passages_equal_brute_force(spark, data_dir, docs):
 
 def test_held_out_languages_are_recognised(spark, data_dir, docs):
     rows = sorted(queries.document_languages(spark, data_dir).collect())
-    assert [row.held_out for row in rows] == [zlib.crc32(b"%d" % n) % 4 == 2 for n in docs["doc_id"]]
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     verdicts = zip(rows, docs["lang"], strict=True)
     assert np.mean([row.lang_pred == lang for row, lang in verdicts if row.held_out]) >= 0.97
 
