@@ -22,11 +22,11 @@ def compact_bucket(
     """
     good, bad = object_archive(spark, archive), object_quarantine(spark, quarantine)
     objects = read_bucket(spark, bucket, layout)
-    corrupt = decode_objects(objects).where("is_corrupt").withColumnRenamed("corrupt_record", "body")
+    corrupt = decode_objects(objects).where("is_corrupt")
     side_by_side(
         spark,
         lambda: good.append(decode_objects(good.missing(objects)).where("NOT is_corrupt")),
-        lambda: bad.add(corrupt),
+        lambda: bad.add(corrupt.withColumnRenamed("corrupt_record", "body")),
     )
 
     written = good.read().select("landed_date", "object_key", "unique_id")

@@ -24,7 +24,8 @@ def run_end_to_end(
     Each stage reads what the one before it has stored and can be repeated, so after a stop at any
     point the whole job is simply run again. The later stages take only what is new to them.
     """
-    ledger, landed, served = (join_path(checkpoint, name) for name in ("ledger", "landed", "served"))
+    stages = "ledger", "landed", "served"
+    ledger, landed, served = (join_path(checkpoint, stage) for stage in stages)
     publish_requests(spark, requests, log, join_path(quarantine, "requests"), ledger)
     wait_for(start_landing(spark, log, landing, join_path(quarantine, "messages"), landed))
     wait_for(start_scheduled_refresh(spark, landing, table, rejects, served, "zone", every=None))

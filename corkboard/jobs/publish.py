@@ -56,7 +56,7 @@ def encode_records(records: DataFrame) -> DataFrame:
 
 
 def _publish_valid(requests: DataFrame, log: str, quarantine: str, ledger: str | None) -> None:
-    """Judge each request once. The verdicts go to shared storage, where single columns can be read."""
+    """Judge each request once, into shared storage, from which single columns can be read."""
     spark = requests.sparkSession
     is_accepted = F.col("accepted")
     texts = {

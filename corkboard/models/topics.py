@@ -1,8 +1,8 @@
 """Discovering topics in the pins' text, without labels.
 
 Spherical k-means groups the pins by their words. Every pass reads every pin and every word, and the
-fit ends when the topics stand still. A word then belongs to each topic by the share of its pins that
-lie there, and a pin's mix is the weighted mean of its words.
+fit ends when the topics stand still. A word then belongs to each topic by the share of its pins
+that lie there, and a pin's mix is the weighted mean of its words.
 """
 
 from typing import NamedTuple, TypeVar
@@ -45,7 +45,7 @@ def discover_topics(served: DataFrame, n_topics: int = 24) -> Topics:
     """Find topics in titles and descriptions and apply them to every pin.
 
     A pin's row has its main ``topic`` with that one's ``topic_words``, and its mix of all topics in
-    ``share_0``, ``share_1`` and so on. Only a pin without any word has an even mix and no main topic.
+    ``share_0``, ``share_1`` and so on. A pin without any word has an even mix and no main topic.
     """
     texts, sizes = materialize_measured(
         served.select("unique_id", F.array_distinct(words("title", "description")).alias("words")),
@@ -73,7 +73,8 @@ def discover_topics(served: DataFrame, n_topics: int = 24) -> Topics:
     )
     names = F.get(F.lit([" ".join(topic_words) for topic_words in described]), "topic")
     shares = (F.nvl(F.col("mix")[k], F.lit(1 / n_topics)).alias(f"share_{k}") for k in topics)
-    return Topics(mixes.select("unique_id", "topic", names.alias("topic_words"), *shares), described)
+    rows = mixes.select("unique_id", "topic", names.alias("topic_words"), *shares)
+    return Topics(rows, described)
 
 
 def _weight(n_pins: Numbers, rarity: Numbers) -> Numbers:

@@ -1,7 +1,7 @@
 """For each set, a few others that share at least half of the items the two have together.
 
-Such a Jaccard similarity of 0.5 means ``3 * shared >= size_a + size_b``. The search is exact, by one
-rule for sets of any size (after Xiao et al., "Efficient Similarity Joins", 2008):
+Such a Jaccard similarity of 0.5 means ``3 * shared >= size_a + size_b``. The search is exact, by
+one rule for sets of any size (after Xiao et al., "Efficient Similarity Joins", 2008):
 
 * Equal sets are taken together, and each lists its items rarest first.
 * Two sets meet on the first two items that they share. The position of the second bounds what they
@@ -53,7 +53,7 @@ def similar_sets(rows: DataFrame, n_partners: int, min_size: int = 3) -> DataFra
 
 
 def _offers(sets: DataFrame, n_wanted: int, n_rows: int) -> DataFrame:
-    """For each set's ``leader``, the ``ids`` of similar sets, its own too, until they are enough."""
+    """For each set's ``leader``, the ``ids`` of similar sets, its own too, until enough."""
     entries, measured = materialize_measured(
         _entries(_signatures(sets, n_rows), n_rows), n_slices=F.zeroifnull(F.max("slice") + 1)
     )

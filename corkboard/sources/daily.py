@@ -44,7 +44,7 @@ class DailyTable:
     regroup: bool = True
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """All rows with their day, or those of ``days``. Other days' folders are not even listed."""
+        """All rows with their day, or those of ``days``. Other days are not even listed."""
         schema = self.schema | {self.day: "date"}
         wanted = [self.path] if days is None else map(self._folder, sorted(set(days)))
         folders = [folder for folder in wanted if exists(self.spark, folder)]

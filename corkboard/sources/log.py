@@ -110,8 +110,8 @@ def publish(payloads: DataFrame, location: str, ledger: str | None = None) -> No
 
 def published_messages(spark: SparkSession, path: str) -> DailyTable:
     """The messages that :func:`publish` has written to a folder, each with its ``request_id``."""
-    key = ["request_id"]
-    return DailyTable(spark, path, PUBLISHED_MESSAGE, key, "ingest_ts", "ingest_date", regroup=False)
+    schema, key = PUBLISHED_MESSAGE, ["request_id"]
+    return DailyTable(spark, path, schema, key, "ingest_ts", "ingest_date", regroup=False)
 
 
 def message_table(spark: SparkSession, path: str) -> DailyTable:

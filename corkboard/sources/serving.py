@@ -39,7 +39,7 @@ def with_origin(rows: DataFrame, **columns: str) -> DataFrame:
 class CassandraTable:
     """A serving table in Cassandra, reached through a catalog of the Spark Cassandra Connector.
 
-    A table that exists already may have a ``uuid`` key and lack the origin columns. Where it lacks a
+    An existing table may have a ``uuid`` key and lack the origin columns. Where it lacks a
     pin column, the name in ``other_names`` is used, by default that of the JSON field (``index``).
     It takes one writer at a time.
     """

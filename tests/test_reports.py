@@ -92,7 +92,11 @@ def test_a_version_is_a_run_of_equal_cleaned_records(report):
     versions = report("pin_version_history", pin_records=records)
     assert_rows(
         versions.select("version_no", "title", "valid_from", "valid_to", "n_records"),
-        [(1, "Pin 1", at(0), at(10), 2), (2, None, at(10), at(10), 1), (3, "Pin 1", at(10), None, 1)],
+        [
+            (1, "Pin 1", at(0), at(10), 2),
+            (2, None, at(10), at(10), 1),
+            (3, "Pin 1", at(10), None, 1),
+        ],
     )
 
 
