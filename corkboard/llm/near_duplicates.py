@@ -30,6 +30,9 @@ FIRST_DEPTH = 5
 # In the size of a node, a member counts once more for each time that it has this many shingles.
 SHINGLES_PER_SEAT = 2048
 
+# At its first hub, a text that is near the hub takes up to this many further branches.
+TWIGS = 64
+
 # Each level divides a crowd by about the length of its texts, so this is never reached.
 MAX_LEVELS = 64
 
@@ -121,10 +124,10 @@ def _links(sets: DataFrame, texts: DataFrame, shingling: Shingling, max_node: in
         if crowded.isEmpty():
             in_leaves = _compare_exhaustively(reduce(DataFrame.union, leaves), texts, shingling)
             return reduce(DataFrame.union, links, in_leaves)
-        passed = _pass_hubs(crowded, texts, shingling)
+        passed = _pass_hubs(crowded, texts, shingling, n_twigs=0 if level else TWIGS)
         links.append(passed.select("id", "known_group"))
         children = passed.selectExpr("explode(children) AS node", "id", "known_group", "seats")
-        members = _in_open_nodes(children, max_node)
+        members = _in_open_nodes(children if level else children.distinct(), max_node)
     raise RuntimeError(f"Some nodes are still large after {MAX_LEVELS} levels")
 
 
@@ -132,8 +135,8 @@ def _in_open_nodes(members: DataFrame, max_node: int) -> DataFrame:
     """The members of the nodes that can still yield a link, with ``bundle`` and ``n_hands``.
 
     The trees mostly bring the same documents together. Nodes with the same least member therefore
-    form a bundle, to which each text is sent once; it has one node per tree at most. ``n_hands``
-    says how many tasks a node needs.
+    form a bundle, to which each text is sent once; it has no more nodes than that member has
+    branches. ``n_hands`` says how many tasks a node needs.
     """
     nodes = members.groupBy("node").agg(
         F.min("id").alias("bundle"),
@@ -152,7 +155,9 @@ def _compare_exhaustively(leaves: DataFrame, texts: DataFrame, shingling: Shingl
     )
 
 
-def _pass_hubs(crowded: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:
+def _pass_hubs(
+    crowded: DataFrame, texts: DataFrame, shingling: Shingling, n_twigs: int
+) -> DataFrame:
     """Compare the members of large nodes with their bundle's hub, and give them ``children``."""
     members = crowded.groupBy("bundle", "id").agg(
         F.collect_set("node").alias("nodes"),
@@ -174,7 +179,8 @@ def _pass_hubs(crowded: DataFrame, texts: DataFrame, shingling: Shingling) -> Da
         .selectExpr("bundle", "hub", "explode(hands) AS hand")
     )
     inputs = map(F.col, ["text", "hub.text", "nodes"])
-    outcome = per_row(shingling.pass_hub, "is_linked boolean, children array<long>", *inputs)
+    pass_hub = partial(shingling.pass_hub, n_twigs=n_twigs)
+    outcome = per_row(pass_hub, "is_linked boolean, children array<long>", *inputs)
     return materialize(
         members.join(hubs, ["bundle", "hand"])
         .withColumn("outcome", outcome)

@@ -3,6 +3,7 @@
 A set is the sorted array of the 64-bit hashes of a text's shingles, its tokens.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -10,8 +11,9 @@ from functools import reduce
 import numpy as np
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-# Tokens are worked off in blocks of this many, so that matrices stay small for any text.
+# Tokens and sets are worked off in blocks of this many, so that matrices stay small.
 TOKEN_BLOCK = 2048
+SET_BLOCK = 512
 
 
 @dataclass(frozen=True)
@@ -44,16 +46,13 @@ class Shingling:
     def leaders(self, texts: list[bytes]) -> np.ndarray:
         """Compare all texts with each other. For each, the first that a chain of links reaches."""
         sets = [self.tokens(text) for text in texts]
-        sizes, overlaps = np.array([len(tokens) for tokens in sets]), _overlaps(sets)
-        leaders = np.full(len(sets), -1, np.int32)
-        for leader in range(len(sets)):
-            reached = [leader] if leaders[leader] < 0 else []
-            leaders[reached] = leader
-            while reached:
-                member = reached.pop()
-                is_new = self._are_similar(overlaps[member], sizes[member] + sizes) & (leaders < 0)
-                leaders[is_new] = leader
-                reached.extend(np.flatnonzero(is_new))
+        sizes = np.array([len(tokens) for tokens in sets])
+        leaders = np.arange(len(sets), dtype=np.int32)
+        for member, shared in enumerate(_overlaps(sets)):
+            joined = leaders[self._are_similar(shared, sizes[member] + sizes)]
+            if (joined != leaders[member]).any():
+                joined = np.append(joined, leaders[member])
+                leaders[np.isin(leaders, joined)] = joined.min()
         return leaders
 
     def most_central(self, texts: list[bytes]) -> tuple[float, int]:
@@ -71,14 +70,22 @@ class Shingling:
         slacks = allowance * sizes - (sizes + is_usual.sum() - 2 * n_usual)
         return float(slacks.max()), int(slacks.argmax())
 
-    def pass_hub(self, text: bytes, hub: bytes, nodes: list[int]) -> tuple[bool, np.ndarray]:
-        """Whether a text is similar to the hub, and the children that their differences choose."""
-        own, central = self.tokens(text), self.tokens(hub)
-        differences = np.setxor1d(own, central, assume_unique=True)
-        total = len(own) + len(central)
-        is_similar = self._are_similar((total - len(differences)) // 2, total)
+    def pass_hub(
+        self, text: bytes, hub: bytes, nodes: list[int], n_twigs: int
+    ) -> tuple[bool, np.ndarray]:
+        """Whether a text is similar to the hub, and the children that their differences choose.
+
+        Two texts near the hub may be similar by a few shared tokens that one draw per node would
+        miss. Such a text thus also branches by each of its ``n_twigs`` least tokens of its own.
+        """
+        tokens, central = self.tokens(text), self.tokens(hub)
+        own = np.setdiff1d(tokens, central, assume_unique=True)
+        differences = np.setxor1d(tokens, central, assume_unique=True)
         children = _children(np.array(nodes, np.int64).view(np.uint64), differences)
-        return bool(is_similar), children.view(np.int64)
+        shared, total = len(tokens) - len(own), len(tokens) + len(central)
+        if shared >= self.threshold**3 * (total - shared):
+            children = np.append(children, own[:n_twigs])
+        return bool(self._are_similar(shared, total)), children.view(np.int64)
 
     def _are_similar(self, shared: np.ndarray | int, total: np.ndarray | int) -> np.ndarray:
         shared = np.asarray(shared, np.int64)
@@ -94,20 +101,21 @@ def _children(nodes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return _mixed(nodes ^ reduce(np.minimum, ((multipliers * part).min(axis=1) for part in blocks)))
 
 
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """How many tokens each two different sets share, as a product of incidence matrices."""
+def _overlaps(sets: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each set, how many tokens it shares with each other one: a product of incidences."""
     _, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     is_shared = (counts > 1)[places]
     owners = np.repeat(np.arange(len(sets)), [len(tokens) for tokens in sets])[is_shared]
     columns = ((counts > 1).cumsum() - 1)[places[is_shared]]
     n_columns = int((counts > 1).sum())
-    overlaps = np.zeros((len(sets), len(sets)), np.int32)
-    for start in range(0, n_columns, TOKEN_BLOCK):
-        inside = (columns >= start) & (columns < start + TOKEN_BLOCK)
-        incidence = np.zeros((len(sets), min(TOKEN_BLOCK, n_columns - start)), np.float32)
-        incidence[owners[inside], columns[inside] - start] = 1
-        overlaps += (incidence @ incidence.T).astype(np.int32)
-    return overlaps
+    for first in range(0, len(sets), SET_BLOCK):
+        overlaps = np.zeros((min(SET_BLOCK, len(sets) - first), len(sets)), np.int32)
+        for start in range(0, n_columns, TOKEN_BLOCK):
+            inside = (columns >= start) & (columns < start + TOKEN_BLOCK)
+            incidence = np.zeros((len(sets), min(TOKEN_BLOCK, n_columns - start)), np.float32)
+            incidence[owners[inside], columns[inside] - start] = 1
+            overlaps += (incidence[first : first + SET_BLOCK] @ incidence.T).astype(np.int32)
+        yield from overlaps
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

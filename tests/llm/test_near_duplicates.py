@@ -68,6 +68,13 @@ def test_crowds_beyond_the_size_of_a_node_lose_no_link(spark):
     assert_groups(spark, texts, 0.8, max_node=8)
 
 
+def test_pairs_are_found_inside_a_crowd_that_is_just_below_the_threshold(spark):
+    template = prose(0, 185)
+    texts = [f"{template} {prose(n // 2, 4)} {prose(-n - 1000, 15)}" for n in range(2, 302)]
+    assert len(set(components_by_brute_force(texts, 0.85))) == 150
+    assert_groups(spark, texts, 0.85, max_node=64)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     first, second = prose(1, 50), prose(2, 50)
     rows = [(3, first), (3, first), (4, f"{first} more"), (5, second), (5, None), (6, second)]
