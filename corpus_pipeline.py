@@ -6,8 +6,12 @@ in the shared scratch folder, so a lost executor costs part of one stage and nev
 
 Null and empty texts go in the first stage, but any stage copes with them, as with null ids,
 repeated rows, further columns and empty tables; the operators' docstrings say how.
+
+As a script, it takes the data folder and a new folder for the result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +23,7 @@ from corkboard.llm.language import keep_known_languages, learn_profiles
 from corkboard.llm.near_duplicates import drop_near_duplicates
 from corkboard.llm.queries import read_input
 from corkboard.scratch import materialize, release, short_lived_scratch
+from corkboard.session import open_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +83,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(open_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
