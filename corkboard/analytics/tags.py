@@ -81,7 +81,7 @@ def tag_pairs(served: DataFrame) -> DataFrame:
         n_tags=F.count("*"),
         n_tagged_pins=F.zeroifnull(F.sum("n_leading")),
     )
-    pairs = materialize(_together(served, MIN_PINS_TOGETHER).toDF("tag_a", "tag_b", "n_both"))
+    pairs = materialize(_often_together(served).toDF("tag_a", "tag_b", "n_both"))
     for tag, other, n in ("tag_a", "tag_b", "n_a"), ("tag_b", "tag_a", "n_b"):
         alone = counts.select("tag", "n").toDF(tag, n)
         pairs = join_spread(pairs, alone, on=[tag], spread_by=[other], at_most=overall["n_tags"])
@@ -91,12 +91,13 @@ def tag_pairs(served: DataFrame) -> DataFrame:
 
 def tag_centrality(served: DataFrame) -> DataFrame:
     """Each tag's PageRank in the network of tags that are used together."""
-    return pagerank(both_directions(_together(served, 1))).withColumnRenamed("node", "tag")
+    pairs = count_together(served, tag_set(F.col("tag_list")))
+    return pagerank(both_directions(pairs)).withColumnRenamed("node", "tag")
 
 
 def tag_themes(served: DataFrame) -> DataFrame:
     """Groups of tags that are used with each other more than with the rest."""
-    themes = communities(both_directions(_together(served, MIN_PINS_TOGETHER)))
+    themes = communities(both_directions(_often_together(served)))
     return themes.toDF("tag", "community", "community_size")
 
 
@@ -106,5 +107,13 @@ def pins_with_like_tags(served: DataFrame, n: int = 5, min_tags: int = 3) -> Dat
     return similar_sets(sets, n, min_tags).toDF("unique_id", "related_id", "similarity")
 
 
-def _together(served: DataFrame, min_pins: int) -> DataFrame:
-    return count_together(served, tag_set(F.col("tag_list"))).where(F.col("weight") >= min_pins)
+def _often_together(served: DataFrame) -> DataFrame:
+    """The pairs of tags that enough pins have. A tag with too few pins of its own is not paired."""
+    uses = one_row_per_tag(served.select("unique_id", "tag_list"))
+    common, counted = materialize_measured(
+        uses.groupBy("tag").count().where(F.col("count") >= MIN_PINS_TOGETHER),
+        most=F.zeroifnull(F.max("count")),
+    )
+    kept = join_spread(uses, common, ["tag"], ["unique_id"], at_most=counted["most"])
+    pins = kept.groupBy("unique_id").agg(F.collect_list("tag").alias("tags"))
+    return count_together(pins, F.col("tags")).where(F.col("weight") >= MIN_PINS_TOGETHER)
