@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names that match a glob, last first. Each is fetched from the JVM only when asked for."""
     file_system, location = _locate(spark, pattern)

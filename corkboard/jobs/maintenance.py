@@ -15,13 +15,15 @@ from corkboard.streaming.publish_confirm import confirmations
 from corkboard.streaming.resend_sessions import session_table
 from corkboard.streaming.serving_lookup import marked_records
 
+_by_category = partial(KeyedTable, key=["category"], is_large=False)
+
 # The tables that gain a commit with every run or micro-batch. A stream's goes by its command.
 TABLE_KINDS: dict[str, Callable[[SparkSession, str], Table]] = {
     "serving": serving_folder,
     "bucket": keyed_bucket,
     "ledger": sending_ledger,
-    "stream-count": partial(KeyedTable, schema=totals.CATEGORY_COUNT, key=["category"]),
-    "stream-mean": partial(KeyedTable, schema=totals.CATEGORY_MEAN, key=["category"]),
+    "stream-count": partial(_by_category, schema=totals.CATEGORY_COUNT),
+    "stream-mean": partial(_by_category, schema=totals.CATEGORY_MEAN),
     "stream-windows": partial(KeyedTable, schema=totals.WINDOW_METRICS, key=totals.WINDOW_KEY),
     "stream-totals": pin_shares,
     "stream-sessions": session_table,

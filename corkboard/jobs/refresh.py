@@ -14,7 +14,7 @@ from corkboard.schemas import OBJECT, OBJECT_ORDER, OBJECT_VERSION
 from corkboard.scratch import cached, materialize, short_lived_scratch
 from corkboard.sources.bucket import read_bucket
 from corkboard.sources.daily import DailyTable
-from corkboard.sources.landing import landing_writes, read_landing_zone, standing_writes
+from corkboard.sources.landing import current_objects, landing_writes, read_landing_zone
 from corkboard.sources.parquet import stream_table
 from corkboard.sources.serving import with_origin
 from corkboard.streaming.sinks import for_each_batch, on_each_trigger
@@ -61,7 +61,7 @@ def start_scheduled_refresh(
     """
     if layout == "zone":
         load = partial(_refresh_new_writes, zone=bucket, table=table, rejects=rejects)
-        writes = landing_writes(spark, bucket).stream()
+        writes = landing_writes(spark, bucket).stream().select("object_key", "ingest_ts")
         return for_each_batch(writes, lambda batch, _: load(batch), checkpoint, every)
     if layout == "table":
         pins = _object_pins(stream_table(spark, bucket, OBJECT))
@@ -74,8 +74,8 @@ def start_scheduled_refresh(
 
 
 def _refresh_new_writes(writes: DataFrame, zone: str, table: str, rejects: str) -> None:
-    with cached(writes), cached(standing_writes(writes, zone), eager=True) as standing:
-        load_pins(_zone_pins(standing), table, rejects)
+    with cached(writes), cached(current_objects(writes, zone), eager=True) as objects:
+        load_pins(_zone_pins(objects), table, rejects)
 
 
 def _refresh_new_versions(

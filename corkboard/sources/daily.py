@@ -8,7 +8,7 @@ from secrets import randbits
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.files import exists, join_path
+from corkboard.files import exists, join_path, make_folder
 from corkboard.functions.documents import ASCII_JSON
 from corkboard.operators.narrowing import narrowed
 from corkboard.schemas import Schema, conform, ddl
@@ -66,7 +66,8 @@ class DailyTable:
         return self.read(days).where(_any_of([time.between(*ends) for ends in bounds]))
 
     def stream(self) -> DataFrame:
-        """All rows, without their day, as a stream that follows what is appended."""
+        """All rows, without their day, as a stream that follows what is appended, if only later."""
+        make_folder(self.spark, self.path)
         reader = file_stream(self.spark, self.schema).options(**FORMAT_OPTIONS[self.file_format])
         return reader.option("recursiveFileLookup", True).format(self.file_format).load(self.path)
 

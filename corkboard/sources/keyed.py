@@ -161,12 +161,13 @@ class KeyedTable(Table):
     the whole table every few minutes. An upsert instead stores only its own rows, and readers take
     for each key the row that is first by ``precedence``, or else the one written last.
 
-    A snapshot is bucketed by the first key column, with one bucket per shuffle partition. Readers
-    send the changes to these buckets, so the snapshot itself never moves.
+    The snapshot of a table that ``is_large`` is bucketed by the first key column, with one bucket
+    per shuffle partition. Readers send the changes to these buckets, so the snapshot never moves.
     """
 
     key: Sequence[str]
     precedence: Sequence[Column] = ()
+    is_large: bool = True
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or replace whole rows, at most one per key, and return them as stored."""
@@ -177,7 +178,7 @@ class KeyedTable(Table):
         return self._content(self._live(), keys)
 
     def _n_buckets(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions")) if self.key else 0
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions")) if self.is_large else 0
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
         if not commit.n_buckets:

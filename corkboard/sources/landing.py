@@ -33,13 +33,11 @@ def read_landing_zone(spark: SparkSession, path: str, since: str | None = None)
     return latest(writes, ["object_key"], MESSAGE_ORDER)
 
 
-def standing_writes(writes: DataFrame, path: str) -> DataFrame:
-    """Those of the zone's ``writes`` that no other has overwritten so far, each once.
+def current_objects(writes: DataFrame, path: str) -> DataFrame:
+    """What the zone holds now under the object keys of ``writes``, which are read twice.
 
-    An object key holds its day, so only the days of these writes are searched for later ones.
+    An object key holds its day, so only the days of these writes are searched.
     """
     zone = landing_writes(writes.sparkSession, path)
-    identity = ["object_key", *MESSAGE_ORDER]
-    rivals = narrowed(zone.read(zone.days_of(writes)).select(identity), writes.select("object_key"))
-    own, winners = (latest(rows, ["object_key"], MESSAGE_ORDER) for rows in (writes, rivals))
-    return own.join(winners, identity, "semi")
+    rivals = narrowed(zone.read(zone.days_of(writes)), writes.select("object_key"))
+    return latest(rivals, ["object_key"], MESSAGE_ORDER)

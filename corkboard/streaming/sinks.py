@@ -48,7 +48,7 @@ def emit_changes(
 ) -> StreamingQuery:
     """Deliver the groups of a running aggregate as they change; see :func:`read_changes`."""
     spark = totals.sparkSession
-    table = KeyedTable(spark, sink, dict(totals.dtypes), key)
+    table = KeyedTable(spark, sink, dict(totals.dtypes), key, is_large=large_state)
     store = table.upsert if key else table.replace
     writer = _message_writer(totals, sink) or totals.writeStream.foreachBatch(store)
     return _start(spark, writer.outputMode("update"), checkpoint, every, large_state)
