@@ -93,6 +93,8 @@ def _clustered(texts: DataFrame, n_topics: int, n_pins: int) -> DataFrame:
         k=n_topics,
         predictionCol="topic",
         distanceMeasure="cosine",
+        # Short texts are all about equally far apart, so k-means|| would start a catch-all topic.
+        initMode="random",
         tol=TOLERANCE,
         maxIter=MAX_PASSES,
         seed=0,
