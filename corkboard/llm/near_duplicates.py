@@ -21,7 +21,7 @@ from corkboard.llm.columns import unused_name, utf8
 from corkboard.llm.shingles import Shingling
 from corkboard.llm.workers import per_row
 from corkboard.operators.components import stars
-from corkboard.operators.narrowing import narrowed
+from corkboard.operators.narrowing import broadcast_if_few, narrowed
 from corkboard.scratch import materialize, short_lived_scratch
 
 # Nodes above this depth are never small, so the first steps are taken without counting them.
@@ -114,23 +114,44 @@ def _links(sets: DataFrame, texts: DataFrame, shingling: Shingling, max_node: in
         f"1 + n_shingles DIV {SHINGLES_PER_SEAT} AS seats",
     )
     members = _in_open_nodes(members, max_node)
-    has_words = F.col("text").cast("string").rlike(r"\S")
-    texts = materialize(narrowed(texts, members.select("id")).distinct()).where(has_words)
+    fetched = _fetch_texts(members, texts)
+    leaves = [fetched.selectExpr("0 AS level", "explode(leaf_bundles) AS bundle", "id", "text")]
+    texts = fetched.where("is_crowded").select("id", "text")
 
-    leaves, links = [], []
-    for level in range(MAX_LEVELS):
-        leaves.append(members.where("n_hands = 1").selectExpr(f"{level} AS level", "bundle", "id"))
+    links = []
+    for level in range(1, MAX_LEVELS + 1):
         crowded = members.where("n_hands > 1")
         if crowded.isEmpty():
-            in_leaves = _compare_exhaustively(reduce(DataFrame.union, leaves), texts, shingling)
+            in_leaves = _compare_exhaustively(reduce(DataFrame.unionByName, leaves), shingling)
             return reduce(DataFrame.union, links, in_leaves)
-        passed = _pass_hubs(crowded, texts, shingling, n_twigs=0 if level else TWIGS)
+        passed = _pass_hubs(crowded, texts, shingling, n_twigs=TWIGS if level == 1 else 0)
         links.append(passed.select("id", "known_group"))
         children = passed.selectExpr("explode(children) AS node", "id", "known_group", "seats")
-        members = _in_open_nodes(children if level else children.distinct(), max_node)
+        members = _in_open_nodes(children.distinct() if level == 1 else children, max_node)
+        in_small = members.where("n_hands = 1").selectExpr(f"{level} AS level", "bundle", "id")
+        leaves.append(in_small.distinct().join(texts, "id"))
     raise RuntimeError(f"Some nodes are still large after {MAX_LEVELS} levels")
 
 
+def _fetch_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each member's ``text``, with its ``leaf_bundles`` and whether it ``is_crowded`` anywhere.
+
+    An aggregation stands in for the join, so that repeated rows merge before the shuffle.
+    """
+    has_words = F.col("text").cast("string").rlike(r"\S")
+    wanted = narrowed(texts.where(has_words), members.select("id"))
+    return materialize(
+        wanted.unionByName(members, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.collect_set("text").alias("text"),
+            F.expr("collect_set(bundle) FILTER (WHERE n_hands = 1) AS leaf_bundles"),
+            F.expr("any(n_hands > 1) AS is_crowded"),
+        )
+        .withColumn("text", F.explode("text"))
+    )
+
+
 def _in_open_nodes(members: DataFrame, max_node: int) -> DataFrame:
     """The members of the nodes that can still yield a link, with ``bundle`` and ``n_hands``.
 
@@ -143,12 +164,13 @@ def _in_open_nodes(members: DataFrame, max_node: int) -> DataFrame:
         F.ceil(F.sum("seats") / max_node).alias("n_hands"),
         (F.min("known_group") != F.max("known_group")).alias("is_open"),
     )
-    return materialize(members.join(materialize(nodes.where("is_open").drop("is_open")), "node"))
+    nodes = materialize(nodes.where("is_open").drop("is_open"))
+    return materialize(members.join(broadcast_if_few(nodes, nodes.count()), "node"))
 
 
-def _compare_exhaustively(leaves: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:
+def _compare_exhaustively(leaves: DataFrame, shingling: Shingling) -> DataFrame:
     """Pair each member of a bundle of small nodes with the first member that it is connected to."""
-    bundles = _gathered(leaves.distinct().join(texts, "id"), "level", "bundle")
+    bundles = _gathered(leaves, "level", "bundle")
     leaders = per_row(shingling.leaders, "array<int>", F.col("members.text"))
     return bundles.select(F.col("members.id").alias("ids"), leaders.alias("leaders")).selectExpr(
         "inline(transform(leaders, (leader, member) -> struct(ids[member], ids[leader])))"
