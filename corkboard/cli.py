@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.jobs import derived
-from corkboard.jobs.backfill import backfill
+from corkboard.jobs.backfill import backfill, redrive_rejects
 from corkboard.jobs.compaction import compact_bucket
 from corkboard.jobs.end_to_end import run_end_to_end
+from corkboard.jobs.erasure import erase_pins
 from corkboard.jobs.landing import replay_log, start_landing
 from corkboard.jobs.live_upsert import start_serving_upsert
 from corkboard.jobs.loading import create_serving_table
-from corkboard.jobs.maintenance import TABLE_KINDS, compact_table
+from corkboard.jobs.maintenance import TABLE_KINDS, compact_table, import_table, maintain_table
 from corkboard.jobs.publish import publish_requests, start_publishing
-from corkboard.jobs.refresh import refresh, start_scheduled_refresh
+from corkboard.jobs.refresh import refresh, refresh_existing, start_scheduled_refresh
 from corkboard.plans.catalog import QUERIES
 from corkboard.session import open_session
 from corkboard.sources.bucket import read_inferred
@@ -44,10 +45,15 @@ COMMANDS = {
     "inspect": read_inferred,
     "compact": compact_bucket,
     "create-table": create_serving_table,
+    "import-table": import_table,
     "compact-table": compact_table,
+    "maintain-table": maintain_table,
     "refresh": refresh,
+    "refresh-existing": refresh_existing,
     "scheduled-refresh": start_scheduled_refresh,
     "backfill": backfill,
+    "redrive": redrive_rejects,
+    "erase": erase_pins,
     "end-to-end": run_end_to_end,
     "export": derived.export_serving_table,
     "build-history": derived.build_history,
@@ -76,7 +82,11 @@ _OPTION_HELP = {
     "name": "the query; see the list command",
     "dir": "folder with the five input tables",
     "requests": "Parquet of posted requests",
-    "records": "Parquet of archived records",
+    "records": "archived records: Parquet, or a table of the kind records",
+    "source": "Parquet with the table's columns",
+    "takedowns": "Parquet with the unique_id of each pin to erase",
+    "mapping": "the table's own column names, as FIELD=COLUMN,...",
+    "hours": "how long replaced data stays for readers that still use it",
     "export": "Parquet export of the serving table",
     "log": "folder or kafka://HOST:PORT/TOPIC",
     "landing": "folder of the landing zone",
@@ -102,8 +112,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     command, save = options.pop("command"), options.pop("save", None)
     if command == "list":
+        width = max(map(len, QUERIES))
         for name, query in QUERIES.items():
-            print(f"{name:26}{_summary(query.run)}")
+            print(f"{name:{width}} {_summary(query.run)}")
         return
     if options.get("every") == _ONCE:
         options["every"] = None
@@ -136,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
             text = _OPTION_HELP[parameter.name.rpartition("_")[2]]
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
+                type=float if parameter.annotation is float else str,
                 required=required,
                 default=default,
                 choices=QUERIES if parameter.name == "name" else None,

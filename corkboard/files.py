@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import closing
+from datetime import datetime, timedelta, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 # How Hadoop describes a file, with its name, length and time of change as the groups.
 _FILE_STATUS = r"(?s)/([^/]*); isDirectory=false; length=(\d+);.*? modification_time=(-?\d+);"
 
+# The folders that :func:`make_own_folder` has created, by application and full path.
+_own_folders: set[tuple[str, str]] = set()
+
 
 def join_path(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``."""
@@ -28,6 +32,34 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_own_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that this application, and no later one, may remove again."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+    make_folder(spark, path)
+    _own_folders.add(_ownership(spark, path))
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this application made it with :func:`make_own_folder`, and say if so."""
+    ownership = _ownership(spark, path)
+    if ownership not in _own_folders:
+        return False
+    file_system, location = _locate(spark, path)
+    if not file_system.delete(location, True) and file_system.exists(location):
+        raise OSError(f"Could not remove {path}")
+    _own_folders.discard(ownership)
+    return True
+
+
+def age(spark: SparkSession, path: str) -> timedelta:
+    """How long ago a file was written. Zero if the file system's clock is ahead."""
+    file_system, location = _locate(spark, path)
+    seconds = file_system.getFileStatus(location).getModificationTime() / 1000
+    written = datetime.fromtimestamp(seconds, timezone.utc)
+    return max(datetime.now(timezone.utc) - written, timedelta(0))
+
+
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names that match a glob, last first. Each is fetched from the JVM only when asked for."""
     file_system, location = _locate(spark, pattern)
@@ -91,6 +123,10 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+def _ownership(spark: SparkSession, path: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, full_path(spark, path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,8 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_UUID_GROUPS = [rf"\p{{XDigit}}{{{width}}}" for width in (8, 4, 4, 4, 12)]
+
 # \z, unlike $, does not tolerate a final line break.
-_UUID = r"^\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
+_UUID = rf"^{'-'.join(_UUID_GROUPS)}\z"
+_BARE_UUID = rf"^({')('.join(_UUID_GROUPS)})\z"
+
+# A lookahead consumes nothing, so it also finds a UUID that begins within another.
+_INNER_UUID = rf"(?=({'-'.join(_UUID_GROUPS)}))"
+_UUID_DECORATION = r"[ \t\r\n{}-]"
 
 OBJECT_SUFFIX = ".json"
 
@@ -22,6 +29,18 @@ def pin_key(unique_id: Column) -> Column:
     return F.when(is_uuid(unique_id), F.lower(unique_id))
 
 
+def repaired_key(unique_id: Column) -> Column:
+    """The key for an id of 32 hex digits among white space, braces and hyphens, or else null."""
+    digits = F.regexp_replace(unique_id, _UUID_DECORATION, "")
+    hyphenated = F.regexp_replace(digits, _BARE_UUID, "$1-$2-$3-$4-$5")
+    return F.when(digits.rlike(_BARE_UUID), F.lower(hyphenated))
+
+
+def keys_within(text: Column) -> Column:
+    """The keys of all UUIDs that occur anywhere in a text, joined by commas. Empty for null."""
+    return F.lower(F.concat_ws(",", F.regexp_extract_all(text, F.lit(_INNER_UUID), 1)))
+
+
 def landing_key(pin_index: Column, time: Column) -> Column:
     """The object name ``{index}_{YYYY-MM-DD}.json``, or null without an index.
 

@@ -1,13 +1,15 @@
-"""From the record archive to the serving table."""
+"""From the record archive, and from the rejects table, to the serving table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corkboard.functions.keys import repaired_key
+from corkboard.jobs.loading import record_origin
 from corkboard.operators.pins import current_pins, unkeyed
-from corkboard.schemas import PIN_FIELDS, RECORD
+from corkboard.schemas import PIN_FIELDS
 from corkboard.session import side_by_side
-from corkboard.sources.parquet import read_table
-from corkboard.sources.serving import ORIGIN, rejects_table, serving_folder, with_origin
+from corkboard.sources.archive import read_records
+from corkboard.sources.serving import ORIGIN, rejects_table, serving_folder
 
 
 def backfill(spark: SparkSession, records: str, table: str, rejects: str) -> DataFrame:
@@ -19,37 +21,56 @@ def backfill(spark: SparkSession, records: str, table: str, rejects: str) -> Dat
     """
     target = serving_folder(spark, table)
     before = target.read()
-    winners = _record_origin(current_pins(read_table(spark, records, RECORD)))
+    winners = record_origin(current_pins(read_records(spark, records)))
     incoming, _ = side_by_side(
         spark, lambda: target.upsert(winners), lambda: reject_bad_keys(spark, records, rejects)
     )
-    return _with_action(before, incoming)
+    action = (
+        F.when(F.isnull("new"), "kept")
+        .when(F.isnull("old"), "inserted")
+        .when(F.col("now.pin") == F.col("old.pin"), "unchanged")
+        .otherwise("updated")
+    )
+    return _versions(before, incoming).select("now.pin.*", action.alias("action"))
 
 
 def reject_bad_keys(spark: SparkSession, records: str, rejects: str) -> None:
     """Copy the archived records whose id is no UUID to the rejects table, each once."""
-    rows = _record_origin(unkeyed(read_table(spark, records, RECORD)).distinct())
+    rows = record_origin(unkeyed(read_records(spark, records)).distinct())
     rejects_table(spark, rejects).add(rows.withColumn("corrupt_record", F.lit(None)))
 
 
-def _record_origin(records: DataFrame) -> DataFrame:
-    return with_origin(records, source_ts="ingest_ts", source_position="seq")
+def redrive_rejects(spark: SparkSession, rejects: str, table: str) -> DataFrame:
+    """Serve the rejected rows whose id is only a misspelt UUID, and keep the others rejected.
+
+    A repaired row keeps its origin, so it never replaces a newer one. It leaves the rejects only
+    once it is served, so a stopped run loses nothing. Nothing else may write to either table
+    meanwhile, and ``table`` must be a folder.
+
+    The report has every served pin with its ``seq`` or log offset, and its ``action``: inserted,
+    replaced or kept.
+    """
+    held, target = rejects_table(spark, rejects), serving_folder(spark, table)
+    if not held.exists():
+        raise FileNotFoundError(f"There is no rejects table at {rejects}")
+    rejected, before = held.read(), target.read()
+    key = repaired_key(F.col("unique_id"))
+    incoming = target.upsert(current_pins(rejected.withColumn("unique_id", key), list(ORIGIN)))
+    if not incoming.isEmpty():
+        held.replace(rejected.where(key.isNull()))
+    held.expire()
 
+    is_newer = F.col("new.origin") > F.col("old.origin")
+    action = F.when(F.isnull("old"), "inserted").when(is_newer, "replaced").otherwise("kept")
+    seq = F.col("now.origin.source_position").alias("seq")
+    return _versions(before, incoming).select("now.pin.*", seq, action.alias("action"))
 
-def _with_action(before: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The table after an upsert, from one join of its earlier state with the rows as stored."""
+
+def _versions(before: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each pin's ``old`` and ``new`` version in an upsert, and the one that is served ``now``."""
     version = F.struct(F.struct(*ORIGIN).alias("origin"), F.struct(*PIN_FIELDS).alias("pin"))
     old = before.select("unique_id", version.alias("old"))
     new = incoming.select("unique_id", version.alias("new"))
     is_replaced = F.isnull("old") | (F.col("new.origin") >= F.col("old.origin"))
-    action = (
-        F.when(F.isnull("new"), "kept")
-        .when(F.isnull("old"), "inserted")
-        .when(F.col("pin") == F.col("old.pin"), "unchanged")
-        .otherwise("updated")
-    )
-    return (
-        old.join(new, "unique_id", "full")
-        .withColumn("pin", F.when(is_replaced, F.col("new.pin")).otherwise(F.col("old.pin")))
-        .select("pin.*", action.alias("action"))
-    )
+    now = F.when(is_replaced, F.col("new")).otherwise(F.col("old"))
+    return old.join(new, "unique_id", "full").withColumn("now", now)

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 from corkboard.analytics import history, tags, trends
-from corkboard.schemas import EXPORTED_PIN, RECORD, conform
+from corkboard.schemas import EXPORTED_PIN, conform
+from corkboard.sources.archive import read_records
 from corkboard.sources.keyed import Table
 from corkboard.sources.parquet import read_table
 from corkboard.sources.serving import serving_table
@@ -24,7 +25,7 @@ def history_table(spark: SparkSession, path: str) -> Table:
 
 def build_history(spark: SparkSession, records: str, table: str) -> None:
     """Rebuild the table of every version of each pin, with the time it was valid."""
-    history_table(spark, table).replace(history.versions(read_table(spark, records, RECORD)))
+    history_table(spark, table).replace(history.versions(read_records(spark, records)))
 
 
 def tag_table(spark: SparkSession, path: str) -> Table:
@@ -50,5 +51,5 @@ def update_pin_sketches(spark: SparkSession, records: str, table: str) -> None:
     Only new records have to be given. Late ones, and those given before, do no harm.
     """
     summaries = sketch_table(spark, table)
-    new = trends.daily_pin_sketches(read_table(spark, records, RECORD))
+    new = trends.daily_pin_sketches(read_records(spark, records))
     summaries.replace(trends.merged_sketches(new.unionByName(summaries.read())))

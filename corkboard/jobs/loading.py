@@ -10,7 +10,13 @@ from corkboard.schemas import EXPORTED_PIN
 from corkboard.scratch import cached
 from corkboard.session import side_by_side
 from corkboard.sources.parquet import read_table
-from corkboard.sources.serving import ORIGIN, rejects_table, serving_table, with_origin
+from corkboard.sources.serving import (
+    ORIGIN,
+    ServingTable,
+    rejects_table,
+    serving_table,
+    with_origin,
+)
 from corkboard.streaming.sinks import for_each_batch
 
 
@@ -26,17 +32,18 @@ def create_serving_table(spark: SparkSession, table: str, export: str | None = N
     serving_table(spark, table).create(rows)
 
 
-def load_pins(pins: DataFrame, table: str, rejects: str) -> None:
+def load_pins(pins: DataFrame, table: str | ServingTable, rejects: str) -> None:
     """Upsert each pin's newest row, cleaned, and set aside the rows that have no key.
 
     ``pins`` holds decoded raw pins with their origin. It may be of any size, so each write scans
     it anew. An absent table is created. Neither write has any effect when it is repeated.
     """
     spark = pins.sparkSession
+    target = serving_table(spark, table) if isinstance(table, str) else table
     reason = F.when(F.col("is_corrupt"), "corrupt").otherwise(F.col("reason"))
     side_by_side(
         spark,
-        lambda: serving_table(spark, table).upsert(current_pins(pins, list(ORIGIN))),
+        lambda: target.upsert(current_pins(pins, list(ORIGIN))),
         lambda: rejects_table(spark, rejects).add(unkeyed(pins).withColumn("reason", reason)),
     )
 
@@ -53,6 +60,11 @@ def start_loading(
     return for_each_batch(pins, load, checkpoint, every)
 
 
+def record_origin(records: DataFrame) -> DataFrame:
+    """Archived records, with their time and arrival number as their origin."""
+    return with_origin(records, source_ts="ingest_ts", source_position="seq")
+
+
 def message_origin(pins: DataFrame) -> DataFrame:
     """Pins from the log, with their place in it as their origin."""
     return with_origin(

@@ -1,14 +1,16 @@
-"""Folding a table's many small commits into one snapshot, on a schedule of its own."""
+"""Starting tables, folding their many small commits and expiring what that replaces."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corkboard.sources.archive import cleaned_archive, raw_archive
 from corkboard.sources.bucket import keyed_bucket
 from corkboard.sources.keyed import KeyedTable, Table
 from corkboard.sources.log import sending_ledger
-from corkboard.sources.serving import serving_folder
+from corkboard.sources.serving import existing_folder, rejects_table, serving_folder
 from corkboard.streaming import totals
 from corkboard.streaming.current_totals import pin_shares
 from corkboard.streaming.publish_confirm import confirmations
@@ -20,7 +22,11 @@ _by_category = partial(KeyedTable, key=["category"], is_large=False)
 # The tables that gain a commit with every run or micro-batch. A stream's goes by its command.
 TABLE_KINDS: dict[str, Callable[[SparkSession, str], Table]] = {
     "serving": serving_folder,
+    "existing": existing_folder,
+    "rejects": rejects_table,
     "bucket": keyed_bucket,
+    "records": raw_archive,
+    "cleaned-records": cleaned_archive,
     "ledger": sending_ledger,
     "stream-count": partial(_by_category, schema=totals.CATEGORY_COUNT),
     "stream-mean": partial(_by_category, schema=totals.CATEGORY_MEAN),
@@ -32,19 +38,54 @@ TABLE_KINDS: dict[str, Callable[[SparkSession, str], Table]] = {
 }
 
 
+def open_table(spark: SparkSession, path: str, kind: str) -> Table:
+    """The table in a folder, which must have its kind's columns, so that a rewrite loses none."""
+    target = _of_kind(spark, path, kind)
+    if not target.exists():
+        raise FileNotFoundError(f"There is no {kind} table at {path}")
+    if list(target.stored_schema()) != list(target.schema):
+        raise ValueError(f"The table at {path} does not have the columns of a {kind} table")
+    return target
+
+
+def import_table(spark: SparkSession, source: str, table: str, kind: str) -> None:
+    """Start a table, such as a bucket or a record archive, as a copy of plain Parquet.
+
+    A table that exists stays as it is, and so does the source.
+    """
+    _of_kind(spark, table, kind).create(spark.read.parquet(source))
+
+
 def compact_table(spark: SparkSession, table: str, kind: str = "serving") -> DataFrame:
     """Fold a table's commits into one snapshot, and list the folders that this makes obsolete.
 
     For a stream, ``table`` is its sink or output folder. The table's writer may keep running. The
     listed folders are not removed, since a reader may still be using them.
     """
-    if kind not in TABLE_KINDS:
-        raise ValueError(f"A table's kind is one of {', '.join(TABLE_KINDS)}, not {kind!r}")
-    target = TABLE_KINDS[kind](spark, table)
-    if not target.exists():
-        raise FileNotFoundError(f"There is no {kind} table at {table}")
-    if files := target.read().inputFiles():
-        if spark.read.parquet(files[0]).columns != list(target.schema):
-            raise ValueError(f"The table at {table} does not have the columns of a {kind} table")
+    target = open_table(spark, table, kind)
     target.compact()
     return spark.createDataFrame(zip(target.expired_folders()), "expired_folder string")
+
+
+def maintain_table(
+    spark: SparkSession, table: str, kind: str = "serving", retention_hours: float = 24
+) -> DataFrame:
+    """Compact a table and expire the data that was replaced at least the retention period ago.
+
+    The period should outlast the table's slowest reader. Its writer may keep running. The report
+    gives each replaced folder's ``outcome``: retained for now, removed, or left to the owner.
+    Only folders that this application wrote are removed. Those of earlier runs are for the owner
+    to remove, and are reported until then.
+    """
+    if retention_hours < 0:
+        raise ValueError("The retention period cannot be negative")
+    target = open_table(spark, table, kind)
+    target.compact()
+    outcomes = target.expire(timedelta(hours=retention_hours))
+    return spark.createDataFrame(outcomes.items(), "folder string, outcome string")
+
+
+def _of_kind(spark: SparkSession, path: str, kind: str) -> Table:
+    if kind not in TABLE_KINDS:
+        raise ValueError(f"A table's kind is one of {', '.join(TABLE_KINDS)}, not {kind!r}")
+    return TABLE_KINDS[kind](spark, path)

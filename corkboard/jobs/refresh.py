@@ -10,13 +10,13 @@ from corkboard.files import join_path
 from corkboard.jobs.loading import load_pins, message_origin, start_loading
 from corkboard.operators.decoding import decode_objects
 from corkboard.operators.narrowing import narrowed
-from corkboard.schemas import OBJECT, OBJECT_ORDER, OBJECT_VERSION
+from corkboard.schemas import OBJECT, OBJECT_ORDER, OBJECT_VERSION, PIN_FIELDS
 from corkboard.scratch import cached, materialize, short_lived_scratch
 from corkboard.sources.bucket import read_bucket
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.landing import current_objects, landing_writes, read_landing_zone
 from corkboard.sources.parquet import stream_table
-from corkboard.sources.serving import with_origin
+from corkboard.sources.serving import existing_table, with_origin
 from corkboard.streaming.sinks import for_each_batch, on_each_trigger
 
 REFRESH_INTERVAL = "5 minutes"
@@ -35,11 +35,25 @@ def refresh(
     ``layout`` is one of a bucket's (table, files, keyed) or ``zone`` for a landing zone. ``since``
     leaves out what landed before that UTC time. An absent table is created.
     """
-    if layout == "zone":
-        pins = _zone_pins(read_landing_zone(spark, bucket, since))
-    else:
-        pins = _object_pins(read_bucket(spark, bucket, layout, since))
-    load_pins(pins, table, rejects)
+    load_pins(_landed_pins(spark, bucket, layout, since), table, rejects)
+
+
+def refresh_existing(
+    spark: SparkSession,
+    bucket: str,
+    table: str,
+    rejects: str,
+    mapping: str = "pin_index=index",
+    layout: str = "table",
+) -> None:
+    """Refresh a serving table that exists already, and leave its columns as they are.
+
+    ``mapping`` names, as ``field=column,...``, the columns of the pin fields whose own names the
+    table lacks. A number that does not fit its column is stored as null. Without origin columns
+    the table cannot tell which row is newer, so each pin's newest object in the bucket wins.
+    """
+    target = existing_table(spark, table, _parse_mapping(mapping))
+    load_pins(_landed_pins(spark, bucket, layout), target, rejects)
 
 
 def start_scheduled_refresh(
@@ -93,6 +107,21 @@ def _refresh_new_versions(
             ledger.append(new)
 
 
+def _parse_mapping(mapping: str) -> dict[str, str]:
+    pairs = [[name.strip() for name in pair.split("=")] for pair in mapping.split(",") if pair]
+    if not all(len(pair) == 2 and pair[0] in PIN_FIELDS for pair in pairs):
+        raise ValueError(f"Expected pairs of a pin field and a column, got {mapping!r}")
+    return dict(pairs)
+
+
+def _landed_pins(
+    spark: SparkSession, bucket: str, layout: str, since: str | None = None
+) -> DataFrame:
+    if layout == "zone":
+        return _zone_pins(read_landing_zone(spark, bucket, since))
+    return _object_pins(read_bucket(spark, bucket, layout, since))
+
+
 def _zone_pins(landed: DataFrame) -> DataFrame:
     intact = {"is_corrupt": F.lit(False), "corrupt_record": F.lit(None).cast("string")}
     return message_origin(landed).withColumns(intact)

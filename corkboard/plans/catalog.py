@@ -17,6 +17,7 @@ from corkboard.plans import (
     streams,
     tags,
     trends,
+    upkeep,
 )
 
 
@@ -27,7 +28,19 @@ class Query(NamedTuple):
     sql: str | None
 
 
-_MODULES = (ingest, landing, cleaning, serving, categories, trends, tags, media, streams, models)
+_MODULES = (
+    ingest,
+    landing,
+    cleaning,
+    serving,
+    upkeep,
+    categories,
+    trends,
+    tags,
+    media,
+    streams,
+    models,
+)
 
 QUERIES = {
     name: Query(function, getattr(module, f"{name.upper()}_SQL", None))

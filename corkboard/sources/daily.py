@@ -13,7 +13,7 @@ from corkboard.functions.documents import ASCII_JSON
 from corkboard.operators.narrowing import narrowed
 from corkboard.schemas import Schema, conform, ddl
 from corkboard.scratch import materialize, short_lived_scratch
-from corkboard.sources.parquet import file_stream, no_rows
+from corkboard.sources.parquet import MARK_SUCCESS, file_stream, no_rows
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -106,7 +106,7 @@ class DailyTable:
         (
             dated.write.mode("append")
             .partitionBy(self.day)
-            .options(**FORMAT_OPTIONS[self.file_format])
+            .options(**FORMAT_OPTIONS[self.file_format], **MARK_SUCCESS)
             .option(_STAGING_OPTION, randbits(31))
             .format(self.file_format)
             .save(self.path)

@@ -1,29 +1,50 @@
 """Parquet tables that change in whole steps, with or without a primary key.
 
 Every write goes to a new numbered partition, a commit, and counts once Spark has put its
-``_SUCCESS`` marker there. Nothing is overwritten or removed, so a failed write leaves the table as
-it was, and a DataFrame keeps showing the table as it stood when it was read. A table takes one
-writer at a time, and beside that one compaction.
+``_SUCCESS`` marker there. Nothing is overwritten, so a failed write leaves the table as it was, and
+a DataFrame keeps showing the table as it stood when it was read, until that state expires. A table
+takes one writer at a time, and beside that one compaction.
 """
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.files import exists, full_path, join_path, names_descending
+from corkboard.files import (
+    age,
+    exists,
+    full_path,
+    join_path,
+    make_own_folder,
+    names_descending,
+    read_file,
+    remove_if_own,
+    write_file,
+)
 from corkboard.operators.ranking import first
 from corkboard.schemas import Schema, conform, ddl
-from corkboard.sources.parquet import no_rows
+from corkboard.sources.daily import DailyTable
+from corkboard.sources.parquet import MARK_SUCCESS, no_rows
+
+# What expiry does with a folder that the table no longer needs.
+RETAINED = "retained"
+REMOVED = "removed"
+LEFT_TO_OWNER = "left to owner"
 
 _COMMIT = "commit"
 _COMMIT_NAME = re.compile(rf"{_COMMIT}=(\d+)(?:\.(\d+))?-([a-z]+)(\d*)(?:-(\d+))?")
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+# An empty bucketed snapshot has no Parquet file that could tell its columns.
+_SCHEMA_FILE = "_schema.json"
+_MAX_SCHEMA_BYTES = 2**20
 
 # A snapshot holds the whole table; changes add to what came before.
 _SNAPSHOT = "snapshot"
@@ -86,6 +107,16 @@ class Table:
         """The table as it stands now."""
         return self._content(self._live())
 
+    def stored_schema(self) -> Schema:
+        """The columns that the newest write stored, whatever ``schema`` says."""
+        newest = self._newest()
+        if newest is None:
+            raise FileNotFoundError(f"There is no table at {self.path}")
+        note = join_path(self._folder(newest), _SCHEMA_FILE)
+        if exists(self.spark, note):
+            return json.loads(read_file(self.spark, note, _MAX_SCHEMA_BYTES))
+        return dict(self.spark.read.parquet(self._folder(newest)).dtypes)
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether the newest write came from this micro-batch."""
         newest = self._newest()
@@ -99,25 +130,55 @@ class Table:
             tried = next(commit.revision for commit in self._commits() if commit.number == number)
             folded = _Commit(number, tried + 1, _SNAPSHOT, self._n_buckets(), batch_id)
             rows = self._content(live)
+            make_own_folder(self.spark, self._folder(folded))
             self._write(rows if folded.n_buckets else rows.hint("rebalance"), folded)
 
     def expired_folders(self) -> list[str]:
-        """The folders that a later snapshot has replaced, for the owner of the table to remove."""
-        oldest_needed = min((commit.name for commit in self._live()), default="")
-        return [self._folder(commit) for commit in self._commits() if commit.name < oldest_needed]
+        """The folders that a later snapshot has replaced."""
+        return [folder for folder, _ in self._replaced()]
+
+    def expire(self, retention: timedelta = timedelta(0)) -> dict[str, str]:
+        """Give up the folders that were replaced ``retention`` ago, and say what became of each.
+
+        Only a folder that this application wrote is removed. Any other is left to the table's
+        owner, who can remove it without changing what the table holds.
+        """
+        outcomes = {}
+        for folder, unused_for in list(self._replaced()):
+            if unused_for < retention:
+                outcomes[folder] = RETAINED
+            else:
+                outcomes[folder] = REMOVED if remove_if_own(self.spark, folder) else LEFT_TO_OWNER
+        return outcomes
+
+    def is_compact(self) -> bool:
+        """Whether a snapshot has replaced all other writes, unfinished ones included."""
+        last = next(self._commits(), None)
+        return last is not None and last.kind == _SNAPSHOT and self._is_finished(last)
+
+    def _replaced(self) -> Iterator[tuple[str, timedelta]]:
+        """Each folder that lies before a finished snapshot, and the age of the next such one."""
+        unused_for = None
+        for commit in self._commits():
+            if unused_for is not None:
+                yield self._folder(commit), unused_for
+            if commit.kind == _SNAPSHOT and self._is_finished(commit):
+                unused_for = age(self.spark, self._marker(commit))
 
     def _commit(self, rows: DataFrame, kind: str, batch_id: int | None) -> _Commit:
         newest = next(self._commits(), None)
         n_buckets = self._n_buckets() if kind == _SNAPSHOT else 0
         commit = _Commit(newest.number + 1 if newest else 1, 0, kind, n_buckets, batch_id)
-        self._write(conform(rows, self.schema), commit)
+        rows = conform(rows, self.schema)
+        make_own_folder(self.spark, self._folder(commit))
+        self._write(rows, commit)
         return commit
 
     def _n_buckets(self) -> int:
         return 0
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        rows.write.options(**_MARK_SUCCESS).parquet(self._folder(commit))
+        rows.write.mode("append").options(**MARK_SUCCESS).parquet(self._folder(commit))
 
     def _content(self, live: Sequence[_Commit]) -> DataFrame:
         return self._scan(live).drop(_COMMIT)
@@ -128,7 +189,10 @@ class Table:
         return map(_Commit.from_name, names)
 
     def _is_finished(self, commit: _Commit) -> bool:
-        return exists(self.spark, join_path(self._folder(commit), "_SUCCESS"))
+        return exists(self.spark, self._marker(commit))
+
+    def _marker(self, commit: _Commit) -> str:
+        return join_path(self._folder(commit), "_SUCCESS")
 
     def _newest(self) -> _Commit | None:
         return next(filter(self._is_finished, self._commits()), None)
@@ -153,6 +217,48 @@ class Table:
         return join_path(self.path, commit.name)
 
 
+@dataclass(frozen=True)
+class ReplaceableDailyTable(Table):
+    """A table whose snapshot is a :class:`DailyTable`, which grows in place until it is replaced.
+
+    Adding rows makes no commit and reads only the days concerned, so it needs no compaction.
+    """
+
+    key: Sequence[str]
+    time: str
+    day: str
+
+    def add(self, rows: DataFrame) -> None:
+        """Store the rows whose key is not there yet."""
+        if newest := self._newest():
+            self._days(newest).add(rows)
+        else:
+            self.replace(rows)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Like :meth:`add`. The keys make a repeated batch harmless, so its id is not kept."""
+        self.add(rows)
+        return conform(rows, self.schema)
+
+    def stored_schema(self) -> Schema:
+        """The columns that the files hold, or ``schema`` while there are none."""
+        if self.exists() and not self.read().inputFiles():
+            return self.schema
+        return {name: kind for name, kind in super().stored_schema().items() if name != self.day}
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        self._days(commit).append(rows)
+
+    def _content(self, live: Sequence[_Commit]) -> DataFrame:
+        if not live:
+            return no_rows(self.spark, self.schema | {self.day: "date"})
+        return self._days(live[0]).read()
+
+    def _days(self, commit: _Commit) -> DailyTable:
+        folder = self._folder(commit)
+        return DailyTable(self.spark, folder, self.schema, self.key, self.time, self.day)
+
+
 @dataclass(frozen=True)
 class KeyedTable(Table):
     """A table with one row per ``key``.
@@ -184,10 +290,14 @@ class KeyedTable(Table):
         if not commit.n_buckets:
             super()._write(rows, commit)
             return
+        folder = full_path(self.spark, self._folder(commit))
         writer = rows.repartition(commit.n_buckets, self.key[0]).write.format("parquet")
-        writer.options(path=full_path(self.spark, self._folder(commit)), **_MARK_SUCCESS)
+        writer.options(path=folder, **MARK_SUCCESS)
         with self._catalog_name() as name:
             writer.bucketBy(commit.n_buckets, self.key[0]).saveAsTable(name)
+        if not any(names_descending(self.spark, join_path(folder, "part-*"))):
+            note = json.dumps(self.schema).encode()
+            write_file(self.spark, join_path(folder, _SCHEMA_FILE), note)
 
     def _content(self, live: Sequence[_Commit], keys: DataFrame | None = None) -> DataFrame:
         if not live or (len(live) == 1 and keys is None):

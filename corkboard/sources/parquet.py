@@ -9,6 +9,9 @@ from corkboard.schemas import Schema, ddl
 BATCH_BYTES_SETTING = "spark.corkboard.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES_PER_CORE = 512 * 2**20
 
+# Has a finished write leave a ``_SUCCESS`` file, even where the cluster's default is not to.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 # Spark skips files that are a week older than the newest it has seen. Late files must count.
 _ANY_AGE = "36500d"
 

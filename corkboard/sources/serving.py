@@ -1,15 +1,14 @@
 """The serving table, which has one cleaned row per pin, and the table of rows it cannot take."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.schemas import CLEAN_PIN, JSON_NAMES, RAW_PIN, Schema, conform, ddl
 from corkboard.scratch import materialize, short_lived_scratch
-from corkboard.sources.daily import DailyTable
-from corkboard.sources.keyed import KeyedTable
+from corkboard.sources.keyed import KeyedTable, ReplaceableDailyTable, Table
 
 # Where a row came from. Of two rows of one pin, the one with the greater origin is served, so
 # every job can write to the same table and a late or repeated write does no harm.
@@ -35,13 +34,46 @@ def with_origin(rows: DataFrame, **columns: str) -> DataFrame:
     )
 
 
+def stored_names(stored: Schema, other_names: Mapping[str, str]) -> dict[str, str]:
+    """What a table with the ``stored`` columns calls each pin field, and its origin if it has one.
+
+    Where it lacks a field's own name, it must have the one in ``other_names``.
+    """
+    names = {name: name if name in stored else other_names.get(name) for name in CLEAN_PIN}
+    if absent := [name for name, column in names.items() if column not in stored]:
+        raise ValueError(f"The table has no column for {', '.join(absent)}")
+    if len(set(names.values())) < len(names):
+        raise ValueError("Two pin fields are mapped to one column")
+    return names | {name: name for name in ORIGIN if ORIGIN.keys() <= stored.keys()}
+
+
+def fitted(rows: DataFrame, stored: Schema, other_names: Mapping[str, str]) -> DataFrame:
+    """Served pins under a table's own names and types. A value that does not fit is null."""
+    names = stored_names(stored, other_names).items()
+    return rows.select(*(F.col(name).try_cast(stored[own]).alias(own) for name, own in names))
+
+
+@dataclass(frozen=True)
+class FittedFolder:
+    """A serving table in a folder that keeps the columns with which it was created."""
+
+    table: KeyedTable
+    other_names: Mapping[str, str]
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert or replace whole rows. A column that stands for no pin field becomes null."""
+        known = fitted(rows, self.table.schema, self.other_names)
+        others = (F.lit(None).alias(name) for name in self.table.schema.keys() - set(known.columns))
+        return self.table.upsert(known.select("*", *others))
+
+
 @dataclass(frozen=True)
 class CassandraTable:
     """A serving table in Cassandra, reached through a catalog of the Spark Cassandra Connector.
 
-    An existing table may have a ``uuid`` key and lack the origin columns. Where it lacks a
-    pin column, the name in ``other_names`` is used, by default that of the JSON field (``index``).
-    It takes one writer at a time.
+    An existing table may have a ``uuid`` key and narrower numbers, and lack the origin columns.
+    Where it lacks a pin column, the name in ``other_names`` is used, by default that of the JSON
+    field (``index``). It takes one writer at a time.
     """
 
     spark: SparkSession
@@ -69,7 +101,7 @@ class CassandraTable:
         if rows is not None:
             with short_lived_scratch():
                 incoming = materialize(conform(rows, SERVED_PIN))
-                self._write(self._as_stored(self._newer(incoming)))
+                self._write(fitted(self._newer(incoming), self.stored_schema(), self.other_names))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace whole rows, at most one per pin, unless a greater origin is stored.
@@ -82,15 +114,13 @@ class CassandraTable:
 
     def read(self) -> DataFrame:
         """The table as it stands when the result is computed."""
-        names = self._stored_names()
+        names = stored_names(self.stored_schema(), self.other_names)
         values = (F.col(names[name]) if name in names else F.lit(None) for name in SERVED_PIN)
         return conform(self._scan().select(*values).toDF(*SERVED_PIN), SERVED_PIN)
 
-    def _stored_names(self) -> dict[str, str]:
-        """For each column that the table has, what it is called there."""
-        present = self._scan().columns
-        names = {name: name if name in present else self.other_names[name] for name in CLEAN_PIN}
-        return names | {name: name for name in ORIGIN if ORIGIN.keys() <= set(present)}
+    def stored_schema(self) -> Schema:
+        """The columns that the table has."""
+        return dict(self._scan().dtypes)
 
     def _newer(self, rows: DataFrame) -> DataFrame:
         """The rows that beat what is stored. The connector runs an inner join as key lookups."""
@@ -99,10 +129,6 @@ class CassandraTable:
         beaten = rows.join(stored, "unique_id").where(origin <= F.col("stored"))
         return rows.join(materialize(beaten.select("unique_id")), "unique_id", "anti")
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        names = self._stored_names()
-        return rows.select(*names).toDF(*names.values())
-
     def _scan(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -110,6 +136,9 @@ class CassandraTable:
         rows.writeTo(self.name).append()
 
 
+ServingTable = KeyedTable | FittedFolder | CassandraTable
+
+
 def serving_table(spark: SparkSession, location: str) -> KeyedTable | CassandraTable:
     """The serving table in a Parquet folder, or at ``cassandra://CATALOG/KEYSPACE/TABLE``."""
     if not location.startswith(_CASSANDRA_SCHEME):
@@ -125,6 +154,29 @@ def serving_folder(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SERVED_PIN, ["unique_id"], [F.desc(name) for name in ORIGIN])
 
 
-def rejects_table(spark: SparkSession, path: str) -> DailyTable:
+def existing_folder(spark: SparkSession, path: str, key: str = "unique_id") -> KeyedTable:
+    """The table of pins that is in a folder, with whatever columns it has."""
+    stored = Table(spark, path, {}).stored_schema()
+    if key not in stored:
+        raise ValueError(f"The table at {path} has no column {key}")
+    precedence = [F.desc(name) for name in ORIGIN if ORIGIN.keys() <= stored.keys()]
+    return KeyedTable(spark, path, stored, [key], precedence)
+
+
+def existing_table(
+    spark: SparkSession, location: str, other_names: Mapping[str, str]
+) -> FittedFolder | CassandraTable:
+    """A serving table of its owner's design, which must exist and have a column for each field."""
+    target = serving_table(spark, location)
+    if not target.exists():
+        raise FileNotFoundError(f"There is no serving table at {location}")
+    names = stored_names(target.stored_schema(), other_names)
+    if isinstance(target, CassandraTable):
+        return replace(target, other_names=other_names)
+    return FittedFolder(existing_folder(spark, location, names["unique_id"]), other_names)
+
+
+def rejects_table(spark: SparkSession, path: str) -> ReplaceableDailyTable:
     """The uncleaned rows that had no usable key, each with its origin and the reason."""
-    return DailyTable(spark, path, REJECTED_PIN, list(ORIGIN), "source_ts", "source_date")
+    key = list(ORIGIN)
+    return ReplaceableDailyTable(spark, path, REJECTED_PIN, key, "source_ts", "source_date")

@@ -130,3 +130,10 @@ def test_an_existing_cassandra_table_of_eleven_columns_takes_the_last_write(spar
     for minutes, title in (5, "first"), (0, None):
         table.upsert(frame(spark, SERVED_PIN, [served(7, title=title, source_ts=at(minutes))]))
     assert_rows(table.read().select("unique_id", "pin_index", "title"), [(pin_id(7), 7, None)])
+
+
+def test_a_count_too_large_for_a_cassandra_column_is_stored_as_null(spark):
+    table = stand_in(spark, CLEAN_PIN | {"follower_count": "int"})
+    rows = [served(1, follower_count=2**31 - 1), served(2, follower_count=2**31)]
+    table.upsert(frame(spark, SERVED_PIN, rows))
+    assert_rows(table.read().select("pin_index", "follower_count"), [(1, 2**31 - 1), (2, None)])
