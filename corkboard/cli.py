@@ -82,7 +82,7 @@ _OPTION_HELP = {
     "name": "the query; see the list command",
     "dir": "folder with the five input tables",
     "requests": "Parquet of posted requests",
-    "records": "archived records: Parquet, or a table of the kind records",
+    "records": "Parquet of archived records or, except for streams, a table of the kind records",
     "source": "Parquet with the table's columns",
     "takedowns": "Parquet with the unique_id of each pin to erase",
     "mapping": "the table's own column names, as FIELD=COLUMN,...",
