@@ -8,6 +8,11 @@ A node that stays large is a crowd of like texts, which plain branching would ba
 members are compared with one hub, the most central of them, and then branch on by the shingles in
 which they differ from the hub. A node whose members are all linked already is finished. So the
 work is linear in the size of a crowd, and no node is ever cut off or sampled.
+
+Near its first hub, a text leaves nothing to chance: each of its first differences names a further
+branch, a twig. As in a prefix filter, there are so many that two similar texts always share one,
+unless the hub links both. At least one of the two hosts that twig, which means that it comes early
+enough to bring in a text that the hub does not link. A twig without a host is finished.
 """
 
 import math
@@ -30,9 +35,6 @@ FIRST_DEPTH = 5
 # In the size of a node, a member counts once more for each time that it has this many shingles.
 SHINGLES_PER_SEAT = 2048
 
-# At its first hub, a text that is near the hub takes up to this many further branches.
-TWIGS = 64
-
 # Each level divides a crowd by about the length of its texts, so this is never reached.
 MAX_LEVELS = 64
 
@@ -111,6 +113,7 @@ def _links(sets: DataFrame, texts: DataFrame, shingling: Shingling, max_node: in
         "explode(nodes) AS node",
         "id",
         "id AS known_group",
+        "true AS is_host",
         f"1 + n_shingles DIV {SHINGLES_PER_SEAT} AS seats",
     )
     members = _in_open_nodes(members, max_node)
@@ -124,9 +127,11 @@ def _links(sets: DataFrame, texts: DataFrame, shingling: Shingling, max_node: in
         if crowded.isEmpty():
             in_leaves = _compare_exhaustively(reduce(DataFrame.unionByName, leaves), shingling)
             return reduce(DataFrame.union, links, in_leaves)
-        passed = _pass_hubs(crowded, texts, shingling, n_twigs=TWIGS if level == 1 else 0)
+        passed = _pass_hubs(crowded, texts, shingling, with_twigs=level == 1)
         links.append(passed.select("id", "known_group"))
-        children = passed.selectExpr("explode(children) AS node", "id", "known_group", "seats")
+        children = passed.selectExpr("*", "posexplode(children) AS (place, node)").selectExpr(
+            "node", "id", "known_group", "place < n_hosted AS is_host", "seats"
+        )
         members = _in_open_nodes(children.distinct() if level == 1 else children, max_node)
         in_small = members.where("n_hands = 1").selectExpr(f"{level} AS level", "bundle", "id")
         leaves.append(in_small.distinct().join(texts, "id"))
@@ -162,7 +167,7 @@ def _in_open_nodes(members: DataFrame, max_node: int) -> DataFrame:
     nodes = members.groupBy("node").agg(
         F.min("id").alias("bundle"),
         F.ceil(F.sum("seats") / max_node).alias("n_hands"),
-        (F.min("known_group") != F.max("known_group")).alias("is_open"),
+        F.expr("any(is_host) AND min(known_group) != max(known_group) AS is_open"),
     )
     nodes = materialize(nodes.where("is_open").drop("is_open"))
     return materialize(members.join(broadcast_if_few(nodes, nodes.count()), "node"))
@@ -178,7 +183,7 @@ def _compare_exhaustively(leaves: DataFrame, shingling: Shingling) -> DataFrame:
 
 
 def _pass_hubs(
-    crowded: DataFrame, texts: DataFrame, shingling: Shingling, n_twigs: int
+    crowded: DataFrame, texts: DataFrame, shingling: Shingling, with_twigs: bool
 ) -> DataFrame:
     """Compare the members of large nodes with their bundle's hub, and give them ``children``."""
     members = crowded.groupBy("bundle", "id").agg(
@@ -201,8 +206,8 @@ def _pass_hubs(
         .selectExpr("bundle", "hub", "explode(hands) AS hand")
     )
     inputs = map(F.col, ["text", "hub.text", "nodes"])
-    pass_hub = partial(shingling.pass_hub, n_twigs=n_twigs)
-    outcome = per_row(pass_hub, "is_linked boolean, children array<long>", *inputs)
+    pass_hub = partial(shingling.pass_hub, with_twigs=with_twigs)
+    outcome = per_row(pass_hub, "is_linked boolean, children array<long>, n_hosted int", *inputs)
     return materialize(
         members.join(hubs, ["bundle", "hand"])
         .withColumn("outcome", outcome)
@@ -211,6 +216,7 @@ def _pass_hubs(
             "if(outcome.is_linked, hub.id, known_group) AS known_group",
             "seats",
             "outcome.children",
+            "outcome.n_hosted",
         )
     )
 

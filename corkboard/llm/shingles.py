@@ -71,21 +71,38 @@ class Shingling:
         return float(slacks.max()), int(slacks.argmax())
 
     def pass_hub(
-        self, text: bytes, hub: bytes, nodes: list[int], n_twigs: int
-    ) -> tuple[bool, np.ndarray]:
-        """Whether a text is similar to the hub, and the children that their differences choose.
+        self, text: bytes, hub: bytes, nodes: list[int], with_twigs: bool
+    ) -> tuple[bool, np.ndarray, int]:
+        """Whether a text is similar to the hub, its children, and how many of the first it hosts.
 
-        Two texts near the hub may be similar by a few shared tokens that one draw per node would
-        miss. Such a text thus also branches by each of its ``n_twigs`` least tokens of its own.
+        Their differences choose one child per node. Two texts near the hub may be similar by a few
+        shared differences that those draws would miss, so such a text also takes its twigs.
         """
         tokens, central = self.tokens(text), self.tokens(hub)
         own = np.setdiff1d(tokens, central, assume_unique=True)
-        differences = np.setxor1d(tokens, central, assume_unique=True)
-        children = _children(np.array(nodes, np.int64).view(np.uint64), differences)
+        lacking = np.setdiff1d(central, tokens, assume_unique=True)
+        differences = np.append(own, ~lacking)
+        drawn = _children(np.array(nodes, np.int64).view(np.uint64), differences)
+
         shared, total = len(tokens) - len(own), len(tokens) + len(central)
-        if shared >= self.threshold**3 * (total - shared):
-            children = np.append(children, own[:n_twigs])
-        return bool(self._are_similar(shared, total)), children.view(np.int64)
+        is_linked = bool(self._are_similar(shared, total))
+        n_hosted = n_twigs = 0
+        if with_twigs and shared >= self.threshold**3 * (total - shared):
+            n_hosted, n_twigs = self._prefix_lengths(len(tokens), len(own), len(lacking))
+        children = np.append(drawn, differences[: n_hosted if is_linked else n_twigs])
+        return is_linked, children.view(np.int64), len(drawn) + n_hosted
+
+    def _prefix_lengths(self, size: int, n_own: int, n_lacking: int) -> tuple[int, int]:
+        """Among how many of a set's differences from the hub lies the first that a partner shares.
+
+        The shorter length holds for partners that are not similar to the hub: they are nearer to
+        the set only if they share about half of its differences. The longer one holds for all,
+        since no partner departs from the set in that many tokens.
+        """
+        threshold = self.threshold
+        longer = size * (1 - threshold) // threshold + 1
+        shorter = n_own + n_lacking - (threshold * n_own + n_lacking) // (1 + threshold)
+        return min(shorter, longer), longer
 
     def _are_similar(self, shared: np.ndarray | int, total: np.ndarray | int) -> np.ndarray:
         shared = np.asarray(shared, np.int64)

@@ -1,5 +1,6 @@
 import random
 from fractions import Fraction
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -41,6 +42,27 @@ def test_there_are_enough_trees_for_the_recall(threshold):
     assert (1 - threshold**FIRST_DEPTH) ** trees_needed(threshold, 0.999) <= 0.001
 
 
+@pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(4, 5), Fraction(17, 20)])
+def test_similar_texts_near_the_hub_always_meet_in_a_hosted_twig(threshold):
+    rng, shingling, hub = random.Random(3), Shingling(1, threshold), frozenset(range(60))
+    sets = [hub]
+    while len(sets) < 400:
+        edited = rng.choice(sets) ^ set(rng.sample(range(90), rng.randint(1, 5)))
+        if Fraction(len(edited & hub), len(edited | hub)) >= threshold**3:
+            sets.append(edited)
+    texts = [" ".join(map(str, words)).encode() for words in sets]
+    outcomes = [shingling.pass_hub(text, texts[0], [], with_twigs=True) for text in texts]
+
+    n_pairs = 0
+    for stray, host in permutations(range(len(sets)), 2):
+        (is_linked, twigs, _), (_, host_twigs, n_hosted) = outcomes[stray], outcomes[host]
+        shared, union = len(sets[stray] & sets[host]), len(sets[stray] | sets[host])
+        if not is_linked and shared >= threshold * union:
+            assert set(twigs) & set(host_twigs[:n_hosted])
+            n_pairs += 1
+    assert n_pairs > 200
+
+
 def test_links_hold_exactly_from_the_threshold_on_and_form_chains(spark):
     texts = [None, None, "", " \n", "Two words", "two\t\vWORDS", "two words É", "two words é"]
     texts += ["two\xa0words", "a b " * 9, "b a " * 30]
@@ -75,6 +97,20 @@ def test_pairs_are_found_inside_a_crowd_that_is_just_below_the_threshold(spark):
     assert_groups(spark, texts, 0.85, max_node=64)
 
 
+def test_a_copy_that_is_too_far_from_the_hub_is_linked_through_a_slighter_edit(spark):
+    original = word_list(0, 4004)
+    copies = [original, *([*original, f"visitor{n}"] for n in range(30))]
+    for start in range(100, 3400, 620):
+        cut, slightly_cut = slice(start, start + 600), slice(start + 300, start + 320)
+        copies += [original[: part.start] + original[part.stop :] for part in (cut, slightly_cut)]
+        appendix = word_list(start, 710)
+        copies += [original + appendix, original + appendix[:5]]
+    texts = [" ".join(words) for words in copies]
+    assert components_by_brute_force([texts[0], texts[-4], texts[-2]], 0.85) == [0, 1, 2]
+    assert set(components_by_brute_force([texts[0], *texts[-4:]], 0.85)) == {0}
+    assert_groups(spark, texts, 0.85, max_node=16)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     first, second = prose(1, 50), prose(2, 50)
     rows = [(3, first), (3, first), (4, f"{first} more"), (5, second), (5, None), (6, second)]
