@@ -19,7 +19,7 @@ import math
 from fractions import Fraction
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.llm.columns import unused_name, utf8
@@ -27,6 +27,7 @@ from corkboard.llm.shingles import Shingling
 from corkboard.llm.workers import per_row
 from corkboard.operators.components import stars
 from corkboard.operators.narrowing import broadcast_if_few, narrowed
+from corkboard.operators.ranking import top
 from corkboard.scratch import materialize, short_lived_scratch
 
 # Nodes above this depth are never small, so the first steps are taken without counting them.
@@ -91,14 +92,21 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options)
     """One whole row of each group of :func:`near_duplicate_groups`, which takes the ``options``.
 
     It is the row with the least id, and among rows with that id the one with the greatest text.
-    Rows without an id all stay.
+    Rows without an id all stay. While the ids to drop are few enough to broadcast, only the rows
+    that share an id are shuffled.
     """
-    copies = near_duplicate_groups(docs, id_column=id_column, **options).where("NOT kept")
-    has_id, place = F.col(id_column).isNotNull(), unused_name(docs, "_place")
-    order = Window.partitionBy(id_column).orderBy(F.desc(options.get("text_column", "text")))
-    once = docs.where(has_id).withColumn(place, F.row_number().over(order)).where(f"{place} = 1")
-    originals = once.drop(place).join(copies.select(id_column), id_column, "anti")
-    return docs.where(~has_id).unionByName(originals)
+    groups = near_duplicate_groups(docs, id_column=id_column, **options).dropna(subset=[id_column])
+    by_id = groups.groupBy(id_column, "kept").count()
+    contested = materialize(by_id.where("count > 1 OR NOT kept"))
+    spare = unused_name(docs, "_key")
+
+    def joined(ids: DataFrame, how: str) -> DataFrame:
+        listed = broadcast_if_few(ids.select(F.col(id_column).alias(spare)), ids.count())
+        return docs.join(listed, F.col(id_column) == F.col(spare), how)
+
+    order = [F.desc(options.get("text_column", "text"))]
+    once = top(joined(contested.where("kept"), "semi"), [id_column], order, 1, spare).drop(spare)
+    return joined(contested, "anti").unionByName(once)
 
 
 def trees_needed(threshold: float, recall: float) -> int:

@@ -119,3 +119,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     expected = [(3, first), (5, second), (7, None), (8, None), (None, first)]
     assert sorted((row[:2] for row in kept), key=repr) == expected
     assert_clashing_columns_kept(kept)
+
+
+def test_rows_keep_their_columns_when_the_copies_are_too_many_to_broadcast(spark, as_if_huge):
+    first, second = prose(1, 50), prose(2, 50)
+    rows = [(first, 1), (first, 1), (first, 2), (second, 3), (second, None), (second, None)]
+    docs = frame(spark, {"body": "string", "page": "bigint"}, rows)
+    kept = drop_near_duplicates(docs, id_column="page", text_column="body")
+    assert kept.columns == docs.columns
+    assert_rows(kept, [(first, 1), (second, 3), (second, None), (second, None)])
