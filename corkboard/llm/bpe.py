@@ -31,8 +31,9 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The rank file goes to every task. Those of public tokenizers have under 5 MB.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
-# Each worker remembers the ids of this many short pre-tokens, which take some 200 MB.
-MAX_REMEMBERED = 1_200_000
+# Each worker remembers the ids of this many short pre-tokens, which take some 60 MB. Workers are
+# reused, so that memory stays taken during whatever the executor runs next.
+MAX_REMEMBERED = 400_000
 MAX_REMEMBERED_LENGTH = 24
 
 # The pre-tokens of a longer text are listed this many at a time, which is a little slower.
@@ -111,6 +112,12 @@ class Codec(dict[str, bytes]):
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids."""
+        decoded = self._join_tokens(id_lists)
+        # The steps take many times the size of the result, and Arrow would keep that memory.
+        pa.default_memory_pool().release_unused()
+        return decoded
+
+    def _join_tokens(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         ids = id_lists.values
         is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
         tokens = self._tokens.take(pc.if_else(is_known, ids, None))
