@@ -5,14 +5,16 @@ branch named by its least shingle under that node's own hash, so two sets stay t
 probability equal to their similarity. A small node is compared exhaustively on the full sets.
 
 A node that stays large is a crowd of like texts, which plain branching would barely thin out. Its
-members are compared with one hub, the most central of them, and then branch on by the shingles in
-which they differ from the hub. A node whose members are all linked already is finished. So the
-work is linear in the size of a crowd, and no node is ever cut off or sampled.
-
-Near its first hub, a text leaves nothing to chance: each of its first differences names a further
-branch, a twig. As in a prefix filter, there are so many that two similar texts always share one,
-unless the hub links both. At least one of the two hosts that twig, which means that it comes early
-enough to bring in a text that the hub does not link. A twig without a host is finished.
+members are compared with one hub, the most central of them; those that it does not link are strays.
+Each of a text's first differences from the hub then names a further branch, a twig. As in a prefix
+filter, there are so many that a stray always shares one with each text that it is similar to. That
+text hosts the twig, which means that it comes early among its differences. A twig is finished if it
+has no host, or if its members are all linked already.
+
+A twig can be a crowd again. Further hubs and random draws link most of it in linear time. Then its
+strays are compared, in blocks, with all its hosts that no chain of links reaches yet. So similar
+texts that share a node of a tree always end in one group. Only that last step can cost the square
+of a crowd's size, when many texts share differences from the hub and still are not linked.
 """
 
 import math
@@ -129,12 +131,17 @@ def _links(sets: DataFrame, texts: DataFrame, shingling: Shingling, max_node: in
     leaves = [fetched.selectExpr("0 AS level", "explode(leaf_bundles) AS bundle", "id", "text")]
     texts = fetched.where("is_crowded").select("id", "text")
 
-    links = []
+    links, crowded_twigs = [], None
     for level in range(1, MAX_LEVELS + 1):
         crowded = members.where("n_hands > 1")
         if crowded.isEmpty():
             in_leaves = _compare_exhaustively(reduce(DataFrame.unionByName, leaves), shingling)
-            return reduce(DataFrame.union, links, in_leaves)
+            found = reduce(DataFrame.union, links, in_leaves)
+            if crowded_twigs is None:
+                return found
+            return _completed(found, crowded_twigs, texts, shingling, max_node)
+        if level == 2:
+            crowded_twigs = crowded
         passed = _pass_hubs(crowded, texts, shingling, with_twigs=level == 1)
         links.append(passed.select("id", "known_group"))
         children = passed.selectExpr("*", "posexplode(children) AS (place, node)").selectExpr(
@@ -146,6 +153,59 @@ def _links(sets: DataFrame, texts: DataFrame, shingling: Shingling, max_node: in
     raise RuntimeError(f"Some nodes are still large after {MAX_LEVELS} levels")
 
 
+def _completed(
+    links: DataFrame, twigs: DataFrame, texts: DataFrame, shingling: Shingling, max_node: int
+) -> DataFrame:
+    """Pairs that connect what ``links`` do, and each twig's strays with their similar hosts."""
+    known = stars(links).toDF("id", "component")
+    regrouped = (
+        twigs.selectExpr("node", "id", "seats", "is_host", "known_group = id AS is_stray")
+        .join(known, "id", "left")
+        .withColumn("known_group", F.coalesce("component", "id"))
+    )
+    members = _in_open_nodes(regrouped, max_node)
+    if members.isEmpty():
+        return known
+    leaves = _in_block_pairs(members, max_node).withColumn("level", F.lit(0)).join(texts, "id")
+    return known.union(_compare_exhaustively(leaves, shingling))
+
+
+def _in_block_pairs(members: DataFrame, max_node: int) -> DataFrame:
+    """``bundle`` and ``id``, with a bundle wherever a block of strays must meet a block of hosts.
+
+    The strays and the hosts of a bundle form two pools, which are cut into blocks of about
+    ``max_node`` seats. A large known group has two pools of its own, which need not meet.
+    """
+    sides = members.selectExpr("*", "stack(2, 'host', is_host, 'stray', is_stray) AS (side, is_on)")
+    group = ["bundle", "known_group"]
+    sides = materialize(
+        sides.where("is_on").groupBy(*group, "side", "id").agg(F.max("seats").alias("seats"))
+    )
+    large = materialize(
+        sides.groupBy(*group)
+        .agg(F.sum("seats").alias("seats"))
+        .where(F.col("seats") > max_node)
+        .selectExpr(*group, "known_group AS large_group")
+    )
+    pooled = sides.join(broadcast_if_few(large, large.count()), group, "left").withColumn(
+        "pool", F.xxhash64("bundle", "side", "large_group")
+    )
+    pools = pooled.groupBy("bundle", "side", "large_group", "pool").agg(
+        F.ceil(F.sum("seats") / max_node).alias("n_blocks")
+    )
+    meetings = materialize(
+        pools.join(pools.selectExpr("bundle", "struct(*) AS other"), "bundle")
+        .where("side != other.side AND (large_group = other.large_group) IS NOT TRUE")
+        .selectExpr("pool", "n_blocks", "other.pool AS other_pool", "other.n_blocks AS n_others")
+    )
+    return (
+        pooled.join(broadcast_if_few(meetings, meetings.count()), "pool")
+        .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
+        .withColumn("other_block", F.expr("explode(sequence(0, n_others - 1))"))
+        .selectExpr("xxhash64(pool, block) ^ xxhash64(other_pool, other_block) AS bundle", "id")
+    )
+
+
 def _fetch_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Each member's ``text``, with its ``leaf_bundles`` and whether it ``is_crowded`` anywhere.
 

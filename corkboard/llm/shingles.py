@@ -75,22 +75,22 @@ class Shingling:
     ) -> tuple[bool, np.ndarray, int]:
         """Whether a text is similar to the hub, its children, and how many of the first it hosts.
 
-        Their differences choose one child per node. Two texts near the hub may be similar by a few
-        shared differences that those draws would miss, so such a text also takes its twigs.
+        The children are either its twigs, which miss no partner however far from the hub the text
+        is, or one draw from its differences for each node.
         """
         tokens, central = self.tokens(text), self.tokens(hub)
         own = np.setdiff1d(tokens, central, assume_unique=True)
         lacking = np.setdiff1d(central, tokens, assume_unique=True)
         differences = np.append(own, ~lacking)
-        drawn = _children(np.array(nodes, np.int64).view(np.uint64), differences)
+        is_linked = bool(self._are_similar(len(tokens) - len(own), len(tokens) + len(central)))
 
-        shared, total = len(tokens) - len(own), len(tokens) + len(central)
-        is_linked = bool(self._are_similar(shared, total))
-        n_hosted = n_twigs = 0
-        if with_twigs and shared >= self.threshold**3 * (total - shared):
+        if with_twigs:
             n_hosted, n_twigs = self._prefix_lengths(len(tokens), len(own), len(lacking))
-        children = np.append(drawn, differences[: n_hosted if is_linked else n_twigs])
-        return is_linked, children.view(np.int64), len(drawn) + n_hosted
+            children = differences[: n_hosted if is_linked else n_twigs]
+        else:
+            children = _children(np.array(nodes, np.int64).view(np.uint64), differences)
+            n_hosted = len(children)
+        return is_linked, children.view(np.int64), n_hosted
 
     def _prefix_lengths(self, size: int, n_own: int, n_lacking: int) -> tuple[int, int]:
         """Among how many of a set's differences from the hub lies the first that a partner shares.

@@ -1,10 +1,12 @@
 import random
+from collections import defaultdict
 from fractions import Fraction
-from itertools import permutations
+from itertools import permutations, product
 
 import numpy as np
 import pytest
 
+from corkboard.llm import near_duplicates
 from corkboard.llm.near_duplicates import (
     FIRST_DEPTH,
     drop_near_duplicates,
@@ -63,6 +65,23 @@ def test_similar_texts_near_the_hub_always_meet_in_a_hosted_twig(threshold):
     assert n_pairs > 200
 
 
+@pytest.mark.parametrize("n_shared", [0, 10, 30])
+def test_similar_texts_far_from_the_hub_always_meet_in_a_hosted_twig(n_shared):
+    rng, shingling = random.Random(4), Shingling(1, Fraction(4, 5))
+    far = frozenset(range(60 - n_shared, 120 - n_shared))
+    sets = [far ^ set(rng.sample(range(130), rng.randint(1, 9))) for _ in range(60)]
+    hub, *texts = (" ".join(map(str, words)).encode() for words in (range(60), *sets))
+    outcomes = [shingling.pass_hub(text, hub, [], with_twigs=True) for text in texts]
+
+    n_pairs = 0
+    for stray, host in permutations(range(len(sets)), 2):
+        (_, twigs, _), (_, host_twigs, n_hosted) = outcomes[stray], outcomes[host]
+        if len(sets[stray] & sets[host]) >= shingling.threshold * len(sets[stray] | sets[host]):
+            assert set(twigs) & set(host_twigs[:n_hosted])
+            n_pairs += 1
+    assert n_pairs > 200
+
+
 def test_links_hold_exactly_from_the_threshold_on_and_form_chains(spark):
     texts = [None, None, "", " \n", "Two words", "two\t\vWORDS", "two words É", "two words é"]
     texts += ["two\xa0words", "a b " * 9, "b a " * 30]
@@ -111,6 +130,39 @@ def test_a_copy_that_is_too_far_from_the_hub_is_linked_through_a_slighter_edit(s
     assert_groups(spark, texts, 0.85, max_node=16)
 
 
+def test_a_far_copy_is_linked_among_a_crowd_of_copies_with_the_same_footer(spark):
+    original, footer = word_list(0, 4004), word_list(4, 12)
+    copies = [original, *([*original, f"visitor{n}"] for n in range(40))]
+    copies += [[*original, *footer, f"visitor{n}", "left"] for n in range(12)]
+    for start in range(100, 3400, 620):
+        for part in slice(start, start + 600), slice(start + 300, start + 310):
+            copies.append(original[: part.start] + original[part.stop :] + footer)
+    texts = [" ".join(words) for words in copies]
+    assert components_by_brute_force([texts[0], texts[41], texts[-2]], 0.85) == [0, 0, 2]
+    assert components_by_brute_force([texts[0], *texts[-2:]], 0.85) == [0, 0, 0]
+    assert_groups(spark, texts, 0.85, max_node=16)
+
+
+def test_strays_meet_all_hosts_of_other_groups_in_small_blocks(spark, as_if_huge):
+    members = spark.range(240).selectExpr(
+        "0L AS bundle",
+        "id",
+        "if(id < 160, id DIV 80, id) AS known_group",
+        "id % 3 != 0 AS is_host",
+        "id % 3 != 1 AS is_stray",
+        "1L AS seats",
+    )
+    bundles = defaultdict(list)
+    for bundle, member in near_duplicates._in_block_pairs(members, max_node=8).collect():
+        bundles[bundle].append(member)
+    met = {pair for ids in bundles.values() for pair in permutations(ids, 2)}
+    for stray, host in product(members.collect(), repeat=2):
+        if stray.is_stray and host.is_host and stray.known_group != host.known_group:
+            assert (stray.id, host.id) in met
+    assert max(map(len, bundles.values())) <= 32
+    assert not any({member // 80 for member in ids} in ({0}, {1}) for ids in bundles.values())
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     first, second = prose(1, 50), prose(2, 50)
     rows = [(3, first), (3, first), (4, f"{first} more"), (5, second), (5, None), (6, second)]
