@@ -25,6 +25,10 @@ UNDETERMINED = "und"
 # The profiles go to every task. This is room for a thousand languages, and more is an error.
 MAX_PROFILE_ROWS = 500_000
 
+# Midway between the scores measured with profiles of 500 n-grams in four Latin-script languages:
+# held-out documents have 0.44 or more, and twenty or more words of random letters 0.24 at most.
+MIN_SCORE = 0.34
+
 # A text is counted in slices of this many characters, so memory does not grow with its length.
 SLICE_CHARACTERS = 2**16
 
@@ -65,7 +69,7 @@ def identify_language(docs: DataFrame, profiles: DataFrame, text_column: str = "
 
 
 def keep_known_languages(
-    docs: DataFrame, profiles: DataFrame, min_score: float = 0.1, text_column: str = "text"
+    docs: DataFrame, profiles: DataFrame, min_score: float = MIN_SCORE, text_column: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, whose text has a letter and scores ``min_score`` for some language.
 

@@ -1,8 +1,10 @@
 """The ready-made queries and the pipeline, on the sample tables and on empty ones."""
 
+import random
 import zlib
 from collections import Counter
 from hashlib import sha256
+from string import ascii_lowercase
 
 import duckdb
 import numpy as np
@@ -84,6 +86,20 @@ def test_held_out_languages_are_recognised(spark, data_dir, docs):
     assert np.mean([row.lang_pred == lang for row, lang in verdicts if row.held_out]) >= 0.97
 
 
+def test_the_language_stage_drops_gibberish_and_keeps_short_texts(spark, data_dir, docs):
+    # Words of random letters, made up for this test.
+    rng = random.Random(0)
+    noise = ["".join(rng.choices(ascii_lowercase, k=rng.randint(3, 9))) for _ in range(1000)]
+    gibberish = [" ".join(rng.sample(noise, n_words)) for n_words in (10, 20, 50, 200, 1000)]
+    words = [[word for word in text.split() if word.isalpha()] for text in docs["text"][:30]]
+    short = [" ".join(own[:n_words]) for own in words if own for n_words in (1, 3, 10)]
+
+    clean = [*zip(docs["text"], docs["lang"], strict=True), *((text, None) for text in short)]
+    rows = [*clean, *((text, "en") for text in gibberish)]
+    mixed = frame(spark, {"text": "string", "lang": "string"}, rows)
+    assert_rows(corpus_pipeline.filter_languages(spark, mixed, data_dir), clean)
+
+
 def test_tokens_equal_those_of_the_public_library(spark, data_dir, docs):
     encoded = map(public_encoder(Tokenizer.load(spark)), docs["text"])
     expected = [
