@@ -191,3 +191,40 @@ def test_candidates_grow_linearly_in_a_crowd_near_the_threshold(
         related = tags.pins_with_like_tags(frame(spark, EXPORTED_PIN, pins_with(lists)))
         assert related.count() == n_partners * n_pins
         assert n_candidates[n_pins] <= 6 * n_partners * n_pins
+
+
+def pins_with_common_tags(n_pins, n_tags, size):
+    """Pins that often share two tags, but seldom enough of them to be related."""
+    rng = random.Random(3)
+    return pins_with(rng.sample(range(n_tags), size) for _ in range(n_pins))
+
+
+def test_a_partner_that_is_met_again_is_offered_once(spark):
+    pins = pins_with_common_tags(2000, 40, 6)
+    rows = tags.pins_with_like_tags(frame(spark, EXPORTED_PIN, pins)).collect()
+    assert share_of_related_found(rows, pins) == 1
+
+
+def bytes_shuffled(spark):
+    """All that the session's tasks have written for shuffles so far."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    executor = metrics.getSourcesByName("executor").head()
+    return executor.metricRegistry().counter("shuffleBytesWritten").getCount()
+
+
+def test_pins_that_meet_but_are_unrelated_take_no_disk(spark):
+    pins, before = pins_with_common_tags(6000, 60, 9), bytes_shuffled(spark)
+    assert tags.pins_with_like_tags(frame(spark, EXPORTED_PIN, pins)).collect()
+    assert 0 < bytes_shuffled(spark) - before < 5000 * len(pins)
+
+
+def test_no_partner_is_missed_in_parts_or_between_short_and_long_lists(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "ROWS_PER_PART", 100)
+    rng, longest = random.Random(4), 2 * similarity.MAX_CARRIED_ITEMS + 2
+    lists = []
+    for family in range(25):
+        whole = [f"{family}-{n}" for n in range(longest)]
+        for size in rng.sample(range(3, longest + 1), 5):
+            lists += [whole[:size]] * rng.choice([1, 1, 1, 1, 2, 5, 6])
+    rows = tags.pins_with_like_tags(frame(spark, EXPORTED_PIN, pins_with(lists))).collect()
+    assert share_of_related_found(rows, pins_with(lists)) == 1
