@@ -15,6 +15,7 @@ import corpus_pipeline
 from corkboard.llm import queries
 from corkboard.llm.bpe import Tokenizer
 from tests.llm.support import (
+    DOCUMENT,
     ITEM,
     SOURCED,
     assert_clashing_columns_kept,
@@ -60,6 +61,12 @@ def digest(content):
     return sha256(content).hexdigest()
 
 
+def characters_outside(text, spans):
+    owners = [index for index, character in enumerate(text) for _ in character.encode()]
+    touched = {owner for start, end in spans for owner in owners[start:end]}
+    return "".join(character for index, character in enumerate(text) if index not in touched)
+
+
 @pytest.mark.parametrize("query", STATED)
 def test_query_matches_its_sql(spark, data_dir, query):
     result = query(spark, data_dir)
@@ -74,11 +81,28 @@ def test_repeated_passages_equal_brute_force(spark, data_dir, docs):
     cuts = cut_by_brute_force(docs["text"], 400, keep_first=False)
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), digest(kept))
+        + (bool(spans), characters_outside(text, spans))
         for doc_id, text, (spans, kept) in zip(docs["doc_id"], docs["text"], cuts, strict=True)
     ]
     assert_rows(queries.repeated_passages(spark, data_dir), expected)
 
 
+def test_repeated_passages_show_which_texts_were_cut_and_what_is_left(spark, tmp_path):
+    # Texts made up for this test. The shorter shared passage is one byte too short to go.
+    long, short, clean = prose(1, 60)[:400], prose(2, 60)[:399], f"é {prose(3, 300)}"
+    texts = [f"A{long}B", f"C{long}D", long, f"E{short}F", f"G{short}H", clean, "", None]
+    rests = ["AB", "CD", "", *texts[3:]]
+    add_file(tmp_path / "documents.parquet", DOCUMENT, list(enumerate(texts)))
+
+    result = queries.repeated_passages(spark, str(tmp_path))
+    assert result.columns == "doc_id n_bytes n_removed n_spans kept_sha256 has_repeats text".split()
+    expected = []
+    for doc_id, (text, rest) in enumerate(zip(texts, rests, strict=True)):
+        size, kept, is_cut = len((text or "").encode()), (rest or "").encode(), doc_id < 3
+        expected.append((doc_id, size, 400 * is_cut, int(is_cut), digest(kept), is_cut, rest))
+    assert_rows(result, expected)
+
+
 def test_held_out_languages_are_recognised(spark, data_dir, docs):
     rows = sorted(queries.document_languages(spark, data_dir).collect())
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
