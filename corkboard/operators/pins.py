@@ -23,12 +23,16 @@ def unkeyed(pins: DataFrame) -> DataFrame:
     return pins.where(~is_uuid(unique_id)).withColumn("reason", reason.otherwise("malformed"))
 
 
-def current_pins(pins: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
-    """Each pin's newest raw row, cleaned. The whole row wins, its nulls included.
+def current_pins(
+    pins: DataFrame, order: Sequence[str] = RECORD_ORDER, is_clean: bool = False
+) -> DataFrame:
+    """Each pin's newest row, cleaned. The whole row wins, its nulls included.
 
-    Cleaning comes after the reduction, so only the winners pay for it.
+    Cleaning comes after the reduction, so only the winners pay for it. It must not be repeated, so
+    pass ``is_clean`` for rows that have been through :func:`clean_for_serving`.
     """
-    return clean_for_serving(latest(keyed(pins), ["unique_id"], order))
+    winners = latest(keyed(pins), ["unique_id"], order)
+    return winners if is_clean else clean_for_serving(winners)
 
 
 def addressed(pins: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Queries that look after stored tables: foreign layouts, compaction, rejects and takedowns."""
 
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,11 +58,8 @@ def table_maintenance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     appended = cleaned_archive(spark, f"{work}/appended")
     create_serving_table(spark, serving.path, SERVED.path(data_dir))
     for load in _in_arrival_order(RECORDS.read(spark, data_dir), N_LOADS):
-        side_by_side(
-            spark,
-            partial(serving.upsert, record_origin(current_pins(load))),
-            partial(appended.append, clean_for_serving(load)),
-        )
+        stored = appended.append(clean_for_serving(load))
+        serving.upsert(record_origin(current_pins(stored, is_clean=True)))
     side_by_side(
         spark,
         lambda: maintain_table(spark, serving.path, "serving", retention_hours=0),

@@ -19,7 +19,13 @@ from corkboard.jobs.erasure import erase_pins
 from corkboard.jobs.loading import create_serving_table
 from corkboard.jobs.maintenance import import_table, maintain_table
 from corkboard.jobs.refresh import refresh, refresh_existing
-from corkboard.plans.upkeep import FIXED_LAYOUT
+from corkboard.plans.inputs import INPUTS
+from corkboard.plans.upkeep import (
+    FIXED_LAYOUT,
+    N_LOADS,
+    TABLE_MAINTENANCE_JOB_SQL,
+    table_maintenance_job,
+)
 from corkboard.schemas import EXPORTED_PIN, OBJECT, RECORD
 from corkboard.sources.archive import raw_archive
 from corkboard.sources.bucket import keyed_bucket
@@ -28,6 +34,7 @@ from corkboard.sources.parquet import read_table
 from corkboard.sources.serving import rejects_table, serving_table
 from tests.support import (
     add_file,
+    assert_matches_sql,
     assert_rows,
     document,
     frame,
@@ -122,6 +129,25 @@ def test_an_existing_table_keeps_its_own_names_and_types(spark, path):
         refresh_existing(spark, path("bucket"), path("absent"), path("rejects"))
 
 
+def test_each_load_is_read_and_cleaned_once_for_both_tables(spark, path, monkeypatch):
+    def noting_files(self, rows, commit):
+        sources.append(" ".join(rows.inputFiles()))
+        write(self, rows, commit)
+
+    pins = [pin(1), pin(2), pin(3, unique_id=None), pin(4, unique_id=""), pin(5, unique_id="5")]
+    pins += [pin(2, unique_id=pin_id(2).upper(), title="", follower_count=None), pin(6)]
+    records = [record(seq, seq, fields) for seq, fields in enumerate(pins)]
+    records += [records[-1], record(7, -1, pin(1, title="Late"))]
+    data, rows = path("data"), {"pin_records": records, "served_pins": [served(2), served(9)]}
+    for table in INPUTS:
+        add_file(table.path(data), table.schema, rows.get(table.name, []))
+    sources, write = [], Table._write
+    monkeypatch.setattr(Table, "_write", noting_files)
+
+    assert_matches_sql(table_maintenance_job(spark, data), TABLE_MAINTENANCE_JOB_SQL, data)
+    assert sum("pin_records.parquet" in files for files in sources) == N_LOADS
+
+
 def test_retention_counts_from_when_a_folder_was_replaced(spark, path):
     def outcomes(hours):
         report = maintain_table(spark, table.path, "records", hours)
