@@ -27,10 +27,12 @@ from corkboard.files import (
     names_descending,
     read_file,
     remove_if_own,
+    stored_bytes,
     write_file,
 )
 from corkboard.operators.ranking import first
 from corkboard.schemas import Schema, conform, ddl
+from corkboard.session import advisory_bytes
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.parquet import MARK_SUCCESS, no_rows
 
@@ -129,9 +131,9 @@ class Table:
             number, batch_id = live[0].number, live[0].batch_id
             tried = next(commit.revision for commit in self._commits() if commit.number == number)
             folded = _Commit(number, tried + 1, _SNAPSHOT, self._n_buckets(), batch_id)
-            rows = self._content(live)
+            rows = self._packed(live)
             make_own_folder(self.spark, self._folder(folded))
-            self._write(rows if folded.n_buckets else rows.hint("rebalance"), folded)
+            self._write(rows, folded)
 
     def expired_folders(self) -> list[str]:
         """The folders that a later snapshot has replaced."""
@@ -183,6 +185,11 @@ class Table:
     def _content(self, live: Sequence[_Commit]) -> DataFrame:
         return self._scan(live).drop(_COMMIT)
 
+    def _packed(self, live: Sequence[_Commit]) -> DataFrame:
+        """The content in parts that make well-sized files. Merging files needs no shuffle."""
+        n_bytes = sum(stored_bytes(self.spark, self._folder(commit)) for commit in live)
+        return self._content(live).coalesce(1 + n_bytes // advisory_bytes(self.spark))
+
     def _commits(self) -> Iterator[_Commit]:
         """All commits that were begun, newest first."""
         names = names_descending(self.spark, join_path(self.path, f"{_COMMIT}=*"))
@@ -315,6 +322,11 @@ class KeyedTable(Table):
             rows = first(rows, self.key, [*self.precedence, F.desc(_COMMIT)])
         return rows.select(*self.schema)
 
+    def _packed(self, live: Sequence[_Commit]) -> DataFrame:
+        """Replaced rows drop out, so the files' sizes do not tell how large the content is."""
+        rows = self._content(live)
+        return rows if self.is_large else rows.hint("rebalance")
+
     def _scan_buckets(self, snapshot: _Commit) -> DataFrame:
         """The snapshot's rows, under a commit name that sorts before those of all changes."""
         location = re.sub(r"[\\'$]", r"\\\g<0>", full_path(self.spark, self._folder(snapshot)))

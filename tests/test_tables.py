@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corkboard import scratch
+from corkboard.session import default_settings
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.keyed import KeyedTable, Table
 from tests.support import assert_rows, at, frame, is_snapshot_shuffled, plan_of
@@ -77,6 +78,37 @@ def test_an_upsert_never_rewrites_the_table(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 3 and not table.expired_folders()
 
 
+@pytest.mark.parametrize(
+    ("settings", "n_files"),
+    [({}, 1), ({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"}, 4)],
+)
+def test_appends_are_merged_by_size_without_a_shuffle(
+    spark, tmp_path, monkeypatch, settings, n_files
+):
+    def noting_plan(self, rows, commit):
+        plans.append(plan_of(rows))
+        write(self, rows, commit)
+
+    table, write, plans = Table(spark, str(tmp_path), ENTRY), Table._write, []
+    rows = [("a", 1, "x"), ("a", 1, "x"), (None, None, None), ("", 2, "")]
+    for row in rows:
+        table.append(entries(spark, row).coalesce(1))
+    monkeypatch.setattr(Table, "_write", noting_plan)
+    with default_settings(spark, settings):
+        table.compact()
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert len(table.read().inputFiles()) == n_files
+    assert_rows(table.read(), rows)
+
+
+def test_empty_appends_compact_into_an_empty_table_with_its_columns(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ENTRY)
+    table.create()
+    table.append(entries(spark))
+    table.compact()
+    assert table.is_compact() and table.stored_schema() == ENTRY and table.read().isEmpty()
+
+
 def test_what_is_appended_during_a_compaction_stays(spark, tmp_path, monkeypatch):
     table, write = Table(spark, str(tmp_path), ENTRY), Table._write
     rows = [("a", n, "x") for n in range(3)]
