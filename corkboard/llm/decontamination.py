decontamination: match words with named character classes

Symptom: Both scans of the documents spent most of their CPU on finding words; merely counting them took 100 of 230 JVM seconds.
Evidence: The word pattern was a negated list of four ranges, which Java's regex engine tests one by one for every character. The counting scan does little else.
Fix: The same characters are now written as two named classes, so words, hits and cuts stay as they were.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 662 -> 305 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 36 -> 38 MB; at 6 GB of input CPU 5573 -> 1442 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 66 -> 25 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 299 -> 179 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -16,9 +16,10 @@ from corkboard.llm.columns import SPANS, bound, document_key, text_or_empty, wit
 from corkboard.operators.barrier import computed_once
 from corkboard.scratch import materialize, materialize_measured, short_lived_scratch
 
-# Words are runs of ASCII letters and digits and of any characters beyond ASCII.
-_GAP_CHARACTERS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD, _GAP = f"[^{_GAP_CHARACTERS}]+", f"[{_GAP_CHARACTERS}]"
+# Words are runs of ASCII letters and digits and of any characters beyond ASCII. Java tests a named
+# class in one step but a list of ranges one by one, which is several times slower.
+_WORD_CHARACTERS = r"\p{Alnum}\P{ASCII}"
+_WORD, _GAP = f"[{_WORD_CHARACTERS}]+", f"[^{_WORD_CHARACTERS}]"
 
 # What a row of the hash table takes besides its texts, and each text besides its bytes.
 _ROW_BYTES, _TEXT_BYTES = 128, 16

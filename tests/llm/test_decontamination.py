@@ -12,7 +12,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 
 def words_of(text):
@@ -52,6 +52,23 @@ def test_findings_equal_brute_force_in_one_pass_or_several(spark, max_broadcast_
     assert_clashing_columns_kept(found)
 
 
+def test_only_ascii_punctuation_space_and_controls_part_words(spark):
+    marks = [*map(chr, range(0x100)), "\u0663", "\u2028", "\u3000", "\ufffd", "\U0001f600"]
+    texts = [f"a{mark}b{mark}c" for mark in marks]
+    docs, benchmark = documents(spark, texts), frame(spark, ITEM, [(1, "a b")])
+    is_gap = [mark.isascii() and not mark.isalnum() for mark in marks]
+    found = find_contamination(docs, benchmark).select("doc_id", "n_words", "n_hit")
+    assert_rows(found, [(n, 3, 2) if gap else (n, 1, 0) for n, gap in enumerate(is_gap)])
+    rest = [(n, "c" if gap else texts[n]) for n, gap in enumerate(is_gap)]
+    assert_rows(cut_contamination(docs, benchmark), rest)
+
+
+def test_words_are_matched_by_named_classes_instead_of_ranges(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(id) AS text")
+    plan = plan_of(find_contamination(docs, frame(spark, ITEM, [])))
+    assert r"\p{Alnum}" in plan and not re.search(r"\\x\w\w-", plan)
+
+
 def test_passages_are_cut_out_or_their_documents_dropped(spark):
     benchmark = frame(spark, ITEM, [(1, "the right answer")])
     texts = ['"The right\nanswer," he said. THE RIGHT ANSWER', "the wrong answer", None]
