@@ -11,10 +11,10 @@ from corkboard.jobs.loading import load_pins, message_origin, start_loading
 from corkboard.operators.decoding import decode_objects
 from corkboard.operators.narrowing import narrowed
 from corkboard.schemas import OBJECT, OBJECT_ORDER, OBJECT_VERSION, PIN_FIELDS
-from corkboard.scratch import cached, materialize, short_lived_scratch
+from corkboard.scratch import materialize, short_lived_scratch
 from corkboard.sources.bucket import read_bucket
 from corkboard.sources.daily import DailyTable
-from corkboard.sources.landing import current_objects, landing_writes, read_landing_zone
+from corkboard.sources.landing import current_objects, read_landing_zone, stream_writes
 from corkboard.sources.parquet import stream_table
 from corkboard.sources.serving import existing_table, with_origin
 from corkboard.streaming.sinks import for_each_batch, on_each_trigger
@@ -75,7 +75,7 @@ def start_scheduled_refresh(
     """
     if layout == "zone":
         load = partial(_refresh_new_writes, zone=bucket, table=table, rejects=rejects)
-        writes = landing_writes(spark, bucket).stream().select("object_key", "ingest_ts")
+        writes = stream_writes(spark, bucket)
         return for_each_batch(writes, lambda batch, _: load(batch), checkpoint, every)
     if layout == "table":
         pins = _object_pins(stream_table(spark, bucket, OBJECT))
@@ -88,7 +88,7 @@ def start_scheduled_refresh(
 
 
 def _refresh_new_writes(writes: DataFrame, zone: str, table: str, rejects: str) -> None:
-    with cached(writes), cached(current_objects(writes, zone), eager=True) as objects:
+    with current_objects(writes, zone) as objects:
         load_pins(_zone_pins(objects), table, rejects)
 
 

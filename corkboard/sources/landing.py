@@ -4,16 +4,23 @@ One file per pin would mean billions of files, so writers append to shared files
 the rule that the last write under an object key wins.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.operators.narrowing import narrowed
 from corkboard.operators.ranking import latest
 from corkboard.schemas import LOG_POSITION, MESSAGE_ORDER, RAW_PIN
+from corkboard.scratch import cached
 from corkboard.sources.daily import DailyTable
+from corkboard.sources.parquet import no_rows
 
 LANDED_PIN = {"object_key": "string"} | LOG_POSITION | RAW_PIN
 
+_FILE_PATH = "_metadata.file_path"
+
 
 def landing_writes(spark: SparkSession, path: str) -> DailyTable:
     """Every write that the zone has received, overwritten ones included."""
@@ -33,11 +40,43 @@ def read_landing_zone(spark: SparkSession, path: str, since: str | None = None)
     return latest(writes, ["object_key"], MESSAGE_ORDER)
 
 
-def current_objects(writes: DataFrame, path: str) -> DataFrame:
-    """What the zone holds now under the object keys of ``writes``, which are read twice.
+def stream_writes(spark: SparkSession, path: str) -> DataFrame:
+    """The zone's writes as they arrive, each with a number for its ``file``.
+
+    That is null for an irregular line: one without a key, or outside the folder of its day.
+    """
+    zone = landing_writes(spark, path)
+    folder = F.concat(F.lit(f"/{zone.day}="), F.col(zone.time).cast("date"), F.lit("/"))
+    is_regular = F.isnotnull("object_key") & F.col(_FILE_PATH).contains(folder)
+    return zone.stream().withColumn("file", F.when(is_regular, F.xxhash64(_FILE_PATH)))
+
+
+@contextmanager
+def current_objects(writes: DataFrame, path: str) -> Iterator[DataFrame]:
+    """What the zone holds now under the object keys of a micro-batch of :func:`stream_writes`.
 
-    An object key holds its day, so only the days of these writes are searched.
+    The batch is parsed once. An object key holds its day, so only the other files of the batch's
+    days are searched for later writes. Inside the block, using the result reads no file again.
     """
     zone = landing_writes(writes.sparkSession, path)
-    rivals = narrowed(zone.read(zone.days_of(writes)), writes.select("object_key"))
-    return latest(rivals, ["object_key"], MESSAGE_ORDER)
+    position = F.struct(*MESSAGE_ORDER)
+    with cached(latest(writes, ["object_key"], MESSAGE_ORDER)) as newest:
+        rivals = narrowed(_other_writes(zone, newest), newest.select("object_key"))
+        own = newest.where(F.isnotnull("file")).select(*LANDED_PIN)
+        reached = own.select(F.col("object_key").alias("own_key"), position.alias("own_position"))
+        is_beaten = (F.col("object_key") == F.col("own_key")) & (position <= F.col("own_position"))
+        later = latest(rivals, ["object_key"], MESSAGE_ORDER).join(reached, is_beaten, "anti")
+        with cached(later.select(*LANDED_PIN)) as later:
+            yield own.join(later, "object_key", "anti").unionByName(later)
+
+
+def _other_writes(zone: DailyTable, newest: DataFrame) -> DataFrame:
+    """The writes on the days of ``newest``, without even opening the files that those came from.
+
+    If one of them is irregular, its days' folders alone say what counts, so no file is left out.
+    """
+    files = [file for (file,) in newest.select("file").distinct().collect()]
+    writes = zone.read(zone.days_of(newest))
+    if files and None not in files:
+        writes = writes.where(~F.xxhash64(_FILE_PATH).isin(files))
+    return no_rows(zone.spark, LANDED_PIN) if writes.isEmpty() else writes

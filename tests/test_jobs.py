@@ -18,11 +18,14 @@ from corkboard.jobs.loading import create_serving_table
 from corkboard.jobs.maintenance import compact_table
 from corkboard.jobs.publish import publish_requests, request_quarantine
 from corkboard.jobs.refresh import refresh, start_scheduled_refresh
+from corkboard.operators.pins import addressed
 from corkboard.schemas import EXPORTED_PIN, MESSAGE, OBJECT, RECORD, REQUEST
+from corkboard.session import default_settings
 from corkboard.sources.daily import DailyTable
 from corkboard.sources.keyed import KeyedTable
-from corkboard.sources.landing import read_landing_zone
+from corkboard.sources.landing import LANDED_PIN, landing_writes, read_landing_zone
 from corkboard.sources.log import FOLDER_PARTITIONS, message_table, published_messages, read_log
+from corkboard.sources.parquet import BATCH_BYTES_SETTING
 from corkboard.sources.serving import rejects_table, serving_table
 from corkboard.streaming.sinks import wait_for
 from tests.support import (
@@ -30,6 +33,7 @@ from tests.support import (
     assert_rows,
     at,
     document,
+    frame,
     landed,
     message,
     pin,
@@ -49,6 +53,23 @@ def titles(spark, table):
     return serving_table(spark, table).read().select("unique_id", "title")
 
 
+def land(spark, zone, *writes):
+    """Land pins, given as number, index and time, in one new file per day."""
+    rows = [
+        pin(number, pin_index=index, partition_no=0, log_offset=number, ingest_ts=time)
+        for number, index, time in writes
+    ]
+    landing_writes(spark, zone).append(addressed(frame(spark, LANDED_PIN, rows)).coalesce(1))
+
+
+def refresh_from_zone(spark, path):
+    """Run one scheduled refresh, and return the numbers of the pins that are then served."""
+    places = map(path, ("zone", "table", "rejects", "refreshed"))
+    wait_for(start_scheduled_refresh(spark, *places, layout="zone", every=None))
+    pins = serving_table(spark, path("table")).read().collect()
+    return sorted(row.source_position for row in pins)
+
+
 def test_publishing_sends_each_request_once(spark, path):
     body = document(pin(title="é 🍵", pin_index="1", extra=5))
     for arrivals in [request(1, 0, body), request(2, 0, "{bad")], [request(3, 1, body)]:
@@ -88,6 +109,51 @@ def test_both_refreshes_serve_only_the_last_write_under_an_object_key(spark, pat
         assert_rows(titles(spark, path(table)), [(pin_id(2), "Pin 2")])
 
 
+def test_a_scheduled_refresh_reads_each_file_of_its_days_once(spark, path, tmp_path):
+    def bytes_read():
+        statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+        return sum(file_system.getBytesRead() for file_system in statistics)
+
+    for numbers in range(5000), range(5000, 10_000):
+        land(spark, path("zone"), *((number, 1, at(0)) for number in numbers))
+        stored = sum(file.stat().st_size for file in (tmp_path / "zone").rglob("*.json"))
+        before = bytes_read()
+        assert refresh_from_zone(spark, path)[-1] == numbers[-1]
+        assert stored <= bytes_read() - before < 1.25 * stored
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_scheduled_refresh_weighs_new_writes_against_other_files(spark, path):
+    land(spark, path("zone"), (1, 1, at(10)), (2, 2, at(10)), (3, 3, at(10)), (3, 3, at(10)))
+    assert refresh_from_zone(spark, path) == [1, 2, 3]
+    land(spark, path("zone"), (4, 1, at(5)), (5, 2, at(20)), (3, 3, at(10)), (6, 1, at(1440)))
+    land(spark, path("zone"), (7, 2, at(15)))
+    assert refresh_from_zone(spark, path) == [1, 2, 3, 5, 6]
+
+
+def test_a_write_is_not_served_if_a_later_micro_batch_overwrites_it(spark, path):
+    land(spark, path("zone"), (1, 1, at(10)), (2, 2, at(10)))
+    land(spark, path("zone"), (3, 1, at(20)))
+    with default_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert refresh_from_zone(spark, path) == [2, 3]
+
+
+def test_only_the_folders_of_days_count_in_a_scheduled_refresh(spark, path, tmp_path):
+    land(spark, path("zone"), (1, 1, None))
+    assert refresh_from_zone(spark, path) == []
+    land(spark, path("zone"), (2, 2, at(0)), (3, 3, None))
+    land(spark, path("elsewhere"), (4, 2, at(1)))
+    next((tmp_path / "elsewhere").rglob("*.json")).rename(tmp_path / "zone" / "stray.json")
+    day = tmp_path / "zone" / f"ingest_date={at(0).date()}"
+    # A damaged line, made up for this test.
+    (day / "damaged.json").write_text("{cut off\n")
+    assert refresh_from_zone(spark, path) == [2]
+    (day / "blank.json").write_text("\n")
+    assert refresh_from_zone(spark, path) == [2]
+    rejects = rejects_table(spark, path("rejects")).read()
+    assert_rows(rejects.select("reason", "source_position"), [("null", None)])
+
+
 def test_an_empty_file_reaches_the_rejects_and_the_quarantine(spark, path, tmp_path):
     (tmp_path / "bucket").mkdir()
     (tmp_path / "bucket" / "2.json").touch()
