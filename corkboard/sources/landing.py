@@ -6,6 +6,7 @@ the rule that the last write under an object key wins.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,9 @@ def current_objects(writes: DataFrame, path: str) -> Iterator[DataFrame]:
     zone = landing_writes(writes.sparkSession, path)
     position = F.struct(*MESSAGE_ORDER)
     with cached(latest(writes, ["object_key"], MESSAGE_ORDER)) as newest:
-        rivals = narrowed(_other_writes(zone, newest), newest.select("object_key"))
+        keys_per_file = dict(newest.groupBy("file").count().collect())
+        others = _other_writes(zone, zone.days_of(newest), list(keys_per_file))
+        rivals = narrowed(others, newest.select("object_key"), sum(keys_per_file.values()))
         own = newest.where(F.isnotnull("file")).select(*LANDED_PIN)
         reached = own.select(F.col("object_key").alias("own_key"), position.alias("own_position"))
         is_beaten = (F.col("object_key") == F.col("own_key")) & (position <= F.col("own_position"))
@@ -70,13 +73,12 @@ def current_objects(writes: DataFrame, path: str) -> Iterator[DataFrame]:
             yield own.join(later, "object_key", "anti").unionByName(later)
 
 
-def _other_writes(zone: DailyTable, newest: DataFrame) -> DataFrame:
-    """The writes on the days of ``newest``, without even opening the files that those came from.
+def _other_writes(zone: DailyTable, days: list[date], files: list[int | None]) -> DataFrame:
+    """The writes of ``days`` that are not in ``files``, which are not even opened.
 
-    If one of them is irregular, its days' folders alone say what counts, so no file is left out.
+    An irregular line may have displaced a regular one, so with such a line no file is left out.
     """
-    files = [file for (file,) in newest.select("file").distinct().collect()]
-    writes = zone.read(zone.days_of(newest))
+    writes = zone.read(days)
     if files and None not in files:
         writes = writes.where(~F.xxhash64(_FILE_PATH).isin(files))
     return no_rows(zone.spark, LANDED_PIN) if writes.isEmpty() else writes

@@ -100,3 +100,12 @@ def test_distinct_keys_are_broadcast_only_up_to_their_limit(spark, rows, limit,
     found = narrowed(rows, frame(spark, {"key": "string"}, [("cold1",), ("cold1",), (None,)]))
     assert ("BroadcastExchange" in plan_of(found)) == is_broadcast
     assert_rows(found, rows.where("key = 'cold1' OR key IS NULL").collect())
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1, False), (2, True)])
+def test_keys_of_a_known_number_are_not_counted(spark, rows, monkeypatch, limit, is_broadcast):
+    spark.conf.set(BROADCAST_KEYS_SETTING, limit)
+    monkeypatch.setattr(type(rows), "count", lambda _: pytest.fail("The keys were counted"))
+    found = narrowed(rows, frame(spark, {"key": "string"}, [("cold1",), (None,)]), n_keys=2)
+    assert ("BroadcastExchange" in plan_of(found)) == is_broadcast
+    assert_rows(found, rows.where("key = 'cold1' OR key IS NULL").collect())
